@@ -7,7 +7,8 @@ helpers only choose a plan; the result is the same either way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +29,33 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "i
     salts = {} if _is_broadcast(details) else hot_keys(rows, on)
     if not salts:
         return rows.join(details, list(on), how)
-    rows, details = _salted(rows, details, on, salts)
-    return rows.join(details, [*on, SALT], how).drop(SALT)
+    return _dealt(rows, on, salts).join(_copied(details, on, salts), [*on, SALT], how).drop(SALT)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup` for an iteration, in which only the details change from pass to pass.
+
+    Large `rows` are salted, shuffled and sorted once and cached that way. They should be staged, so
+    that the share of a lost executor is cheap to make again.
+    """
+    if sizing.is_small(rows):
+        yield lambda details: rows.join(details, list(on))
+        return
+    salts, salted_key = hot_keys(rows, on), [*on, SALT]
+    arranged = _dealt(rows, on, salts).repartition(*salted_key).sortWithinPartitions(*salted_key).persist()
+    try:
+        yield lambda details: arranged.join(_copied(details, on, salts), salted_key).drop(SALT)
+    finally:
+        arranged.unpersist()
 
 
 def with_salt(
     rows: DataFrame, details: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both: a hot key's rows are dealt over several values, its details copied to each."""
-    return _salted(rows, details, on, hot_keys(rows, on))
+    salts = hot_keys(rows, on)
+    return _dealt(rows, on, salts), _copied(details, on, salts)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -97,21 +116,21 @@ def _is_broadcast(details: DataFrame) -> bool:
     return sizing.estimated_bytes(details) <= settings.autoBroadcastJoinThreshold()
 
 
-def _salted(
-    rows: DataFrame, details: DataFrame, on: Sequence[str], salts: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
+def _dealt(rows: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    """The salt is a function of the row, so a task that is run again deals its rows the same way."""
     if not salts:
-        return rows.withColumn(SALT, F.lit(0)), details.withColumn(SALT, F.lit(0))
-    hot = sizing.control_frame(rows.sparkSession, salts.items(), "key_hash bigint, parts int")
-    parts = F.coalesce("parts", F.lit(1))
-
-    def with_parts(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("key_hash"), "left")
-
-    # The salt is a function of the row, so a task that is run again deals its rows the same way.
-    dealt = F.pmod(F.hash(*rows.columns), parts)
-    every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-    return (
-        with_parts(rows).select(*rows.columns, dealt.alias(SALT)),
-        with_parts(details).select(*details.columns, every_salt.alias(SALT)),
-    )
+        return rows.withColumn(SALT, F.lit(0))
+    salt = F.pmod(F.hash(*rows.columns), "parts")
+    return _with_parts(rows, on, salts).select(*rows.columns, salt.alias(SALT))
+
+
+def _copied(details: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    if not salts:
+        return details.withColumn(SALT, F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return _with_parts(details, on, salts).select(*details.columns, every_salt.alias(SALT))
+
+
+def _with_parts(side: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
+    hot = sizing.control_frame(side.sparkSession, salts.items(), "key_hash bigint, parts int")
+    return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("key_hash"), "left").fillna({"parts": 1})

@@ -71,18 +71,20 @@ def type_name(spelling: str) -> str:
                     WHEN {spelling} IN ('true', 'false') THEN 'bool'
                     WHEN {_is(spelling, number)} THEN 'number'
                     WHEN {_is(spelling, syntax.BLOB)} THEN 'blob'
-                    WHEN startswith({spelling}, '[') THEN 'list'
-                    WHEN {_is_json_object(spelling)} THEN 'struct'
+                    WHEN endswith({spelling}, ']') THEN 'list'
+                    WHEN {spelling} RLIKE '^[{{](?![{{])' THEN 'struct'
                     ELSE 'other' END"""
 
 
 def _spellings(line: str, shape: Shape) -> str:
     """The spellings of the declared fields of `line`, or null if it is not one Ion struct."""
-    pattern = rf"{syntax.COMPACT_START}\{{{_compact_members(shape, count(1))}\}}\z|(?s:.++)"
-    groups = "\n".join(f"${group}" for group, _ in enumerate(_fields(shape), start=1))
+    # A failed match can leave captures behind, so one more group tells that the end was reached.
+    pattern = rf"{syntax.COMPACT_START}\{{{_compact_members(shape, count(1))}(\}})\z|(?s:.++)"
+    end = len(list(_fields(shape)))
+    groups = "\n".join(f"${position + 1}" for position in range(end + 1))
     compact = f"split(regexp_replace({line}, {quoted(pattern)}, {quoted(groups)}), '\\n')"
     general = let("root", _as_json(line), f"if(root IS NULL, NULL, {_json_members('root', shape)})")
-    escaped = let("compact", compact, f"if(compact[0] = '{{', compact, {general})")
+    escaped = let("compact", compact, f"if(get(compact, {end}) = '}}', compact, {general})")
     unescaped = f"transform(escaped, spelling -> {_unescape('spelling')})"
     return let("escaped", escaped, f"if(contains({line}, '\\\\'), {unescaped}, escaped)")
 
@@ -187,10 +189,10 @@ def _in_decimal_digits(token: str) -> str:
 
 
 def _unescape(text: str) -> str:
-    controls = "".join(f"\\u{ord(character):04x}" for character in syntax.ESCAPED_CHARACTERS)
+    controls = " ".join(f"WHEN '{letter}' THEN char({ord(meant)})" for letter, meant in syntax.ESCAPES.items())
     character = rf"""CASE
         WHEN NOT startswith(piece, '\\') THEN piece
-        WHEN length(piece) = 2 THEN translate(right(piece, 1), '{syntax.ESCAPE_LETTERS}', '{controls}')
+        WHEN length(piece) = 2 THEN CASE right(piece, 1) {controls} ELSE right(piece, 1) END
         WHEN startswith(piece, '\\x') THEN decode(unhex(right(piece, 2)), 'ISO-8859-1')
         WHEN startswith(piece, '\\u') THEN decode(unhex(replace(piece, '\\u')), 'UTF-16BE')
         WHEN startswith(piece, '\\U0000') THEN decode(unhex(right(piece, 4)), 'UTF-16BE')

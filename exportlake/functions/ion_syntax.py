@@ -15,8 +15,7 @@ _DIGITS = r"\d(?:_?\d)*+"
 _SPACE = r"(?:\s++|/\*(?:[^*]++|\*(?!/))*+\*/|//[^\n]*+)*+"
 
 # The letters of Ion's one-letter escapes, and the control characters they stand for.
-ESCAPE_LETTERS = "0abtnvfr"
-ESCAPED_CHARACTERS = "\0\a\b\t\n\v\f\r"
+ESCAPES = {"0": "\0", "a": "\a", "b": "\b", "t": "\t", "n": "\n", "v": "\v", "f": "\f", "r": "\r"}
 
 BLANK_LINE = r"\A[ \t]*+\z"
 VERSION_MARK = "$ion_1_0"

@@ -51,11 +51,33 @@ def unwrap_changes(records: DataFrame, table: KeyValueTable, *keep: str | Column
     return records.select(
         *keep,
         *_fields("Record.Keys", table.key),
-        F.timestamp_micros("Record.Metadata.WriteTimestampMicros").alias("write_time"),
+        _write_time(),
         image("NewImage").alias("new_image"),
         image("OldImage").alias("old_image"),
     )
 
 
+def flatten_changes(records: DataFrame, table: KeyValueTable, *keep: str) -> DataFrame:
+    """The `Record` envelopes as flat rows that line up across tables, after the columns to `keep`.
+
+    The parts of any table's key are called `pk` and `sk`. The new image gives the other attributes.
+    """
+    key = [F.col(f"Record.Keys.{part.stored}") for part in table.key] + [F.lit(None).cast("string")]
+    others = tuple(field for field in table.declared if field.column not in ("pk", "sk"))
+    return records.select(
+        *keep,
+        key[0].alias("pk"),
+        key[1].alias("sk"),
+        _write_time(),
+        F.col("Record.OldImage").isNotNull().alias("has_old"),
+        F.col("Record.NewImage").isNotNull().alias("has_new"),
+        *_fields("Record.NewImage", others),
+    )
+
+
+def _write_time() -> Column:
+    return F.timestamp_micros("Record.Metadata.WriteTimestampMicros").alias("write_time")
+
+
 def _fields(path: str, attributes: tuple[Attribute, ...]) -> list[Column]:
     return [F.col(f"{path}.{field.stored}").alias(field.column) for field in attributes]

@@ -29,11 +29,10 @@ def stream_stage_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = restored_changes(spark, data_dir)
 
     def staged(table: KeyValueTable) -> DataFrame:
-        job = change_files.StagedWrites(root, table, f"{root.path}/staged/{table.sql_name}")
-        return scans.with_common_key(job.catch_up(), table)
+        return change_files.StagedWrites(root, table, f"{root.path}/staged/{table.sql_name}").catch_up()
 
     writes = dict(zip(TABLES, side_by_side(spark, staged, TABLES), strict=True))
-    return scans.stacked(writes.get).fillna({"sk": ""})
+    return scans.stacked(writes.get)
 
 
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

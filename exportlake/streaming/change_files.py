@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exportlake.functions import images
 from exportlake.operators import envelopes
 from exportlake.sources import ion_reader
 from exportlake.sources.export_root import ExportRoot
@@ -57,11 +56,9 @@ class StagedWrites(DecodedChangeFiles):
             F.col("Record.Metadata.WriteTimestampMicros").isNull(), "missing_write_time"
         )
         checked = ion_reader.decode(batch, self.source.change_shape, incomplete)
-        changes = envelopes.unwrap_changes(self.quarantine.sift_and_stage(checked, batch_id), self.source)
-        deleted = (~images.has_new()).alias("deleted")
-        self.writes.add(
-            changes.select(*self.source.key_columns, "write_time", deleted, "new_image.*"), batch_id
-        )
+        changes = envelopes.flatten_changes(self.quarantine.sift_and_stage(checked, batch_id), self.source)
+        flagged = changes.withColumn("has_new", ~F.col("has_new")).withColumnRenamed("has_new", "deleted")
+        self.writes.add(flagged.drop("has_old").fillna({"sk": ""}), batch_id)
 
     def result(self) -> DataFrame:
         return self.writes.read().drop("write_date")

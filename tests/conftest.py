@@ -6,6 +6,8 @@ import pytest
 
 from exportlake.session import local_session
 from exportlake.sources.export_root import ExportRoot
+from tests import awkward_data
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,23 @@ def root(spark, tmp_path) -> ExportRoot:
 @pytest.fixture
 def location(tmp_path) -> str:
     return str(tmp_path / "job")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward_data.generate(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return awkward_data.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["example", "awkward", "empty"])
+def data_dir(request, spark, data_root):
+    """Each kind of input in turn. The awkward data takes the paths that large data would take."""
+    if request.param == "example":
+        yield data_root / "sf0.01"
+    else:
+        with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+            yield request.getfixturevalue(f"{request.param}_dir")

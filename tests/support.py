@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from importlib import import_module, resources
 
 import duckdb
+import pyarrow.parquet as pq
 
 from exportlake import queries, sizing
 from exportlake.sources.datasets import SCHEMAS
@@ -63,6 +64,10 @@ def duck(data_dir, sql: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def rows_of(data_dir, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def plain(value):
     """A hashable form of a value, with floats cut to twelve digits."""
     if isinstance(value, dict):
@@ -88,6 +93,12 @@ def assert_same_rows(actual, expected) -> None:
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
+def assert_has_rows(actual, expected: list[dict]) -> None:
+    """As `assert_same_rows`, for expected rows that leave out their null columns."""
+    assert {name for row in expected for name in row} <= set(actual.columns)
+    assert_same_rows(actual, [[row.get(name) for name in actual.columns] for row in expected])
+
+
 def assert_matches_sql(spark, name: str, data_dir) -> None:
     actual = named_queries()[name](spark, str(data_dir))
     expected = duck(data_dir, queries.plain_sql(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exportlake import sizing
 from exportlake.functions import images
-from exportlake.operators import entities, envelopes, export_windows, joins, reports
+from exportlake.operators import entities, envelopes, export_windows, joins, reports, writes
 from exportlake.operators.entities import Entities
 from exportlake.operators.export_windows import ExportRun
 from exportlake.session import side_by_side, stage
@@ -27,10 +27,14 @@ def export_changes(
     root: ExportRoot,
     table: KeyValueTable,
     base: DataFrame,
-    writes: DataFrame,
+    queue: DataFrame,
     runs: Sequence[ExportRun],
 ) -> None:
-    """Append the net changes of each run's window to the shared folder, skipping finished runs."""
+    """Append the net changes of each run's window to the shared folder, skipping finished runs.
+
+    `queue` has the valid writes that followed the snapshot `base`.
+    """
+    written = writes.with_new_image(queue, table)
     by_id = {run.export_id: run for run in export_windows.in_run_order(runs)}
     markers = {
         run.export_id: {"from": run.window_start.isoformat(), "to": run.run_time.isoformat()}
@@ -38,7 +42,7 @@ def export_changes(
     }
 
     def changes_of(export_ids: list[str]) -> DataFrame:
-        return export_windows.net_changes(base, writes, table, [by_id[each] for each in export_ids])
+        return export_windows.net_changes(base, written, table, [by_id[each] for each in export_ids])
 
     ion_writer.append_changes(root, table, markers, changes_of)
 
@@ -62,17 +66,18 @@ def finished_runs(root: ExportRoot, table: KeyValueTable) -> list[ExportRun]:
 def run_change_export(
     root: ExportRoot,
     order_table: DataFrame,
-    writes: DataFrame,
+    requests: DataFrame,
     runs: Sequence[ExportRun],
     database: str | None = None,
 ) -> DataFrame:
-    """Export the order table's `writes` run by run and publish each run's two reports.
+    """Export what the checkouts in `requests` write, run by run, and publish each run's two reports.
 
     A run reports on its own day, from the log as it stood after that run. The reports go to
     `<root>/results`. The result has one row per finished run, with its inserts and updates of
     orders and lines and its earnings. It is stored last, so a run in it needs no more work.
     """
-    export_changes(root, CUSTOMER_ORDER, order_table, writes, runs)
+    valid = Quarantine(root.spark, f"{root.path}/rejected").sift(writes.checked_requests(requests))
+    export_changes(root, CUSTOMER_ORDER, order_table, writes.encode_requests(valid), runs)
     ExportCatalog(root, database).ensure_change_log(CUSTOMER_ORDER)
 
     finished = finished_runs(root, CUSTOMER_ORDER)

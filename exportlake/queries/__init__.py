@@ -7,7 +7,24 @@ the job in `plans` or `streaming` that it is made of.
 
 from __future__ import annotations
 
-from importlib import resources
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
+
+_MODULES = (
+    "reports exports maintenance change_logs audits results streams sales networks models building_blocks"
+).split()
+
+
+def by_name() -> dict[str, Callable]:
+    """All named queries."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def plain_sql(name: str) -> str:

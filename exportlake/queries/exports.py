@@ -36,12 +36,9 @@ def daily_full_export_run(spark: SparkSession, data_dir: str, day: date | None =
 
 def daily_change_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the checkouts' writes run by run, and publish each run's reports on the log so far."""
-    root = new_root(spark)
-    checked = writes.checked_requests(load(spark, data_dir, "order_requests"))
-    puts = writes.encode_requests(Quarantine(spark, f"{root.path}/rejected").sift(checked))
+    base, requests = load(spark, data_dir, "customer_order"), load(spark, data_dir, "order_requests")
     runs = export_windows.incremental_runs(load(spark, data_dir, "export_runs"), CUSTOMER_ORDER)
-    base = load(spark, data_dir, "customer_order")
-    return change_export.run_change_export(root, base, writes.with_new_image(puts, CUSTOMER_ORDER), runs)
+    return change_export.run_change_export(new_root(spark), base, requests, runs)
 
 
 def export_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = accepted(writes.checked_writes(load(spark, data_dir, "item_writes"), ITEM))
     runs = export_windows.incremental_runs(load(spark, data_dir, "export_runs"), ITEM)
     catalog = load(spark, data_dir, "item_catalog")
-    change_export.export_changes(root, ITEM, catalog, writes.with_new_image(valid, ITEM), runs)
+    change_export.export_changes(root, ITEM, catalog, valid, runs)
 
     decoded = ion_reader.decode(ion_reader.change_lines(root, ITEM), ITEM.whole_change_shape)
     export_id = change_export_id(F.col("file")).alias("export_id")

@@ -1,17 +1,18 @@
 """Comparing results, and running a query's plain SQL."""
 
-import inspect
-import pkgutil
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from importlib import import_module, resources
+from importlib import resources
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 
 from exportlake import queries, sizing
 from exportlake.sources.datasets import SCHEMAS
+from exportlake.sources.files import Files
 
 # Settings under which small inputs take the paths that large ones take.
 AS_IF_LARGE = {
@@ -22,20 +23,6 @@ AS_IF_LARGE = {
 WITHOUT_BROADCASTS = AS_IF_LARGE | {sizing.BROADCAST_BYTES_SETTING: "-1"}
 
 
-def named_queries() -> dict:
-    modules = [
-        import_module(f"{queries.__name__}.{module.name}")
-        for module in pkgutil.iter_modules(queries.__path__)
-        if module.name != "workspace"
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def names_with_sql() -> list[str]:
     files = (resources.files(queries) / "sql").iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if not file.name.startswith("_"))
@@ -56,6 +43,24 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a process that was killed."""
+
+
+@contextmanager
+def stopping_before_move(number: int, to: str = ""):
+    """Fail from the `number`th rename on whose target contains `to`. Every commit is a rename."""
+    move, moves = Files.move, count(1)
+
+    def move_or_stop(files, source, target):
+        if to in target and next(moves) >= number:
+            raise Stopped(f"Stopped before {target}")
+        move(files, source, target)
+
+    with patch.object(Files, "move", move_or_stop):
+        yield
+
+
 def duck(data_dir, sql: str):
     """The result of `sql` over the datasets in `data_dir`, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -100,7 +105,7 @@ def assert_has_rows(actual, expected: list[dict]) -> None:
 
 
 def assert_matches_sql(spark, name: str, data_dir) -> None:
-    actual = named_queries()[name](spark, str(data_dir))
+    actual = queries.by_name()[name](spark, str(data_dir))
     expected = duck(data_dir, queries.plain_sql(name))
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected.to_pylist())

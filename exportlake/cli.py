@@ -2,50 +2,73 @@
 
 from __future__ import annotations
 
-import argparse
+import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exportlake import queries
+from exportlake import queries, sizing
 from exportlake.operators import export_windows
 from exportlake.plans import change_export, full_export, reporting, scans
-from exportlake.session import work_folder
+from exportlake.plans.roll_forward import roll_forward
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import load
 from exportlake.sources.export_root import ExportRoot
+from exportlake.staging import work_folder
 from exportlake.streaming import refresh
 from exportlake.tables import CUSTOMER_ORDER, FULL_EXPORT, TABLES
 
 _REFRESH_JOBS = {"full": refresh.SnapshotRefresh, "changes": refresh.ChangeRefresh}
+_TABLES = {table.name: table for table in TABLES}
+_QUERY_OPTIONS = ("day", "instant", "location")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, query in queries.by_name().items():
+            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        return
+
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    builder = SparkSession.builder.appName("exportlake").config("spark.ui.enabled", "false")
-    result = arguments.run(builder.getOrCreate(), arguments)
+    spark = SparkSession.builder.appName("exportlake").config("spark.ui.enabled", "false").getOrCreate()
+    result = arguments.run(spark, arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=60)
 
 
-def _full_run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    tables = (load(spark, arguments.data, name) for name in ("customer_order", "item_catalog"))
-    return full_export.run_full_export(ExportRoot(spark, arguments.root), *tables, arguments.day, arguments.database)
+def _full_run(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Export both tables whole and report on a day."""
+    order_table, items = (load(spark, arguments.data, name) for name in ("customer_order", "item_catalog"))
+    root = ExportRoot(spark, arguments.root)
+    return full_export.run_full_export(root, order_table, items, arguments.day, arguments.database)
 
 
-def _change_run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _change_run(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Export the order table's changes run by run and report on each run's day."""
     runs = export_windows.incremental_runs(load(spark, arguments.data, "export_runs"), CUSTOMER_ORDER)
+    if arguments.without_gaps:
+        runs = export_windows.without_gaps(runs)
     due = [run for run in runs if arguments.until is None or run.day <= arguments.until]
     base, requests = (load(spark, arguments.data, name) for name in ("customer_order", "order_requests"))
-    return change_export.run_change_export(ExportRoot(spark, arguments.root), base, requests, due, arguments.database)
+    root = ExportRoot(spark, arguments.root)
+    return change_export.run_change_export(root, base, requests, due, arguments.database)
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _roll_forward(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Make a day's snapshot from an earlier one and the change files."""
+    table = _TABLES[arguments.table].declaring_all()
+    export_id = roll_forward(ExportRoot(spark, arguments.root), table, arguments.base, arguments.day)
+    return sizing.control_frame(spark, [(table.name, export_id)], "table_name string, export_id string")
+
+
+def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Report on the exports that have finished since last time."""
     root = ExportRoot(spark, arguments.root)
     job = _REFRESH_JOBS[arguments.mode](root, f"{root.path}/refresh", arguments.database)
     notices = root.notices(job.export_type, streaming=True)
@@ -54,46 +77,72 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return job.run(notices)
 
 
-def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Query the exported tables customer_order and item."""
     catalog = ExportCatalog(ExportRoot(spark, arguments.root), arguments.database)
     if arguments.mode == "full":
         scans.register_current_snapshots(catalog, catalog.root.notices(FULL_EXPORT))
     else:
         for table in TABLES:
             catalog.ensure_change_log(table)
-    spark.catalog.setCurrentDatabase(catalog.database)
-    return reporting.run_sql(spark, arguments.text, arguments.parameters, work_folder(spark, "results"))
+    location = work_folder(spark, "results")
+    return reporting.run_sql(catalog.sql_session(), arguments.text, arguments.parameters, location)
+
 
+def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run a named query."""
+    query = queries.by_name()[arguments.name]
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name))}
+    for name in options:
+        if name not in inspect.signature(query).parameters:
+            raise SystemExit(f"{arguments.name} takes no --{name}")
+    return query(spark, arguments.data, **options)
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return queries.by_name()[arguments.name](spark, arguments.data)
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
 
-def _parser() -> argparse.ArgumentParser:
-    data, root, mode = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+
+def _parser() -> ArgumentParser:
+    data, root, database, mode = (ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder with the Parquet datasets")
     root.add_argument("--root", required=True, help="export root")
-    root.add_argument("--database", help="database for the registered tables")
+    database.add_argument("--database", help="database for the registered tables")
     mode.add_argument("--mode", required=True, choices=_REFRESH_JOBS, help="what the root's exports hold")
 
-    parser = argparse.ArgumentParser(prog="exportlake", description="Analytics on exports of key-value tables.")
-    commands = parser.add_subparsers(required=True)
+    parser = ArgumentParser(prog="exportlake", description="Analytics on exports of key-value tables.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the named queries.")
 
-    def command(name: str, run, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=shared)
-        added.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        added.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
         added.set_defaults(run=run)
         return added
 
-    full_run = command("full-run", _full_run, "export both tables whole and report on a day", data, root)
+    full_run = command("full-run", _full_run, data, root, database)
     full_run.add_argument("--day", type=date.fromisoformat, help="report day (default: today in UTC)")
-    change_run = command("change-run", _change_run, "export the order table's changes and report", data, root)
+
+    change_run = command("change-run", _change_run, data, root, database)
     change_run.add_argument("--until", type=date.fromisoformat, help="last day whose runs are done")
-    refreshing = command("refresh", _refresh, "report on the exports that finished since last time", root, mode)
+    change_run.add_argument("--without-gaps", action="store_true", help="start windows at the previous run")
+
+    rolling = command("roll-forward", _roll_forward, root)
+    rolling.add_argument("--table", required=True, choices=_TABLES)
+    rolling.add_argument("--base", required=True, help="id of the snapshot to start from")
+    rolling.add_argument("--day", type=date.fromisoformat, help="last day to merge (default: today in UTC)")
+
+    refreshing = command("refresh", _refresh, root, database, mode)
     refreshing.add_argument("--every", help="keep watching, at an interval such as '1 minute'")
-    sql = command("sql", _sql, "query the exported tables customer_order and item", root, mode)
+
+    sql = command("sql", _sql, root, database, mode)
     sql.add_argument("text")
     sql.add_argument("parameters", nargs="*", help="values for the ? marks")
-    query = command("query", _query, "run a named query", data)
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="name")
+
+    query = command("query", _query, data)
+    query.add_argument("name", choices=queries.by_name(), metavar="name", help="see the list command")
+    query.add_argument("--day", type=date.fromisoformat, help="report day")
+    query.add_argument("--instant", type=_instant, help="point in time, in UTC unless it has an offset")
+    query.add_argument("--location", help="where the query keeps its tables (default: a new working folder)")
     return parser

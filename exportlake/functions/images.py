@@ -40,10 +40,8 @@ def change_order() -> Column:
     return F.struct("write_time", "export_id")
 
 
-def both_images(fields: list[str]) -> list[Column]:
-    """The fields of both images as flat `old_` and `new_` columns."""
-    return [
-        F.col(f"{side}_image.{field}").alias(f"{side}_{field}")
-        for side in ("old", "new")
-        for field in fields
-    ]
+def kind_and_images(fields: list[str]) -> list[Column]:
+    """A change as flat columns: its `kind`, then the images' fields prefixed `old_` and `new_`."""
+    old = (F.col(f"old_image.{name}").alias(f"old_{name}") for name in fields)
+    new = (F.col(f"new_image.{name}").alias(f"new_{name}") for name in fields)
+    return [change_kind().alias("kind"), *old, *new]

@@ -189,7 +189,9 @@ def _in_decimal_digits(token: str) -> str:
 
 
 def _unescape(text: str) -> str:
-    controls = " ".join(f"WHEN '{letter}' THEN char({ord(meant)})" for letter, meant in syntax.ESCAPES.items())
+    controls = " ".join(
+        f"WHEN '{letter}' THEN char({ord(meant)})" for letter, meant in syntax.ESCAPES.items()
+    )
     character = rf"""CASE
         WHEN NOT startswith(piece, '\\') THEN piece
         WHEN length(piece) = 2 THEN CASE right(piece, 1) {controls} ELSE right(piece, 1) END

@@ -33,6 +33,11 @@ def is_missing(identifier: Column) -> Column:
     return identifier.isNull() | (identifier == "")
 
 
+def any_missing(identifiers: Column) -> Column:
+    """Whether an element of the array `is_missing`. A search that meets a null gives null, not false."""
+    return F.coalesce(F.array_contains(identifiers, ""), F.lit(True))
+
+
 def _key_part(entity: str) -> Column:
     return F.concat(F.lit(entity + SEPARATOR), ID_COLUMN[entity])
 

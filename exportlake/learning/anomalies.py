@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from exportlake.functions.lines import line_amount
 from exportlake.operators import joins
 from exportlake.operators.entities import Entities
-from exportlake.session import stage
+from exportlake.staging import stage
 
 MEASURES = ("total", "line_count", "max_quantity", "max_price")
 
@@ -32,27 +32,35 @@ def unusual_orders(shop: Entities) -> DataFrame:
         F.max("price").alias("max_price"),
     )
     orders = stage(joins.lookup(shop.orders, contents, ["order_id"]))
+
     logs = {name: F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES}
-    overall = orders.agg(*(F.struct(F.avg(value), F.var_pop(value)).alias(name) for name, value in logs.items())).first()
-    offsets = {name: value - (overall[name][0] or 0.0) for name, value in logs.items()}
-    habits = orders.groupBy("customer_id").agg(
+    overall = orders.agg(
+        *(F.avg(value).alias(f"{name}_mean") for name, value in logs.items()),
+        *(F.var_pop(value).alias(f"{name}_variance") for name, value in logs.items()),
+    )
+    everyone = overall.fillna(0.0).first()
+    centred = orders.withColumns({f"{name}_offset": logs[name] - everyone[f"{name}_mean"] for name in logs})
+    habits = centred.groupBy("customer_id").agg(
         F.count("*").alias("orders"),
-        *(F.sum(offset).alias(f"{name}_sum") for name, offset in offsets.items()),
-        *(F.sum(offset**2).alias(f"{name}_squares") for name, offset in offsets.items()),
+        *(F.sum(f"{name}_offset").alias(f"{name}_sum") for name in MEASURES),
+        *(F.sum(F.col(f"{name}_offset") ** 2).alias(f"{name}_squares") for name in MEASURES),
     )
 
-    def squared_standard_score(name: str) -> Column:
-        offset, everyones_variance = offsets[name], overall[name][1] or 0.0
-        evidence = F.coalesce(F.col("orders") - 1, F.lit(0)) + _IMAGINED_ORDERS
-        mean = F.coalesce(F.col(f"{name}_sum") - offset, F.lit(0)) / evidence
-        squares = F.coalesce(F.col(f"{name}_squares") - offset**2, F.lit(0))
-        variance = (squares + _IMAGINED_ORDERS * everyones_variance) / evidence - mean**2
-        return (offset - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
-
-    surprises = {name: squared_standard_score(name) for name in MEASURES}
-    named = [F.struct(surprise.alias("surprise"), F.lit(name).alias("name")) for name, surprise in surprises.items()]
-    return joins.lookup(orders, habits, ["customer_id"], "left").select(
-        *orders.columns,
-        F.sqrt(sum(surprises.values()) / len(MEASURES)).alias("score"),
-        F.greatest(*named)["name"].alias("main_reason"),
+    surprises = {f"{name}_surprise": _surprise(name, everyone[f"{name}_variance"]) for name in MEASURES}
+    score = F.sqrt(sum(map(F.col, surprises)) / len(MEASURES))
+    reasons = (F.when(F.col(f"{name}_surprise") == F.greatest(*surprises), name) for name in MEASURES)
+    return (
+        joins.lookup(centred, habits, ["customer_id"], "left")
+        .withColumns(surprises)
+        .select(*orders.columns, score.alias("score"), F.coalesce(*reasons).alias("main_reason"))
     )
+
+
+def _surprise(measure: str, everyones_variance: float) -> Column:
+    """The squared standard score of an order's measure among its customer's other orders."""
+    offset = F.col(f"{measure}_offset")
+    evidence = F.coalesce(F.col("orders") - 1, F.lit(0)) + _IMAGINED_ORDERS
+    mean = F.coalesce(F.col(f"{measure}_sum") - offset, F.lit(0)) / evidence
+    squares = F.coalesce(F.col(f"{measure}_squares") - offset**2, F.lit(0))
+    variance = (squares + _IMAGINED_ORDERS * everyones_variance) / evidence - mean**2
+    return (offset - mean) ** 2 / F.greatest(variance, F.lit(_LEAST_VARIANCE))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from exportlake.operators import sales
 from exportlake.operators.entities import Entities
-from exportlake.session import stage
+from exportlake.staging import stage
 
 _MEASURES = ("recency_days", "order_count", "total")
 
@@ -31,7 +31,10 @@ def segments(shop: Entities, day: date, count: int = 5, seed: int = 0) -> DataFr
     spreads = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     if not any(deviation for _, deviation in spreads):
         return customers.withColumn("segment", F.lit(0))
-    point = [(value - mean) / (deviation or 1.0) for value, (mean, deviation) in zip(logs, spreads, strict=True)]
+    point = [
+        (value - mean) / (deviation or 1.0)
+        for value, (mean, deviation) in zip(logs, spreads, strict=True)
+    ]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
 
     model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(points)

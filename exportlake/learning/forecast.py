@@ -32,7 +32,8 @@ def forecast_earnings(shop: Entities, first_day: date, last_day: date, horizon:
     totals = dict(sizing.control_rows(daily.dropna(), "days"))
     expected = extrapolate({day: float(totals.get(day, 0)) for day in past}, future)
     rows = [(day, totals.get(day, Decimal(0)), value) for day, value in zip(future, expected, strict=True)]
-    return sizing.control_frame(shop.orders.sparkSession, rows, f"order_date date, actual {TOTAL}, forecast double")
+    schema = f"order_date date, actual {TOTAL}, forecast double"
+    return sizing.control_frame(shop.orders.sparkSession, rows, schema)
 
 
 def extrapolate(history: dict[date, float], days: Sequence[date]) -> list[float]:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exportlake import sizing
 from exportlake.operators import item_graph, joins, ordered
 from exportlake.operators.baskets import Baskets
-from exportlake.session import stage
+from exportlake.staging import stage
 
 # The shelf that holds the whole catalog. Every other shelf is a family, whose number is not negative.
 _WHOLE_CATALOG = -1
 # Recommendations gain little from the last passes that families would need to settle fully.
 _SETTLED_SHARE = 0.7
+# A customer who bought much reaches far down a shelf. That stretch is cut into pieces of this length.
+_SLOTS_PER_PIECE = 1024
 
 
 def recommend(purchases: DataFrame, catalog: DataFrame, places: int = 5) -> DataFrame:
@@ -21,38 +24,56 @@ def recommend(purchases: DataFrame, catalog: DataFrame, places: int = 5) -> Data
     `purchases` has `customer_id`, `order_id` and `item_id`. An item scores its share of all sales,
     plus its share of its family's sales times that family's share of the customer's items.
 
-    On each shelf items thus keep one order for all customers, and a customer's best are among the
-    first `places` plus as many as they bought from it. Only those are scored, which is exact and
-    linear in the purchases.
+    So each family, and the whole catalog, is a *shelf* on which the items keep one order for all
+    customers. A customer's best are among the first `places` plus as many as they bought from the
+    shelf. Only those are scored, which is exact and linear in the purchases.
     """
     purchases = stage(purchases.select("customer_id", "order_id", "item_id").dropna())
-    sold = stage(item_graph.families(Baskets.of_lines(purchases), settled_share=_SETTLED_SHARE))
-    on_both_shelves = F.explode(F.array_compact(F.array("family", F.lit(_WHOLE_CATALOG)))).alias("shelf")
-
-    listed = catalog.select("item_id").join(sold, "item_id", "left").fillna({"orders": 0})
-    by_sales = [F.asc("shelf"), F.desc("orders"), F.asc("item_id")]
-    slots = stage(ordered.ranked(listed.select("item_id", "orders", on_both_shelves), by_sales, "orders"))
-    shelves = slots.groupBy("shelf").agg(
-        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("orders").alias("shelf_sales")
-    )
-    (all_sales,) = slots.where(F.col("shelf") == _WHOLE_CATALOG).agg(F.sum("orders")).first()
-
+    sold = item_graph.families(Baskets.of_lines(purchases), settled_share=_SETTLED_SHARE)
+    slots = stage(_shelve(catalog, sold))
     bought = stage(purchases.select("customer_id", "item_id").distinct())
-    interests = stage(
-        joins.lookup(bought, sold, ["item_id"]).select("customer_id", on_both_shelves).groupBy("customer_id", "shelf").count()
-    )
-    overall = interests.where(F.col("shelf") == _WHOLE_CATALOG).selectExpr("customer_id", "count AS all_bought")
-    liking = F.when(F.col("shelf") != _WHOLE_CATALOG, F.expr("count / all_bought / shelf_sales")).otherwise(0)
-    reach = F.sequence("first", F.least("last", F.col("first") + F.col("count") + places - 1))
-    wanted = joins.lookup(joins.lookup(interests, overall, ["customer_id"]), shelves, ["shelf"]).select(
-        "customer_id", (liking + 1 / (all_sales or 1)).alias("per_sale"), F.explode(reach).alias("position")
-    )
+    of_shelves = joins.lookup(bought, sold, ["item_id"]).select("customer_id", _both_shelves())
+    interests = stage(of_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought")))
+
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item_id")
     return (
-        joins.lookup(stage(wanted), slots, ["position"])
+        joins.lookup(stage(_slots_in_reach(interests, slots, places)), slots, ["slot"])
         .groupBy("customer_id", "item_id")
-        .agg(F.max(F.col("per_sale") * F.col("orders")).alias("score"))
+        .agg(F.max(F.col("score_per_sale") * F.col("orders")).alias("score"))
         .join(bought, ["customer_id", "item_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("position"), "item_id")
         .where(F.col("position") <= places)
     )
+
+
+def _both_shelves() -> Column:
+    return F.explode(F.array_compact(F.array("family", F.lit(_WHOLE_CATALOG)))).alias("shelf")
+
+
+def _shelve(catalog: DataFrame, sold: DataFrame) -> DataFrame:
+    """Every catalog item on its shelves. `slot` numbers them shelf after shelf, best sellers first."""
+    listed = catalog.select("item_id").join(sold, "item_id", "left").fillna({"orders": 0})
+    by_sales = [F.asc("shelf"), F.desc("orders"), F.asc("item_id")]
+    shelved = ordered.ranked(listed.select("item_id", "orders", _both_shelves()), by_sales, "orders")
+    return shelved.select("item_id", "orders", "shelf", F.col("position").alias("slot"))
+
+
+def _slots_in_reach(interests: DataFrame, slots: DataFrame, places: int) -> DataFrame:
+    """Every `slot` that can hold one of a customer's best items, with what each of its sales scores."""
+    shelves = slots.groupBy("shelf").agg(
+        F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("orders").alias("shelf_sales")
+    )
+    is_catalog = F.col("shelf") == _WHOLE_CATALOG
+    (all_sales,) = slots.where(is_catalog).agg(F.sum("orders")).first()
+    overall = interests.where(is_catalog).selectExpr("customer_id", "bought AS all_bought")
+    liking = F.when(is_catalog, 0).otherwise(F.expr("bought / all_bought / nullif(shelf_sales, 0)"))
+    score_per_sale = F.coalesce(liking, F.lit(0)) + 1 / (all_sales or 1)
+    piece = F.sequence("start", F.least("last", F.col("start") + _SLOTS_PER_PIECE - 1))
+    return (
+        joins.HotKeys(interests, ["shelf"])
+        .join(joins.lookup(interests, overall, ["customer_id"]), shelves)
+        .withColumn("last", F.least("last", F.col("first") + F.col("bought") + places - 1))
+        .withColumn("start", F.explode(F.sequence("first", "last", F.lit(_SLOTS_PER_PIECE))))
+        .repartition(sizing.shuffle_partitions(slots.sparkSession), "customer_id", "start")
+        .select("customer_id", score_per_sale.alias("score_per_sale"), F.explode(piece).alias("slot"))
+    )

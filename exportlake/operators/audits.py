@@ -10,76 +10,57 @@ from exportlake.functions.json_text import to_json_with_nulls
 from exportlake.functions.lines import line_amount, total_or_zero
 from exportlake.operators import changes, entities, history, joins, ordered, reports
 from exportlake.operators.entities import Entities, is_a
-from exportlake.session import stage
-from exportlake.tables import (
-    CUSTOMER,
-    CUSTOMER_ORDER,
-    ENTITY_TYPES,
-    ITEM,
-    ORDER,
-    ORDER_ITEM,
-    KeyValueTable,
-)
+from exportlake.staging import stage, stage_if_large
+from exportlake.tables import CUSTOMER, CUSTOMER_ORDER, ITEM, ORDER, ORDER_ITEM, KeyValueTable
 
 
 def integrity_problems(rows: DataFrame) -> DataFrame:
     """One row per key of an order-table snapshot and `problem` that it has."""
-    is_line, is_order, is_customer = is_a(ORDER_ITEM), is_a(ORDER), is_a(CUSTOMER)
-    is_known = F.col("entity_type").isin(*ENTITY_TYPES).eqNullSafe(True)
+    is_known = entities.is_known_entity()
     key_fits = (F.col("pk") == keys.partition_key()) & (F.col("sk") == keys.sort_key())
     amount_fits = (F.col("price") >= 0) & (F.col("quantity") >= 1)
+    lacks_order_id = F.col("order_id").isNull()
     on_its_own = {
         "unknown_entity": ~is_known,
         "key_mismatch": is_known & ~key_fits.eqNullSafe(True),
         "bad_date": is_known & times.parse_day(F.col("date_text")).isNull(),
-        "bad_amount": is_line & ~amount_fits.eqNullSafe(True),
+        "bad_amount": is_a(ORDER_ITEM) & ~amount_fits.eqNullSafe(True),
+        "orphan_line": is_a(ORDER_ITEM) & lacks_order_id,
+        "empty_order": is_a(ORDER) & lacks_order_id,
+        "missing_customer": is_a(ORDER) & F.col("customer_id").isNull(),
     }
+    found = F.array(*(F.when(applies, problem) for problem, applies in on_its_own.items()))
 
-    def is_none(count: str) -> Column:
-        return F.coalesce(count, F.lit(0)) == 0
-
+    customers, orders, lines = (F.count_if(is_a(entity)) for entity in (CUSTOMER, ORDER, ORDER_ITEM))
     by_order_id = {
-        "orphan_line": is_line & is_none(ORDER),
-        "empty_order": is_order & is_none(ORDER_ITEM),
-        "repeated_id": is_order & (F.col(ORDER) > 1),
-    }
-    by_customer_id = {
-        "missing_customer": is_order & is_none(CUSTOMER),
-        "repeated_id": is_customer & (F.col(CUSTOMER) > 1),
+        (ORDER_ITEM, "orphan_line"): orders == 0,
+        (ORDER, "empty_order"): lines == 0,
+        (ORDER, "repeated_id"): orders > 1,
     }
+    by_customer_id = {(ORDER, "missing_customer"): customers == 0, (CUSTOMER, "repeated_id"): customers > 1}
     return (
-        _findings(rows, on_its_own)
-        .unionByName(_findings(_with_counts(rows, "order_id", ORDER, ORDER_ITEM), by_order_id))
-        .unionByName(_findings(_with_counts(rows, "customer_id", CUSTOMER, ORDER), by_customer_id))
+        rows.select("pk", "sk", F.explode(found).alias("problem"))
+        .where("problem IS NOT NULL")
+        .unionByName(_problems_of_ids(rows, "order_id", by_order_id))
+        .unionByName(_problems_of_ids(rows, "customer_id", by_customer_id))
     )
 
 
 def duplicate_orders(rows: DataFrame) -> DataFrame:
     """Orders that repeat the customer, date text and basket of one with a smaller id.
 
-    A basket is compared by its size and the sum of its lines' 180-bit digests. Sums need
-    no order and combine before the shuffle, so no basket is ever gathered.
+    Baskets are looked at only for the orders that share their customer and date text with another.
     """
-    digest = F.sha2(to_json_with_nulls(F.struct("item_id", "price", "quantity")), 256)
-    words = [F.conv(digest.substr(start, 15), 16, 10).cast("decimal(19,0)") for start in (1, 16, 31)]
-    baskets = (
-        entities.lines(rows)
-        .groupBy("order_id")
-        .agg(
-            F.concat_ws(" ", F.count("*"), *map(F.sum, words)).alias("basket"),
-            F.sum(line_amount()).alias("total"),
-        )
-    )
     checkout = ["customer_id", "date_text"]
     order_rows = rows.where(is_a(ORDER)).select(*checkout, "order_id").dropna()
-    filled = stage(joins.lookup(order_rows, baskets, ["order_id"]).distinct())
-    repeated = (
-        filled.groupBy(*checkout, "basket")
-        .agg(F.min("order_id").alias("kept_order_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+    crowded = stage_if_large(order_rows.groupBy(*checkout).count().where("count > 1"))
+    suspects = stage_if_large(joins.lookup(order_rows, crowded, checkout, "left_semi").distinct())
+
+    baskets = _basket_digests(joins.narrowed_to(entities.lines(rows), suspects.select("order_id")))
+    filled = stage(joins.lookup(suspects, baskets, ["order_id"]))
+    originals = filled.groupBy(*checkout, "basket").agg(F.min("order_id").alias("kept_order_id"))
     return (
-        joins.lookup(filled, repeated, [*checkout, "basket"])
+        joins.lookup(filled, originals, [*checkout, "basket"])
         .where("order_id != kept_order_id")
         .select(*checkout, "order_id", "kept_order_id", "total")
     )
@@ -108,9 +89,7 @@ def chain_breaks(base: DataFrame, log: DataFrame, table: KeyValueTable) -> DataF
     )
 
 
-def mismatches(
-    base: DataFrame, log: DataFrame, snapshots: DataFrame, table: KeyValueTable
-) -> DataFrame:
+def mismatches(base: DataFrame, log: DataFrame, snapshots: DataFrame, table: KeyValueTable) -> DataFrame:
     """Keys for which base plus log (`rebuilt`) is not what a later full export has (`snapshot`)."""
     rebuilt = history.states_before(base, log, table, history.export_times(snapshots))
     problem = F.when(images.is_insert(), "missing").when(images.is_delete(), "extra")
@@ -148,10 +127,8 @@ def late_orders(log: DataFrame, export_runs: DataFrame) -> DataFrame:
         joins.lookup(exported, export_runs.select("export_id", "run_time"), ["export_id"])
         .groupBy("pk", "sk")
         .agg(F.min(first_row).alias("first"))
-        .select(
-            *("pk", "sk", "first.order_id", "first.export_id", "first.order_date"),
-            times.utc_day(F.col("first.run_time")).alias("export_date"),
-        )
+        .withColumn("export_date", times.utc_day(F.col("first.run_time")))
+        .select("pk", "sk", "first.order_id", "first.export_id", "first.order_date", "export_date")
         .withColumn("days_late", F.datediff("export_date", "order_date"))
         .where("days_late > 0")
     )
@@ -165,9 +142,10 @@ def line_prices(order_log: DataFrame, catalog: DataFrame, item_log: DataFrame) -
         times.parse_instant(image.date_text).alias("order_time"),
         image.price.alias("line_price"),
     )
+    line_changes = order_log.where(image.entity_type == ORDER_ITEM)
+    best_sellers = joins.HotKeys(line_changes.select("new_image.item_id"), ["item_id"])
     new_lines = (
-        order_log.where(images.is_insert() & (image.entity_type == ORDER_ITEM))
-        .where(line.order_time.isNotNull())
+        line_changes.where(images.is_insert() & line.order_time.isNotNull())
         .groupBy("pk", "sk")
         .agg(F.min_by(line, images.change_order()).alias("line"))
         .select("pk", "sk", "line.*")
@@ -183,17 +161,44 @@ def line_prices(order_log: DataFrame, catalog: DataFrame, item_log: DataFrame) -
         .when(line_price < list_price, "below")
         .otherwise("no_price")
     )
-    priced = ordered.as_of(new_lines, "order_time", listings, "write_time", ["item_id"])
+    priced = ordered.as_of(new_lines, "order_time", listings, "write_time", best_sellers)
     return priced.select(*new_lines.columns, list_price.alias("list_price"), status.alias("status"))
 
 
-def _with_counts(rows: DataFrame, id_column: str, *kinds: str) -> DataFrame:
-    """The rows of the given entities, with a column per entity that counts its rows of that id."""
-    related = rows.where(F.col("entity_type").isin(*kinds)).select("pk", "sk", "entity_type", id_column)
-    counts = related.groupBy(id_column).agg(*(F.count_if(is_a(kind)).alias(kind) for kind in kinds))
-    return joins.lookup(related, counts, [id_column], "left")
+def _problems_of_ids(rows: DataFrame, id_column: str, problems: dict[tuple[str, str], Column]) -> DataFrame:
+    """The rows with a problem that shows only when all rows of their id are counted.
 
+    `problems` maps an entity and its problem to an aggregate condition. Only the faulty ids are
+    joined back, and as they are usually few, the rows are then not shuffled.
+    """
+    faults = [
+        F.when(applies, F.struct(F.lit(entity).alias("entity_type"), F.lit(problem).alias("problem")))
+        for (entity, problem), applies in problems.items()
+    ]
+    identified = rows.where(F.col(id_column).isNotNull()).select("pk", "sk", "entity_type", id_column)
+    faulty = (
+        identified.groupBy(id_column)
+        .agg(F.array(*faults).alias("faults"))
+        .select(id_column, F.inline("faults"))
+        .where("problem IS NOT NULL")
+    )
+    found = joins.lookup(identified, stage_if_large(faulty), [id_column, "entity_type"])
+    return found.select("pk", "sk", "problem")
+
+
+def _basket_digests(lines: DataFrame) -> DataFrame:
+    """Per order id, its `total` and a `basket` text that is equal for equal multisets of lines.
 
-def _findings(rows: DataFrame, problems: dict[str, Column]) -> DataFrame:
-    found = F.array(*(F.when(applies, name) for name, applies in problems.items()))
-    return rows.select("pk", "sk", F.explode(found).alias("problem")).where("problem IS NOT NULL")
+    The text has the number of lines and the sum of 180 bits of their SHA-256 digests. Sums need no
+    order and combine before the shuffle, so no basket is ever gathered.
+    """
+    digest = F.sha2(to_json_with_nulls(F.struct("item_id", "price", "quantity")), 256)
+    words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(19,0)") for start in (1, 16, 31)]
+    return (
+        lines.withColumn("digest", digest)
+        .groupBy("order_id")
+        .agg(
+            F.concat_ws(" ", F.count("*"), *map(F.sum, words)).alias("basket"),
+            F.sum(line_amount()).alias("total"),
+        )
+    )

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from exportlake.operators import joins
-from exportlake.session import side_by_side, stage
+from exportlake.session import side_by_side
+from exportlake.staging import scratch_folder, stage
 
 # Up to this size a basket is expanded directly, which makes a bounded number of rows per line.
 LARGE_BASKET = 128
+# So many of an item's largest baskets are not expanded when its neighbours are counted. Each costs a
+# lookup for every neighbour that the item has elsewhere.
+_SPARED_FOR_NEIGHBOURS = 4
 
 
 @dataclass(frozen=True)
@@ -30,17 +33,16 @@ class Baskets:
 
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Baskets:
+        """The baskets in rows with `order_id` and `item_id`."""
         named = stage(lines.select("order_id", "item_id").dropna().distinct())
-
-        def numbered(columns: tuple[str, str, str]) -> DataFrame:
-            id_column, number, count = columns
-            counted = named.groupBy(id_column).agg(F.count("*").alias(count))
-            return stage(counted.withColumn(number, F.monotonically_increasing_id()))
-
-        baskets, items = side_by_side(
-            lines.sparkSession, numbered, [("order_id", "basket", "size"), ("item_id", "item", "orders")]
-        )
-        members = joins.lookup(joins.lookup(named, items, ["item_id"]), baskets, ["order_id"])
+        sizes = named.groupBy("order_id").agg(F.count("*").alias("size"))
+        sales = named.groupBy("item_id").agg(F.count("*").alias("orders"))
+        # The numbers would differ if they were computed again, so they are stored before any use.
+        number = F.monotonically_increasing_id()
+        numbered = [sizes.withColumn("basket", number), sales.withColumn("item", number)]
+        baskets, items = side_by_side(lines.sparkSession, stage, numbered)
+
+        members = joins.HotKeys(named, ["order_id"]).join(joins.lookup(named, items, ["item_id"]), baskets)
         count, largest = baskets.agg(F.count("*"), F.max("size")).first()
         return cls(stage(members.select("basket", "size", "item")), items, count, largest or 0)
 
@@ -57,22 +59,41 @@ class Baskets:
         return met.select("item", "partner", together).where(F.col("together") >= min_orders)
 
     def neighbour_counts(self) -> DataFrame:
-        """Per `item`, the number of other items with which it shares a basket.
+        """Per `item`, the exact number of other items with which it shares a basket.
 
-        The members of its largest basket are counted by that basket's size, without being listed.
+        The members of its largest baskets are counted from those baskets' sizes, without being listed.
         """
-        spared = self._largest_of_each_item(self.members, 1)
+        spared = self._largest_of_each_item(self.members, _SPARED_FOR_NEIGHBOURS)
         met = self._meetings(self.members, spared, "item != partner")
         counts = met.where("looked_up = 0").select("item", F.lit(1).alias("others"))
         if spared is not None:
-            counts = counts.unionByName(spared.selectExpr("item", "size - 1 AS others"))
+            counts = counts.unionByName(self._others_in(spared))
         return counts.groupBy("item").agg(F.sum("others").alias("neighbours"))
 
+    def _others_in(self, spared: DataFrame) -> DataFrame:
+        """For each of an item's `spared` baskets, the `others` that are in none of its larger ones.
+
+        That depends only on which baskets these are, so it is worked out once for all items alike.
+        """
+        larger = F.collect_list("basket").over(_largest_first().rowsBetween(Window.unboundedPreceding, -1))
+        steps = stage(spared.withColumn("larger", larger))
+        comparisons = steps.select("basket", "larger").distinct().withColumn("other", F.explode("larger"))
+        large = self.members.where(F.col("size") > LARGE_BASKET)
+        overlaps = (
+            joins.lookup(large, comparisons, ["basket"])
+            .join(large.selectExpr("basket AS other", "item"), ["other", "item"], "left_semi")
+            .groupBy("basket", "larger")
+            .agg(F.count_distinct("item").alias("counted"))
+        )
+        # In an item's largest basket only the item itself is not new.
+        others = (F.col("size") - F.coalesce("counted", F.lit(1))).alias("others")
+        return joins.lookup(steps, overlaps, ["basket", "larger"], "left").select("item", others)
+
     def _largest_of_each_item(self, members: DataFrame, how_many: int) -> DataFrame | None:
         """Each item's memberships in its largest baskets, among the large; None if none is large."""
         if self.largest <= LARGE_BASKET:
             return None
-        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        place = F.row_number().over(_largest_first())
         large = members.where(F.col("size") > LARGE_BASKET).withColumn("place", place)
         return stage(large.where(F.col("place") <= how_many).drop("place"))
 
@@ -101,11 +122,15 @@ class Baskets:
         )
 
 
+def _largest_first() -> WindowSpec:
+    return Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+
+
 def pair_lifts(baskets: Baskets, min_orders: int) -> DataFrame:
     """The frequent pairs by id, with `lift`: how much more often they meet than chance would have it."""
     pairs = baskets.frequent_pairs(min_orders)
     for number, side in (("item", "one"), ("partner", "other")):
-        described = baskets.items.select(F.col("item").alias(number), F.struct("item_id", "orders").alias(side))
+        described = baskets.items.selectExpr(f"item AS {number}", f"struct(item_id, orders) AS {side}")
         pairs = pairs.join(described, number)
     a, b = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
@@ -126,34 +151,41 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> DataFrame:
     kept rarest item first, so a best seller ends many candidates but starts few. No basket and no
     list of items is ever gathered in one place.
     """
-    pairs = baskets.frequent_pairs(min_orders)
+    with scratch_folder(baskets.members.sparkSession) as scratch:
+        levels = [stage(_rarest_first(baskets.frequent_pairs(min_orders), baskets.items), scratch)]
+        singles = baskets.members.select("basket", F.array("item").alias("items"))
+        occurrences = stage(_extended(singles, _split_off_last(levels[0], "items"), baskets), scratch)
+        while not levels[-1].isEmpty():
+            tails = levels[-1].selectExpr("items", "slice(items, 2, size(items)) AS overlap")
+            candidates = tails.join(_split_off_last(levels[-1], "overlap"), "overlap").drop("overlap")
+            occurrences = stage(_extended(occurrences, candidates, baskets), scratch)
+            counted = occurrences.groupBy("items").agg(F.count("*").alias("order_count"))
+            levels.append(stage(counted.where(F.col("order_count") >= min_orders), scratch))
+
+        listed = joins.union_all(levels).withColumn("item", F.explode("items"))
+        return stage(
+            joins.lookup(listed, baskets.items, ["item"])
+            .groupBy("items", "order_count")
+            .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+            .select("item_ids", F.size("item_ids").alias("set_size"), "order_count")
+        )
+
+
+def _rarest_first(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs as sets: `items`, with the rarer one first, and `order_count`."""
     for number in ("item", "partner"):
-        rarity = F.struct("orders", "item").alias(f"{number}_rarity")
-        pairs = pairs.join(baskets.items.select(F.col("item").alias(number), rarity), number)
-    rarest_first = F.sort_array(F.array("item_rarity", "partner_rarity"))["item"]
-    levels = [stage(pairs.select(rarest_first.alias("items"), F.col("together").alias("order_count")))]
-
-    def extended(occurrences: DataFrame, candidates: DataFrame) -> DataFrame:
-        offered = joins.lookup(occurrences, candidates, ["items"])
-        found = offered.join(baskets.members, ["basket", "item"], "left_semi")
-        return stage(found.select("basket", F.array_append("items", F.col("item")).alias("items")))
-
-    def split_off_last(sets: DataFrame, rest: str) -> DataFrame:
-        return sets.selectExpr(f"slice(items, 1, size(items) - 1) AS {rest}", "element_at(items, -1) AS item")
-
-    singles = baskets.members.select("basket", F.array("item").alias("items"))
-    occurrences = extended(singles, split_off_last(levels[0], "items"))
-    while not levels[-1].isEmpty():
-        tails = levels[-1].selectExpr("items", "slice(items, 2, size(items)) AS overlap")
-        candidates = tails.join(split_off_last(levels[-1], "overlap"), "overlap").drop("overlap")
-        occurrences = extended(occurrences, candidates)
-        counted = occurrences.groupBy("items").agg(F.count("*").alias("order_count"))
-        levels.append(stage(counted.where(F.col("order_count") >= min_orders)))
-
-    listed = reduce(DataFrame.unionByName, levels).withColumn("item", F.explode("items"))
-    return (
-        joins.lookup(listed, baskets.items, ["item"])
-        .groupBy("items", "order_count")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
-        .select("item_ids", F.size("item_ids").alias("set_size"), "order_count")
-    )
+        rarities = items.selectExpr(f"item AS {number}", f"struct(orders, item) AS {number}_rarity")
+        pairs = pairs.join(rarities, number)
+    in_order = F.sort_array(F.array("item_rarity", "partner_rarity"))["item"]
+    return pairs.select(in_order.alias("items"), F.col("together").alias("order_count"))
+
+
+def _split_off_last(sets: DataFrame, rest: str) -> DataFrame:
+    return sets.selectExpr(f"slice(items, 1, size(items) - 1) AS {rest}", "element_at(items, -1) AS item")
+
+
+def _extended(occurrences: DataFrame, candidates: DataFrame, baskets: Baskets) -> DataFrame:
+    """Each occurrence of `items` in a `basket`, grown by every candidate `item` that the basket has too."""
+    offered = joins.lookup(occurrences, candidates, ["items"])
+    found = offered.join(baskets.members, ["basket", "item"], "left_semi")
+    return found.select("basket", F.array_append("items", F.col("item")).alias("items"))

@@ -8,23 +8,24 @@ shuffle, so a key with a great many rows is no burden on any one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from exportlake import sizing
 from exportlake.functions import images, keys
-from exportlake.operators import joins
-from exportlake.session import stage
-from exportlake.tables import CUSTOMER, ORDER, KeyValueTable
+from exportlake.operators import entities, joins, writes
+from exportlake.staging import stage, stage_if_large
+from exportlake.tables import CUSTOMER, CUSTOMER_ORDER, ORDER, KeyValueTable
 
 
 def latest(changes: DataFrame, per: Sequence[str | Column], *values: str) -> DataFrame:
     """Of each group's latest change: `write_time`, `export_id`, `new_image` and further `values`."""
-    change = F.struct("write_time", "export_id", "new_image", *values)
-    grouped = changes.groupBy(*per).agg(F.max_by(change, images.change_order()).alias("latest"))
+    wanted = ["write_time", "export_id", "new_image", *values]
+    grouped = changes.groupBy(*per).agg(F.max_by(F.struct(*wanted), images.change_order()).alias("latest"))
     group = grouped.columns[:-1]
-    rest = [name for name in ("write_time", "export_id", "new_image", *values) if name not in group]
-    return grouped.select(*group, *(f"latest.{name}" for name in rest))
+    return grouped.select(*group, *(f"latest.{name}" for name in wanted if name not in group))
 
 
 def snapshot_as_changes(snapshot: DataFrame, table: KeyValueTable) -> DataFrame:
@@ -43,6 +44,20 @@ def existing_rows(decided: DataFrame, table: KeyValueTable) -> DataFrame:
     return decided.where(images.has_new()).select(*table.key_columns, "new_image.*", changed_at)
 
 
+def signed_images(changes: DataFrame, *keep: str) -> DataFrame:
+    """The fields of each new image with `sign` 1 and of each old one with -1, where the two differ."""
+    sides = [
+        F.struct(F.col(side).alias("image"), F.lit(sign).alias("sign"))
+        for side, sign in (("new_image", 1), ("old_image", -1))
+    ]
+    return (
+        changes.where("old_image IS DISTINCT FROM new_image")
+        .select(*keep, F.inline(F.array(*sides)))
+        .where("image IS NOT NULL")
+        .select(*keep, "image.*", "sign")
+    )
+
+
 def merge(
     changes: DataFrame, table: KeyValueTable, base: DataFrame | None = None, reused: bool = False
 ) -> DataFrame:
@@ -62,6 +77,48 @@ def merge(
     return untouched.unionByName(changed, allowMissingColumns=True)
 
 
+def merge_for_day(changes: DataFrame, base: DataFrame, day: date) -> DataFrame:
+    """Rows of the merged order table, among which are all that the reports of `day` read.
+
+    An order can only end up on `day` if some version of it is dated so. If those orders are few,
+    only the keys that ever had one of their order ids or were one of their customers are merged,
+    and neither input is shuffled. Otherwise this is the whole of `merge`.
+    """
+    versions = base.unionByName(changes.select("pk", "sk", "new_image.*"))
+    candidates = stage_if_large(entities.orders(versions, day=day))
+    wanted_ids = candidates.select(F.explode(F.array("order_id", "customer_id")).alias("id"))
+    if sizing.is_small(versions) or not sizing.fits_broadcast(wanted_ids):
+        return merge(changes, CUSTOMER_ORDER, base, reused=True)
+
+    own_id = F.when(entities.is_a(CUSTOMER), F.col("customer_id")).otherwise(F.col("order_id"))
+    related = versions.join(F.broadcast(wanted_ids), own_id == F.col("id"), "left_semi")
+    related_keys = stage(related.select("pk", "sk"))
+    their_changes, their_rows = (joins.narrowed_to(rows, related_keys) for rows in (changes, base))
+    return stage(merge(their_changes, CUSTOMER_ORDER, their_rows))
+
+
+def rollback(changes: DataFrame, table: KeyValueTable, base: DataFrame, instant: datetime) -> DataFrame:
+    """The fewest writes that take the table from after all `changes` back to its state at `instant`.
+
+    `op` is a put of the row as it was then, or a delete of a key that did not exist then. Old images
+    are not used, because in a log with gaps they may show a state from after `instant`.
+    """
+    key, is_undone = table.key_columns, F.col("write_time") > instant
+    states = snapshot_as_changes(base, table).unionByName(changes.drop("old_image"))
+    kept_order = F.when(~is_undone.eqNullSafe(True), images.change_order())
+    op = F.when(F.col("wanted").isNull(), writes.DELETE).otherwise(writes.PUT)
+    return (
+        joins.narrowed_to(states, changes.where(is_undone).select(*key))
+        .groupBy(*key)
+        .agg(
+            F.max_by("new_image", kept_order).alias("wanted"),
+            F.max_by("new_image", images.change_order()).alias("current"),
+        )
+        .where("wanted IS DISTINCT FROM current")
+        .select(op.alias("op"), *key, "wanted.*")
+    )
+
+
 def live_counts(changes: DataFrame, table: KeyValueTable, base: DataFrame) -> DataFrame:
     """How many keys exist after all changes: `total_items`, and `log_items` without the base."""
     exists = changes.select(*table.key_columns, "write_time", "export_id", images.has_new().alias("exists"))
@@ -76,18 +133,21 @@ def live_counts(changes: DataFrame, table: KeyValueTable, base: DataFrame) -> Da
     )
 
 
+def inserted_rows(changes: DataFrame, table: KeyValueTable) -> DataFrame:
+    """The new image, as a flat row, of every change that no old image of its own matches."""
+    return changes.where(images.is_insert()).select(*table.key_columns, "new_image.*")
+
+
 def newly_keyed(records: DataFrame, table: KeyValueTable) -> DataFrame:
-    """The rows in those `Record` envelopes whose new image has a key that the old one lacks.
+    """`inserted_rows` for `Record` envelopes, in which each image carries a key of its own.
 
-    This is the outer join of a log to its own old keys, on a condition that reads only the left
-    side, reduced to the filter that gives the same rows.
+    A record counts if its new image has a key that its old image lacks.
     """
-    new, old = (
-        [F.col(f"Record.{image}.{part.stored}") for part in table.key]
-        for image in ("NewImage", "OldImage")
-    )
+    new_key = [F.col(f"Record.NewImage.{part.stored}") for part in table.key]
+    old_key = [F.col(f"Record.OldImage.{part.stored}") for part in table.key]
+    is_new = new_key[0].isNotNull() & (F.struct(*new_key) != F.struct(*old_key))
     fields = (F.col(f"Record.NewImage.{field.stored}").alias(field.column) for field in table.declared)
-    return records.where(new[0].isNotNull() & (F.struct(*new) != F.struct(*old))).select(*fields)
+    return records.where(is_new).select(*fields)
 
 
 def compact(changes: DataFrame, table: KeyValueTable) -> DataFrame:
@@ -163,7 +223,7 @@ def purge_deleted_customers(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """
     of_customers = changes.where(keys.names_a("pk", CUSTOMER) & (F.col("pk") == F.col("sk")))
     is_deleted = F.max_by(~images.has_new(), images.change_order()).alias("deleted")
-    deleted = of_customers.groupBy("pk").agg(is_deleted).where("deleted")
+    deleted = stage_if_large(of_customers.groupBy("pk").agg(is_deleted).where("deleted"))
 
     owned = rows.where(keys.names_a("pk", CUSTOMER) & keys.names_a("sk", ORDER)).select("pk", "sk")
     ownerless = (
@@ -172,5 +232,4 @@ def purge_deleted_customers(rows: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.bool_and(F.col("deleted").isNotNull()).alias("deleted"))
         .where("deleted")
     )
-    purged = deleted.unionByName(ownerless).select("pk")
-    return joins.lookup(rows, purged, ["pk"], "left_anti")
+    return joins.without_keys(rows, stage_if_large(deleted.unionByName(ownerless).select("pk")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from exportlake.functions.lines import line_amount
 from exportlake.functions.times import parse_day, parse_instant
 from exportlake.operators import joins
+from exportlake.staging import stage_if_large
 from exportlake.tables import CUSTOMER, ENTITY_TYPES, ORDER, ORDER_ITEM
 
 CUSTOMER_COLUMNS = ("customer_id", "name", "email")
@@ -22,34 +23,42 @@ def is_a(entity: str) -> Column:
     return F.col("entity_type") == entity
 
 
+def is_known_entity() -> Column:
+    """Whether the row has one of the three tags; false, not null, without any."""
+    return F.col("entity_type").isin(*ENTITY_TYPES).eqNullSafe(True)
+
+
+def is_undated_order() -> Column:
+    """Whether the row is an order that no report shows because its date is not valid."""
+    return is_a(ORDER) & parse_day(F.col("date_text")).isNull()
+
+
+def is_dated(day: date) -> Column:
+    """Whether the stored text starts with `day`. Unlike a test of the parsed day, it reaches the scan."""
+    return F.col("date_text").startswith(day.isoformat())
+
+
 def customers(rows: DataFrame, *keep: str | Column) -> DataFrame:
+    """The customers among rows of the order table, after the columns to `keep`."""
     return rows.where(is_a(CUSTOMER)).select(*keep, *CUSTOMER_COLUMNS)
 
 
 def orders(rows: DataFrame, *keep: str | Column, day: date | None = None) -> DataFrame:
     """Orders with a valid date and their UTC `order_date`; with `day`, only that day's."""
-    wanted = rows.where(is_a(ORDER))
-    if day is not None:
-        # A test on the stored text reaches the file scan, which a test on the parsed day cannot.
-        wanted = wanted.where(F.col("date_text").startswith(day.isoformat()))
+    wanted = rows.where(is_a(ORDER) if day is None else is_a(ORDER) & is_dated(day))
     order_date = parse_day(F.col("date_text")).alias("order_date")
     return wanted.select(*keep, "order_id", "customer_id", order_date).where("order_date IS NOT NULL")
 
 
 def lines(rows: DataFrame, *keep: str | Column) -> DataFrame:
+    """The order lines among rows of the order table, after the columns to `keep`."""
     return rows.where(is_a(ORDER_ITEM)).select(*keep, *LINE_COLUMNS)
 
 
-def undated_orders(rows: DataFrame) -> DataFrame:
-    """The order rows that no report shows because their date is not valid."""
-    return rows.where(is_a(ORDER) & parse_day(F.col("date_text")).isNull())
-
-
 def checked_for_split(rows: DataFrame) -> DataFrame:
     """Add the `reason` why a row fits none of the typed tables."""
-    reason = F.when(~F.col("entity_type").isin(*ENTITY_TYPES).eqNullSafe(True), "unknown_entity")
-    undated = is_a(ORDER) & parse_day(F.col("date_text")).isNull()
-    return rows.withColumn("reason", reason.when(undated, "bad_date"))
+    reason = F.when(~is_known_entity(), "unknown_entity").when(is_undated_order(), "bad_date")
+    return rows.withColumn("reason", reason)
 
 
 def typed_tables(rows: DataFrame) -> dict[str, DataFrame]:
@@ -76,14 +85,10 @@ class Entities:
     scope: tuple[str, ...] = ()
 
     @classmethod
-    def of_table(
-        cls, rows: DataFrame, day: date | None = None, scope: Sequence[str] = ()
-    ) -> Entities:
+    def of_table(cls, rows: DataFrame, day: date | None = None, scope: Sequence[str] = ()) -> Entities:
         """The entities in rows of the order table; with `day`, what that day's reports need."""
-        whole = cls(
-            customers(rows, *scope), orders(rows, *scope, day=day), lines(rows, *scope), tuple(scope)
-        )
-        return whole if day is None else whole.with_orders(whole.orders)
+        whole = cls(customers(rows, *scope), orders(rows, *scope, day=day), lines(rows, *scope), tuple(scope))
+        return whole if day is None else whole.with_orders(stage_if_large(whole.orders))
 
     @classmethod
     def of_log(cls, changes: DataFrame, day: date | None = None) -> Entities:
@@ -96,12 +101,14 @@ class Entities:
         return cls.of_table(changes.select("new_image.*"), day).distinct()
 
     def distinct(self) -> Entities:
-        return Entities(
-            self.customers.distinct(), self.orders.distinct(), self.lines.distinct(), self.scope
-        )
+        """Each entity without repeated rows, compared by the columns that it keeps."""
+        return Entities(self.customers.distinct(), self.orders.distinct(), self.lines.distinct(), self.scope)
 
     def with_orders(self, chosen: DataFrame) -> Entities:
-        """Only the `chosen` orders. If they are few, other lines are dropped before any shuffle."""
+        """Only the `chosen` orders, which are read several times and so should be staged.
+
+        If they are few, the lines of other orders are dropped before any shuffle.
+        """
         their_lines = joins.narrowed_to(self.lines, chosen.select(*self.scope, "order_id"))
         return replace(self, orders=chosen, lines=their_lines)
 
@@ -116,3 +123,13 @@ class Entities:
     def orders_with_totals(self, how: str = "inner") -> DataFrame:
         """Every order row with its `line_totals`; `left` keeps orders without lines."""
         return joins.lookup(self.orders, self.line_totals(), [*self.scope, "order_id"], how)
+
+    def order_days(self) -> DataFrame:
+        """Per order id with a line and `order_date`, the `total` over all copies of the order.
+
+        Both sides are reduced before they meet, so no order id is hot in the join.
+        """
+        copies = self.orders.groupBy(*self.scope, "order_id", "order_date").count()
+        return copies.join(self.line_totals(), [*self.scope, "order_id"]).select(
+            *self.scope, "order_id", "order_date", (F.col("total") * F.col("count")).alias("total")
+        )

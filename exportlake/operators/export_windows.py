@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exportlake import sizing
@@ -22,7 +23,7 @@ class ExportRun:
 
     The window starts at `since`, by default that day's UTC midnight, but never before
     `earliest_restorable`. With the default, what is written between a run and midnight is in no
-    window; pass the previous run's time as `since` to leave no gap.
+    window; `without_gaps` sets `since` so that nothing is missed.
     """
 
     export_id: str
@@ -62,6 +63,15 @@ def in_run_order(runs: Sequence[ExportRun]) -> list[ExportRun]:
     return sorted(runs, key=lambda run: (run.run_time, run.export_id))
 
 
+def without_gaps(runs: Sequence[ExportRun]) -> list[ExportRun]:
+    """The runs with each window starting where the previous one ended: no gaps and no overlaps.
+
+    Only what is older than a run's `earliest_restorable` can still be missed.
+    """
+    ordered = in_run_order(runs)
+    return ordered[:1] + [replace(run, since=previous.run_time) for previous, run in pairwise(ordered)]
+
+
 def in_windows(writes: DataFrame, runs: Sequence[ExportRun]) -> DataFrame:
     """Every write once for each window that it is in, with that run's `export_id`."""
     windows = [(run.export_id, run.window_start, run.run_time) for run in runs]
@@ -82,17 +92,16 @@ def net_changes(
     key = table.key_columns
     bounds = sorted({bound for run in runs for bound in (run.window_start, run.run_time)})
     relevant = writes.where(F.col("write_time") < max(bounds, default=times.EPOCH))
-    last = F.max_by(F.struct("write_time", "new_image"), write_order())
+    slices = [(number, start, end) for number, (start, end) in enumerate(pairwise(bounds))]
     states = (
-        relevant.groupBy(*key, _slice_number(bounds).alias("slice"))
-        .agg(last.alias("last"))
+        _in_periods(relevant, slices, "slice int", how="left")
+        .groupBy(*key, "slice")
+        .agg(F.max_by(F.struct("write_time", "new_image"), write_order()).alias("last"))
         .select(*key, "last.*")
     )
     stored = changes.snapshot_as_changes(joins.narrowed_to(base, relevant.select(*key)), table)
-    timeline = Window.partitionBy(*key).orderBy("write_time")
-    steps = states.unionByName(stored.drop("export_id")).withColumn(
-        "old_image", F.lag("new_image").over(timeline)
-    )
+    previous_image = F.lag("new_image").over(Window.partitionBy(*key).orderBy("write_time"))
+    steps = states.unionByName(stored.drop("export_id")).withColumn("old_image", previous_image)
     return (
         in_windows(steps, runs)
         .groupBy("export_id", *key)
@@ -133,8 +142,11 @@ def window_gaps(writes: DataFrame, table: KeyValueTable, runs: Sequence[ExportRu
     return listed.join(counts, "export_id", "left").fillna(0)
 
 
-def _in_periods(writes: DataFrame, periods: Sequence[tuple], labels: str) -> DataFrame:
-    """Join writes to the `(*labels, start, end)` periods they lie in, as an equi-join on the day."""
+def _in_periods(writes: DataFrame, periods: Sequence[tuple], labels: str, how: str = "inner") -> DataFrame:
+    """Join writes to the `(*labels, start, end)` periods they lie in, as an equi-join on the day.
+
+    The broadcast side has a row per period and day, so it grows only with the calendar.
+    """
     time_of_write = F.col("write_time")
     matches = (
         (times.utc_day(time_of_write) == F.col("day"))
@@ -142,7 +154,7 @@ def _in_periods(writes: DataFrame, periods: Sequence[tuple], labels: str) -> Dat
         & (time_of_write < F.col("end"))
     )
     by_day = _periods_by_day(writes.sparkSession, periods, labels)
-    return writes.join(F.broadcast(by_day), matches).drop("day", "start", "end")
+    return writes.join(F.broadcast(by_day), matches, how).drop("day", "start", "end")
 
 
 def _periods_by_day(spark: SparkSession, periods: Sequence[tuple], labels: str) -> DataFrame:
@@ -150,13 +162,3 @@ def _periods_by_day(spark: SparkSession, periods: Sequence[tuple], labels: str)
     listed = sizing.control_frame(spark, not_empty, f"{labels}, start timestamp, end timestamp")
     days = F.sequence(times.utc_day(F.col("start")), times.utc_day(F.col("end")))
     return listed.withColumn("day", F.explode(days))
-
-
-def _slice_number(bounds: Sequence[datetime], passed: int = 0) -> Column:
-    """How many of the sorted `bounds` are at or before `write_time`, by bisection."""
-    if not bounds:
-        return F.lit(passed)
-    middle = len(bounds) // 2
-    earlier = _slice_number(bounds[:middle], passed)
-    later = _slice_number(bounds[middle + 1 :], passed + middle + 1)
-    return F.when(F.col("write_time") < bounds[middle], earlier).otherwise(later)

@@ -13,7 +13,7 @@ from exportlake import sizing
 from exportlake.functions import images, times
 from exportlake.functions.lines import total_or_zero
 from exportlake.operators import changes, joins
-from exportlake.session import stage
+from exportlake.staging import stage
 from exportlake.tables import CUSTOMER_ORDER, ORDER, ORDER_ITEM, KeyValueTable
 
 
@@ -67,9 +67,7 @@ def snapshot_changes(snapshots: DataFrame, table: KeyValueTable) -> DataFrame:
     return differences(earlier.where("export_time IS NOT NULL"), snapshots.where(position > 1), table)
 
 
-def states_before(
-    base: DataFrame, log: DataFrame, table: KeyValueTable, instants: Column
-) -> DataFrame:
+def states_before(base: DataFrame, log: DataFrame, table: KeyValueTable, instants: Column) -> DataFrame:
     """The table as it was just before each of `instants`, stacked and told apart by `export_time`."""
     by_time = Window.partitionBy(*table.key_columns).orderBy("write_time")
 
@@ -86,6 +84,30 @@ def states_before(
     )
 
 
+def missed_changes(base: DataFrame, log: DataFrame, snapshots: DataFrame, table: KeyValueTable) -> DataFrame:
+    """The changes to add just before each `export_time` so that base plus log equals every snapshot.
+
+    Each snapshot is compared with the one before it plus the changes in between. A lost write is
+    therefore made up for once, at the first snapshot that shows it.
+    """
+    all_times = export_times(snapshots)
+
+    def next_export(instant: str) -> Column:
+        return F.get(F.filter(all_times, lambda export_time: export_time > F.col(instant)), 0)
+
+    image = F.struct(*table.image_columns).alias("new_image")
+    from_base = base.select(F.get(all_times, 0).alias("due"), *table.key_columns, image)
+    from_snapshots = snapshots.select(next_export("export_time").alias("due"), *table.key_columns, image)
+    from_log = log.withColumn("due", next_export("write_time"))
+    states = from_base.unionByName(from_snapshots).unionByName(from_log, allowMissingColumns=True)
+    expected = (
+        changes.latest(states.where("due IS NOT NULL"), ["due", *table.key_columns])
+        .where(images.has_new())
+        .select(F.col("due").alias("export_time"), *table.key_columns, "new_image.*")
+    )
+    return differences(expected, snapshots, table)
+
+
 def counts_by_export(base: DataFrame, log: DataFrame, table: KeyValueTable) -> DataFrame:
     """After each export: the keys ever inserted (`reported_items`) and those that exist."""
     key = table.key_columns
@@ -129,32 +151,10 @@ def earnings_share(image: str) -> Column:
 def restatements(base: DataFrame, log: DataFrame) -> DataFrame:
     """For each `write_date`, the order days whose earnings it changed, from what and to what.
 
-    No daily state is built. Each day's last change of a key adds its share and takes back the one
-    before. The product of an order's step and a step of its lines then moves the earnings on the
-    later of their two days.
+    No daily state is built. Earnings are a sum over pairs of an order and a line, so a step in an
+    order's copies times a step in its lines' amount moves them on the later of the two steps' days.
     """
-    key = CUSTOMER_ORDER.key_columns
-    share = earnings_share("new_image")
-    write_date = times.utc_day(F.col("write_time")).alias("write_date")
-    daily = changes.latest(log.withColumn("new_image", share), [*key, write_date])
-    stored = changes.snapshot_as_changes(base, CUSTOMER_ORDER).withColumn("new_image", share)
-    overwritten = joins.narrowed_to(stored, log.select(*key))
-
-    def step(share_column: str, sign: int) -> Column:
-        return F.struct(F.col(share_column).alias("share"), F.lit(sign).alias("sign"))
-
-    by_day = Window.partitionBy(*key).orderBy("write_date")
-    steps = (
-        daily.unionByName(overwritten, allowMissingColumns=True)
-        .withColumn("old_image", F.lag("new_image").over(by_day))
-        .where("write_date IS NOT NULL AND old_image IS DISTINCT FROM new_image")
-        .select("write_date", F.inline(F.array(step("new_image", 1), step("old_image", -1))))
-        .unionByName(stored.select(F.inline(F.array(step("new_image", 1)))), allowMissingColumns=True)
-        .where("share IS NOT NULL")
-        .groupBy("share.order_id", "share.order_date", "write_date")
-        .agg(F.sum("sign").alias("copies"), F.sum(F.expr("sign * share.amount")).alias("amount"))
-    )
-    steps = stage(steps)
+    steps = stage(_earnings_steps(base, log))
     of_lines = steps.where("order_date IS NULL").selectExpr("order_id", "write_date AS line_date", "amount")
     moves = (
         steps.where("order_date IS NOT NULL")
@@ -170,3 +170,28 @@ def restatements(base: DataFrame, log: DataFrame) -> DataFrame:
         .where("write_date IS NOT NULL AND move != 0")
         .drop("move")
     )
+
+
+def _earnings_steps(base: DataFrame, log: DataFrame) -> DataFrame:
+    """Per order id and `write_date`: the step in its `copies` on an `order_date`, or in its lines' `amount`.
+
+    Each day's last change of a key adds its `earnings_share` and takes back the one before. The
+    snapshot's shares are steps without a `write_date`.
+    """
+    key, share = CUSTOMER_ORDER.key_columns, earnings_share("new_image")
+    write_date = times.utc_day(F.col("write_time")).alias("write_date")
+    daily = changes.latest(log.withColumn("new_image", share), [*key, write_date])
+    stored = changes.snapshot_as_changes(base, CUSTOMER_ORDER).withColumn("new_image", share)
+    by_day = Window.partitionBy(*key).orderBy("write_date")
+    replacements = (
+        daily.unionByName(joins.narrowed_to(stored, log.select(*key)), allowMissingColumns=True)
+        .withColumn("old_image", F.lag("new_image").over(by_day))
+        .where("write_date IS NOT NULL")
+    )
+    initial = stored.where(images.has_new()).select("new_image.*", F.lit(1).alias("sign"))
+    return (
+        changes.signed_images(replacements, "write_date")
+        .unionByName(initial, allowMissingColumns=True)
+        .groupBy("order_id", "order_date", "write_date")
+        .agg(F.sum("sign").alias("copies"), F.sum(F.col("sign") * F.col("amount")).alias("amount"))
+    )

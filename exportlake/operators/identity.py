@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from exportlake.functions.cells import empty_to_null
 from exportlake.operators import entities, joins
-from exportlake.session import stage
+from exportlake.staging import scratch_folder, stage
 
 
 def customer_emails(snapshot: DataFrame, log: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def customer_emails(snapshot: DataFrame, log: DataFrame) -> DataFrame:
 def identity_groups(emails: DataFrame) -> DataFrame:
     """Every customer id with the smallest id and the size of the group it is linked to by any chain."""
     emails = stage(emails)
-    labels = stage(_labels(emails.toDF("member", "token").dropna()))
+    with scratch_folder(emails.sparkSession) as scratch:
+        labels = stage(_labels(emails.toDF("member", "token").dropna(), scratch))
     groups = labels.groupBy("label").agg(F.min("member").alias("group_id"), F.count("*").alias("group_size"))
     grouped = joins.lookup(labels, groups, ["label"]).withColumnRenamed("member", "customer_id")
     return (
@@ -40,7 +41,7 @@ def identity_groups(emails: DataFrame) -> DataFrame:
     )
 
 
-def _labels(links: DataFrame) -> DataFrame:
+def _labels(links: DataFrame, scratch: str) -> DataFrame:
     """One `label` per connected group, for every `member` that shares a `token` with another.
 
     Randomised contraction: in each pass every member takes the name of whichever member that it
@@ -48,18 +49,19 @@ def _labels(links: DataFrame) -> DataFrame:
     and a chain about halves, so the passes are logarithmic in number and shrink as they go.
     """
     renamings = []
+    common_tokens = joins.HotKeys(links, ["token"])
     for pass_no in count():
-        draw = F.struct(F.xxhash64("member", F.lit(pass_no)).alias("lot"), "member")
+        draw = F.struct(F.xxhash64("member", F.lit(f"pass {pass_no}")).alias("lot"), "member")
         leaders = links.groupBy("token").agg(F.min(draw).alias("leader"), F.count("*").alias("holders"))
-        shared = stage(joins.lookup(links, leaders.where("holders > 1"), ["token"]))
+        shared = stage(common_tokens.join(links, leaders.where("holders > 1")), scratch)
         renamings.append(shared.groupBy("member").agg(F.min("leader")["member"].alias("label")))
         if shared.isEmpty():
             break
         renamed = joins.lookup(shared.select("member", "token"), renamings[-1], ["member"])
-        links = stage(renamed.select(F.col("label").alias("member"), "token").distinct())
+        links = renamed.select(F.col("label").alias("member"), "token").distinct()
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        later = labels.toDF("label", "final")
-        labels = earlier.join(later, "label", "left").select("member", F.coalesce("final", "label").alias("label"))
+        followed = joins.HotKeys(earlier, ["label"]).join(earlier, labels.toDF("label", "final"), "left")
+        labels = followed.select("member", F.coalesce("final", "label").alias("label"))
     return labels

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from exportlake.operators import joins
 from exportlake.operators.baskets import Baskets
-from exportlake.session import stage
+from exportlake.staging import scratch_folder, stage
 
 _MAX_SOLVER_PASSES = 200
 # If all items moved at once, two that share a basket would swap families for ever.
@@ -27,38 +27,47 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 5e-4)
     score is off by more than that share of itself.
     """
     members = baskets.members.where("size > 1")
-    residual, weight = F.col("residual"), F.col("weight")
-    state = members.groupBy("item").agg(
-        F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets")
-    )
-    start = {"flow": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight}
-    state = stage(state.withColumns(start))
-    item_count, misfit, worst = state.agg(F.count("*"), F.sum(1 / weight), F.max(residual)).first()
-
     links = members.select("basket", "item")
-    with joins.repeated_lookup(links, ["item"]) as per_item, joins.repeated_lookup(links, ["basket"]) as per_basket:
+    weight, flow, residual = F.col("weight"), F.col("flow"), F.col("residual")
+    direction, effect = F.col("direction"), F.col("effect")
+    start = (
+        members.groupBy("item")
+        .agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
+        .withColumns({"flow": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / weight})
+    )
+    # What an item receives from its baskets includes its own share once per basket.
+    from_neighbours = F.col("received") - F.col("baskets") * direction
+    effect_of_direction = weight * direction - damping * from_neighbours
+    measures = [
+        F.max(F.abs(residual)).alias("worst"),
+        F.sum(flow * weight).alias("scores"),
+        F.sum(residual * residual / weight).alias("misfit"),
+        F.sum(direction * effect).alias("curvature"),
+        F.sum(effect * effect / weight).alias("effect_size"),
+    ]
+
+    with (
+        scratch_folder(links.sparkSession) as scratch,
+        joins.repeated_lookup(links, ["item"]) as per_item,
+        joins.repeated_lookup(links, ["basket"]) as per_basket,
+    ):
+        state = stage(start, scratch)
         for _ in range(_MAX_SOLVER_PASSES):
-            if not item_count or worst <= tolerance:
-                break
             sent = per_item(state.select("item", "direction"))
-            pooled = sent.groupBy("basket").agg(F.sum("direction").alias("pooled"))
+            pooled = sent.groupBy("basket").agg(F.sum(direction).alias("pooled"))
             received = per_basket(pooled).groupBy("item").agg(F.sum("pooled").alias("received"))
-            from_neighbours = F.col("received") - F.col("baskets") * F.col("direction")
-            effect = weight * F.col("direction") - damping * from_neighbours
-            state = stage(state.join(received, "item").withColumn("effect", effect).drop("received"))
+            moved = state.join(received, "item").withColumn("effect", effect_of_direction)
+            state = stage(moved.drop("received"), scratch)
 
-            step = misfit / state.agg(F.sum(F.col("direction") * F.col("effect"))).first()[0]
-            state = state.withColumns(
-                {"flow": F.col("flow") + step * F.col("direction"), "residual": residual - step * F.col("effect")}
-            )
-            left, worst = state.agg(F.sum(residual * residual / weight), F.max(F.abs(residual))).first()
-            state = state.withColumn("direction", residual / weight + left / misfit * F.col("direction"))
-            misfit = left
-        else:
-            raise ArithmeticError(f"PageRank did not settle in {_MAX_SOLVER_PASSES} passes.")
-
-    score = F.col("flow") * weight
-    return state.select("item", (score / state.agg(F.sum(score)).first()[0]).alias("score"))
+            sums = state.agg(*measures).first()
+            if (sums.worst or 0) <= tolerance:
+                return stage(state.select("item", (flow * weight / (sums.scores or 1)).alias("score")))
+            step = sums.misfit / sums.curvature
+            # Successive residuals are orthogonal, which gives the next misfit without another job.
+            misfit_ratio = max(step * step * sums.effect_size / sums.misfit - 1, 0.0)
+            state = state.withColumns({"flow": flow + step * direction, "residual": residual - step * effect})
+            state = state.withColumn("direction", residual / weight + misfit_ratio * direction)
+    raise ArithmeticError(f"PageRank did not settle in {_MAX_SOLVER_PASSES} passes.")
 
 
 def families(
@@ -72,58 +81,73 @@ def families(
     the catalog. It ends when `settled_share` of the linked items stay where they are.
     """
     links = baskets.members.where("size > 1")
-    state = stage(links.groupBy("item").agg(F.count("*").alias("degree"), F.col("item").alias("family")))
-    item_count, link_count = state.agg(F.count("*"), F.sum("degree")).first()
+    large_baskets = joins.HotKeys(links, ["basket"])
+    with scratch_folder(links.sparkSession) as scratch, joins.repeated_lookup(links, ["item"]) as per_item:
+        alone = links.groupBy("item").agg(F.count("*").alias("degree"), F.col("item").alias("family"))
+        state = stage(alone, scratch)
+        item_count, link_count = state.agg(F.count("*"), F.sum("degree")).first()
 
-    with joins.repeated_lookup(links, ["item"]) as per_item:
         for pass_no in range(max_passes if item_count else 0):
-            votes = _votes(stage(per_item(state.select("item", "family"))), pass_no)
-            wishes = _best_families(state, votes, resolution / link_count)
-            waits = F.pmod(F.xxhash64("item", F.lit(pass_no)), F.lit(_ONE_IN_SO_MANY_WAITS)) == 0
+            seed = F.lit(f"pass {pass_no}")
+            volumes = state.groupBy("family").agg(F.sum("degree").alias("volume"))
+            members = per_item(joins.lookup(state.select(alone.columns), volumes, ["family"]))
+            ballots = large_baskets.join(members, _leading_families(members, seed))
+            wishes = _best_families(ballots, resolution / link_count)
+
+            waits = F.pmod(F.xxhash64("item", seed), F.lit(_ONE_IN_SO_MANY_WAITS)) == 0
             family = F.when(waits, F.col("family")).otherwise(F.col("wish")).alias("family")
-            state = stage(wishes.select("item", "degree", family, F.expr("wish = family AS settled")))
+            settled = (F.col("wish") == F.col("family")).alias("settled")
+            state = stage(wishes.select("item", "degree", family, settled), scratch)
             if state.where("settled").count() >= settled_share * item_count:
                 break
 
-    alone = baskets.items.join(state.select("item", "family"), "item", "left")
-    return alone.withColumn("family", F.coalesce("family", "item"))
+        all_items = baskets.items.join(state.select("item", "family"), "item", "left")
+        return stage(all_items.withColumn("family", F.coalesce("family", "item")))
 
 
-def _votes(members: DataFrame, pass_no: int) -> DataFrame:
-    """Per item and `choice` of family, the summed shares of its baskets' other items in that family.
+def named_families(members: DataFrame) -> DataFrame:
+    """The result of `families` by item id, with each family named after its best seller."""
+    names = members.groupBy("family").agg(
+        F.min(F.struct(-F.col("orders"), "item_id"))["item_id"].alias("community_id"),
+        F.count("*").alias("community_size"),
+    )
+    named = joins.lookup(members, names, ["family"])
+    return named.select("item_id", "community_id", "community_size", F.col("orders").alias("order_count"))
 
-    Whichever item is left out, the most common family is one of the basket's two most common.
-    """
-    tie_break = F.xxhash64("family", F.lit(pass_no))
-    place = F.row_number().over(Window.partitionBy("basket").orderBy(F.desc("count"), tie_break))
+
+def _leading_families(members: DataFrame, seed: Column) -> DataFrame:
+    """Each basket's `first` and `second` most common family. Without any one item, one of them leads."""
+    by_count = Window.partitionBy("basket").orderBy(F.desc("count"), F.xxhash64("family", seed))
 
     def placed(number: int) -> Column:
-        return F.max(F.when(F.col("place") == number, F.struct("count", "family")))
+        return F.max(F.when(F.col("place") == number, F.struct("count", "family", "volume")))
 
-    leaders = (
-        members.groupBy("basket", "family")
+    return (
+        members.groupBy("basket", "family", "volume")
         .count()
-        .withColumn("place", place)
+        .withColumn("place", F.row_number().over(by_count))
         .where("place <= 2")
         .groupBy("basket")
         .agg(placed(1).alias("first"), placed(2).alias("second"))
     )
-    first_count = F.col("first.count") - (F.col("first.family") == F.col("family")).cast("long")
-    choice = F.when(first_count < F.col("second.count"), F.col("second.family")).otherwise(F.col("first.family"))
-    share = F.greatest(first_count, "second.count") / (F.col("size") - 1)
-    ballots = joins.lookup(members, leaders, ["basket"])
-    return ballots.groupBy("item", choice.alias("choice")).agg(F.sum(share).alias("votes"))
 
 
-def _best_families(state: DataFrame, votes: DataFrame, chance: float) -> DataFrame:
-    """`state` with each item's `wish`: the family that it would gain most in; its own on a tie."""
-    volumes = state.groupBy(F.col("family").alias("choice")).agg(F.sum("degree").alias("volume"))
+def _best_families(ballots: DataFrame, chance: float) -> DataFrame:
+    """Each item's `wish`: the family that it would gain most in; its own on a tie.
+
+    A basket's vote for a family weighs the share of its other items that are in that family.
+    """
+    first_count = F.col("first.count") - (F.col("first.family") == F.col("family")).cast("long")
+    choice = F.when(first_count < F.col("second.count"), F.col("second")).otherwise(F.col("first"))
+    vote = F.greatest(first_count, "second.count") / (F.col("size") - 1)
+
     is_own = F.col("choice") == F.col("family")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.round(F.col("votes") - chance * F.col("degree") * others, 9)
     return (
-        votes.join(volumes, "choice")
-        .join(state, "item")
+        ballots.withColumns({"choice": choice.family, "volume": choice.volume})
+        .groupBy("item", "degree", "family", "choice", "volume")
+        .agg(F.sum(vote).alias("votes"))
         .groupBy("item", "degree", "family")
         .agg(F.max(F.struct(gain, is_own, "choice"))["choice"].alias("wish"))
     )

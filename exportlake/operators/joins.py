@@ -7,10 +7,12 @@ helpers only choose a plan; the result is the same either way.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exportlake import sizing
@@ -21,15 +23,73 @@ _PROBED_SHARE = 0.01
 _FEWEST_PROBED_ROWS = 20
 
 
+class HotKeys:
+    """The values of the columns `on` that hold too many of `rows` to be left to one task.
+
+    They are found once, and can then salt any frame whose keys are spread in about the same way.
+    So a costly frame need not be computed just to be probed: the table it comes from will do.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self.on = list(on)
+        self.parts_by_hash = {} if sizing.is_small(rows) else self._probe(rows)
+
+    def join(self, rows: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+        """The join of `rows` to `details`, with each hot key split over several tasks."""
+        if not self.parts_by_hash:
+            return rows.join(details, self.on, how)
+        return self.spread(rows).join(self.replicate(details), [*self.on, SALT], how).drop(SALT)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add a `SALT` that divides the rows of each hot key into its parts.
+
+        It is not random, so a task that is run again salts its rows the same way. The number of
+        the input partition goes into it to divide even identical rows.
+        """
+        if not self.parts_by_hash:
+            return rows.withColumn(SALT, F.lit(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._parts()))
+
+    def replicate(self, details: DataFrame) -> DataFrame:
+        """Repeat the rows of each hot key with every `SALT` that `spread` gives to that key."""
+        if not self.parts_by_hash:
+            return details.withColumn(SALT, F.lit(0))
+        return details.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+
+    def _probe(self, rows: DataFrame) -> dict[int, int]:
+        """The hash of each hot key with the number of parts it needs, which is a power of two.
+
+        A key is hot if it holds over half of a shuffle partition's even share of a random sample.
+        So there are fewer than twice as many hot keys as partitions, however large the data is.
+        """
+        shares = 2 * sizing.shuffle_partitions(rows.sparkSession)
+        sample = rows.select(*self.on).sample(_PROBED_SHARE, seed=0).select(F.xxhash64(*self.on).alias("key"))
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(shares + 1))
+        sampled = counts.pop(None, 0)
+        return {
+            key: 2 << (count * shares // sampled).bit_length()
+            for key, count in counts.items()
+            if count >= _FEWEST_PROBED_ROWS and count * shares > sampled
+        }
+
+    def _parts(self) -> Column:
+        hashes_by_parts = defaultdict(list)
+        for key, parts in self.parts_by_hash.items():
+            hashes_by_parts[parts].append(key)
+        key_hash = F.xxhash64(*self.on)
+        if_hot = (F.when(key_hash.isin(hashes), parts) for parts, hashes in hashes_by_parts.items())
+        return F.coalesce(*if_hot, F.lit(1))
+
+
 def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to `details`, which have few rows per key.
 
-    `how` is inner, left, left_semi or left_anti.
+    Small `details` are broadcast; otherwise hot keys are salted. `how` is inner, left, left_semi
+    or left_anti.
     """
-    salts = {} if _is_broadcast(details) else hot_keys(rows, on)
-    if not salts:
-        return rows.join(details, list(on), how)
-    return _dealt(rows, on, salts).join(_copied(details, on, salts), [*on, SALT], how).drop(SALT)
+    if sizing.is_small(details):
+        return rows.join(F.broadcast(details), list(on), how)
+    return HotKeys(rows, on).join(rows, details, how)
 
 
 @contextmanager
@@ -42,41 +102,14 @@ def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Da
     if sizing.is_small(rows):
         yield lambda details: rows.join(details, list(on))
         return
-    salts, salted_key = hot_keys(rows, on), [*on, SALT]
-    arranged = _dealt(rows, on, salts).repartition(*salted_key).sortWithinPartitions(*salted_key).persist()
+    hot, salted_key = HotKeys(rows, on), [*on, SALT]
+    arranged = hot.spread(rows).repartition(*salted_key).sortWithinPartitions(*salted_key).persist()
     try:
-        yield lambda details: arranged.join(_copied(details, on, salts), salted_key).drop(SALT)
+        yield lambda details: arranged.join(hot.replicate(details), salted_key).drop(SALT)
     finally:
         arranged.unpersist()
 
 
-def with_salt(
-    rows: DataFrame, details: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both: a hot key's rows are dealt over several values, its details copied to each."""
-    salts = hot_keys(rows, on)
-    return _dealt(rows, on, salts), _copied(details, on, salts)
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of keys that would overload a task, each with the number of parts it needs.
-
-    A key is hot if it holds over half of a shuffle partition's even share in a random probe. So
-    there are fewer than twice as many hot keys as partitions, however large the data is.
-    """
-    if sizing.is_small(rows):
-        return {}
-    parts = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(*on).sample(_PROBED_SHARE, seed=0).select(F.xxhash64(*on).alias("key"))
-    largest = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(parts + 1))
-    probed = largest.pop(None, 0)
-    return {
-        key: 2 * (count * parts // probed + 1)
-        for key, count in largest.items()
-        if count >= _FEWEST_PROBED_ROWS and count * parts > probed
-    }
-
-
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """`rows` whose key is not in `keys`. Few keys are broadcast, and `rows` is then not shuffled."""
     return _filtered(rows, keys, "left_anti")
@@ -89,48 +122,21 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that a later join to `keys` would drop anyway, if that takes no shuffle."""
-    few = _broadcast_if_few(keys, rows)
-    return rows if few is None else rows.join(few, keys.columns, "left_semi")
+    if sizing.is_small(rows) or not sizing.fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    few = _broadcast_if_few(keys, rows)
-    if few is None:
-        return lookup(rows, keys.distinct(), keys.columns, how).select(rows.columns)
-    return rows.join(few, keys.columns, how).select(rows.columns)
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all `frames`, by column name; a column that a frame lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _broadcast_if_few(keys: DataFrame, rows: DataFrame) -> DataFrame | None:
-    """`keys` marked for broadcast if `rows` is large and their measured size allows it."""
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if sizing.is_small(rows):
-        return None
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * (len(keys.columns) + 1)
-    (measured,) = keys.agg(F.sum(row_bytes)).first()
-    fits = (measured or 0) <= sizing.broadcast_limit(keys.sparkSession)
-    return F.broadcast(keys) if fits else None
-
-
-def _is_broadcast(details: DataFrame) -> bool:
-    """Whether the optimizer broadcasts `details` by its own size check, which rules out skew."""
-    settings = details.sparkSession._jsparkSession.sessionState().conf()
-    return sizing.estimated_bytes(details) <= settings.autoBroadcastJoinThreshold()
-
-
-def _dealt(rows: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
-    """The salt is a function of the row, so a task that is run again deals its rows the same way."""
-    if not salts:
-        return rows.withColumn(SALT, F.lit(0))
-    salt = F.pmod(F.hash(*rows.columns), "parts")
-    return _with_parts(rows, on, salts).select(*rows.columns, salt.alias(SALT))
-
-
-def _copied(details: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
-    if not salts:
-        return details.withColumn(SALT, F.lit(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return _with_parts(details, on, salts).select(*details.columns, every_salt.alias(SALT))
-
-
-def _with_parts(side: DataFrame, on: Sequence[str], salts: dict[int, int]) -> DataFrame:
-    hot = sizing.control_frame(side.sparkSession, salts.items(), "key_hash bigint, parts int")
-    return side.join(F.broadcast(hot), F.xxhash64(*on) == F.col("key_hash"), "left").fillna({"parts": 1})
+        kept = rows.join(keys, keys.columns, how)
+    elif sizing.fits_broadcast(keys):
+        kept = rows.join(F.broadcast(keys), keys.columns, how)
+    else:
+        kept = HotKeys(rows, keys.columns).join(rows, keys.distinct(), how)
+    return kept.select(rows.columns)

@@ -9,29 +9,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exportlake.functions import times
-from exportlake.operators import joins
-from exportlake.session import stage
+from exportlake.operators.joins import SALT, HotKeys
+from exportlake.staging import stage
 
 
-def as_of(
-    events: DataFrame, event_time: str, states: DataFrame, state_time: str, on: Sequence[str]
-) -> DataFrame:
+def as_of(events: DataFrame, event_time: str, states: DataFrame, state_time: str, keys: HotKeys) -> DataFrame:
     """Give each event the struct `state`: its key's latest state at or before its time, if any.
 
     A state without time holds from the start. Events and states are sorted together and the last
     state is carried forward, so the cost does not multiply with the number of states per key.
+    `keys` names the key columns and the keys whose events have to be split.
     """
-    payload = F.struct(*(name for name in states.columns if name not in on)).alias("state")
-    known = states.select(*on, F.col(state_time).alias("moment"), payload)
-    salted_events, known = joins.with_salt(events, known, on)
+    payload = F.struct(*(name for name in states.columns if name not in keys.on)).alias("state")
+    known = states.select(*keys.on, F.col(state_time).alias("moment"), payload)
     so_far = (
-        Window.partitionBy(*on, joins.SALT)
+        Window.partitionBy(*keys.on, SALT)
         .orderBy("moment", "is_event")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        salted_events.withColumns({"moment": F.col(event_time), "is_event": F.lit(True)})
-        .unionByName(known, allowMissingColumns=True)
+        keys.spread(events)
+        .withColumns({"moment": F.col(event_time), "is_event": F.lit(True)})
+        .unionByName(keys.replicate(known), allowMissingColumns=True)
         .withColumn("state", F.last("state", ignorenulls=True).over(so_far))
         .where("is_event")
         .select(*events.columns, "state")
@@ -39,33 +38,34 @@ def as_of(
 
 
 def sums_around(
-    marks: DataFrame, mark_time: str, amounts: DataFrame, on: Sequence[str], reach: timedelta
+    marks: DataFrame, mark_time: str, amounts: DataFrame, keys: HotKeys, reach: timedelta
 ) -> DataFrame:
     """Add to distinct `marks` the sums of their key's `amounts` just `before` and `after` them.
 
     `amounts` has the key, `moment` and a whole `amount`. Both periods are `reach` long and include
     their start but not their end. Each is the difference of a running sum at two instants, so an
-    amount is never paired with the marks near it.
+    amount is never paired with the marks near it. `keys` names the key columns and the keys whose
+    amounts have to be split.
     """
-    amounts, salted_marks = joins.with_salt(amounts, marks, on)
-    probes = F.array(
-        *(
-            F.struct(
-                times.shifted(F.col(mark_time), side * reach).alias("moment"),
-                F.lit(before).alias("sign_before"),
-                F.lit(after).alias("sign_after"),
-            )
-            for side, before, after in ((-1, -1, 0), (0, 1, -1), (1, 0, 1))
+
+    def reading(offset: timedelta, sign_before: int, sign_after: int) -> Column:
+        """An instant at which the running sum is read, and its sign in each of the two differences."""
+        return F.struct(
+            times.shifted(F.col(mark_time), offset).alias("moment"),
+            F.lit(sign_before).alias("sign_before"),
+            F.lit(sign_after).alias("sign_after"),
         )
-    )
+
+    readings = F.array(reading(-reach, -1, 0), reading(timedelta(0), 1, -1), reading(reach, 0, 1))
     strictly_earlier = (
-        Window.partitionBy(*on, joins.SALT)
+        Window.partitionBy(*keys.on, SALT)
         .orderBy("moment", F.col("sign_before").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        salted_marks.select("*", F.inline(probes))
-        .unionByName(amounts, allowMissingColumns=True)
+        keys.replicate(marks)
+        .select("*", F.inline(readings))
+        .unionByName(keys.spread(amounts), allowMissingColumns=True)
         .withColumn("so_far", F.coalesce(F.sum("amount").over(strictly_earlier), F.lit(0)))
         .where("sign_before IS NOT NULL")
         .groupBy(*marks.columns)

@@ -6,41 +6,48 @@ never build those combinations: lines are summed per order first, and repeats be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.functions.lines import line_amount, line_struct
 from exportlake.functions.times import parse_instant
 from exportlake.operators import entities, joins
 from exportlake.operators.entities import Entities
+from exportlake.staging import stage
 from exportlake.tables import ORDER, TOTAL
 
+DAILY_EARNINGS = "daily_earnings"
+TOP_ORDER = "top_order"
+ITEM_COUNT = "item_count"
+
 
 def daily_earnings(shop: Entities) -> DataFrame:
     """The exact `total` of each `order_date` that has an order with a line."""
-    by_day = shop.orders_with_totals().groupBy(*shop.scope, "order_date")
-    return by_day.agg(F.sum("total").cast(TOTAL).alias("total"))
+    return _sum_by_day(shop.order_days(), shop)
 
 
 def order_totals(shop: Entities) -> DataFrame:
     """The exact `total` per day, order, customer and `customer_name`."""
-    return _with_customer(_totals_by_customer_id(shop), shop).drop("copies")
+    busy_customers = joins.HotKeys(shop.orders, [*shop.scope, "customer_id"])
+    named = busy_customers.join(_totals_by_customer_id(shop), _customer_names(shop))
+    return _once_per_customer_row(named, shop).drop("copies")
 
 
 def top_orders(shop: Entities) -> DataFrame:
     """Each day's most expensive order, with its customer and its sorted `items`."""
-    day = [*shop.scope, "order_date"]
-    # Only a customer's best order of the day can win, so however many orders one customer has,
-    # a single one per day reaches the join on the customer.
-    contenders = _best(_totals_by_customer_id(shop), [*day, "customer_id"], ["order_id"])
-    ties = ["order_id", "customer_id", "customer_name"]
-    winners = _best(_with_customer(contenders, shop), day, ties)
+    return _top_of_each_day(_totals_by_customer_id(shop), shop)
 
-    # There is one winner per reported day, so the second pass over the lines needs no shuffle.
-    listed = shop.lines.join(F.broadcast(winners), [*shop.scope, "order_id"])
-    copies = F.array_repeat(line_struct(), F.col("copies").cast("int"))
-    items = F.sort_array(F.flatten(F.collect_list(copies)))
-    return listed.groupBy(*day, *ties, "total").agg(items.alias("items"))
+
+def order_reports(shop: Entities) -> dict[str, DataFrame]:
+    """`daily_earnings` and `top_orders` by name, sharing one join of orders and lines."""
+    totals = stage(_totals_by_customer_id(shop))
+    buyers = joins.narrowed_to(shop.customers, totals.select(*shop.scope, "customer_id"))
+    return {
+        DAILY_EARNINGS: _sum_by_day(totals, shop),
+        TOP_ORDER: _top_of_each_day(totals, replace(shop, customers=buyers)),
+    }
 
 
 def most_expensive(totals: DataFrame) -> DataFrame:
@@ -69,11 +76,9 @@ def order_line_facts(shop: Entities) -> DataFrame:
     """Every combination of an order, one of its lines and its customer, as one flat row."""
     named = shop.customers.withColumnRenamed("name", "customer_name")
     known = joins.lookup(shop.orders, named, [*shop.scope, "customer_id"])
-    return order_lines(Entities(shop.customers, known, shop.lines, shop.scope)).select(
-        *shop.scope,
-        *("order_date", "order_id", "customer_id", "customer_name", "email"),
-        *("item_id", "item_name", "price", "quantity", "amount"),
-    )
+    of_order = ["order_date", "order_id", "customer_id", "customer_name", "email"]
+    of_line = ["item_id", "item_name", "price", "quantity", "amount"]
+    return order_lines(replace(shop, orders=known)).select(*shop.scope, *of_order, *of_line)
 
 
 def order_documents(rows: DataFrame) -> DataFrame:
@@ -96,32 +101,46 @@ def order_documents(rows: DataFrame) -> DataFrame:
 
 
 def _totals_by_customer_id(shop: Entities) -> DataFrame:
-    """`copies` says how often each line is counted in `total`."""
-    return (
-        shop.orders_with_totals()
-        .where("customer_id IS NOT NULL")
-        .groupBy(*shop.scope, "order_date", "order_id", "customer_id")
-        .agg(F.sum("total").alias("total"), F.count("*").alias("copies"))
-    )
+    """The `total` per day, order id and customer id; `copies` says how often each line counts in it."""
+    by_order = shop.orders_with_totals().groupBy(*shop.scope, "order_date", "order_id", "customer_id")
+    return by_order.agg(F.sum("total").alias("total"), F.count("*").alias("copies"))
 
 
-def _with_customer(totals: DataFrame, shop: Entities) -> DataFrame:
-    customer = [*shop.scope, "customer_id"]
-    names = shop.customers.groupBy(*customer, F.col("name").alias("customer_name")).count()
-    return totals.join(names, customer).select(
-        *shop.scope,
-        *("order_date", "order_id", "customer_id", "customer_name"),
-        (F.col("total") * F.col("count")).cast(TOTAL).alias("total"),
-        (F.col("copies") * F.col("count")).alias("copies"),
-    )
+def _sum_by_day(totals: DataFrame, shop: Entities) -> DataFrame:
+    return totals.groupBy(*shop.scope, "order_date").agg(F.sum("total").cast(TOTAL).alias("total"))
 
 
-def _best(totals: DataFrame, per: list[str], ties: list[str]) -> DataFrame:
-    """The row with the greatest total in each group: null last, ties by `ties` ascending."""
-    best = totals.groupBy(*per).agg(F.min(_ranking(*ties, "total", "copies")).alias("best"))
-    return best.select(*per, *(f"best.{name}" for name in (*ties, "total", "copies")))
+def _top_of_each_day(totals: DataFrame, shop: Entities) -> DataFrame:
+    day = [*shop.scope, "order_date"]
+    # Only a customer's best order of the day can win, so however many orders one customer has,
+    # a single one per day reaches the join on the customer.
+    contenders = _best(totals, [*day, "customer_id"], ["order_id"])
+    named = contenders.join(_customer_names(shop), [*shop.scope, "customer_id"])
+    ties = ["order_id", "customer_id", "customer_name"]
+    winners = _best(_once_per_customer_row(named, shop), day, ties)
 
+    # There is one winner per reported day, so the second pass over the lines needs no shuffle, and
+    # no other order's lines are ever gathered.
+    listed = shop.lines.join(F.broadcast(winners), [*shop.scope, "order_id"])
+    copies = F.array_repeat(line_struct(), F.col("copies").cast("int"))
+    items = F.sort_array(F.flatten(F.collect_list(copies)))
+    return listed.groupBy(*day, *ties, "total").agg(items.alias("items"))
 
-def _ranking(*then_by: str) -> Column:
-    total = F.col("total").cast(TOTAL)
-    return F.struct(total.isNull().alias("unpriced"), (-total).alias("shortfall"), *then_by)
+
+def _customer_names(shop: Entities) -> DataFrame:
+    by_name = shop.customers.groupBy(*shop.scope, "customer_id", F.col("name").alias("customer_name"))
+    return by_name.agg(F.count("*").alias("customer_rows"))
+
+
+def _once_per_customer_row(named: DataFrame, shop: Entities) -> DataFrame:
+    total = (F.col("total") * F.col("customer_rows")).cast(TOTAL).alias("total")
+    copies = (F.col("copies") * F.col("customer_rows")).alias("copies")
+    return named.select(*shop.scope, "order_date", "order_id", "customer_id", "customer_name", total, copies)
+
+
+def _best(totals: DataFrame, per: list[str], ties: list[str]) -> DataFrame:
+    """The row with the greatest total in each group: null last, ties by `ties` ascending."""
+    total, kept = F.col("total").cast(TOTAL), [*ties, "total", "copies"]
+    ranking = F.struct(total.isNull().alias("unpriced"), (-total).alias("negated"), *kept)
+    best = totals.groupBy(*per).agg(F.min(ranking).alias("best"))
+    return best.select(*per, *(f"best.{name}" for name in kept))

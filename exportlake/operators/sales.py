@@ -23,9 +23,9 @@ def earnings_trend(shop: Entities) -> DataFrame:
     until_next = F.sequence("order_date", F.coalesce(F.date_sub(next_day, 1), "order_date"))
     had_sales = F.col("day") == F.col("order_date")
     calendar = (
-        shop.orders_with_totals()
+        shop.order_days()
         .groupBy("order_date")
-        .agg(F.count_distinct("order_id").alias("order_count"), F.sum("total").alias("total"))
+        .agg(F.count("*").alias("order_count"), F.sum("total").alias("total"))
         .withColumn("days", until_next)
         .withColumn("day", F.explode("days"))
         .select(
@@ -46,9 +46,12 @@ def earnings_trend(shop: Entities) -> DataFrame:
 def category_rollup(shop: Entities, catalog: DataFrame) -> DataFrame:
     """Orders, units and earnings by month and category, by each alone, and overall."""
     category = F.when(F.col("category").isin(*CATEGORIES), F.col("category")).otherwise("Other")
-    listed = joins.lookup(shop.lines, catalog.select("item_id", category.alias("listed")), ["item_id"], "left")
-    per_order = listed.groupBy("order_id", F.coalesce("listed", F.lit("Unlisted")).alias("category")).agg(
-        F.sum("quantity").alias("quantity"), F.sum(line_amount()).alias("amount")
+    categories = catalog.select("item_id", category.alias("category"))
+    per_order = (
+        joins.lookup(_amounts(shop), categories, ["item_id"], "left")
+        .fillna({"category": "Unlisted"})
+        .groupBy("order_id", "category")
+        .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
     )
     return (
         per_order.join(_order_months(shop), "order_id")
@@ -58,11 +61,13 @@ def category_rollup(shop: Entities, catalog: DataFrame) -> DataFrame:
 
 
 def top_items(shop: Entities, catalog: DataFrame, places: int = 10) -> DataFrame:
-    """The items that earn most in each month and category."""
-    sold = shop.lines.select("order_id", "item_id", "quantity", line_amount().alias("amount")).dropna()
+    """The items that earn most in each month and category.
+
+    Spark applies the limit on the rank in every task before the shuffle, so no task ranks a whole category.
+    """
     by_earnings = Window.partitionBy("order_month", "category").orderBy(F.desc("total"), "item_id")
     return (
-        joins.lookup(sold, _order_months(shop), ["order_id"])
+        joins.lookup(_amounts(shop).dropna(), _order_months(shop), ["order_id"])
         .groupBy("order_month", "item_id")
         .agg(*_units_and_total())
         .join(catalog.where(F.col("category").isin(*CATEGORIES)), "item_id")
@@ -93,7 +98,10 @@ def customer_ranking(shop: Entities) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """How many customers of each first-order week order in each week from then on."""
+    """How many customers of each first-order week order in each week from then on.
+
+    A customer's set of weeks combines before the shuffle and is no longer than the calendar.
+    """
     first_week = F.array_min("weeks")
     cohort_size = F.max("customers").over(Window.partitionBy("cohort_week"))
     return (
@@ -145,10 +153,15 @@ def repricing_effects(
     )
     as_sales = order_log.withColumn("new_image", F.when(image.entity_type == ORDER_ITEM, sale))
     sales = changes.latest(as_sales, ["pk", "sk"]).select("new_image.*").dropna()
-    effects = ordered.sums_around(repricings, "write_time", sales, ["item_id"], reach)
+    best_sellers = joins.HotKeys(order_log.select("new_image.item_id").dropna(), ["item_id"])
+    effects = ordered.sums_around(repricings, "write_time", sales, best_sellers, reach)
     return effects.withColumnsRenamed({"before": "units_before", "after": "units_after"})
 
 
+def _amounts(shop: Entities) -> DataFrame:
+    return shop.lines.select("order_id", "item_id", "quantity", line_amount().alias("amount"))
+
+
 def _order_months(shop: Entities) -> DataFrame:
     """Per order id and month, in how many `copies` the order is stored."""
     by_month = shop.orders.groupBy("order_id", F.trunc("order_date", "month").alias("order_month"))

@@ -27,7 +27,7 @@ def write_order() -> Column:
 def checked_writes(writes: DataFrame, table: KeyValueTable) -> DataFrame:
     """Add the `reason` why the store would refuse a write."""
     is_known = F.col("op").isin(PUT, UPDATE, DELETE).eqNullSafe(True)
-    lacks_key = F.array_contains(F.array(*map(keys.is_missing, map(F.col, table.key_columns))), True)
+    lacks_key = keys.any_missing(F.array(*table.key_columns))
     return writes.withColumn("reason", F.when(~is_known, "unknown_op").when(lacks_key, "missing_key"))
 
 
@@ -85,7 +85,7 @@ def checked_requests(requests: DataFrame) -> DataFrame:
         F.when(keys.is_missing(F.col("order_id")), "missing_order_id")
         .when(keys.is_missing(F.col("customer_id")), "missing_customer_id")
         .when(F.col("order_items").isNull(), "missing_items")
-        .when(F.exists(item_ids, keys.is_missing), "missing_item_id")
+        .when(keys.any_missing(item_ids), "missing_item_id")
         .when(F.size(F.array_distinct(item_ids)) < F.size(item_ids), "repeated_item_id")
     )
     return requests.withColumn("reason", reason)
@@ -93,23 +93,23 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 
 def encode_requests(requests: DataFrame) -> DataFrame:
     """Checkouts as puts to the order table: a customer, an order and a row for every line."""
-    ids = {"customer_id": F.col("customer_id"), "order_id": F.col("order_id")}
-    customer = _entity(
-        CUSTOMER, customer_id=ids["customer_id"], name=F.col("name"), email=F.col("email")
-    )
 
-    def line(item: Column) -> Column:
-        values = {name: item[name] for name in ("item_id", "item_name", "price", "quantity")}
-        return _entity(ORDER_ITEM, order_id=ids["order_id"], **values)
-
-    rows = F.concat(F.array(customer, _entity(ORDER, **ids)), F.transform("order_items", line))
-    return requests.select("request_time", "request_id", F.inline(rows)).select(
-        keys.partition_key().alias("pk"),
-        keys.sort_key().alias("sk"),
-        *CUSTOMER_ORDER.image_columns,
-        F.col("request_time").alias("write_time"),
-        F.col("request_id").alias("write_id"),
-        F.lit(PUT).alias("op"),
+    def rows_of(entity: str, *columns: str | Column) -> DataFrame:
+        tag = F.lit(entity).alias("entity_type")
+        return requests.select("request_time", "request_id", "date_text", tag, *columns)
+
+    return (
+        rows_of(CUSTOMER, "customer_id", "name", "email")
+        .unionByName(rows_of(ORDER, "customer_id", "order_id"), allowMissingColumns=True)
+        .unionByName(rows_of(ORDER_ITEM, "order_id", F.inline("order_items")), allowMissingColumns=True)
+        .select(
+            keys.partition_key().alias("pk"),
+            keys.sort_key().alias("sk"),
+            *CUSTOMER_ORDER.image_columns,
+            F.col("request_time").alias("write_time"),
+            F.col("request_id").alias("write_id"),
+            F.lit(PUT).alias("op"),
+        )
     )
 
 
@@ -125,24 +125,12 @@ def replace_rows(base: DataFrame, puts: DataFrame, key: Sequence[str]) -> DataFr
     return joins.without_keys(base, puts.select(*key)).unionByName(written)
 
 
-def _entity(tag: str, **values: Column) -> Column:
-    given = {"entity_type": F.lit(tag), "date_text": F.col("date_text"), **values}
-    return F.struct(
-        *(
-            given.get(field.column, F.lit(None)).cast(field.type).alias(field.column)
-            for field in CUSTOMER_ORDER.attributes
-        )
-    )
-
-
 def _upsert(
     base: DataFrame, batch: DataFrame, key: Sequence[str], values: Sequence[str], on_match: str
 ) -> DataFrame:
     stored = base.withColumn("existed", F.lit(True))
     joined = stored.join(last_writes(batch, key, values), list(key), "full")
     is_written = F.col("last").isNotNull()
-    new_values = {
-        name: F.when(is_written, F.col(f"last.{name}")).otherwise(F.col(name)) for name in values
-    }
+    new_values = {name: F.when(is_written, F.col(f"last.{name}")).otherwise(F.col(name)) for name in values}
     action = F.when(~is_written, "kept").when(F.col("existed"), on_match).otherwise("inserted")
     return joined.withColumns(new_values).select(*base.columns, action.alias("action"))

@@ -13,12 +13,14 @@ from exportlake.functions import images
 from exportlake.operators import entities, envelopes, export_windows, joins, reports, writes
 from exportlake.operators.entities import Entities
 from exportlake.operators.export_windows import ExportRun
-from exportlake.session import side_by_side, stage
-from exportlake.sources import ion_writer
+from exportlake.session import side_by_side
+from exportlake.sources import ion_reader, ion_writer
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.export_root import ExportRoot, change_export_id
-from exportlake.sources.report_store import DAILY_EARNINGS, TOP_ORDER, ReportStore
+from exportlake.sources.quarantine import Quarantine
+from exportlake.sources.report_store import ReportStore
 from exportlake.sources.stored_table import StoredTable
+from exportlake.staging import stage
 from exportlake.streaming.change_files import DecodedChangeFiles
 from exportlake.tables import CUSTOMER_ORDER, ORDER, ORDER_ITEM, KeyValueTable
 
@@ -47,6 +49,18 @@ def export_changes(
     ion_writer.append_changes(root, table, markers, changes_of)
 
 
+def append_export(root: ExportRoot, table: KeyValueTable, changes: DataFrame, export_id: str) -> None:
+    """Append ready-made changes to the shared folder as one export, unless that export has finished."""
+    labelled = changes.withColumn("export_id", F.lit(export_id))
+    ion_writer.append_changes(root, table, {export_id: {}}, lambda _: labelled)
+
+
+def exported_changes(root: ExportRoot, table: KeyValueTable) -> DataFrame:
+    """The shared folder as a change log with both images in full. An unreadable line is an error."""
+    decoded = ion_reader.decode(ion_reader.change_lines(root, table), table.whole_change_shape)
+    return _as_log(ion_reader.readable(decoded), table)
+
+
 def finished_runs(root: ExportRoot, table: KeyValueTable) -> list[ExportRun]:
     """The runs that `export_changes` has finished, as their markers describe them."""
     markers = (root.read_marker(table, export_id) for export_id in root.finished_ids(table))
@@ -83,7 +97,7 @@ def run_change_export(
     finished = finished_runs(root, CUSTOMER_ORDER)
     summary = StoredTable(root.spark, f"{root.path}/results/runs")
     done = summary.current()
-    reported = {row[0] for row in sizing.control_rows(done.read(), "runs")} if done else set()
+    reported = {row.export_id for row in sizing.control_rows(done.read(), "runs")} if done else set()
     unreported = [run.day for run in finished if run.export_id not in reported]
     if done and not unreported:
         return done.read()
@@ -97,29 +111,31 @@ def run_change_export(
     return summary.replace(rows).read()
 
 
+def _as_log(records: DataFrame, table: KeyValueTable) -> DataFrame:
+    return envelopes.unwrap_changes(records, table, change_export_id(F.col("file")).alias("export_id"))
+
+
 def _report(root: ExportRoot, finished: list[ExportRun], due: list[ExportRun]) -> DataFrame:
-    numbered = sizing.control_frame(
+    """Publish the reports of all `due` runs in one pass over the exported files; return their summary."""
+    run_numbers = {run.export_id: run_no for run_no, run in enumerate(finished)}
+    all_runs = sizing.control_frame(root.spark, run_numbers.items(), "export_id string, since int")
+    due_runs = sizing.control_frame(
         root.spark,
-        [(run.export_id, run_no, run.day, run in due) for run_no, run in enumerate(finished)],
-        "export_id string, run_no int, order_date date, is_due boolean",
+        [(run.export_id, run_numbers[run.export_id], run.day) for run in due],
+        "export_id string, run_no int, order_date date",
     )
-    records = DecodedChangeFiles(root, CUSTOMER_ORDER).catch_up()
-    exported = envelopes.unwrap_changes(
-        records, CUSTOMER_ORDER, change_export_id(F.col("file")).alias("export_id")
-    ).join(numbered.drop("order_date"), "export_id")
-    due_runs = numbered.where("is_due").drop("is_due")
-
-    shop = _as_seen_by(due_runs, exported.select(F.col("run_no").alias("since"), "new_image.*"))
+    log = _as_log(DecodedChangeFiles(root, CUSTOMER_ORDER).catch_up(), CUSTOMER_ORDER)
+    versions = log.join(F.broadcast(all_runs), "export_id").select("since", "new_image.*")
+    made = reports.order_reports(_as_seen_by(due_runs, versions))
     store = ReportStore(root.spark, f"{root.path}/results")
-    makers = {DAILY_EARNINGS: reports.daily_earnings, TOP_ORDER: reports.top_orders}
 
     def publish(name: str) -> DataFrame:
-        rows = makers[name](shop).withColumn("report_day", F.col("order_date"))
+        rows = made[name].withColumn("report_day", F.col("order_date"))
         return store.publish(name, rows, {run.day for run in due})
 
-    earnings, _ = side_by_side(root.spark, publish, makers)
+    earnings, _ = side_by_side(root.spark, publish, [reports.DAILY_EARNINGS, reports.TOP_ORDER])
     counts = (
-        exported.where(F.col("is_due") & F.col("new_image.entity_type").isin(ORDER, ORDER_ITEM))
+        log.where(F.col("new_image.entity_type").isin(ORDER, ORDER_ITEM))
         .groupBy("export_id")
         .agg(F.count_if(~images.has_old()).alias("inserts"), F.count_if(images.has_old()).alias("updates"))
     )
@@ -132,19 +148,17 @@ def _report(root: ExportRoot, finished: list[ExportRun], due: list[ExportRun]) -
 
 
 def _as_seen_by(runs: DataFrame, versions: DataFrame) -> Entities:
-    """For each run, the distinct versions exported by then that bear on the orders of its day."""
-
-    def first_seen(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.drop("since").columns).agg(F.min("since").alias("since"))
+    """For each run, the distinct versions exported by then that bear on the orders of its day.
 
-    def known_then(rows: DataFrame) -> DataFrame:
-        return rows.where("since <= run_no").drop("since")
-
-    orders = stage(known_then(first_seen(entities.orders(versions, "since")).join(runs, "order_date")))
+    A run has a `run_no`, and a version the number of the run `since` which it is in the log.
+    """
+    of_their_day = entities.orders(versions, "since").join(F.broadcast(runs), "order_date")
+    orders = stage(of_their_day.where("since <= run_no").drop("since").distinct())
 
     def belonging(rows: DataFrame, id_column: str) -> DataFrame:
         wanted = orders.select("export_id", "run_no", id_column).distinct()
-        return known_then(joins.lookup(first_seen(rows), wanted, [id_column])).drop("run_no")
+        known_then = joins.lookup(rows, wanted, [id_column]).where("since <= run_no")
+        return known_then.drop("since", "run_no").distinct()
 
     return Entities(
         customers=belonging(entities.customers(versions, "since"), "customer_id"),

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.functions import times
-from exportlake.operators import envelopes, reports
+from exportlake.operators import reports
 from exportlake.operators.entities import Entities
+from exportlake.operators.joins import union_all
+from exportlake.operators.reports import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER
 from exportlake.session import side_by_side
 from exportlake.sources import ion_reader, ion_writer
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.export_root import ExportRoot
 from exportlake.sources.quarantine import Quarantine
-from exportlake.sources.report_store import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER, ReportStore
+from exportlake.sources.report_store import ReportStore
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TOTAL, KeyValueTable
 
 
@@ -43,8 +45,9 @@ def run_full_export(
 
     def export_and_report(table: KeyValueTable) -> None:
         export_id = export_once(root, table, sources[table], day)
-        catalog.replace_snapshot(table, max(root.finished_ids(table)))
-        rows = _staged_rows(root, table, export_id)
+        catalog.replace_snapshot(table, max(_snapshot_ids(root, table)))
+        quarantine = Quarantine(root.spark, f"{root.path}/decoded/{table.sql_name}/{export_id}")
+        rows = ion_reader.snapshot_rows(root, table, export_id, quarantine)
         side_by_side(root.spark, publish, _reports_on(table, rows, day).items())
 
     side_by_side(root.spark, export_and_report, sources)
@@ -58,7 +61,7 @@ def export_once(root: ExportRoot, table: KeyValueTable, rows: DataFrame, day: da
     never meets the files of an interrupted one.
     """
     prefix = f"{times.micros(day - times.EPOCH.date()) // 1000:014d}-"
-    for export_id in root.finished_ids(table):
+    for export_id in _snapshot_ids(root, table):
         if export_id.startswith(prefix):
             return export_id
     export_id = prefix + uuid.uuid4().hex[:8]
@@ -77,20 +80,16 @@ def published_summary(store: ReportStore, day: date) -> DataFrame:
     # A top order always has an id, so a record without one has left out an empty id.
     top_order = top_order.fillna({"orderId": ""}).toDF("top_order_id", "top_customer_name", "top_total")
     item_count = published(ITEM_COUNT, "totalItems bigint").toDF("total_items")
-    figures = earnings.unionByName(top_order, True).unionByName(item_count, True)
-    return figures.agg(
-        F.lit(day).alias("report_day"), *(F.max(name).alias(name) for name in figures.columns)
-    )
+    figures = union_all([earnings, top_order, item_count])
+    return figures.agg(F.lit(day).alias("report_day"), *(F.max(name).alias(name) for name in figures.columns))
 
 
-def _staged_rows(root: ExportRoot, table: KeyValueTable, export_id: str) -> DataFrame:
-    decoded = ion_reader.decode(ion_reader.snapshot_lines(root, table, [export_id]), table.snapshot_shape)
-    quarantine = Quarantine(root.spark, f"{root.path}/decoded/{table.sql_name}/{export_id}")
-    return envelopes.unwrap_items(ion_reader.readable(decoded, quarantine), table)
+def _snapshot_ids(root: ExportRoot, table: KeyValueTable) -> list[str]:
+    """The finished exports with files of their own, which incremental ones in the same root lack."""
+    return [each for each in root.finished_ids(table) if root.files.exists(root.snapshot_folder(table, each))]
 
 
 def _reports_on(table: KeyValueTable, rows: DataFrame, day: date) -> dict[str, DataFrame]:
     if table == ITEM:
         return {ITEM_COUNT: reports.item_count(rows)}
-    shop = Entities.of_table(rows, day)
-    return {DAILY_EARNINGS: reports.daily_earnings(shop), TOP_ORDER: reports.top_orders(shop)}
+    return reports.order_reports(Entities.of_table(rows, day))

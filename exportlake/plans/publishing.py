@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from exportlake import sizing
 from exportlake.functions.json_text import to_json_with_nulls
 from exportlake.operators import results
-from exportlake.session import stage
 from exportlake.sources.stored_table import StoredTable
+from exportlake.staging import stage
 
 log = logging.getLogger(__name__)
 

@@ -13,16 +13,22 @@ from exportlake.operators import entities, reports
 from exportlake.operators.entities import Entities
 from exportlake.session import side_by_side
 from exportlake.sources.quarantine import Quarantine
-from exportlake.sources.report_store import DAILY_EARNINGS, TOP_ORDER, ReportStore
+from exportlake.sources.report_store import ReportStore
 from exportlake.sources.stored_table import StoredTable
-from exportlake.tables import CUSTOMER_ORDER, ITEM
+from exportlake.tables import CUSTOMER_ORDER, ITEM, ORDER
 
 
 def entities_of_day(rows: DataFrame, quarantine: Quarantine, day: date | str | None = None) -> Entities:
-    """What the reports of `day` need. Orders that no day can claim are listed in `quarantine`."""
-    undated = entities.undated_orders(rows).select("pk", "sk", "date_text")
-    quarantine.sift(undated.withColumn("reason", F.lit("bad_date")))
-    return Entities.of_table(rows, times.report_day(day))
+    """What the reports of `day`, by default today, need. Orders without a valid date go to `quarantine`.
+
+    One scan finds both those and the day's orders.
+    """
+    is_undated, is_of_day = entities.is_undated_order(), entities.is_dated(times.report_day(day))
+    checked = rows.where(entities.is_a(ORDER) & (is_of_day | is_undated)).select(
+        "pk", "sk", "entity_type", "order_id", "customer_id", "date_text"
+    )
+    of_day = quarantine.sift_and_stage(checked.withColumn("reason", F.when(is_undated, "bad_date")))
+    return Entities.of_table(rows).with_orders(entities.orders(of_day))
 
 
 def backfill(rows: DataFrame, location: str, day: date | None = None) -> DataFrame:
@@ -30,17 +36,11 @@ def backfill(rows: DataFrame, location: str, day: date | None = None) -> DataFra
 
     Returns one row per day that is stored at `location`, read back from there.
     """
-    shop = Entities.of_table(rows, day)
     store = ReportStore(rows.sparkSession, location, by="order_date")
-    makers = {DAILY_EARNINGS: reports.daily_earnings, TOP_ORDER: reports.top_orders}
-
-    def stored(name: str) -> DataFrame:
-        # A day is one row, so the time goes into creating folders, which all cores can share.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        by_day = makers[name](shop).repartition(cores, "order_date")
-        return store.table(name).replace_folders(by_day, [day] if day else []).read()
+    made = reports.order_reports(Entities.of_table(rows, day))
+    side_by_side(rows.sparkSession, lambda name: store.store(name, made[name], [day] if day else []), made)
 
-    earnings, top_orders = side_by_side(rows.sparkSession, stored, makers)
+    earnings, top_orders = (store.table(name).read() for name in (reports.DAILY_EARNINGS, reports.TOP_ORDER))
     top = top_orders.select(
         "order_date",
         *(F.col(name).alias(f"top_{name}") for name in ("order_id", "customer_id", "total")),

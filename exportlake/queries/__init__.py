@@ -1,8 +1,8 @@
 """Named queries: functions of `(spark, data_dir)` over the datasets in `sources.datasets`.
 
-Each binds the library's operators and jobs to those datasets and to example parameters. A query
-that stores something does so in a new working folder; to keep results in a place of your own, call
-the job in `plans` or `streaming` that it is made of.
+Each binds the library's operators and jobs to those datasets. Further parameters have example
+values as defaults. A query that stores something takes a `location`: running it there again
+replaces or resumes the earlier run, and without one it uses a new working folder.
 """
 
 from __future__ import annotations
@@ -11,24 +11,41 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
 
-_MODULES = (
-    "reports exports maintenance change_logs audits results streams sales networks models building_blocks"
-).split()
+MODULES = (
+    "reports",
+    "exports",
+    "maintenance",
+    "change_logs",
+    "audits",
+    "results",
+    "streams",
+    "sales",
+    "networks",
+    "models",
+    "building_blocks",
+)
 
 
 def by_name() -> dict[str, Callable]:
-    """All named queries."""
-    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    """All named queries, which are the public functions of `MODULES`."""
+    modules = [import_module(f"{__name__}.{name}") for name in MODULES]
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
 
 
 def plain_sql(name: str) -> str:
     """What the named query returns, stated in DuckDB's SQL with no regard for scale."""
-    folder = resources.files(__name__) / "sql"
-    shared, own = (folder.joinpath(f"{stem}.sql").read_text("utf-8") for stem in ("_shared", name))
-    return f"{shared}SELECT * FROM (\n{own})"
+    return with_shop_relations(_sql_file(name))
+
+
+def with_shop_relations(statement: str) -> str:
+    """A DuckDB query, with the relations defined before it that all the plain SQL builds on."""
+    return f"{_sql_file('shop_relations')}SELECT * FROM (\n{statement})"
+
+
+def _sql_file(stem: str) -> str:
+    return (resources.files(__name__) / "sql" / f"{stem}.sql").read_text("utf-8")

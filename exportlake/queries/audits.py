@@ -10,9 +10,9 @@ from exportlake.sources.datasets import load
 from exportlake.tables import CUSTOMER_ORDER, ITEM
 
 
-def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def integrity_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The rows of a snapshot that break the key design, or that reports would drop or double."""
-    return stored(audits.integrity_problems(load(spark, data_dir, "customer_order")), "findings")
+    return stored(audits.integrity_problems(load(spark, data_dir, "customer_order")), location)
 
 
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:

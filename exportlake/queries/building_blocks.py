@@ -14,6 +14,7 @@ from exportlake import sizing
 from exportlake.functions import cells, images, json_text, keys, lines, object_keys, times
 from exportlake.operators import changes, entities, envelopes, export_windows, reports, results, writes
 from exportlake.operators.entities import Entities
+from exportlake.operators.joins import union_all
 from exportlake.queries.reports import SNAPSHOT_DAY
 from exportlake.sources import ion_reader
 from exportlake.sources.datasets import load
@@ -69,9 +70,11 @@ def join_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def left_join_unmatched_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new images of the item changes that no old image with the same key matches."""
-    records = load(spark, data_dir, "item_changes").select(envelopes.record_envelope(ITEM))
-    return changes.newly_keyed(records, ITEM)
+    """The item changes that stay unmatched when the log is outer-joined to its own old keys.
+
+    That join's condition reads only its left side, so a filter gives the same rows without it.
+    """
+    return changes.inserted_rows(load(spark, data_dir, "item_changes"), ITEM)
 
 
 def sum_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +111,8 @@ def count_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct versions of customers, orders and lines that reports on the log alone count."""
     shop = Entities.of_log(load(spark, data_dir, "order_changes"))
-    customers, orders, order_lines = (
-        rows.select(F.lit(tag).alias("entity_type"), "*")
-        for tag, rows in ((CUSTOMER, shop.customers), (ORDER, shop.orders), (ORDER_ITEM, shop.lines))
-    )
-    return customers.unionByName(orders, True).unionByName(order_lines, True)
+    by_tag = {CUSTOMER: shop.customers, ORDER: shop.orders, ORDER_ITEM: shop.lines}
+    return union_all(rows.select(F.lit(tag).alias("entity_type"), "*") for tag, rows in by_tag.items())
 
 
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

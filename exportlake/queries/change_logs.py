@@ -16,17 +16,27 @@ from exportlake.tables import CUSTOMER_ORDER, ITEM
 RESTORE_POINT = datetime(2025, 3, 14, 15, tzinfo=UTC)
 
 
-def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_state(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The order table with all incremental exports merged into the base snapshot."""
     log, base = load(spark, data_dir, "order_changes"), load(spark, data_dir, "customer_order")
-    return stored(changes.merge(log, CUSTOMER_ORDER, base).drop("changed_at"), "current")
+    return stored(changes.merge(log, CUSTOMER_ORDER, base).drop("changed_at"), location)
 
 
-def state_as_of(spark: SparkSession, data_dir: str, instant: datetime = RESTORE_POINT) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = RESTORE_POINT, location: str | None = None
+) -> DataFrame:
     """The order table as the exports show it at `instant`."""
     log = load(spark, data_dir, "order_changes").where(F.col("write_time") <= instant)
     base = load(spark, data_dir, "customer_order")
-    return stored(changes.merge(log, CUSTOMER_ORDER, base), "restored")
+    return stored(changes.merge(log, CUSTOMER_ORDER, base), location)
+
+
+def rollback_writes(
+    spark: SparkSession, data_dir: str, instant: datetime = RESTORE_POINT, location: str | None = None
+) -> DataFrame:
+    """The puts and deletes that undo everything written to the order table after `instant`."""
+    log, base = load(spark, data_dir, "order_changes"), load(spark, data_dir, "customer_order")
+    return stored(changes.rollback(log, CUSTOMER_ORDER, base, instant), location)
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +50,12 @@ def distinct_old_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.overwritten_keys(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER)
 
 
-def compact_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table's log folded into a single net change per key."""
-    return stored(changes.compact(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER), "compacted")
+def compact_change_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The order table's log folded into a single net change per key.
+
+    It is written to a new folder, and the manifest that marks it as complete comes last.
+    """
+    return stored(changes.compact(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER), location)
 
 
 def changed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,20 +63,24 @@ def changed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.attribute_changes(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER)
 
 
-def item_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_version_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every version of every item with the interval in which it was valid."""
     catalog, log = load(spark, data_dir, "item_catalog"), load(spark, data_dir, "item_changes")
-    return stored(history.versions(catalog, log, ITEM), "versions")
+    return stored(history.versions(catalog, log, ITEM), location)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log derived by comparing each item snapshot with the one before."""
-    return history.snapshot_changes(load(spark, data_dir, "item_snapshots"), ITEM).select(
-        "export_time",
-        "item_id",
-        images.change_kind().alias("kind"),
-        *images.both_images(ITEM.image_columns),
-    )
+    derived = history.snapshot_changes(load(spark, data_dir, "item_snapshots"), ITEM)
+    return derived.select("export_time", "item_id", *images.kind_and_images(ITEM.image_columns))
+
+
+def repair_change_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The changes that the item log lacks for base plus log to equal every later full export."""
+    catalog, log = load(spark, data_dir, "item_catalog"), load(spark, data_dir, "item_changes")
+    missed = history.missed_changes(catalog, log, load(spark, data_dir, "item_snapshots"), ITEM)
+    flat = missed.select("export_time", "item_id", *images.kind_and_images(ITEM.image_columns))
+    return stored(flat, location)
 
 
 def item_count_history(spark: SparkSession, data_dir: str) -> DataFrame:

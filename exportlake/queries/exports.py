@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from exportlake import sizing
 from exportlake.functions import images
 from exportlake.operators import envelopes, export_windows, inventory, writes
+from exportlake.operators.export_windows import ExportRun
 from exportlake.plans import change_export, full_export, scans
 from exportlake.queries.reports import SNAPSHOT_DAY
-from exportlake.queries.workspace import new_root, restored_changes, restored_snapshots
-from exportlake.session import side_by_side, stage, work_folder
-from exportlake.sources import ion_reader, ion_writer
+from exportlake.queries.workspace import export_root, place, restored_changes, restored_snapshots
+from exportlake.session import side_by_side
+from exportlake.sources import ion_reader
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import load
-from exportlake.sources.export_root import ExportRoot, change_export_id
+from exportlake.sources.export_root import ExportRoot
 from exportlake.sources.quarantine import Quarantine, accepted
+from exportlake.staging import stage
 from exportlake.tables import CUSTOMER_ORDER, ITEM, KeyValueTable
 
 log = logging.getLogger(__name__)
@@ -28,22 +30,24 @@ SNAPSHOT_DATABASE = "snapshots"
 SECOND_DELIVERY = datetime(2025, 3, 16, tzinfo=UTC)
 
 
-def daily_full_export_run(spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY) -> DataFrame:
+def daily_full_export_run(
+    spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY, location: str | None = None
+) -> DataFrame:
     """Export both tables, register the exports, and publish the day's three reports as JSON."""
     order_table, items = load(spark, data_dir, "customer_order"), load(spark, data_dir, "item_catalog")
-    return full_export.run_full_export(new_root(spark), order_table, items, day)
+    return full_export.run_full_export(export_root(spark, location), order_table, items, day)
 
 
-def daily_change_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_change_export_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the checkouts' writes run by run, and publish each run's reports on the log so far."""
     base, requests = load(spark, data_dir, "customer_order"), load(spark, data_dir, "order_requests")
     runs = export_windows.incremental_runs(load(spark, data_dir, "export_runs"), CUSTOMER_ORDER)
-    return change_export.run_change_export(new_root(spark), base, requests, runs)
+    return change_export.run_change_export(export_root(spark, location), base, requests, runs)
 
 
-def export_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_full(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export both tables whole, and return every value as it is read back from the files."""
-    root = new_root(spark)
+    root = export_root(spark, location)
     datasets = {CUSTOMER_ORDER: "customer_order", ITEM.declaring_all(): "item_catalog"}
 
     def export(table: KeyValueTable) -> None:
@@ -54,21 +58,15 @@ def export_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.scan_snapshots(root, tables=datasets).withColumns(key).drop("export_id")
 
 
-def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export each run's window of item writes as net changes, and read them back from the files."""
-    root = new_root(spark)
-    valid = accepted(writes.checked_writes(load(spark, data_dir, "item_writes"), ITEM))
-    runs = export_windows.incremental_runs(load(spark, data_dir, "export_runs"), ITEM)
-    catalog = load(spark, data_dir, "item_catalog")
-    change_export.export_changes(root, ITEM, catalog, valid, runs)
-
-    decoded = ion_reader.decode(ion_reader.change_lines(root, ITEM), ITEM.whole_change_shape)
-    export_id = change_export_id(F.col("file")).alias("export_id")
-    return envelopes.unwrap_changes(ion_reader.readable(decoded), ITEM, export_id).select(
-        *("export_id", "item_id", "write_time"),
-        images.change_kind().alias("kind"),
-        *images.both_images(ITEM.image_columns),
-    )
+    return _export_item_changes(export_root(spark, location), data_dir, _item_runs(spark, data_dir))
+
+
+def export_changes_without_gaps(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Export item writes in windows that reach back to the previous run, so that evenings are not lost."""
+    runs = export_windows.without_gaps(_item_runs(spark, data_dir))
+    return _export_item_changes(export_root(spark, location), data_dir, runs)
 
 
 def scan_full_export(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -83,9 +81,9 @@ def scan_change_export(spark: SparkSession, data_dir: str, strict: bool = False)
     return scans.scan_change_files(root, None if strict else Quarantine(spark, f"{root.path}/decoded"))
 
 
-def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_export_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The exported lines that cannot be read under their declared schema, each with the reason."""
-    quarantine = Quarantine(spark, work_folder(spark, "unreadable-lines"))
+    quarantine = Quarantine(spark, place(spark, location))
     quarantine.sift(inventory.checked_lines(load(spark, data_dir, "export_lines")))
     return quarantine.read().select("object_key", "line_no", "reason", "line")
 
@@ -102,17 +100,17 @@ def discover_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point `snapshots.customer_order` and `snapshots.item` at the newest finished exports."""
     catalog = ExportCatalog(restored_snapshots(spark, data_dir), SNAPSHOT_DATABASE)
-    return scans.register_current_snapshots(catalog, load(spark, data_dir, "bucket_events"))
+    scans.register_current_snapshots(catalog, load(spark, data_dir, "bucket_events"))
+    return scans.registered_snapshots(catalog)
 
 
 def ensure_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the item log in two parts; the table registered after the first shows both."""
-    catalog = ExportCatalog(new_root(spark))
-    delivery = F.when(F.col("write_time") < SECOND_DELIVERY, "1").otherwise("2")
-    item_log = load(spark, data_dir, "item_changes").withColumn("export_id", delivery)
+    catalog = ExportCatalog(export_root(spark))
+    item_log, is_first = load(spark, data_dir, "item_changes"), F.col("write_time") < SECOND_DELIVERY
 
-    def deliver(number: int) -> DataFrame:
-        ion_writer.append_changes(catalog.root, ITEM, {str(number): {}}, lambda _: item_log)
+    def deliver(number: int, changes: DataFrame) -> DataFrame:
+        change_export.append_export(catalog.root, ITEM, changes, f"delivery-{number}")
         created = catalog.ensure_change_log(ITEM)
         visible = envelopes.unwrap_changes(catalog.records(ITEM), ITEM).agg(
             F.lit(number).alias("delivery"),
@@ -123,7 +121,7 @@ def ensure_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return stage(visible)
 
-    return deliver(1).unionByName(deliver(2))
+    return deliver(1, item_log.where(is_first)).unionByName(deliver(2, item_log.where(~is_first)))
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +138,21 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time before each export window that no run covered, and the item writes lost in it."""
-    valid = accepted(writes.checked_writes(load(spark, data_dir, "item_writes"), ITEM))
-    runs = export_windows.incremental_runs(load(spark, data_dir, "export_runs"), ITEM)
-    return export_windows.window_gaps(valid, ITEM, runs).withColumnRenamed("missed_keys", "missed_items")
+    gaps = export_windows.window_gaps(_valid_item_writes(spark, data_dir), ITEM, _item_runs(spark, data_dir))
+    return gaps.withColumnRenamed("missed_keys", "missed_items")
+
+
+def _item_runs(spark: SparkSession, data_dir: str) -> list[ExportRun]:
+    return export_windows.incremental_runs(load(spark, data_dir, "export_runs"), ITEM)
+
+
+def _valid_item_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accepted(writes.checked_writes(load(spark, data_dir, "item_writes"), ITEM))
+
+
+def _export_item_changes(root: ExportRoot, data_dir: str, runs: list[ExportRun]) -> DataFrame:
+    catalog, queue = load(root.spark, data_dir, "item_catalog"), _valid_item_writes(root.spark, data_dir)
+    change_export.export_changes(root, ITEM, catalog, queue, runs)
+    return change_export.exported_changes(root, ITEM).select(
+        "export_id", "item_id", "write_time", *images.kind_and_images(ITEM.image_columns)
+    )

@@ -2,75 +2,70 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportlake.operators import changes, reports
+from exportlake.operators import changes, joins, reports
 from exportlake.operators.entities import CUSTOMER_COLUMNS, Entities
 from exportlake.plans import maintenance, publishing
-from exportlake.queries.workspace import stored
-from exportlake.session import work_folder
+from exportlake.queries.workspace import place, stored
 from exportlake.sources.datasets import load
 from exportlake.tables import ITEM
 
 
-def ingest_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_order_requests(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The order table after every valid checkout has put its customer, order and lines."""
     base, requests = load(spark, data_dir, "customer_order"), load(spark, data_dir, "order_requests")
-    return maintenance.ingest_requests(base, requests, work_folder(spark, "orders"))
+    return maintenance.ingest_requests(base, requests, place(spark, location))
 
 
-def apply_item_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_item_writes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The item table after its queue of puts, updates and deletes."""
-    return maintenance.apply_queue(*_items_and_queue(spark, data_dir), ITEM, work_folder(spark, "items"))
+    return maintenance.apply_queue(*_items_and_queue(spark, data_dir), ITEM, place(spark, location))
 
 
-def put_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def put_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The item table after the queue's puts, which replace whole items."""
-    return maintenance.bulk_put(*_items_and_queue(spark, data_dir), ITEM, work_folder(spark, "items"))
+    return maintenance.bulk_put(*_items_and_queue(spark, data_dir), ITEM, place(spark, location))
 
 
-def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The item table after the queue's updates, which keep descriptions and create missing items."""
-    return maintenance.bulk_update(*_items_and_queue(spark, data_dir), ITEM, work_folder(spark, "items"))
+    return maintenance.bulk_update(*_items_and_queue(spark, data_dir), ITEM, place(spark, location))
 
 
-def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_rows(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The item table after the queue's deletes."""
-    return maintenance.bulk_delete(*_items_and_queue(spark, data_dir), ITEM, work_folder(spark, "items"))
+    return maintenance.bulk_delete(*_items_and_queue(spark, data_dir), ITEM, place(spark, location))
 
 
-def cascade_customer_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_customer_deletes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The snapshot without the customers deleted since, their orders and their lines."""
     base, log = load(spark, data_dir, "customer_order"), load(spark, data_dir, "order_changes")
-    return stored(changes.purge_deleted_customers(base, log), "purged")
+    return stored(changes.purge_deleted_customers(base, log), location)
 
 
-def split_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_entity_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every row of the single table, read back from the typed table that is its `target`."""
     rows = load(spark, data_dir, "customer_order")
-    tables = maintenance.split_entities(rows, work_folder(spark, "entities"))
+    tables = maintenance.split_entities(rows, place(spark, location))
     tables["rejected"] = tables["rejected"].select("pk", "sk")
-    labelled = (table.withColumn("target", F.lit(target)) for target, table in tables.items())
-    return reduce(lambda above, below: above.unionByName(below, True), labelled).select(
-        *("pk", "sk", "target", *CUSTOMER_COLUMNS),
-        *("order_id", "order_time", "order_date"),
-        *("item_id", "item_name", "price", "quantity"),
-    )
+    stacked = joins.union_all(table.withColumn("target", F.lit(target)) for target, table in tables.items())
+    of_orders = ["order_id", "order_time", "order_date"]
+    of_lines = ["item_id", "item_name", "price", "quantity"]
+    return stacked.select("pk", "sk", "target", *CUSTOMER_COLUMNS, *of_orders, *of_lines)
 
 
-def join_order_lines_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_order_lines_customer(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The stored fact table of all order lines with their order, customer and amount."""
     shop = Entities.of_table(load(spark, data_dir, "customer_order"))
-    return stored(reports.order_line_facts(shop), "facts")
+    return stored(reports.order_line_facts(shop), location)
 
 
-def collect_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_order_items(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Every order as one JSON document with its total and lines, as read back."""
     documents = reports.order_documents(load(spark, data_dir, "customer_order"))
-    return publishing.publish_documents(documents, work_folder(spark, "documents"))
+    return publishing.publish_documents(documents, place(spark, location))
 
 
 def _items_and_queue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

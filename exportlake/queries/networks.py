@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from exportlake.operators import baskets, entities, identity, item_graph, joins
+from exportlake.operators import baskets, entities, identity, item_graph
 from exportlake.operators.baskets import Baskets
-from exportlake.session import stage
 from exportlake.sources.datasets import load
 
 
@@ -30,13 +28,7 @@ def item_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered item with its product family, which is named after the family's best seller."""
-    members = stage(item_graph.families(_baskets(spark, data_dir)))
-    families = members.groupBy("family").agg(
-        F.min(F.struct(-F.col("orders"), "item_id"))["item_id"].alias("community_id"),
-        F.count("*").alias("community_size"),
-    )
-    named = joins.lookup(members, families, ["family"])
-    return named.select("item_id", "community_id", "community_size", F.col("orders").alias("order_count"))
+    return item_graph.named_families(item_graph.families(_baskets(spark, data_dir)))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

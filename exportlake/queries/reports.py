@@ -8,17 +8,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from exportlake.functions import images
 from exportlake.functions.times import ISO_INSTANT, report_day
 from exportlake.operators import changes, reports
 from exportlake.operators.entities import Entities
-from exportlake.plans import reporting
-from exportlake.session import work_folder
+from exportlake.plans import reporting, scans
+from exportlake.queries.workspace import place, restored_snapshots
+from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import load
 from exportlake.sources.quarantine import Quarantine
-from exportlake.tables import CUSTOMER_ORDER, ITEM
+from exportlake.tables import ITEM
 
 SNAPSHOT_DAY = date(2025, 2, 28)
 LOG_DAY = date(2025, 3, 14)
@@ -41,15 +40,32 @@ CATEGORY_EARNINGS_BY_DAY = f"""
     GROUP BY order_date
 """
 
+RECORDS_BY_DAY = """
+    SELECT Item.entity_type AS "entity", date(parse_datetime(Item."date", ?)) AS "day",
+           count(*) AS "records", sum(Item.price * Item.quantity) AS "amount"
+    FROM "customer_order"
+    GROUP BY "entity", "day"
+"""
+
+
+def daily_earnings_full(
+    spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY, location: str | None = None
+) -> DataFrame:
+    """One day's revenue from a snapshot of the order table.
 
-def daily_earnings_full(spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY) -> DataFrame:
-    """One day's revenue from a snapshot of the order table."""
-    return reports.daily_earnings(_snapshot_day(spark, data_dir, day))
+    Orders with an invalid date count on no day. They are logged and listed at `location`.
+    """
+    return reports.daily_earnings(_snapshot_day(spark, data_dir, day, location))
 
 
-def top_order_full(spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY) -> DataFrame:
-    """The day's most expensive order with its customer and all its lines, from a snapshot."""
-    return reports.top_orders(_snapshot_day(spark, data_dir, day)).drop("order_date")
+def top_order_full(
+    spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY, location: str | None = None
+) -> DataFrame:
+    """The day's most expensive order with its customer and all its lines, from a snapshot.
+
+    Orders with an invalid date count on no day. They are logged and listed at `location`.
+    """
+    return reports.top_orders(_snapshot_day(spark, data_dir, day, location)).drop("order_date")
 
 
 def item_count_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +85,7 @@ def top_order_changes(spark: SparkSession, data_dir: str, day: date | None = LOG
 
 def item_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item count from the log alone: items ever inserted, never lowered by deletes."""
-    return reports.inserted_item_count(load(spark, data_dir, "item_changes").where(images.is_insert()))
+    return reports.inserted_item_count(changes.inserted_rows(load(spark, data_dir, "item_changes"), ITEM))
 
 
 def live_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,25 +97,34 @@ def live_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_order_reports(spark: SparkSession, data_dir: str, day: date | None = LOG_DAY) -> DataFrame:
     """The day's true earnings and top order, from the snapshot with all changes merged in."""
     log, base = load(spark, data_dir, "order_changes"), load(spark, data_dir, "customer_order")
-    shop = Entities.of_table(changes.merge(log, CUSTOMER_ORDER, base, reused=True), report_day(day))
-    earnings = reports.daily_earnings(shop).select("order_date", F.col("total").alias("day_total"))
-    return earnings.join(reports.top_orders(shop), "order_date")
+    day = report_day(day)
+    made = reports.order_reports(Entities.of_table(changes.merge_for_day(log, base, day), day))
+    earnings = made[reports.DAILY_EARNINGS].withColumnRenamed("total", "day_total")
+    return earnings.join(made[reports.TOP_ORDER], "order_date")
 
 
-def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Backfill the earnings and the top order of every day, a folder per report and day."""
-    return reporting.backfill(load(spark, data_dir, "customer_order"), work_folder(spark, "results"))
+    return reporting.backfill(load(spark, data_dir, "customer_order"), place(spark, location))
 
 
-def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def parameterized_sql(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """An analyst's SQL with positional parameters: January's daily earnings from books."""
     reporting.register_tables(load(spark, data_dir, "customer_order"), load(spark, data_dir, "item_catalog"))
     parameters = [date(2025, 1, 1), date(2025, 1, 31), "Books"]
-    return reporting.run_sql(spark, CATEGORY_EARNINGS_BY_DAY, parameters, work_folder(spark, "results"))
+    return reporting.run_sql(spark, CATEGORY_EARNINGS_BY_DAY, parameters, place(spark, location))
+
+
+def query_export_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """An analyst's standard SQL straight on the newest snapshot's files: records per entity and day."""
+    catalog = ExportCatalog(restored_snapshots(spark, data_dir))
+    scans.register_current_snapshots(catalog, load(spark, data_dir, "bucket_events"))
+    pattern = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
+    return reporting.run_sql(catalog.sql_session(), RECORDS_BY_DAY, [pattern], place(spark, location))
 
 
-def _snapshot_day(spark: SparkSession, data_dir: str, day: date | None) -> Entities:
-    undated = Quarantine(spark, work_folder(spark, "undated-orders"))
+def _snapshot_day(spark: SparkSession, data_dir: str, day: date | None, location: str | None) -> Entities:
+    undated = Quarantine(spark, place(spark, location))
     return reporting.entities_of_day(load(spark, data_dir, "customer_order"), undated, day)
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exportlake.operators import results
 from exportlake.plans import publishing
-from exportlake.session import work_folder
+from exportlake.queries.workspace import place
 from exportlake.sources.datasets import load
 from exportlake.sources.quarantine import Quarantine
 
 
-def write_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_json_records(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish every sound result as typed JSON records, and list the fields that were written."""
     runs, rows = _runs_and_rows(spark, data_dir)
-    published = publishing.publish_query_results(runs, rows, work_folder(spark, "published"))
+    published = publishing.publish_query_results(runs, rows, place(spark, location))
     return results.field_values(published)
 
 
@@ -29,10 +29,10 @@ def cast_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.field_values(results.typed_rows(*_runs_and_rows(spark, data_dir)))
 
 
-def parse_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_json_array(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The elements of the results' JSON array cells as typed rows. Other cells are quarantined."""
     checked = results.checked_array_cells(*_runs_and_rows(spark, data_dir))
-    return results.listed_items(Quarantine(spark, work_folder(spark, "arrays")).sift_and_stage(checked))
+    return results.listed_items(Quarantine(spark, place(spark, location)).sift_and_stage(checked))
 
 
 def _runs_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

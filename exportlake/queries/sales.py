@@ -62,10 +62,10 @@ def approx_order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.order_total_quantiles(_shop(spark, data_dir))
 
 
-def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Estimated distinct keys of each export and of all so far, from stored per-export sketches."""
     summaries = sketches.key_summaries(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER)
-    return sketches.key_estimates(stored(summaries, "key-summaries"))
+    return sketches.key_estimates(stored(summaries, location))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

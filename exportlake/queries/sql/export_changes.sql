@@ -1,23 +1 @@
-WITH states AS (
-    SELECT item_id, write_time, op != 'delete' AS present, category, name, price FROM valid_writes
-    QUALIFY row_number() OVER (PARTITION BY item_id, write_time ORDER BY write_id DESC) = 1
-    UNION ALL
-    SELECT item_id, '-infinity'::TIMESTAMPTZ, true, category, name, price FROM item_catalog
-), written AS (
-    SELECT export_id, item_id, window_start, max(write_time) AS write_time
-    FROM export_windows JOIN valid_writes ON write_time >= window_start AND write_time < window_end
-    WHERE table_name = 'Item'
-    GROUP BY ALL
-)
-SELECT export_id, written.item_id, written.write_time,
-       CASE WHEN NOT later.present THEN 'delete' WHEN earlier.present THEN 'update' ELSE 'insert' END AS kind,
-       if(earlier.present, earlier.category, NULL) AS old_category,
-       if(earlier.present, earlier.name, NULL) AS old_name,
-       if(earlier.present, earlier.price, NULL) AS old_price,
-       if(later.present, later.category, NULL) AS new_category,
-       if(later.present, later.name, NULL) AS new_name,
-       if(later.present, later.price, NULL) AS new_price
-FROM written
-JOIN states AS later ON later.item_id = written.item_id AND later.write_time = written.write_time
-ASOF LEFT JOIN states AS earlier ON earlier.item_id = written.item_id AND window_start > earlier.write_time
-WHERE earlier.present OR later.present
+SELECT * EXCLUDE (gapless) FROM net_item_changes WHERE NOT gapless

@@ -81,6 +81,38 @@ WITH latest_order_changes AS (
            greatest(timezone('UTC', run_date::TIMESTAMP), earliest_restorable) AS window_start,
            run_time AS window_end
     FROM export_runs WHERE export_type = 'INCREMENTAL_EXPORT'
+), item_windows AS (
+    SELECT false AS gapless, export_id, window_start, window_end
+    FROM export_windows WHERE table_name = 'Item'
+    UNION ALL
+    SELECT true, export_id,
+           greatest(lag(run_time, 1, window_start) OVER (ORDER BY run_time, export_id), earliest_restorable),
+           window_end
+    FROM export_windows JOIN export_runs USING (export_id, table_name) WHERE table_name = 'Item'
+), item_states AS (
+    SELECT item_id, write_time,
+           if(op = 'delete', NULL, {'category': category, 'name': name, 'price': price}) AS image
+    FROM valid_writes
+    QUALIFY row_number() OVER (PARTITION BY item_id, write_time ORDER BY write_id DESC) = 1
+    UNION ALL
+    SELECT item_id, '-infinity'::TIMESTAMPTZ, {'category': category, 'name': name, 'price': price}
+    FROM item_catalog
+), written_items AS (
+    SELECT gapless, export_id, item_id, window_start, max(write_time) AS write_time
+    FROM item_windows JOIN valid_writes ON write_time >= window_start AND write_time < window_end
+    GROUP BY ALL
+), net_item_changes AS (
+    SELECT gapless, export_id, written.item_id, written.write_time,
+           CASE WHEN later.image IS NULL THEN 'delete' WHEN earlier.image IS NULL THEN 'insert'
+                ELSE 'update' END AS kind,
+           earlier.image.category AS old_category, earlier.image.name AS old_name,
+           earlier.image.price AS old_price, later.image.category AS new_category,
+           later.image.name AS new_name, later.image.price AS new_price
+    FROM written_items AS written
+    JOIN item_states AS later ON later.item_id = written.item_id AND later.write_time = written.write_time
+    ASOF LEFT JOIN item_states AS earlier
+      ON earlier.item_id = written.item_id AND window_start > earlier.write_time
+    WHERE earlier.image IS NOT NULL OR later.image IS NOT NULL
 ), finished_exports AS (
     SELECT export_type, split_part(object_key, '/', 1) AS table_name,
            split_part(object_key, '/', 3) AS export_id, min(event_time) AS finish_time,

@@ -1,13 +1,17 @@
-"""The stream jobs, each run over a whole dataset as a stream of its files."""
+"""The stream jobs, each run over a whole dataset as a stream of its files.
+
+Given the `location` of an earlier run, a job resumes from there and reads only the files added since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from exportlake.plans import scans
-from exportlake.queries.workspace import restored_changes, restored_snapshots
-from exportlake.session import side_by_side, work_folder
+from exportlake.queries.workspace import place, restored_changes, restored_snapshots
+from exportlake.session import side_by_side
 from exportlake.sources.datasets import load, load_stream
+from exportlake.staging import work_folder
 from exportlake.streaming import change_files, monitors, refresh, replicas
 from exportlake.tables import CUSTOMER_ORDER, TABLES, KeyValueTable
 
@@ -35,45 +39,45 @@ def stream_stage_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.stacked(writes.get)
 
 
-def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep a replica of the order table up to date by merging changes into it as they arrive."""
     snapshot = load(spark, data_dir, "customer_order")
-    job = replicas.TableReplica(snapshot, CUSTOMER_ORDER, work_folder(spark, "replica"))
+    job = replicas.TableReplica(snapshot, CUSTOMER_ORDER, place(spark, location))
     return job.run(load_stream(spark, data_dir, "order_changes"))
 
 
-def stream_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_earnings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep every day's true earnings current, taking back updated, moved and deleted rows."""
     snapshot = load(spark, data_dir, "customer_order")
-    job = replicas.DailyEarnings(snapshot, work_folder(spark, "earnings"))
+    job = replicas.DailyEarnings(snapshot, place(spark, location))
     return job.run(load_stream(spark, data_dir, "order_changes"))
 
 
-def stream_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the number and price range of the existing items of each category current."""
-    job = replicas.ItemCounts(load(spark, data_dir, "item_catalog"), work_folder(spark, "counts"))
+    job = replicas.ItemCounts(load(spark, data_dir, "item_catalog"), place(spark, location))
     return job.run(load_stream(spark, data_dir, "item_changes"))
 
 
-def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Count the order table's inserts, updates and deletes per hour and entity."""
-    job = monitors.ChangeRates(spark, work_folder(spark, "rates"))
+    job = monitors.ChangeRates(spark, place(spark, location))
     return job.run(load_stream(spark, data_dir, "order_changes"))
 
 
-def stream_match_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_order_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Match new lines to new orders, and flag lines with no order within two days."""
-    job = monitors.LineMatches(spark, work_folder(spark, "matches"))
+    job = monitors.LineMatches(spark, place(spark, location))
     return job.run(load_stream(spark, data_dir, "order_changes"))
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Raise one alert whenever an item change moves a price by a quarter or more."""
-    job = monitors.PriceAlerts(spark, work_folder(spark, "alerts"))
+    job = monitors.PriceAlerts(spark, place(spark, location))
     return job.run(load_stream(spark, data_dir, "item_changes"))
 
 
-def stream_write_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_write_bursts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group each item's writes into bursts, to spot keys that are rewritten in quick succession."""
-    job = monitors.WriteBursts(spark, work_folder(spark, "bursts"))
+    job = monitors.WriteBursts(spark, place(spark, location))
     return job.run(load_stream(spark, data_dir, "item_writes"))

@@ -1,35 +1,40 @@
-"""The new working folders in which the named queries keep their files."""
+"""Where the named queries keep their files: at a given location, or else in a new working folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exportlake.session import work_folder
 from exportlake.sources import archive
 from exportlake.sources.datasets import load
 from exportlake.sources.export_root import ExportRoot
 from exportlake.sources.stored_table import StoredTable
+from exportlake.staging import work_folder
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """`rows` as read back from a new stored table."""
+def place(spark: SparkSession, location: str | None) -> str:
+    """`location`, or a new working folder if that is None."""
+    return location or work_folder(spark, "query")
+
+
+def stored(rows: DataFrame, location: str | None) -> DataFrame:
+    """Make `rows` the table at `location`, completely or not at all, and read them back."""
     spark = rows.sparkSession
-    return StoredTable(spark, work_folder(spark, purpose)).replace(rows).read()
+    return StoredTable(spark, place(spark, location)).replace(rows).read()
 
 
-def new_root(spark: SparkSession) -> ExportRoot:
-    return ExportRoot(spark, work_folder(spark, "exports"))
+def export_root(spark: SparkSession, location: str | None = None) -> ExportRoot:
+    return ExportRoot(spark, place(spark, location))
 
 
 def restored_snapshots(spark: SparkSession, data_dir: str) -> ExportRoot:
     """A new export root with the snapshot files that are archived in `export_lines`."""
-    root = new_root(spark)
+    root = export_root(spark)
     archive.restore_snapshots(load(spark, data_dir, "export_lines"), root)
     return root
 
 
 def restored_changes(spark: SparkSession, data_dir: str) -> ExportRoot:
     """A new export root with the change files that are archived in `export_lines`."""
-    root = new_root(spark)
+    root = export_root(spark)
     archive.restore_changes(load(spark, data_dir, "export_lines"), root)
     return root

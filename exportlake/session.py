@@ -1,21 +1,16 @@
-"""Sessions, working folders and the cutting of lineage.
+"""Sessions, and running independent steps in one session at the same time.
 
 The library needs no particular session settings: its expressions are independent of the session's
-time zone and ANSI mode. Intermediate data goes to the shared folder named by
-`spark.checkpoint.dir`, so that it outlives any executor.
+time zone and ANSI mode.
 """
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", settings: dict[str, str] | None = None) -> SparkSession:
@@ -25,39 +20,15 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Noting the Python line of every column expression takes longer than building it.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A daily run generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("exportlake")
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="exportlake-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder inside the shared one."""
-    return f"{shared_folder(spark)}/exportlake/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, as a Parquet table in the shared folder, and continue from there.
-
-    Unlike a cache the table survives lost executors and ends the lineage. Unlike a checkpoint it
-    gives later steps column pruning and true sizes to choose joins by.
-    """
-    spark = rows.sparkSession
-    folder = work_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def side_by_side(spark: SparkSession, work: Callable, subjects: Iterable) -> list:
     """Do `work` for each of a few independent subjects, letting their jobs share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,9 +28,15 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) < limit
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The greatest measured size, in bytes, of a key list that is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * MIB)))
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a list of keys may be broadcast. A job measures it, since keys compress too well to guess."""
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * (len(keys.columns) + 1)
+    (measured,) = keys.agg(F.sum(row_bytes)).first()
+    return (measured or 0) <= int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 * MIB)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

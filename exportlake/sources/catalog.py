@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from exportlake.functions import ion
 from exportlake.functions.ion_syntax import BLANK_LINE
@@ -28,20 +28,39 @@ class ExportCatalog:
         self.database = database or f"exports_{hashlib.sha256(root.path.encode()).hexdigest()[:12]}"
 
     def name(self, table: KeyValueTable, suffix: str = "") -> str:
+        """The table's qualified name for use in SQL."""
         return f"{identifier(self.database)}.{identifier(table.sql_name + suffix)}"
 
     def exists(self, table: KeyValueTable) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
 
     def records(self, table: KeyValueTable) -> DataFrame:
+        """The readable records that the table shows now."""
         return self.spark.table(self.name(table))
 
-    def decoded_lines(self, table: KeyValueTable) -> DataFrame:
-        return self.spark.table(self.name(table, "_lines"))
+    def sql_session(self) -> SparkSession:
+        """A separate session in which analysts' SQL finds the tables by their bare names.
+
+        Days are UTC days there, names may stand in double quotes, and `parse_datetime(text, pattern)`
+        gives an instant or null, so that standard SQL written for these tables runs as it is. A pattern
+        ignores the case of letters, so it accepts a final `z`, which the built-in reports do not.
+        """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", "UTC")
+        session.conf.set("spark.sql.ansi.enabled", "true")
+        session.conf.set("spark.sql.ansi.doubleQuotedIdentifiers", "true")
+        session.catalog.setCurrentDatabase(self.database)
+        session.sql(
+            "CREATE TEMPORARY FUNCTION parse_datetime(text STRING, pattern STRING) "
+            "RETURNS TIMESTAMP RETURN try_to_timestamp(text, pattern)"
+        )
+        return session
 
-    def replace_snapshot(self, table: KeyValueTable, export_id: str) -> None:
-        """Point the table at one snapshot. The view is altered, so it is never missing."""
-        query = self._decoding(self.root.snapshot_folder(table, export_id), table.snapshot_shape)
+    def replace_snapshot(self, table: KeyValueTable, export_id: str | None) -> None:
+        """Point the table at one snapshot, or at none. The view is altered, so it is never missing."""
+        no_files = self.root.staging_area("empty")
+        folder = no_files if export_id is None else self.root.snapshot_folder(table, export_id)
+        query = self._decoding(folder, table.snapshot_shape)
         if self.exists(table):
             self.spark.sql(f"ALTER VIEW {self.name(table, '_lines')} AS {query}")
         else:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import re
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake.functions.object_keys import DATA_FOLDER, EXPORTS_FOLDER, MARKER_FILE
-from exportlake.sources.files import Files
+from exportlake.sources.files import Files, NewFolder
 from exportlake.tables import KeyValueTable
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_ID = "~"
 
 
 class ExportRoot:
@@ -34,13 +34,13 @@ class ExportRoot:
         """Where files are written before they are moved to a folder that readers watch."""
         return f"{self.path}/staging/{purpose}"
 
-    def new_staging_folder(self, purpose: str) -> str:
-        return f"{self.staging_area(purpose)}/{uuid.uuid4().hex}"
+    def new_staging_folder(self, purpose: str) -> NewFolder:
+        return NewFolder(self.files, self.staging_area(purpose))
 
     def export_ids(self, table: KeyValueTable) -> list[str]:
         """The ids of all exports that have a folder, finished or not."""
         names = self.files.names_in(self._exports(table))
-        return [unquote(name) for name in names if name != DATA_FOLDER]
+        return ["" if name == _EMPTY_ID else unquote(name) for name in names if name != DATA_FOLDER]
 
     def finished_ids(self, table: KeyValueTable) -> list[str]:
         return [found for found in self.export_ids(table) if self.is_finished(table, found)]
@@ -61,7 +61,7 @@ class ExportRoot:
         reader = self.spark.readStream if streaming else self.spark.read
         pattern = f"{self.path}/*/{EXPORTS_FOLDER}/*/{MARKER_FILE}"
         return reader.load(pattern, "binaryFile", _FILE_LISTING).select(
-            percent_decoded(F.substring_index("path", "/", -4)).alias("object_key"),
+            _percent_decoded(F.substring_index("path", "/", -4)).alias("object_key"),
             F.col("modificationTime").alias("event_time"),
             F.lit(export_type).alias("export_type"),
         )
@@ -79,21 +79,25 @@ def path_name(export_id: str) -> str:
     Anything else is percent-encoded, so that no id can leave the root, act as a pattern, hide its
     files from Spark or pass for the shared change folder.
     """
-    unsafe = rf"[^A-Za-z0-9-]|\A(?={DATA_FOLDER}\Z)."
-    return re.sub(unsafe, lambda found: "%" + found[0].encode().hex("%").upper(), export_id)
+    unsafe = rf"[^A-Za-z0-9_-]|\A_|\A(?={DATA_FOLDER}\Z)."
+    return re.sub(unsafe, lambda found: "%" + found[0].encode().hex("%").upper(), export_id) or _EMPTY_ID
 
 
 def snapshot_export_id(file: Column) -> Column:
     """The export id in the URI of a snapshot file."""
-    name = F.regexp_extract(file, f".*/{EXPORTS_FOLDER}/([^/]+)/{DATA_FOLDER}/", 1)
-    return percent_decoded(percent_decoded(name))
+    return _export_id(F.regexp_extract(file, f".*/{EXPORTS_FOLDER}/([^/]+)/{DATA_FOLDER}/", 1))
 
 
 def change_export_id(file: Column) -> Column:
-    """The export id in the URI of a change file that this library wrote."""
-    name = F.substring_index(F.substring_index(file, "/", -1), ".", 1)
-    return percent_decoded(percent_decoded(name))
+    """The export id in the URI of a change file that this library wrote; of any other, the file's stem."""
+    return _export_id(F.substring_index(F.substring_index(file, "/", -1), ".", 1))
 
 
-def percent_decoded(text: Column) -> Column:
+def _export_id(name_in_uri: Column) -> Column:
+    """Undo the encoding of the URI, and then that of `path_name`."""
+    return F.when(name_in_uri == _EMPTY_ID, "").otherwise(_percent_decoded(_percent_decoded(name_in_uri)))
+
+
+def _percent_decoded(text: Column) -> Column:
+    """`text` with its `%XX` escapes resolved. In a path, unlike in a form, a plus is not a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 class Files:
-    """The file system that holds `location`."""
+    """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -22,8 +25,7 @@ class Files:
         """The sorted names of what Spark would see in `folder`; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def make_folder(self, folder: str) -> None:
@@ -38,6 +40,11 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
+    def move_all(self, targets: dict[str, str]) -> None:
+        """`move` each source to its target, many at a time, as an object store is slow at renaming."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def read_json(self, path: str) -> dict:
         stream = self._system.open(self._path(path))
         try:
@@ -55,3 +62,15 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
+
+
+class NewFolder:
+    """A folder with a random name that is made here. The library removes no other kind of path."""
+
+    def __init__(self, files: Files, parent: str):
+        self._files = files
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        files.make_folder(self.path)
+
+    def remove(self) -> None:
+        self._files._system.delete(self._files._path(self.path), True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from exportlake import sizing
 from exportlake.functions import ion
 from exportlake.functions.ion_syntax import BLANK_LINE
+from exportlake.operators import envelopes
 from exportlake.sources.export_root import ExportRoot, snapshot_export_id
 from exportlake.sources.quarantine import Quarantine
 from exportlake.tables import KeyValueTable, Shape
@@ -38,9 +39,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000
     return _file_and_line(reader.text(folder))
 
 
-def snapshot_lines(
-    root: ExportRoot, table: KeyValueTable, export_ids: list[str] | None = None
-) -> DataFrame:
+def snapshot_lines(root: ExportRoot, table: KeyValueTable, export_ids: list[str] | None = None) -> DataFrame:
     """The lines of the given snapshots, or of all, each with its `export_id`."""
     wanted = root.export_ids(table) if export_ids is None else export_ids
     folders = [root.snapshot_folder(table, export_id) for export_id in wanted]
@@ -53,17 +52,13 @@ def change_lines(root: ExportRoot, table: KeyValueTable) -> DataFrame:
     return read_lines(root.spark, list(filter(root.files.exists, [root.change_folder(table)])))
 
 
-def is_blank() -> Column:
-    return F.col("line").rlike(BLANK_LINE)
-
-
 def decode(lines: DataFrame, shape: Shape, further_reason: Column | None = None) -> DataFrame:
     """Add the typed envelope (`Item` or `Record`) and the `reason` why a line is unreadable.
 
     `further_reason` can reject readable records too. Blank lines are dropped, and only rejected
     lines keep their text.
     """
-    decoded = lines.where(~is_blank()).selectExpr("*", ion.decoded("line", shape))
+    decoded = lines.where(~F.col("line").rlike(BLANK_LINE)).selectExpr("*", ion.decoded("line", shape))
     if further_reason is not None:
         decoded = decoded.withColumn("reason", F.coalesce("reason", further_reason))
     return decoded.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
@@ -82,5 +77,13 @@ def readable(decoded: DataFrame, quarantine: Quarantine | None = None) -> DataFr
     return decoded.where(passes).drop("reason", "line")
 
 
+def snapshot_rows(
+    root: ExportRoot, table: KeyValueTable, export_id: str, quarantine: Quarantine | None = None
+) -> DataFrame:
+    """One snapshot as flat rows. Unreadable lines go to `quarantine`, or are an error without one."""
+    decoded = decode(snapshot_lines(root, table, [export_id]), table.snapshot_shape)
+    return envelopes.unwrap_items(readable(decoded.drop("export_id"), quarantine), table)
+
+
 def _file_and_line(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))

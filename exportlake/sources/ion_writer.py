@@ -21,9 +21,7 @@ _PLAN_FILE = "plan.json"
 
 def write_text(lines: DataFrame, folder: str, by: str | None = None) -> None:
     """Write one text column as gzipped files to a folder that must not exist yet."""
-    lines.write.save(
-        folder, "text", partitionBy=by, compression="gzip", maxRecordsPerFile=LINES_PER_FILE
-    )
+    lines.write.save(folder, "text", partitionBy=by, compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
 
 
 def write_snapshot(root: ExportRoot, table: KeyValueTable, rows: DataFrame, export_id: str) -> None:
@@ -57,21 +55,27 @@ def append_changes(
     pending = [export_id for export_id in exports if export_id not in finished]
     if not pending:
         return
-    slots = sizing.control_frame(root.spark, enumerate(pending), "slot int, export_id string")
-    changes = changes_of(pending).join(slots, "export_id")
-    lines = changes.select("slot", _line(envelopes.record_envelope(table)))
-    staged = root.new_staging_folder(table.name)
-    write_text(lines.hint("rebalance", "slot"), staged, by="slot")
+    attempt = root.new_staging_folder(table.name)
+    write_text(_lines_by_slot(changes_of(pending), table, pending), f"{attempt.path}/files", by="slot")
     plan = {"exports": [[export_id, exports[export_id]] for export_id in pending]}
-    root.files.create_json(f"{staged}/{_PLAN_FILE}", plan)
-    _carry_through(root, table, staged)
+    root.files.create_json(f"{attempt.path}/{_PLAN_FILE}", plan)
+    _carry_through(root, table, attempt.path)
+    attempt.remove()
 
 
 def move_in(root: ExportRoot, staged: str, folder: str, prefix: str = "") -> None:
     """Move staged files into a folder that readers watch."""
-    for name in root.files.names_in(staged):
-        target = prefix + name.replace(".txt.gz", ".ion.gz")
-        root.files.move(f"{staged}/{name}", f"{folder}/{target}")
+    new_names = {name: prefix + name.replace(".txt.gz", ".ion.gz") for name in root.files.names_in(staged)}
+    root.files.move_all({f"{staged}/{name}": f"{folder}/{new_name}" for name, new_name in new_names.items()})
+
+
+def _lines_by_slot(changes: DataFrame, table: KeyValueTable, export_ids: list[str]) -> DataFrame:
+    """Each change as a `line`, with its export's place in `export_ids` as `slot`."""
+    slots = sizing.control_frame(changes.sparkSession, enumerate(export_ids), "slot int, export_id string")
+    slotted = changes.join(F.broadcast(slots), "export_id")
+    # Rebalancing keeps every task from writing a small file for every export, and splits large exports.
+    spread = slotted.hint("rebalance", "slot") if len(export_ids) > 1 else sizing.use_all_cores(slotted)
+    return spread.select("slot", _line(envelopes.record_envelope(table)))
 
 
 def _carry_through(root: ExportRoot, table: KeyValueTable, staged: str) -> None:
@@ -79,7 +83,7 @@ def _carry_through(root: ExportRoot, table: KeyValueTable, staged: str) -> None:
     for slot, (export_id, details) in enumerate(planned):
         if not root.is_finished(table, export_id):
             prefix = f"{path_name(export_id)}."
-            move_in(root, f"{staged}/slot={slot}", root.change_folder(table), prefix)
+            move_in(root, f"{staged}/files/slot={slot}", root.change_folder(table), prefix)
             root.mark_finished(table, export_id, {"exportType": INCREMENTAL_EXPORT, **details})
 
 

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exportlake.operators.results import json_record
 from exportlake.sources.stored_table import StoredTable
 
-DAILY_EARNINGS = "daily_earnings"
-TOP_ORDER = "top_order"
-ITEM_COUNT = "item_count"
+_MAX_WRITING_TASKS = 32
 
 
 class ReportStore:
@@ -23,6 +21,7 @@ class ReportStore:
         self.by = by
 
     def table(self, report: str) -> StoredTable:
+        """The report as typed rows."""
         return StoredTable(self.spark, f"{self.location}/{report}/table", self.by)
 
     def records(self, report: str) -> StoredTable:
@@ -31,6 +30,9 @@ class ReportStore:
 
     def store(self, report: str, rows: DataFrame, values: Collection = ()) -> DataFrame:
         """Replace the folders that `rows` fall into and those of `values`; read `rows` back."""
+        if len(values) != 1:
+            # A folder gets a row or two, so the time goes into creating files, which tasks can share.
+            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, _MAX_WRITING_TASKS))
         return self.table(report).replace_folders(rows, values).additions().read()
 
     def publish(self, report: str, rows: DataFrame, values: Collection = ()) -> DataFrame:

@@ -7,14 +7,14 @@ goes to a new folder, and a small manifest, created last, lists the folders that
     <location>/manifests/00000002.json
 
 A stop midway leaves the previous table readable, and a job may read the table it replaces.
-Nothing is ever deleted here; folders that no manifest of interest lists can be expired.
+Nothing is ever deleted here; `obsolete_folders` lists what can be expired.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +30,7 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class StoredTable:
     """A table at `location`, with one folder per value of the column `by` if that is given."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, by: str | None = None, format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, location: str, by: str | None = None, format: str = "parquet"):
         self.spark = spark
         self.location = location
         self.by = by
@@ -53,10 +51,17 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.location}")
         return version.read(values)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the newest version was written for this batch of a stream."""
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes. A write still under way is not among them."""
         version = self.current()
-        return version is not None and version.batch_id == batch_id
+        if version is None:
+            return []
+        in_use = {folder.partition("/")[0] for folder in version.folders}
+        return [
+            f"{self.location}/{name}"
+            for name in self._files.names_in(self.location)
+            if _commit_name(1) < name < _commit_name(version.number + 1) and name not in in_use
+        ]
 
     def plus(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the current rows, if there are any yet."""
@@ -68,11 +73,10 @@ class StoredTable:
         return self._commit(rows, batch_id, stays=lambda value, written: False)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> Version:
+        """Add `rows` to the table."""
         return self._commit(rows, batch_id, stays=lambda value, written: True)
 
-    def replace_folders(
-        self, rows: DataFrame, values: Iterable = (), batch_id: int | None = None
-    ) -> Version:
+    def replace_folders(self, rows: DataFrame, values: Iterable = (), batch_id: int | None = None) -> Version:
         """Replace the folders that `rows` fall into, and those of `values` even if none does."""
         named = _as_text(values)
         return self._commit(
@@ -87,7 +91,7 @@ class StoredTable:
         if previous and batch_id is not None and previous.batch_id == batch_id:
             return previous
         number = previous.number + 1 if previous else 1
-        written = self._write(rows, f"commit={number:08d}-{uuid.uuid4().hex[:8]}")
+        written = self._write(rows, f"{_commit_name(number)}-{uuid.uuid4().hex[:8]}")
         written_values = set(map(_value_of, written))
         earlier = previous.folders if previous else []
         manifest = {
@@ -130,9 +134,14 @@ class Version:
 
     def additions(self) -> Version:
         """Only what the write that made this version brought."""
-        return Version(self.table, self.number, self.batch_id, self.schema, [], self.written)
+        return replace(self, kept=[])
+
+    def without_additions(self) -> Version:
+        """Only what was kept from the version before."""
+        return replace(self, written=[])
 
     def paths(self, values: Iterable | None = None) -> list[str]:
+        """The version's folders; with `values`, only theirs."""
         wanted = None if values is None else _as_text(values)
         return [
             f"{self.table.location}/{folder}"
@@ -149,6 +158,10 @@ class Version:
         return reader.load(paths, self.table.format).to(schema.toNullable())
 
 
+def _commit_name(number: int) -> str:
+    return f"commit={number:08d}"
+
+
 def _value_of(folder: str) -> str:
     return unquote(folder.partition("/")[2].partition("=")[2])
 

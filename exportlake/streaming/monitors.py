@@ -16,7 +16,7 @@ from exportlake.operators import joins, writes
 from exportlake.operators.entities import is_a
 from exportlake.sources.quarantine import accepted
 from exportlake.streaming.job import StreamJob
-from exportlake.streaming.state import DistinctLog
+from exportlake.streaming.state import DistinctLog, folder_day
 from exportlake.tables import ENTITY_TYPES, ITEM, ORDER, ORDER_ITEM
 
 
@@ -49,9 +49,7 @@ class ChangeRates(StreamJob):
     """The order table's writes per hour, entity and kind of change."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        tag = F.when(images.has_new(), F.col("new_image.entity_type")).otherwise(
-            F.col("old_image.entity_type")
-        )
+        tag = F.expr("if(new_image IS NULL, old_image.entity_type, new_image.entity_type)")
         entity = F.when(tag.isin(*ENTITY_TYPES), tag).otherwise("OTHER")
         return stream.where(images.has_old() | images.has_new()).select(
             "pk", "sk", "write_time", entity.alias("entity"), images.change_kind().alias("kind")
@@ -110,7 +108,8 @@ class LineMatches(StreamJob):
 
     def _matched(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         apart = F.abs(F.unix_micros("line_write_time") - F.unix_micros("order_write_time"))
-        salted_lines, salted_orders = joins.with_salt(lines, orders, ["order_id"])
+        long_orders = joins.HotKeys(lines, ["order_id"])
+        salted_lines, salted_orders = long_orders.spread(lines), long_orders.replicate(orders)
         same_order = F.expr(f"l.order_id = o.order_id AND l.{joins.SALT} = o.{joins.SALT}")
         joined = salted_lines.alias("l").join(
             salted_orders.alias("o"), same_order & (apart <= times.micros(self.reach)), "left"
@@ -148,11 +147,15 @@ class WriteBursts(StreamJob):
         # Writes in one slot of the length of the pause are always in one run. Combining them first
         # leaves even the busiest item with one row per slot.
         slot = times.floor_instant(F.col("write_time"), self.pause).alias("slot")
-        spans = unseen.rows.groupBy("item_id", slot).agg(
-            F.min("write_time").alias("first_time"),
-            F.max(F.struct("write_time", "write_id", "op")).alias("last"),
-            F.count("*").alias("writes"),
-        ).drop("slot")
+        spans = (
+            unseen.rows.groupBy("item_id", slot)
+            .agg(
+                F.min("write_time").alias("first_time"),
+                F.max(F.struct("write_time", "write_id", "op")).alias("last"),
+                F.count("*").alias("writes"),
+            )
+            .drop("slot")
+        )
 
         open_days = []
         stored = self.runs.current()
@@ -163,7 +166,8 @@ class WriteBursts(StreamJob):
         self.runs.replace_folders(self._joined(spans), open_days, batch_id)
 
     def result(self) -> DataFrame:
-        return self.runs.read().where("writes >= 2").selectExpr(
+        bursts = self.runs.read().where("writes >= 2")
+        return bursts.selectExpr(
             "item_id", "first_time", "last.write_time AS last_time", "writes", "last.op AS last_op"
         )
 
@@ -179,6 +183,6 @@ class WriteBursts(StreamJob):
                 F.max("last").alias("last"),
                 F.sum("writes").alias("writes"),
             )
-            .withColumn("last_date", times.utc_day(F.col("last.write_time")))
+            .withColumn("last_date", folder_day("last.write_time"))
             .drop("run_no")
         )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from abc import abstractmethod
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ from exportlake import sizing
 from exportlake.functions import object_keys, times
 from exportlake.operators import changes, entities, envelopes, inventory, reports
 from exportlake.operators.entities import Entities
+from exportlake.operators.joins import union_all
+from exportlake.operators.reports import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER
 from exportlake.session import side_by_side
 from exportlake.sources import ion_reader
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.export_root import ExportRoot
-from exportlake.sources.quarantine import Quarantine
-from exportlake.sources.report_store import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER, ReportStore
+from exportlake.sources.quarantine import accepted, rejected
+from exportlake.sources.report_store import ReportStore
+from exportlake.sources.stored_table import StoredTable
+from exportlake.staging import stage
 from exportlake.streaming.change_files import DecodedChangeFiles
 from exportlake.streaming.job import StreamJob
 from exportlake.tables import FULL_EXPORT, INCREMENTAL_EXPORT, ITEM, TABLES, TOTAL, KeyValueTable
@@ -36,6 +41,7 @@ _SUMMARY = (
     f"table_name string, export_id string, finish_time timestamp, earnings {TOTAL}, "
     f"top_order_id string, top_total {TOTAL}, total_items bigint"
 )
+_ERRORS = "table_name string, export_id string, error string"
 _FIGURES = {
     DAILY_EARNINGS: ["total AS earnings"],
     TOP_ORDER: ["order_id AS top_order_id", "total AS top_total"],
@@ -80,7 +86,7 @@ class ReportRefresh(StreamJob):
 
         figures = side_by_side(self.spark, refresh, [table for table in TABLES if due[table]])
         if figures or not stored:
-            self.summary.replace(self._summarised(due, sum(figures, [])), batch_id)
+            self.summary.replace(self._summarised(due, list(chain(*figures))), batch_id)
 
     def result(self) -> DataFrame:
         with_day = self.summary.read().withColumn("finish_time", times.utc_day(F.col("finish_time")))
@@ -95,6 +101,7 @@ class ReportRefresh(StreamJob):
         """The table's reports by name, each with rows for the exports that are due."""
 
     def report_days(self, due: FinishTimes) -> DataFrame:
+        """Each `export_id` with the `order_date` that it reports on."""
         days = [(export_id, finish_time.date()) for export_id, finish_time in due.items()]
         return sizing.control_frame(self.spark, days, "export_id string, order_date date")
 
@@ -108,16 +115,16 @@ class ReportRefresh(StreamJob):
         return side_by_side(self.spark, figures_of, made)
 
     def _summarised(self, due: dict[KeyValueTable, FinishTimes], figures: list[DataFrame]) -> DataFrame:
+        """The stored summary with a new row for each due export, also where its reports are empty."""
         blank = [
             (table.name, export_id, finish_time, None, None, None, None)
             for table, exports in due.items()
             for export_id, finish_time in exports.items()
         ]
         export = ["table_name", "export_id"]
-        rows = redone = sizing.control_frame(self.spark, blank, _SUMMARY)
-        for part in figures:
-            rows = rows.unionByName(part, allowMissingColumns=True)
-        rows = rows.groupBy(*export).agg(*(F.max(name).alias(name) for name in rows.columns[2:]))
+        redone = sizing.control_frame(self.spark, blank, _SUMMARY)
+        filled_in = (F.max(name).alias(name) for name in redone.columns if name not in export)
+        rows = union_all([redone, *figures]).groupBy(*export).agg(*filled_in)
         stored = self.summary.current()
         return rows.unionByName(stored.read().join(redone, export, "left_anti")) if stored else rows
 
@@ -130,7 +137,7 @@ class ReportRefresh(StreamJob):
         for *_, message in errors:
             log.error(message)
         if errors:
-            found = sizing.control_frame(self.spark, errors, "table_name string, export_id string, error string")
+            found = sizing.control_frame(self.spark, errors, _ERRORS)
             self.errors.replace(self.errors.plus(found).distinct(), batch_id)
 
 
@@ -145,25 +152,24 @@ class SnapshotRefresh(ReportRefresh):
 
     def reports_on(self, table: KeyValueTable, due: FinishTimes) -> dict[str, DataFrame]:
         lines = ion_reader.snapshot_lines(self.root, table, list(due))
-        staged = self.table(f"decoded/{table.sql_name}", by="export_id")
-        decoded = staged.replace_folders(ion_reader.decode(lines, table.snapshot_shape), due)
-        records = decoded.read(due).where("reason IS NULL")
-        rows = envelopes.unwrap_items(records, table, "export_id")
+        decoded = self._decoded(table).replace_folders(ion_reader.decode(lines, table.snapshot_shape), due)
+        rows = envelopes.unwrap_items(accepted(decoded.read(due)), table, "export_id")
 
         days = self.report_days(due)
         if table == ITEM:
             counts = days.select("export_id").join(reports.item_count(rows, "export_id"), "export_id", "left")
-            made = {ITEM_COUNT: counts.fillna(0)}
-        else:
-            shop = Entities.of_table(rows, scope=["export_id"])
-            shop = shop.with_orders(shop.orders.join(days, days.columns, "left_semi"))
-            made = {DAILY_EARNINGS: reports.daily_earnings(shop), TOP_ORDER: reports.top_orders(shop)}
-        return made
+            return {ITEM_COUNT: counts.fillna(0)}
+        shop = Entities.of_table(rows, scope=["export_id"])
+        chosen = stage(shop.orders.join(F.broadcast(days), days.columns, "left_semi"))
+        return reports.order_reports(shop.with_orders(chosen))
 
     def quarantined(self, table: KeyValueTable) -> DataFrame:
         """The unreadable lines of the table's finished snapshots."""
-        decoded = self.table(f"decoded/{table.sql_name}", by="export_id").read()
-        return decoded.where("reason IS NOT NULL").select("export_id", "file", "reason", "line")
+        return rejected(self._decoded(table).read()).select("export_id", "file", "reason", "line")
+
+    def _decoded(self, table: KeyValueTable) -> StoredTable:
+        """Each snapshot's records and, with their reasons, its unreadable lines."""
+        return self.table(f"decoded/{table.sql_name}", by="export_id")
 
 
 class ChangeRefresh(ReportRefresh):
@@ -182,12 +188,9 @@ class ChangeRefresh(ReportRefresh):
 
         days = self.report_days(due)
         new_images = envelopes.unwrap_changes(records, table).select("new_image.*")
-        chosen = entities.orders(new_images).join(days, "order_date", "left_semi")
-        shop = Entities.of_table(new_images).with_orders(chosen).distinct()
-        return {
-            DAILY_EARNINGS: reports.daily_earnings(shop).join(days, "order_date"),
-            TOP_ORDER: reports.top_orders(shop).join(days, "order_date"),
-        }
+        chosen = stage(entities.orders(new_images).join(F.broadcast(days), "order_date", "left_semi"))
+        by_day = reports.order_reports(Entities.of_table(new_images).with_orders(chosen).distinct())
+        return {name: rows.join(F.broadcast(days), "order_date") for name, rows in by_day.items()}
 
     def quarantined(self, table: KeyValueTable) -> DataFrame:
         """The unreadable lines of the table's change files."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exportlake.functions import images
 from exportlake.operators import changes, history, joins
+from exportlake.staging import scratch_folder, stage
 from exportlake.streaming.job import StreamJob
-from exportlake.streaming.state import Replica, signed_images
+from exportlake.streaming.state import Replica
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TOTAL, KeyValueTable
 
 
@@ -36,6 +37,7 @@ class TableReplica(StreamJob):
         return changes.existing_rows(self.replica.decided(), self.source)
 
     def current_images(self) -> DataFrame:
+        """The fields of `kept_image` for every existing row."""
         return self.replica.decided().where(images.has_new()).select("new_image.*")
 
 
@@ -53,12 +55,13 @@ class ItemCounts(TableReplica):
         return F.when(images.has_new(), F.struct("new_image.category", "new_image.price"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        won = self.replica.merge(batch, batch_id)
+        self.replica.merge(batch, batch_id)
         prices = self.table("prices")
         if prices.current() is None:
             steps = self.current_images().withColumn("items", F.lit(1))
         else:
-            steps = prices.plus(signed_images(won).withColumnRenamed("sign", "items"))
+            corrections = changes.signed_images(self.replica.last_effects())
+            steps = prices.plus(corrections.withColumnRenamed("sign", "items"))
         per_price = steps.groupBy("category", "price").agg(F.sum("items").alias("items"))
         counts = (
             prices.replace(per_price.where("items > 0"), batch_id)
@@ -77,7 +80,7 @@ class ItemCounts(TableReplica):
 
 
 class DailyEarnings(TableReplica):
-    """Every day's true earnings. A batch is costed on the orders that it touches, and no others."""
+    """Every day's true earnings. After the first batch, only the orders that a batch touches are joined."""
 
     def __init__(self, snapshot: DataFrame, location: str, **replica_options):
         super().__init__(snapshot, CUSTOMER_ORDER, location, **replica_options)
@@ -86,20 +89,21 @@ class DailyEarnings(TableReplica):
         return history.earnings_share("new_image")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        won = self.replica.merge(batch, batch_id)
+        self.replica.merge(batch, batch_id)
         earnings = self.table("earnings")
         shares = self.current_images().withColumn("sign", F.lit(1))
         if earnings.current() is None:
-            corrections = _by_day(shares.withColumn("weight", F.lit(1)))
-        else:
-            steps = signed_images(won)
-            now = joins.with_keys(shares, steps.select("order_id"))
+            earnings.replace(_by_day(shares.withColumn("weight", F.lit(1))), batch_id)
+            return
+        with scratch_folder(self.spark) as scratch:
+            steps = stage(changes.signed_images(self.replica.last_effects()), scratch)
+            touched = joins.with_keys(shares, steps.select("order_id"))
             # The touched orders count as they are now, less as they were: now with the steps undone.
-            both = now.withColumn("weight", F.explode(F.lit([1, -1])))
+            now_and_before = touched.withColumn("weight", F.explode(F.lit([1, -1])))
             undone = steps.withColumns({"sign": -F.col("sign"), "weight": F.lit(-1)})
-            corrections = _by_day(both.unionByName(undone))
-        updated = earnings.plus(corrections).groupBy("order_date").agg(*_sums(F.lit(1)))
-        earnings.replace(updated.where("line_count > 0"), batch_id)
+            corrections = _by_day(now_and_before.unionByName(undone))
+            updated = earnings.plus(corrections).groupBy("order_date").agg(*_sums(F.lit(1)))
+            earnings.replace(updated.where("line_count > 0"), batch_id)
 
     def result(self) -> DataFrame:
         total = F.when(F.col("priced_count") > 0, F.col("total")).alias("total")
@@ -107,24 +111,26 @@ class DailyEarnings(TableReplica):
 
 
 def _by_day(shares: DataFrame) -> DataFrame:
-    """The pairs of orders and lines among signed shares of equal `weight`, summed with that weight."""
+    """The pairs of orders and lines among signed shares of equal `weight`, summed with that weight.
+
+    The shares are read once. Grouping leaves an order id with one row for its lines, which have no
+    date, and one for each day on which it is stored; a window hands the former to the latter.
+    """
     sign, amount = F.col("sign"), F.col("amount")
-    lines = (
-        shares.where("order_date IS NULL")
-        .groupBy("weight", "order_id")
-        .agg(
-            F.sum(sign).alias("line_count"),
-            F.sum(F.when(amount.isNotNull(), sign)).alias("priced_count"),
-            F.sum(sign * amount).alias("total"),
-        )
-    )
-    orders = (
-        shares.where("order_date IS NOT NULL")
-        .groupBy("weight", "order_id", "order_date")
-        .agg(F.sum(sign).alias("copies"))
+    of_lines = {
+        "line_count": F.when(F.col("order_date").isNull(), sign),
+        "priced_count": F.when(amount.isNotNull(), sign),
+        "total": sign * amount,
+    }
+    same_order = Window.partitionBy("weight", "order_id")
+    return (
+        shares.groupBy("weight", "order_id", "order_date")
+        .agg(F.sum(sign).alias("copies"), *(F.sum(value).alias(name) for name, value in of_lines.items()))
+        .withColumns({name: F.max(name).over(same_order) for name in of_lines})
+        .where("order_date IS NOT NULL AND line_count IS NOT NULL")
+        .groupBy("order_date")
+        .agg(*_sums(F.col("weight") * F.col("copies")))
     )
-    pairs = orders.join(lines, ["weight", "order_id"])
-    return pairs.groupBy("order_date").agg(*_sums(F.col("weight") * F.col("copies")))
 
 
 def _sums(factor: Column) -> list[Column]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake import sizing
@@ -14,6 +15,16 @@ from exportlake.functions import images, times
 from exportlake.operators import changes, joins
 from exportlake.sources.stored_table import StoredTable, Version
 
+# Times from a broken clock share the first or the last folder instead of getting one each.
+_FIRST_FOLDER_DAY = date(2000, 1, 1)
+_LAST_FOLDER_DAY = date(2100, 1, 1)
+
+
+def folder_day(instant: str) -> Column:
+    """The day in whose folder a row with this instant is kept."""
+    day = times.utc_day(F.col(instant))
+    return F.least(F.greatest(day, F.lit(_FIRST_FOLDER_DAY)), F.lit(_LAST_FOLDER_DAY))
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -24,36 +35,50 @@ class Arrivals:
 
 
 class DistinctLog:
-    """Rows with a `write_time`, each kept once, in a folder per `write_date`.
+    """Rows with a `write_time`, each kept once, in folders by `write_date`.
 
     Copies of a row share its day however far apart they arrive. So a batch is compared only with
-    the days that it touches, and its cost does not grow with the history.
+    the days that it touches, and its cost does not grow with the history. Every batch adds a folder
+    to those days; a day that has `merge_after` of them is rewritten as one.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, merge_after: int = 32):
         self._table = StoredTable(spark, location, by="write_date")
+        self._merge_after = merge_after
 
     def add(self, batch: DataFrame, batch_id: int) -> Arrivals:
-        dated = batch.withColumn("write_date", times.utc_day(F.col("write_time")))
+        """Store the rows of a batch that are new. Replaying the batch returns the same arrivals."""
+        dated = batch.withColumn("write_date", folder_day("write_time"))
         unseen = dated.distinct()
         stored = self._table.current()
-        if stored is not None:
+        if stored is not None and stored.batch_id != batch_id:
             days = sizing.control_rows(dated.select("write_date").distinct(), "days in a batch")
-            unseen = unseen.subtract(stored.read(day for (day,) in days))
+            unseen = unseen.subtract(self._merge_crowded_days(stored).read(day for (day,) in days))
         added = self._table.append(unseen.hint("rebalance", "write_date"), batch_id).additions()
         return Arrivals(added.read(), [date.fromisoformat(day) for day in added.values])
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         return self._table.read(days)
 
+    def _merge_crowded_days(self, stored: Version) -> Version:
+        crowded = [day for day, folders in Counter(stored.values).items() if folders >= self._merge_after]
+        if not crowded:
+            return stored
+        return self._table.replace_folders(stored.read(crowded).hint("rebalance", "write_date"))
+
 
 class Replica:
     """The deciding change of every key: the key, `write_time`, `export_id` and `new_image`.
 
     A deleted key stays, without image, so that an older change cannot revive it. Changed keys are
     spread over all files, so merging in place would rewrite the whole table for every batch.
-    Instead a batch's winning changes are stored as a *recent* layer that readers put over the
-    *base*, and after `fold_after` batches the layers are folded into a new base.
+    Instead the table has three layers, which readers merge:
+
+        snapshot  the rows that had never changed when the layers were last folded
+        folded    the deciding change of every other key at that time
+        recent    each later batch's latest change per key, in a folder per batch
+
+    A batch thus costs only its own size, and the table is rewritten once in `fold_after` batches.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str], fold_after: int = 24):
@@ -64,52 +89,33 @@ class Replica:
     def load(self, snapshot: DataFrame) -> None:
         """Start from `changes.snapshot_as_changes` of a snapshot, unless already started."""
         if self._table.current() is None:
-            self._store_base(snapshot)
+            self._table.replace(snapshot.withColumn("layer", F.lit("snapshot")))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch of changes, unless it was applied before a restart."""
+        stored = self._table.current()
+        if stored.batch_id == batch_id:
+            return
+        if stored.values.count("recent") >= self._fold_after:
+            layer = F.when(F.col("write_time").isNull(), "snapshot").otherwise("folded")
+            self._table.replace(self.decided().withColumn("layer", layer))
+        self._table.append(changes.latest(batch, self._key).withColumn("layer", F.lit("recent")), batch_id)
 
     def decided(self) -> DataFrame:
-        return self._merged(self._table.current())
+        """One row per key. Only the keys with a recent change are grouped."""
+        stored = self._table.current()
+        recent = stored.read(["recent"])
+        untouched = joins.without_keys(stored.read(["snapshot", "folded"]), recent.select(*self._key))
+        rivals = joins.with_keys(stored.read(["folded"]), recent.select(*self._key))
+        return untouched.drop("layer").unionByName(changes.latest(recent.unionByName(rivals), self._key))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch. Returns the changes that won, with the image they replaced as `old_image`."""
+    def last_effects(self) -> DataFrame:
+        """The changes of the last batch that won, each with the image it replaced as `old_image`."""
         stored = self._table.current()
-        if stored.batch_id != batch_id:
-            if stored.values.count("recent") >= self._fold_after:
-                stored = self._store_base(self._merged(stored))
-            stored = self._table.append(self._winners(stored, batch), batch_id)
-        return stored.additions().read()
-
-    def _winners(self, stored: Version, batch: DataFrame) -> DataFrame:
-        touched = joins.narrowed_to(stored.read(), batch.select(*self._key))
-        change, is_stored = F.struct("write_time", "export_id", "new_image"), F.col("layer").isNotNull()
-        contest = (
-            touched.unionByName(batch.drop("old_image"), allowMissingColumns=True)
-            .groupBy(*self._key)
-            .agg(
-                F.max_by(change, F.when(is_stored, images.change_order())).alias("held"),
-                F.max_by(change, F.when(~is_stored, images.change_order())).alias("offered"),
-            )
-            .where("offered IS NOT NULL")
-            .select(*self._key, "offered.*", "held")
+        offered = stored.additions().read()
+        earlier = joins.narrowed_to(stored.without_additions().read(), offered.select(*self._key))
+        held = changes.latest(earlier, self._key).select(
+            *self._key, images.change_order().alias("held_order"), F.col("new_image").alias("old_image")
         )
-        is_newer = images.change_order() > F.struct("held.write_time", "held.export_id")
-        replaced = F.col("held.new_image").alias("old_image")
-        return contest.where(is_newer).select("*", replaced, F.lit("recent").alias("layer")).drop("held")
-
-    def _merged(self, stored: Version) -> DataFrame:
-        base, recent = stored.read(["base"]).drop("old_image", "layer"), stored.read(["recent"])
-        untouched = joins.without_keys(base, recent.select(*self._key))
-        return untouched.unionByName(changes.latest(recent, self._key))
-
-    def _store_base(self, decided: DataFrame) -> Version:
-        no_image = F.lit(None).cast(decided.schema["new_image"].dataType)
-        return self._table.replace(decided.withColumns({"old_image": no_image, "layer": F.lit("base")}))
-
-
-def signed_images(won: DataFrame) -> DataFrame:
-    """The fields of the images that `Replica.merge` put in, with `sign` 1, and took out, with -1."""
-    sides = [
-        F.struct(F.col(side).alias("image"), F.lit(sign).alias("sign"))
-        for side, sign in (("new_image", 1), ("old_image", -1))
-    ]
-    differing = won.where("old_image IS DISTINCT FROM new_image")
-    return differing.select(F.inline(F.array(*sides))).where("image IS NOT NULL").select("image.*", "sign")
+        wins = F.col("held_order").isNull() | (images.change_order() > F.col("held_order"))
+        return offered.join(held, self._key, "left").where(wins).drop("held_order", "layer")

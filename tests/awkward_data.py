@@ -25,7 +25,16 @@ PRICES = [*map(Decimal, ["4.00", "4.00", "5.00", "3.00", "0.01", "0.00", "-2.50"
 QUANTITIES = [*map(Decimal, [1, 1, 1, 2, 0, -1, 9_999_999_999]), None]
 CATEGORIES = ["Books", "Books", "Clothing", "Electronics", "books", "Other", "", None]
 TAGS = ["CUSTOMER"] * 2 + ["ORDER"] * 6 + ["ORDER_ITEM"] * 8 + ["order", "ORDER ", None]
-DAYS = ["2024-12-31", "2025-01-01", "2025-01-29", "2025-01-30", "2025-02-01", "2025-02-28", "2025-03-11", "2025-03-14"]
+DAYS = [
+    "2024-12-31",
+    "2025-01-01",
+    "2025-01-29",
+    "2025-01-30",
+    "2025-02-01",
+    "2025-02-28",
+    "2025-03-11",
+    "2025-03-14",
+]
 DATES = [f"{day}T{clock}Z" for day in DAYS for clock in ("00:00:00.000", "15:00:00.000", "23:59:59.999")] + [
     *("2025-02-30T10:00:00.000Z", "2025-02-28T24:00:00.000Z", "2025-02-28T23:59:60.000Z"),
     *("2025-02-28T10:00:00.000Z\n", "2025-03-14T10:00:00Z", "2025-03-14T10:00:00.000z", "", None),
@@ -39,13 +48,21 @@ EXPORTS = ["e1", "e10", "e2", "e3", "E4", "e 5", "_e.6", "é%7", "*", "data"]
 CELLS = [
     *("1", "-0", "007", "9223372036854775807", "9223372036854775808", " 1", "1\n", "+1", "١"),
     *("1.5E7", "-4.25", "1e999", "NaN", ".5", "1.", "true", "TRUE", "false", 'a"b\n', "", None),
-    *("2025-03-01", "2025-02-30", "2025-03-01 09:05:00.000", "2025-03-01 24:00:00.000", "2025-03-01T09:05:00.000"),
+    *(
+        "2025-03-01",
+        "2025-02-30",
+        "2025-03-01 09:05:00.000",
+        "2025-03-01 24:00:00.000",
+        "2025-03-01T09:05:00.000",
+    ),
     *("[]", " [1,\n2] ", "[1] x", "[1],[2]", "[1,]", "['a']", "[NaN]", "{}", "[[1],null]", '["a\tb"]'),
     r'[{"item_name":"a\"\u00e9","quantity":2,"price":1e2},{"item_name":7,"quantity":2.0,"price":"1"}]',
     r'[{"quantity":2147483648,"price":-3,"item_name":null},"{\"price\":1}",[{"price":1}],{"Price":1}]',
     '[{"quantity":1,"quantity":-5,"item_name" : "s","price":true,"x":{"price":2}},{"quantity":1e1}]',
 ]
-TYPES = "boolean char varchar string tinyint smallint integer bigint array float double decimal date timestamp".split()
+TYPES = (
+    "boolean char varchar string tinyint smallint integer bigint array float double decimal date timestamp"
+).split()
 
 
 def write(folder: Path, datasets: dict[str, list]) -> Path:
@@ -78,7 +95,10 @@ def generate(seed: int) -> dict[str, list]:
         )
 
     def key_for(image):
-        customer, order, item = (f"{tag}#{image[at]}" for tag, at in (("CUSTOMER", 0), ("ORDER", 3), ("ORDER_ITEM", 6)))
+        customer, order, item = (
+            f"{tag}#{image[at]}"
+            for tag, at in (("CUSTOMER", 0), ("ORDER", 3), ("ORDER_ITEM", 6))
+        )
         keys = {"CUSTOMER": (customer, customer), "ORDER": (customer, order), "ORDER_ITEM": (order, item)}
         return keys.get(image[2]) or pick(list(keys.values()))
 
@@ -102,25 +122,45 @@ def generate(seed: int) -> dict[str, list]:
 
     snapshot = [order_row() for _ in range(450)] + [row for n in range(8) for row in checkout_copy(f"d{n}")]
     order_changes = [
-        (pick(EXPORTS), *pick(snapshot[:120])[:2], pick(TIMES), perhaps(order_image), perhaps(lambda: perhaps(order_image)))
+        (
+            pick(EXPORTS),
+            *pick(snapshot[:120])[:2],
+            pick(TIMES),
+            perhaps(order_image),
+            perhaps(lambda: perhaps(order_image)),
+        )
         for _ in range(500)
     ]
-    item_changes = [(pick(EXPORTS), item_key(), pick(TIMES), perhaps(item_image), perhaps(item_image)) for _ in range(220)]
+    item_changes = [
+        (pick(EXPORTS), item_key(), pick(TIMES), perhaps(item_image), perhaps(item_image))
+        for _ in range(220)
+    ]
     requests = [
         (n, pick(TIMES), pick(ORDERS), pick(CUSTOMERS), pick(NAMES), pick(EMAILS), pick(DATES[18:]))
         + (perhaps(lambda: [line() if chance.random() < 0.95 else None for _ in range(chance.randrange(4))]),)
         for n in range(200)
     ]
     ops = ["put", "update", "delete"] * 3 + ["PUT", None]
-    item_writes = [(n, pick(TIMES), pick(ops), pick(ITEMS + ["new"]), *item_image(), pick(NAMES)) for n in range(260)]
+    item_writes = [
+        (n, pick(TIMES), pick(ops), pick(ITEMS + ["new"]), *item_image(), pick(NAMES))
+        for n in range(260)
+    ]
     runs = [
-        (export_id + suffix, table, pick(["INCREMENTAL_EXPORT"] * 8 + ["FULL_EXPORT"]), pick(TIMES), pick([None, None, pick(TIMES)]))
+        (
+            export_id + suffix,
+            table,
+            pick(["INCREMENTAL_EXPORT"] * 8 + ["FULL_EXPORT"]),
+            pick(TIMES),
+            pick([None, None, pick(TIMES)]),
+        )
         for export_id in EXPORTS
         for table, suffix in (("CustomerOrder", ""), ("Item", "i"))
     ]
     return {
         "customer_order": one_per_key(snapshot, 2),
-        "item_catalog": one_per_key([(item_key(), pick(CATEGORIES), pick(NAMES), pick(PRICES), pick(NAMES)) for _ in range(25)], 1),
+        "item_catalog": one_per_key(
+            [(item_key(), pick(CATEGORIES), pick(NAMES), pick(PRICES), pick(NAMES)) for _ in range(25)], 1
+        ),
         "order_changes": redelivered(one_per_key(order_changes, 3)),
         "item_changes": redelivered(one_per_key(item_changes, 2)),
         "item_snapshots": one_per_key([(pick(TIMES[::11]), item_key(), *item_image()) for _ in range(90)], 2),
@@ -136,7 +176,11 @@ def _exports(chance: random.Random) -> dict[str, list]:
     pick = chance.choice
 
     def fields(**choices):
-        chosen = [f"{pick([name] * 9 + [repr(name)])}:{pick(values)}" for name, values in choices.items() if chance.random() < 0.93]
+        chosen = [
+            f"{pick([name] * 9 + [repr(name)])}:{pick(values)}"
+            for name, values in choices.items()
+            if chance.random() < 0.93
+        ]
         return "{" + ",".join(chance.sample(chosen, len(chosen))) + "}"
 
     def image():
@@ -152,7 +196,9 @@ def _exports(chance: random.Random) -> dict[str, list]:
 
     def record():
         return "{Record:%s}" % fields(
-            Metadata=[f"{{WriteTimestampMicros:{pick(['1736140403588124.', '-1', '1736240403588124', 'null'])}}}"],
+            Metadata=[
+                f"{{WriteTimestampMicros:{pick(['1736140403588124.', '-1', '1736240403588124', 'null'])}}}"
+            ],
             Keys=[image()],
             OldImage=[image(), "null"],
             NewImage=[image(), image(), "{}", "null"],
@@ -167,7 +213,10 @@ def _exports(chance: random.Random) -> dict[str, list]:
         folder = f"{pick(tables)}/AWSDynamoDB/{pick(EXPORTS[3:] + ['data', '..'])}"
         name = pick(["data/a.ion.gz", "data/sub/_b", "data/c", "other/d"])
         line = record() if folder.endswith("/data") else f"$ion_1_0 {{Item:{image()}}}"
-        lines += [(f"{folder}/{name}", line_no, damage(line)), (f"{folder}/{name}2", line_no, line)][: pick([1, 1, 2])]
+        lines += [
+            (f"{folder}/{name}", line_no, damage(line)),
+            (f"{folder}/{name}2", line_no, line),
+        ][: pick([1, 1, 2])]
     files = ["manifest-files.json"] * 3 + ["x/old-manifest-files.json", "manifest-files.json ", "_started"]
     notices = [
         (f"{pick(tables)}/AWSDynamoDB/{pick(EXPORTS + ['', '..'])}/{pick(files)}", pick(TIMES[:12]))
@@ -181,7 +230,10 @@ def _query_results(chance: random.Random) -> dict[str, list]:
     """One query per type with every cell, and some whose few cells have a chance of converting."""
     pick = chance.choice
     names = ["a_b", "A b", "_col0", "itemId", "x__9y_", "größe", "😀k", "_", "K\u212a", "", None]
-    runs = [(f"all {kind}", "SUCCEEDED", TIMES[0], None, [("v", kind)]) for kind in TYPES + ["map", "ARRAY", None]]
+    runs = [
+        (f"all {kind}", "SUCCEEDED", TIMES[0], None, [("v", kind)])
+        for kind in TYPES + ["map", "ARRAY", None]
+    ]
     rows = [(run[0], row_no, [cell]) for run in runs for row_no, cell in enumerate(["v", *CELLS])]
     for query_id in [f"q/{n}" for n in range(40)] + [""]:
         columns = [(pick(names), pick(TYPES + ["varchar"] * 20)) for _ in range(chance.randrange(4))]

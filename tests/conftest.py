@@ -1,5 +1,6 @@
 import os
 import time
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from exportlake.session import local_session
 from exportlake.sources.export_root import ExportRoot
 from tests import awkward_data
+from tests.query_runs import QueryRuns
 from tests.support import AS_IF_LARGE, settings
 
 
@@ -18,6 +20,8 @@ def spark(tmp_path_factory):
     session = local_session(
         settings={
             "spark.driver.memory": "6g",
+            # Nothing here runs long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -61,3 +65,26 @@ def data_dir(request, spark, data_root):
     else:
         with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
             yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark):
+    """Gives the `QueryRuns` of one kind of input, for every selected test with a `query` parameter."""
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+
+    @cache
+    def on(kind, folder):
+        return QueryRuns(spark, folder, sorted({case["query"] for case in cases if case["data_dir"] == kind}))
+
+    return on
+
+
+@pytest.fixture
+def runs(request, query_runs, data_dir) -> QueryRuns:
+    return query_runs(request.node.callspec.params["data_dir"], data_dir)
+
+
+@pytest.fixture
+def answer(runs, query):
+    """What the named `query` returns for `data_dir`."""
+    return runs.result(query)

@@ -140,7 +140,11 @@ def typed(value, declared):
         return content
     if isinstance(declared, dict) or declared == "string" or kind != "number" or content is None:
         raise BadType
-    unit, limit = {"bigint": ("1", 2**63), "decimal(10,0)": ("1", 10**10), "decimal(10,2)": ("0.01", 10**8)}[declared]
+    unit, limit = {
+        "bigint": ("1", 2**63),
+        "decimal(10,0)": ("1", 10**10),
+        "decimal(10,2)": ("0.01", 10**8),
+    }[declared]
     try:
         number = Decimal(content).quantize(Decimal(unit), ROUND_HALF_UP)
     except InvalidOperation:

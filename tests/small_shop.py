@@ -16,7 +16,9 @@ def customer(customer_id, name, email):
 
 
 def order(order_id, customer_id, date_text):
-    return f"CUSTOMER#{customer_id}", f"ORDER#{order_id}", customer_id, date_text, "ORDER", order_id, *[None] * 6
+    return f"CUSTOMER#{customer_id}", f"ORDER#{order_id}", customer_id, date_text, "ORDER", order_id, *[
+        None
+    ] * 6
 
 
 def line(order_id, item_id, quantity):
@@ -45,6 +47,10 @@ def order_table(spark, rows=ROWS):
     return control_frame(spark, rows, SCHEMAS["customer_order"])
 
 
+def order_log(spark, changes):
+    return control_frame(spark, changes, SCHEMAS["order_changes"])
+
+
 def item_table(spark):
     rows = [(item_id, None, name, price, "blue") for item_id, (name, price) in ITEMS.items()]
     return control_frame(spark, rows, SCHEMAS["item_catalog"])

@@ -9,6 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from exportlake import queries, sizing
 from exportlake.sources.datasets import SCHEMAS
@@ -23,9 +24,18 @@ AS_IF_LARGE = {
 WITHOUT_BROADCASTS = AS_IF_LARGE | {sizing.BROADCAST_BYTES_SETTING: "-1"}
 
 
+def of_query(*names: str):
+    """Marks a test that is given the `answer` of each of these named queries."""
+    return pytest.mark.parametrize("query", names)
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def names_with_sql() -> list[str]:
-    files = (resources.files(queries) / "sql").iterdir()
-    return sorted(file.name.removesuffix(".sql") for file in files if not file.name.startswith("_"))
+    folder = resources.files(queries) / "sql"
+    return [name for name in queries.by_name() if (folder / f"{name}.sql").is_file()]
 
 
 @contextmanager
@@ -104,8 +114,7 @@ def assert_has_rows(actual, expected: list[dict]) -> None:
     assert_same_rows(actual, [[row.get(name) for name in actual.columns] for row in expected])
 
 
-def assert_matches_sql(spark, name: str, data_dir) -> None:
-    actual = queries.by_name()[name](spark, str(data_dir))
-    expected = duck(data_dir, queries.plain_sql(name))
+def assert_matches_sql(actual, sql: str, data_dir) -> None:
+    expected = duck(data_dir, sql)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected.to_pylist())

@@ -32,17 +32,24 @@ def published(root, report):
 
 
 def test_a_full_run_exports_registers_and_publishes(spark, root):
-    summary = full_export.run_full_export(root, small_shop.order_table(spark), small_shop.item_table(spark), DAY)
+    summary = full_export.run_full_export(
+        root, small_shop.order_table(spark), small_shop.item_table(spark), DAY
+    )
     assert_same_rows(summary, [SUMMARY])
     assert published(root, "daily_earnings") == [{"orderDate": "2024-10-20T00:00:00.000Z", "total": 300.96}]
     assert published(root, "item_count") == [{"totalItems": 3}]
-    assert published(root, "top_order")[0]["items"] == [{"item_id": "i2", "item_name": "Book", "quantity": 3, "price": 19.99}]
+    assert published(root, "top_order")[0]["items"] == [
+        {"item_id": "i2", "item_name": "Book", "quantity": 3, "price": 19.99}
+    ]
 
     (export_id,) = root.finished_ids(ITEM)
     files = Path(root.snapshot_folder(ITEM, export_id)).glob("*.gz")
-    lines = sorted(line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines())
+    lines = sorted(
+        line for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()
+    )
     assert lines[0] == '$ion_1_0 {"Item":{"itemId":"i1","name":"Pen","price":10.50,"description":"blue"}}'
-    customers = f"SELECT Item.name FROM {ExportCatalog(root).name(CUSTOMER_ORDER)} WHERE Item.entity_type = 'CUSTOMER'"
+    table = ExportCatalog(root).name(CUSTOMER_ORDER)
+    customers = f"SELECT Item.name FROM {table} WHERE Item.entity_type = 'CUSTOMER'"
     assert_same_rows(spark.sql(customers), [("Ada",), ("Bo",)])
 
 
@@ -88,12 +95,22 @@ def test_a_change_run_resumes_without_doubling_records(spark, awkward_dir, root,
     files = root.files.names_in(root.change_folder(CUSTOMER_ORDER))
     assert_same_rows(change_export.run_change_export(root, *inputs, runs), expected)
     assert root.files.names_in(root.change_folder(CUSTOMER_ORDER)) == files
-    earnings = [(record["exportId"], record["total"]) for record in published(root, "daily_earnings") if "total" in record]
-    assert_same_rows(earnings, [(row["export_id"], float(row["earnings"])) for row in expected if row["earnings"] is not None])
+    earnings = [
+        (record["exportId"], record["total"])
+        for record in published(root, "daily_earnings")
+        if "total" in record
+    ]
+    assert_same_rows(
+        earnings,
+        [(row["export_id"], float(row["earnings"])) for row in expected if row["earnings"] is not None],
+    )
 
 
 def test_windows_that_start_at_the_previous_run_leave_no_gap(spark):
-    first, late_write, second = (datetime(2025, 3, day, hour, tzinfo=UTC) for day, hour in ((1, 20), (1, 22), (3, 20)))
+    first, late_write, second = (
+        datetime(2025, 3, day, hour, tzinfo=UTC)
+        for day, hour in ((1, 20), (1, 22), (3, 20))
+    )
     queue = control_frame(spark, [(1, late_write, "put", "i1", *[None] * 4)], SCHEMAS["item_writes"])
     assert export_windows.in_windows(queue, [ExportRun("a", first), ExportRun("b", second)]).isEmpty()
     gapless = export_windows.in_windows(queue, [ExportRun("a", first), ExportRun("b", second, since=first)])
@@ -104,7 +121,9 @@ def test_a_backfill_of_one_day_replaces_only_that_day(spark, location):
     rows = small_shop.order_table(spark)
     assert reporting.backfill(rows, location).count() == 2
     assert_same_rows(
-        reporting.backfill(rows.where("order_id IN ('o1', 'o3')"), location, DAY).select("order_date", "earnings", "top_order_id"),
+        reporting.backfill(rows.where("order_id IN ('o1', 'o3')"), location, DAY).select(
+            "order_date", "earnings", "top_order_id"
+        ),
         [(DAY, Decimal("40.99"), None), (date(2024, 10, 21), Decimal("105.00"), "o3")],
     )
 
@@ -127,12 +146,22 @@ def test_the_command_line_exports_refreshes_and_queries(spark, data_root, root,
     assert "2025-02-28" in capsys.readouterr().out
     commands = {
         "refresh": ["refresh", "--root", root.path, "--mode", "full"],
-        "sql": ["sql", "--root", root.path, "--mode", "full", "SELECT count(*) AS total_items FROM item WHERE Item.itemId != ?", "?"],
+        "sql": [
+            "sql",
+            "--root",
+            root.path,
+            "--mode",
+            "full",
+            "SELECT count(*) AS total_items FROM item WHERE Item.itemId != ?",
+            "?",
+        ],
         "query": ["query", "item_count_full", *data],
     }
     try:
         for name, command in commands.items():
             cli.main([*command, "--output", str(tmp_path / name)])
-            assert_same_rows(spark.read.parquet(str(tmp_path / name)).select("total_items").dropna(), [(items,)])
+            assert_same_rows(
+                spark.read.parquet(str(tmp_path / name)).select("total_items").dropna(), [(items,)]
+            )
     finally:
         spark.catalog.setCurrentDatabase("default")

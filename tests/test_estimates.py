@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from exportlake.operators import entities, sketches
 from exportlake.operators.entities import Entities
-from exportlake.queries import sales
 from exportlake.sources.datasets import load
 from exportlake.tables import CUSTOMER_ORDER
-from tests.support import rows_of
+from tests.support import of_query, rows_of
 
 
 def is_close(estimate, exact):
@@ -25,9 +24,10 @@ def assert_hot_keys(found, counts):
         assert abs(estimate - counts[pk]) <= 0.0005 * everything <= counts[pk]
 
 
-def test_approx_distinct_keys(spark, data_dir):
+@of_query("approx_distinct_keys")
+def test_approx_distinct_keys(answer, data_dir):
     log = [(row["export_id"], (row["pk"], row["sk"])) for row in rows_of(data_dir, "order_changes")]
-    found = sales.approx_distinct_keys(spark, str(data_dir)).collect()
+    found = answer.collect()
     assert {row.export_id: row.change_rows for row in found} == Counter(export_id for export_id, _ in log)
     for row in found:
         assert is_close(row.export_keys, len({key for export_id, key in log if export_id == row.export_id}))
@@ -35,36 +35,50 @@ def test_approx_distinct_keys(spark, data_dir):
 
 
 def test_summaries_give_any_range_of_exports_and_keep_key_parts_apart(spark):
-    log = spark.range(600_000).selectExpr("string(id div 100000) AS export_id", "string(id % 500) AS pk", "string(id div 500 % 500) AS sk")
+    log = spark.range(600_000).selectExpr(
+        "string(id div 100000) AS export_id", "string(id % 500) AS pk", "string(id div 500 % 500) AS sk"
+    )
     summaries = sketches.key_summaries(log, CUSTOMER_ORDER)
     assert is_close(sketches.keys_between(summaries, "1", "2").first().keys, 200_000)
     assert is_close(sketches.keys_between(summaries, "0", "5").first().keys, 250_000)
 
 
-def test_approx_active_customers(spark, data_dir):
-    orders = entities.orders(load(spark, data_dir, "customer_order")).where("customer_id IS NOT NULL").collect()
-    found = sales.approx_active_customers(spark, str(data_dir)).collect()
+@of_query("approx_active_customers")
+def test_approx_active_customers(spark, answer, data_dir):
+    orders = entities.orders(load(spark, data_dir, "customer_order")).where(
+        "customer_id IS NOT NULL"
+    ).collect()
+    found = answer.collect()
     assert {row.order_date: row.order_count for row in found} == Counter(order.order_date for order in orders)
     for day, _, *estimates in found:
         for estimate, days in zip(estimates, (1, 7, 30), strict=True):
-            assert is_close(estimate, len({order.customer_id for order in orders if 0 <= (day - order.order_date).days < days}))
-
-
-def test_approx_order_total_quantiles(spark, data_dir):
-    orders = Entities.of_table(load(spark, data_dir, "customer_order")).orders_with_totals().dropna(subset="total").collect()
-    found = sales.approx_order_total_quantiles(spark, str(data_dir)).collect()
+            assert is_close(
+                estimate,
+                len({order.customer_id for order in orders if 0 <= (day - order.order_date).days < days}),
+            )
+
+
+@of_query("approx_order_total_quantiles")
+def test_approx_order_total_quantiles(spark, answer, data_dir):
+    orders = Entities.of_table(
+        load(spark, data_dir, "customer_order")
+    ).orders_with_totals().dropna(subset="total").collect()
+    found = answer.collect()
     assert {row.order_date: row.order_count for row in found} == Counter(order.order_date for order in orders)
     for day, count, largest, *estimates in found:
         totals = sorted(order.total for order in orders if order.order_date == day)
         assert largest == totals[-1]
         for estimate, share in zip(estimates, (0.5, 0.9, 0.99), strict=True):
-            low, high = max(math.floor((share - 0.005) * count), 1), min(math.ceil((share + 0.005) * count) + 1, count)
+            low, high = max(math.floor((share - 0.005) * count), 1), min(
+                math.ceil((share + 0.005) * count) + 1, count
+            )
             assert float(totals[low - 1]) <= estimate <= float(totals[high - 1])
 
 
-def test_approx_hot_keys(spark, data_dir):
+@of_query("approx_hot_keys")
+def test_approx_hot_keys(answer, data_dir):
     counts = Counter(row["pk"] for row in rows_of(data_dir, "order_changes"))
-    assert_hot_keys(sales.approx_hot_keys(spark, str(data_dir)).collect(), counts)
+    assert_hot_keys(answer.collect(), counts)
 
 
 def test_hot_keys_among_far_more_keys_than_are_tracked(spark):

@@ -2,15 +2,16 @@
 
 import re
 from collections import Counter, defaultdict, namedtuple
+from datetime import datetime
 from functools import cache
 
 import pytest
 
 from exportlake.functions.times import from_micros
-from exportlake.queries import building_blocks, exports, streams
+from exportlake.queries import exports
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TABLES
 from tests import plain_ion
-from tests.support import assert_has_rows, assert_same_rows, rows_of
+from tests.support import assert_has_rows, assert_same_rows, of_query, rows_of
 
 Line = namedtuple("Line", "object_key line_no line table export_id reason record")
 TABLE_BY_NAME = {table.name: table for table in TABLES}
@@ -59,24 +60,47 @@ def change_row(line):
 def finish_times(data_dir, export_type):
     times = defaultdict(list)
     for notice in rows_of(data_dir, "bucket_events"):
-        marker = re.fullmatch(r"(CustomerOrder|Item)/AWSDynamoDB/([^/]+)/.*manifest-files\.json", notice["object_key"])
+        marker = re.fullmatch(
+            r"(CustomerOrder|Item)/AWSDynamoDB/([^/]+)/.*manifest-files\.json", notice["object_key"]
+        )
         if marker and notice["export_type"] == export_type:
             times[marker.groups()].append(notice["event_time"])
     return {export: min(noticed) for export, noticed in times.items()}
 
 
+def current_rows(data_dir):
+    finished = finish_times(data_dir, "FULL_EXPORT")
+    current = dict(sorted(finished, key=lambda export: (finished[export], export)))
+    return [row for row in snapshot_rows(data_dir) if current.get(row["table_name"]) == row["export_id"]]
+
+
+def day_of(text):
+    """The day that a date pattern reads, to which the case of letters is all the same."""
+    text = (text or "").upper()
+    try:
+        instant = datetime.fromisoformat(text).replace(tzinfo=None)
+    except ValueError:
+        return None
+    return instant.date() if instant.isoformat(timespec="milliseconds") + "Z" == text else None
+
+
+def total(amounts):
+    known = [amount for amount in amounts if amount is not None]
+    return sum(known) if known else None
+
+
 def order_figures(rows, day, collect):
     """Earnings and top order by nested loops; `collect` is `list`, or `set` for distinct versions."""
 
     def entities(tag, *columns, wanted=lambda row: True):
-        return collect(tuple(map(row.get, columns)) for row in rows if row["entity_type"] == tag and wanted(row))
-
-    def total(amounts):
-        known = [amount for amount in amounts if amount is not None]
-        return sum(known) if known else None
+        return collect(
+            tuple(map(row.get, columns)) for row in rows if row["entity_type"] == tag and wanted(row)
+        )
 
     on_day = re.compile(rf"{day}T([01]\d|2[0-3])(:[0-5]\d){{2}}\.\d{{3}}Z")
-    orders = entities("ORDER", "order_id", "customer_id", wanted=lambda row: on_day.fullmatch(row["date_text"] or ""))
+    orders = entities(
+        "ORDER", "order_id", "customer_id", wanted=lambda row: on_day.fullmatch(row["date_text"] or "")
+    )
     lines = entities("ORDER_ITEM", "order_id", "price", "quantity", "item_id", "item_name")
     pairs = [
         (order_id, customer_id, None if None in (price, quantity) else price * quantity)
@@ -94,18 +118,20 @@ def order_figures(rows, day, collect):
     return {"earnings": total(amount for *_, amount in pairs), "top_total": top[0], "top_order_id": top[1]}
 
 
-def test_scan_full_export(spark, data_dir):
-    assert_has_rows(exports.scan_full_export(spark, str(data_dir)), snapshot_rows(data_dir))
+@of_query("scan_full_export")
+def test_scan_full_export(answer, data_dir):
+    assert_has_rows(answer, snapshot_rows(data_dir))
 
 
-def test_scan_change_export(spark, data_dir):
+@of_query("scan_change_export")
+def test_scan_change_export(answer, data_dir):
     expected = [
         change_row(line)
         | {"table_name": line.table.name}
         | {"has_old": line.record["OldImage"] is not None, "has_new": line.record["NewImage"] is not None}
         for line in change_lines(data_dir)
     ]
-    assert_has_rows(exports.scan_change_export(spark, str(data_dir)), expected)
+    assert_has_rows(answer, expected)
 
 
 @pytest.mark.parametrize("scan", [exports.scan_full_export, exports.scan_change_export])
@@ -114,28 +140,43 @@ def test_a_strict_scan_fails_on_an_unreadable_line(spark, awkward_dir, scan):
         scan(spark, str(awkward_dir), strict=True).count()
 
 
-def test_unwrap_envelope(spark, data_dir):
+@of_query("unwrap_envelope")
+def test_unwrap_envelope(answer, data_dir):
     expected = [
         change_row(line) | {"object_key": line.object_key, "line_no": line.line_no}
         for line in change_lines(data_dir)
         if line.table == CUSTOMER_ORDER
     ]
-    assert_has_rows(building_blocks.unwrap_envelope(spark, str(data_dir)), expected)
+    assert_has_rows(answer, expected)
+
+
+@of_query("quarantine_export_lines")
+def test_quarantine_export_lines(answer, data_dir):
+    expected = [
+        (line.object_key, line.line_no, line.reason, line.line)
+        for line in all_lines(data_dir)
+        if line.reason
+    ]
+    assert_same_rows(answer, expected)
 
 
-def test_quarantine_export_lines(spark, data_dir):
-    expected = [(line.object_key, line.line_no, line.reason, line.line) for line in all_lines(data_dir) if line.reason]
-    assert_same_rows(exports.quarantine_export_lines(spark, str(data_dir)), expected)
+@of_query("replace_snapshot_table")
+def test_replace_snapshot_table(answer, data_dir):
+    assert_has_rows(answer, current_rows(data_dir))
 
 
-def test_replace_snapshot_table(spark, data_dir):
-    finished = finish_times(data_dir, "FULL_EXPORT")
-    current = dict(sorted(finished, key=lambda export: (finished[export], export)))
-    expected = [row for row in snapshot_rows(data_dir) if current.get(row["table_name"]) == row["export_id"]]
-    assert_has_rows(exports.replace_snapshot_table(spark, str(data_dir)), expected)
+@of_query("query_export_tables")
+def test_query_export_tables(answer, data_dir):
+    amounts = defaultdict(list)
+    for row in current_rows(data_dir):
+        if row["table_name"] == CUSTOMER_ORDER.name:
+            amount = None if None in (row["price"], row["quantity"]) else row["price"] * row["quantity"]
+            amounts[row["entity_type"], day_of(row["date_text"])].append(amount)
+    assert_same_rows(answer, [(*group, len(each), total(each)) for group, each in amounts.items()])
 
 
-def test_export_schema_drift(spark, data_dir):
+@of_query("export_schema_drift")
+def test_export_schema_drift(answer, data_dir):
     counts = Counter(
         (line.table, line.export_id, name, kind)
         for line in all_lines(data_dir)
@@ -147,19 +188,25 @@ def test_export_schema_drift(spark, data_dir):
         + (min(other[1] for other in counts if (other[0], *other[2:]) == (table, name, kind)),)
         for (table, export_id, name, kind), records in counts.items()
     ]
-    assert_same_rows(exports.export_schema_drift(spark, str(data_dir)), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_stream_stage_change_files(spark, data_dir):
+@of_query("stream_stage_change_files")
+def test_stream_stage_change_files(answer, data_dir):
     rows = [
-        {"sk": "", "table_name": line.table.name, "deleted": line.record["NewImage"] is None} | change_row(line)
+        {
+            "sk": "",
+            "table_name": line.table.name,
+            "deleted": line.record["NewImage"] is None,
+        } | change_row(line)
         for line in change_lines(data_dir)
     ]
     complete = {tuple(row.items()) for row in rows if None not in (row["pk"], row["sk"], row["write_time"])}
-    assert_has_rows(streams.stream_stage_change_files(spark, str(data_dir)), list(map(dict, complete)))
+    assert_has_rows(answer, list(map(dict, complete)))
 
 
-def test_refresh_on_full_export(spark, data_dir):
+@of_query("refresh_on_full_export")
+def test_refresh_on_full_export(answer, data_dir):
     all_rows, expected = snapshot_rows(data_dir), []
     for (table_name, export_id), finish_time in finish_times(data_dir, "FULL_EXPORT").items():
         rows = [row for row in all_rows if (row["table_name"], row["export_id"]) == (table_name, export_id)]
@@ -167,11 +214,14 @@ def test_refresh_on_full_export(spark, data_dir):
             figures = {"total_items": sum(row["item_id"] is not None for row in rows)}
         else:
             figures = order_figures(rows, finish_time.date(), list)
-        expected.append({"table_name": table_name, "export_id": export_id, "report_day": finish_time.date()} | figures)
-    assert_has_rows(streams.refresh_on_full_export(spark, str(data_dir)), expected)
+        expected.append(
+            {"table_name": table_name, "export_id": export_id, "report_day": finish_time.date()} | figures
+        )
+    assert_has_rows(answer, expected)
 
 
-def test_refresh_on_change_export(spark, data_dir):
+@of_query("refresh_on_change_export")
+def test_refresh_on_change_export(answer, data_dir):
     order_rows = [change_row(line) for line in change_lines(data_dir) if line.table == CUSTOMER_ORDER]
     id_pairs = [
         [(line.record[image] or {}).get("itemId") for image in ("OldImage", "NewImage")]
@@ -184,5 +234,7 @@ def test_refresh_on_change_export(spark, data_dir):
             figures = {"total_items": len({new for old, new in id_pairs if new not in (old, None)})}
         else:
             figures = order_figures(order_rows, finish_time.date(), set)
-        expected.append({"table_name": table_name, "export_id": export_id, "report_day": finish_time.date()} | figures)
-    assert_has_rows(streams.refresh_on_change_export(spark, str(data_dir)), expected)
+        expected.append(
+            {"table_name": table_name, "export_id": export_id, "report_day": finish_time.date()} | figures
+        )
+    assert_has_rows(answer, expected)

@@ -9,17 +9,21 @@ from hypothesis import strategies as st
 
 from exportlake.functions import ion
 from exportlake.operators import envelopes
-from exportlake.session import work_folder
 from exportlake.sizing import control_frame
 from exportlake.sources import ion_reader, ion_writer
 from exportlake.sources.export_root import ExportRoot
+from exportlake.staging import work_folder
 from exportlake.tables import CUSTOMER_ORDER, ITEM
 from tests import plain_ion
 from tests.support import assert_same_rows
 
 READABLE = [
     ('$ion_1_0 {Item:{itemId:"a",name:"plain",price:12.5}}', "plain", "12.50"),
-    (r'{Item:{price:103.,name:"x price:6d2, a::b 5. \"q\" $ion_1_0"}}', 'x price:6d2, a::b 5. "q" $ion_1_0', "103"),
+    (
+        r'{Item:{price:103.,name:"x price:6d2, a::b 5. \"q\" $ion_1_0"}}',
+        'x price:6d2, a::b 5. "q" $ion_1_0',
+        "103",
+    ),
     ('{Item:{a1d2:1d1,tags:set::["u"],price:2d2}}', None, "200"),
     ("{Item:{price:1999d-2,name:null.string}}", None, "19.99"),
     ("{Item:{price:1.005}}", None, "1.01"),
@@ -137,7 +141,11 @@ def test_blank_lines_give_no_row(spark):
 def test_damaged_lines_are_read_as_a_plain_parser_reads_them(spark, shape, seeds):
     lines = seeds + list(damaged(seeds, 20_000))
     found = decoded(spark, lines, shape)
-    wrong = [(line, got) for line, got in zip(lines, found, strict=True) if got != plain_ion.decode(line, shape)]
+    wrong = [
+        (line, got)
+        for line, got in zip(lines, found, strict=True)
+        if got != plain_ion.decode(line, shape)
+    ]
     assert wrong[:5] == []
     assert {reason for reason, _ in found} == {None, "syntax", "envelope", "type"}
 
@@ -165,5 +173,7 @@ def test_any_value_survives_an_export(spark, rows):
     root = ExportRoot(spark, work_folder(spark, "exports"))
     items = control_frame(spark, rows, "item_id string, category string, name string, price decimal(10,2)")
     ion_writer.write_snapshot(root, ITEM, items, "e1")
-    records = ion_reader.readable(ion_reader.decode(ion_reader.snapshot_lines(root, ITEM), ITEM.snapshot_shape))
+    records = ion_reader.readable(
+        ion_reader.decode(ion_reader.snapshot_lines(root, ITEM), ITEM.snapshot_shape)
+    )
     assert_same_rows(envelopes.unwrap_items(records, ITEM), rows)

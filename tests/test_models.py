@@ -15,7 +15,7 @@ from exportlake.sizing import control_frame
 from exportlake.sources.datasets import load
 from exportlake.tables import CATEGORIES
 from tests.small_shop import line, order, order_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, of_query, rows_of
 
 
 @pytest.fixture
@@ -42,9 +42,10 @@ def test_categories_of_held_out_items(spark, data_root, scale, least_accuracy):
     assert np.mean([row.predicted == row.category for row in tested]) >= least_accuracy
 
 
-def test_every_item_gets_a_category_that_depends_on_name_and_price_alone(spark, data_dir):
+@of_query("predict_item_category")
+def test_every_item_gets_a_category_that_depends_on_name_and_price_alone(answer, data_dir):
     items = {row["item_id"]: (row["name"], row["price"]) for row in rows_of(data_dir, "item_catalog")}
-    found = models.predict_item_category(spark, str(data_dir)).collect()
+    found = answer.collect()
     assert len(found) == len(items) and all(row.predicted in CATEGORIES for row in found)
     assert len({(items[row.item_id], row.predicted) for row in found}) == len(set(items.values()))
 
@@ -58,7 +59,9 @@ def test_the_forecast_beats_the_mean_without_seeing_its_weeks(spark, large_dir):
     first, last = models.FORECAST_TRAINING_DAYS
     found = models.forecast_daily_earnings(spark, large_dir)
     earlier = shop_before(spark, large_dir, last + timedelta(days=1))
-    assert_same_rows(forecast.forecast_earnings(earlier, first, last, 14).drop("actual"), found.drop("actual"))
+    assert_same_rows(
+        forecast.forecast_earnings(earlier, first, last, 14).drop("actual"), found.drop("actual")
+    )
 
     mean = float(reports.daily_earnings(earlier).agg(F.sum("total")).first()[0]) / ((last - first).days + 1)
     actual, expected = np.array([(float(row.actual), row.forecast) for row in found.collect()]).T
@@ -67,19 +70,27 @@ def test_the_forecast_beats_the_mean_without_seeing_its_weeks(spark, large_dir):
 
 def test_sale_days_and_closed_days_do_not_bend_the_forecast():
     days = [date(2024, 11, 1) + timedelta(days=offset) for offset in range(119)]
-    usual = {day: 1000 * 1.004**offset * (0.8, 0.8, 0.9, 1, 1.2, 1.4, 0)[day.weekday()] for offset, day in enumerate(days)}
+    usual = {
+        day: 1000 * 1.004**offset * (0.8, 0.8, 0.9, 1, 1.2, 1.4, 0)[day.weekday()]
+        for offset, day in enumerate(days)
+    }
     history = {day: usual[day] for day in days[:105]} | {days[35]: 9000.0, days[102]: 7000.0, days[54]: 0.0}
-    assert forecast.extrapolate(history, days[105:]) == pytest.approx([usual[day] for day in days[105:]], rel=0.02)
+    assert forecast.extrapolate(history, days[105:]) == pytest.approx(
+        [usual[day] for day in days[105:]], rel=0.02
+    )
 
 
-def test_a_forecast_is_always_finite_and_not_negative(spark, data_dir):
-    values = [row.forecast for row in models.forecast_daily_earnings(spark, str(data_dir)).collect()]
+@of_query("forecast_daily_earnings")
+def test_a_forecast_is_always_finite_and_not_negative(answer):
+    values = [row.forecast for row in answer.collect()]
     assert len(values) == 14 and all(0 <= value < float("inf") for value in values)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_compact(spark, data_root, scale):
-    found = np.array([row[1:] for row in models.segment_customers(spark, str(data_root / scale)).collect()], float)
+    found = np.array(
+        [row[1:] for row in models.segment_customers(spark, str(data_root / scale)).collect()], float
+    )
     points, segments = np.log1p(found[:, :3].clip(0)), found[:, 3].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(5))
@@ -91,30 +102,41 @@ def test_segments_are_compact(spark, data_root, scale):
 
 def test_repeat_purchases_are_ranked_and_calibrated_without_seeing_them(spark, large_dir):
     found = models.predict_repeat_purchase(spark, large_dir).orderBy("customer_id").collect()
-    returned, probability = np.array([row.ordered_again for row in found]), np.array([row.probability for row in found])
+    returned, probability = np.array([row.ordered_again for row in found]), np.array(
+        [row.probability for row in found]
+    )
     assert (np.sign(probability[returned][:, None] - probability[~returned]).mean() + 1) / 2 >= 0.7
     assert abs(probability.mean() - returned.mean()) <= 0.1
-    blind = customers.repeat_purchases(shop_before(spark, large_dir, models.HELD_OUT_FROM).orders, models.HELD_OUT_FROM)
+    blind = customers.repeat_purchases(
+        shop_before(spark, large_dir, models.HELD_OUT_FROM).orders, models.HELD_OUT_FROM
+    )
     assert [row.probability for row in blind.orderBy("customer_id").collect()] == pytest.approx(probability)
 
 
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     before, after = purchases_around_cutoff(spark, large_dir)
     buyers = Counter(item for items in before.values() for item in items)
-    catalog = sorted((row["item_id"] for row in rows_of(large_dir, "item_catalog")), key=lambda item: (-buyers[item], item))
+    catalog = sorted(
+        (row["item_id"] for row in rows_of(large_dir, "item_catalog")), key=lambda item: (-buyers[item], item)
+    )
     baseline_hits = sum(
         not after[customer].isdisjoint([item for item in catalog[: len(items) + 5] if item not in items][:5])
         for customer, items in before.items()
     )
-    hits = {row.customer_id for row in models.recommend_items(spark, large_dir).collect() if row.item_id in after[row.customer_id]}
+    hits = {
+        row.customer_id
+        for row in models.recommend_items(spark, large_dir).collect()
+        if row.item_id in after[row.customer_id]
+    }
     assert len(hits) >= 1.5 * baseline_hits
 
 
-def test_every_customer_gets_new_catalog_items_while_there_are_any(spark, data_dir):
+@of_query("recommend_items")
+def test_every_customer_gets_new_catalog_items_while_there_are_any(spark, answer, data_dir):
     before, _ = purchases_around_cutoff(spark, data_dir)
     catalog = {row["item_id"] for row in rows_of(data_dir, "item_catalog")}
     given = defaultdict(dict)
-    for customer_id, position, item_id in models.recommend_items(spark, str(data_dir)).collect():
+    for customer_id, position, item_id in answer.collect():
         given[customer_id][item_id] = position
     assert set(given) <= set(before)
     for customer_id, bought in before.items():
@@ -123,7 +145,9 @@ def test_every_customer_gets_new_catalog_items_while_there_are_any(spark, data_d
 
 
 def test_items_that_never_sold_are_recommended_when_nothing_else_is_left(spark):
-    purchases = control_frame(spark, [("c", "o", "delisted")], "customer_id string, order_id string, item_id string")
+    purchases = control_frame(
+        spark, [("c", "o", "delisted")], "customer_id string, order_id string, item_id string"
+    )
     catalog = control_frame(spark, zip("ba"), "item_id string")
     assert_same_rows(recommendations.recommend(purchases, catalog), [("c", 1, "a"), ("c", 2, "b")])
 
@@ -133,16 +157,25 @@ def test_an_order_is_unusual_only_against_its_own_customers_habits(spark):
     rows = [
         row
         for (customer_id, number), quantity in (quantities | {("home", "bulk"): 100}).items()
-        for row in (order(f"{customer_id}-{number}", customer_id, "2024-10-20T10:00:00.000Z"), line(f"{customer_id}-{number}", "i1", quantity))
+        for row in (
+            order(f"{customer_id}-{number}", customer_id, "2024-10-20T10:00:00.000Z"),
+            line(f"{customer_id}-{number}", "i1", quantity),
+        )
     ]
-    first, second = anomalies.unusual_orders(Entities.of_table(order_table(spark, rows))).orderBy(F.desc("score")).take(2)
+    first, second = anomalies.unusual_orders(
+        Entities.of_table(order_table(spark, rows))
+    ).orderBy(F.desc("score")).take(2)
     assert first.order_id == "home-bulk" and first.main_reason in ("total", "max_quantity")
     assert first.score > 3 > 1 > second.score
 
 
 @pytest.mark.parametrize(
-    "query, column, low, high",
-    [(models.segment_customers, "segment", 0, 4), (models.predict_repeat_purchase, "probability", 0, 1), (models.score_unusual_orders, "score", 0, 1e6)],
+    "query, column, high",
+    [
+        ("segment_customers", "segment", 4),
+        ("predict_repeat_purchase", "probability", 1),
+        ("score_unusual_orders", "score", 1e6),
+    ],
 )
-def test_outputs_stay_in_range_on_any_data(spark, data_dir, query, column, low, high):
-    assert all(low <= row[column] <= high for row in query(spark, str(data_dir)).collect())
+def test_outputs_stay_in_range_on_any_data(answer, column, high):
+    assert all(0 <= row[column] <= high for row in answer.collect())

@@ -9,9 +9,8 @@ import pytest
 
 from exportlake.operators import baskets, identity, item_graph
 from exportlake.operators.baskets import LARGE_BASKET, Baskets
-from exportlake.queries import networks
 from exportlake.sizing import control_frame
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, of_query, rows_of, settings
 
 
 def as_baskets(spark, orders):
@@ -38,7 +37,9 @@ def solved_page_rank(orders):
     weights = np.zeros((len(place), len(place)))
     for (a, b), together in pairs.items():
         weights[place[a], place[b]] = weights[place[b], place[a]] = together
-    scores = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(axis=0), np.full(len(place), 0.15) / len(place))
+    scores = np.linalg.solve(
+        np.eye(len(place)) - 0.85 * weights / weights.sum(axis=0), np.full(len(place), 0.15) / len(place)
+    )
     return {item: (np.count_nonzero(weights[at]), scores[at]) for item, at in place.items()}
 
 
@@ -54,8 +55,12 @@ def mixed_orders():
 @pytest.mark.parametrize("min_orders", [1, 3])
 def test_pairs_are_exact_although_large_baskets_are_spared(spark, mixed_orders, min_orders):
     with settings(spark, AS_IF_LARGE):
-        found = baskets.pair_lifts(as_baskets(spark, mixed_orders), min_orders).select("item_a", "item_b", "together")
-        assert_same_rows(found, [(*pair, count) for pair, count in meetings(mixed_orders).items() if count >= min_orders])
+        found = baskets.pair_lifts(as_baskets(spark, mixed_orders), min_orders).select(
+            "item_a", "item_b", "together"
+        )
+        assert_same_rows(
+            found, [(*pair, count) for pair, count in meetings(mixed_orders).items() if count >= min_orders]
+        )
 
 
 def test_neighbours_are_exact_although_large_baskets_are_spared(spark, mixed_orders):
@@ -66,7 +71,9 @@ def test_neighbours_are_exact_although_large_baskets_are_spared(spark, mixed_ord
 
 def test_an_enormous_basket_is_never_expanded(spark):
     everything = [f"i{number}" for number in range(60_000)]
-    ordered = as_baskets(spark, [everything, everything, *zip(everything[::2], everything[1::2], strict=True)])
+    ordered = as_baskets(
+        spark, [everything, everything, *zip(everything[::2], everything[1::2], strict=True)]
+    )
     assert ordered.frequent_pairs(3).count() == 30_000
     assert_same_rows(ordered.neighbour_counts().select("neighbours").distinct(), [(59_999,)])
 
@@ -74,23 +81,34 @@ def test_an_enormous_basket_is_never_expanded(spark):
 def test_frequent_sets_have_no_size_limit(spark):
     chance = random.Random(2)
     orders = [list("abcdefg")] * 3 + [chance.sample("abcdefghijkl", chance.randint(1, 6)) for _ in range(60)]
-    expected = [(items, size, count) for size in range(2, 9) for items, count in meetings(orders, size).items() if count >= 3]
+    expected = [
+        (items, size, count)
+        for size in range(2, 9)
+        for items, count in meetings(orders, size).items()
+        if count >= 3
+    ]
     assert_same_rows(baskets.frequent_sets(as_baskets(spark, orders), 3), expected)
 
 
-def test_item_copurchase_rank(spark, data_dir):
+@of_query("item_copurchase_rank")
+def test_item_copurchase_rank(answer, data_dir):
     expected = solved_page_rank(orders_in(data_dir))
-    found = networks.item_copurchase_rank(spark, str(data_dir)).collect()
+    found = answer.collect()
     assert sorted(row.item_id for row in found) == sorted(expected)
     for item_id, neighbours, score in found:
         assert (neighbours, score) == (expected[item_id][0], pytest.approx(expected[item_id][1], rel=1e-3))
 
 
 def test_page_rank_settles_on_chains_and_stars(spark):
-    orders = [(f"c{n}", f"c{n + 1}") for n in range(60)] + [("hub", f"s{n}") for n in range(300)] + [("a", "b")] * 50
+    orders = [
+        (f"c{n}", f"c{n + 1}")
+        for n in range(60)
+    ] + [("hub", f"s{n}") for n in range(300)] + [("a", "b")] * 50
     ordered, expected = as_baskets(spark, orders), solved_page_rank(orders)
     found = item_graph.page_rank(ordered).join(ordered.items, "item").select("item_id", "score")
-    assert dict(found.collect()) == pytest.approx({item: score for item, (_, score) in expected.items()}, rel=1e-3)
+    assert dict(found.collect()) == pytest.approx(
+        {item: score for item, (_, score) in expected.items()}, rel=1e-3
+    )
 
 
 def test_planted_families_are_found_in_spite_of_a_best_seller(spark):
@@ -101,16 +119,24 @@ def test_planted_families_are_found_in_spite_of_a_best_seller(spark):
     orders += [sum(planted, []), ["loner"]]
     family_of = dict(item_graph.families(as_baskets(spark, orders)).select("item_id", "family").collect())
 
-    found = {pair for pair in combinations(sorted(sum(planted, [])), 2) if family_of[pair[0]] == family_of[pair[1]]}
+    found = {
+        pair
+        for pair in combinations(sorted(sum(planted, [])), 2)
+        if family_of[pair[0]] == family_of[pair[1]]
+    }
     true = set(meetings(planted))
     assert len(found & true) >= 0.9 * len(found | true)
     assert list(family_of.values()).count(family_of["loner"]) == 1
 
 
-def test_item_communities_divide_all_ordered_items(spark, data_dir):
-    found = networks.item_communities(spark, str(data_dir)).collect()
+@of_query("item_communities")
+def test_item_communities_divide_all_ordered_items(answer, data_dir):
+    found = answer.collect()
     sizes = Counter(row.community_id for row in found)
-    assert_same_rows([(row.item_id, row.order_count) for row in found], [(*item, count) for item, count in meetings(orders_in(data_dir), 1).items()])
+    assert_same_rows(
+        [(row.item_id, row.order_count) for row in found],
+        [(*item, count) for item, count in meetings(orders_in(data_dir), 1).items()],
+    )
     assert all(row.community_size == sizes[row.community_id] for row in found)
     assert set(sizes) == {row.item_id for row in found if row.item_id == row.community_id}
 
@@ -120,6 +146,8 @@ def test_identity_follows_long_chains_and_wide_addresses(spark):
     chain = [(f"c{n:03d}", f"link{n + step}@example.com") for n in range(300) for step in (0, 1)]
     office = [(f"w{n:04d}", "office@example.com") for n in range(5000)]
     with settings(spark, AS_IF_LARGE):
-        emails = control_frame(spark, [*chain, *office, ("x", None), ("y", None)], "customer_id string, email string")
+        emails = control_frame(
+            spark, [*chain, *office, ("x", None), ("y", None)], "customer_id string, email string"
+        )
         groups = identity.identity_groups(emails).groupBy("group_id", "group_size").count()
         assert_same_rows(groups, [("c000", 300, 300), ("w0000", 5000, 5000), ("x", 1, 1), ("y", 1, 1)])

@@ -1,7 +1,6 @@
 """The reports on cases worked out by hand, and the difference between a log's count and the truth."""
 
 from datetime import UTC, date, datetime
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from exportlake.functions import images, times
 from exportlake.operators import changes, reports
 from exportlake.operators.entities import Entities
 from exportlake.plans import reporting
+from exportlake.queries import building_blocks, sales
 from exportlake.sizing import control_frame
 from exportlake.sources.datasets import SCHEMAS
 from exportlake.sources.quarantine import Quarantine
@@ -25,12 +25,19 @@ NEW_EMAIL = [change(3, ROWS[0], customer("c1", "Ada", "ada@example.org"))]
 def figures(shop):
     """(earnings, top order, its total, its number of items), as text."""
     earnings, top = reports.daily_earnings(shop).collect(), reports.top_orders(shop).collect()
-    return [str(row.total) for row in earnings] + [f"{row.order_id} {row.total} {len(row['items'])}" for row in top]
+    return [str(row.total) for row in earnings] + [
+        f"{row.order_id} {row.total} {len(row['items'])}"
+        for row in top
+    ]
 
 
 @pytest.mark.parametrize(
     "day, expected",
-    [(DAY, ["300.96", "o2 59.97 1"]), (date(2024, 10, 21), ["105.00", "o3 105.00 1"]), (date(2024, 10, 22), [])],
+    [
+        (DAY, ["300.96", "o2 59.97 1"]),
+        (date(2024, 10, 21), ["105.00", "o3 105.00 1"]),
+        (date(2024, 10, 22), []),
+    ],
 )
 def test_reports_on_a_snapshot(spark, day, expected):
     assert figures(Entities.of_table(order_table(spark), day)) == expected
@@ -60,7 +67,13 @@ def test_inserted_items_are_not_the_live_items(spark):
     histories = {"A": "I", "B": "IU", "C": "ID", "D": "IDI", "E": "U", "F": "U"}
     image = (None, None, None)
     rows = [
-        (f"e{step}", item_id, datetime(2025, 1, 1, step, tzinfo=UTC), None if kind == "D" else image, None if kind == "I" else image)
+        (
+            f"e{step}",
+            item_id,
+            datetime(2025, 1, 1, step, tzinfo=UTC),
+            None if kind == "D" else image,
+            None if kind == "I" else image,
+        )
         for item_id, kinds in histories.items()
         for step, kind in enumerate(kinds)
     ]
@@ -72,19 +85,44 @@ def test_inserted_items_are_not_the_live_items(spark):
 def test_orders_with_invalid_dates_are_reported(spark, location):
     quarantine = Quarantine(spark, location)
     reporting.entities_of_day(order_table(spark, [*ROWS, order("o7", "c1", "2024-10-20")]), quarantine, DAY)
-    assert_same_rows(quarantine.read(), [("CUSTOMER#c1", "ORDER#o7", "2024-10-20", "bad_date")])
+    expected = ("CUSTOMER#c1", "ORDER#o7", "ORDER", "o7", "c1", "2024-10-20", "bad_date")
+    assert_same_rows(quarantine.read(), [expected])
 
 
 def test_only_real_instants_in_the_stored_spelling_are_valid(spark):
-    valid = ["2024-02-29T23:59:59.999Z", "2025-03-09T02:30:00.000Z", "0001-01-01T00:00:00.010Z", "9999-12-31T00:00:00.000Z"]
+    valid = [
+        "2024-02-29T23:59:59.999Z",
+        "2025-03-09T02:30:00.000Z",
+        "0001-01-01T00:00:00.010Z",
+        "9999-12-31T00:00:00.000Z",
+    ]
     invalid = [
-        *("2025-02-29T10:00:00.000Z", "2025-13-01T10:00:00.000Z", "2025-02-28T24:00:00.000Z", "2025-02-28T23:59:60.000Z"),
-        *("2025-02-28T10:00:00Z", "2025-02-28T10:00:00.000z", "2025-02-28T10:00:00.000+00:00", "2025-02-28 10:00:00.000Z"),
+        *(
+            "2025-02-29T10:00:00.000Z",
+            "2025-13-01T10:00:00.000Z",
+            "2025-02-28T24:00:00.000Z",
+            "2025-02-28T23:59:60.000Z",
+        ),
+        *(
+            "2025-02-28T10:00:00Z",
+            "2025-02-28T10:00:00.000z",
+            "2025-02-28T10:00:00.000+00:00",
+            "2025-02-28 10:00:00.000Z",
+        ),
         *(" 2025-02-28T10:00:00.000Z", "2025-02-28T10:00:00.000Z\n", "2025-02-28", "", None),
     ]
     text = F.col("text")
     parsed = control_frame(spark, zip(valid + invalid), "text string").select(
         text, times.format_instant(times.parse_instant(text)), times.parse_day(text)
     )
-    expected = [(each, each, date.fromisoformat(each[:10])) for each in valid] + [(each, None, None) for each in invalid]
+    expected = [(each, each, date.fromisoformat(each[:10])) for each in valid] + [
+        (each, None, None)
+        for each in invalid
+    ]
     assert_same_rows(parsed, expected)
+
+
+@pytest.mark.parametrize("query", [building_blocks.sort_by_day, sales.earnings_trend])
+def test_days_are_delivered_in_ascending_order(spark, data_root, query):
+    days = [row.order_date for row in query(spark, str(data_root / "sf0.001")).collect()]
+    assert len(days) > 1 and days == sorted(days)

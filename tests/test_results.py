@@ -12,11 +12,10 @@ import pytest
 from exportlake.functions.cells import camel_case
 from exportlake.operators import results
 from exportlake.plans.publishing import publish_query_results
-from exportlake.queries import results as queries
 from exportlake.sizing import control_frame
 from exportlake.sources.datasets import SCHEMAS, load
 from exportlake.sources.stored_table import StoredTable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, of_query, rows_of
 
 
 def refuse(text):
@@ -52,12 +51,20 @@ def convert(text, declared):
 
 
 def named_columns(run):
-    return [(at, column) for at, column in enumerate(run["result_columns"] or []) if column and column["name"]]
+    return [
+        (at, column)
+        for at, column in enumerate(run["result_columns"] or [])
+        if column and column["name"]
+    ]
 
 
 def data_rows(data_dir, run):
     rows = rows_of(data_dir, "result_rows")
-    return {row["row_no"]: dict(enumerate(row["cells"] or [])) for row in rows if row["query_id"] == run["query_id"] and row["row_no"] > 0}
+    return {
+        row["row_no"]: dict(enumerate(row["cells"] or []))
+        for row in rows
+        if row["query_id"] == run["query_id"] and row["row_no"] > 0
+    }
 
 
 def converted(data_dir):
@@ -86,36 +93,51 @@ def field_rows(query_id, rows):
         for field, kind, value in cells:
             columns = [None, None, None]
             if value is not None:
-                at, shown = {"boolean": (0, json.dumps), "string": (0, str), "integer": (1, int), "array": (1, len), "number": (2, float)}[kind]
+                at, shown = {
+                    "boolean": (0, json.dumps),
+                    "string": (0, str),
+                    "integer": (1, int),
+                    "array": (1, len),
+                    "number": (2, float),
+                }[kind]
                 columns[at] = shown(value)
             yield query_id, row_no, field, kind, *columns
 
 
 @pytest.mark.parametrize(
     "name, expected",
-    [("total_items", "totalItems"), ("itemId", "itemid"), ("_col0", "Col0"), ("a__B_", "aB"), ("größe", "grE")],
+    [
+        ("total_items", "totalItems"),
+        ("itemId", "itemid"),
+        ("_col0", "Col0"),
+        ("a__B_", "aB"),
+        ("größe", "grE"),
+    ],
 )
 def test_camel_case(name, expected):
     assert camel_case(name) == expected
 
 
-def test_query_result_status(spark, data_dir):
+@of_query("query_result_status")
+def test_query_result_status(answer, data_dir):
     expected = []
     for query_id, fields, status, rows in converted(data_dir):
         values = [value for cells in rows.values() for *_, value in cells]
         expected.append((query_id, fields, len(rows), len(values), values.count(None), status))
-    assert_same_rows(queries.query_result_status(spark, str(data_dir)), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_cast_typed_columns(spark, data_dir):
+@of_query("cast_typed_columns")
+def test_cast_typed_columns(answer, data_dir):
     expected = [row for query_id, _, _, rows in converted(data_dir) for row in field_rows(query_id, rows)]
-    assert_same_rows(queries.cast_typed_columns(spark, str(data_dir)), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_write_json_records(spark, data_dir):
+@of_query("write_json_records")
+def test_write_json_records(answer, data_dir):
     sound = [(query_id, rows) for query_id, _, status, rows in converted(data_dir) if status == "ok"]
     expected = [row for query_id, rows in sound for row in field_rows(query_id, rows)]
-    assert_same_rows(queries.write_json_records(spark, str(data_dir)), expected)
+    assert_same_rows(answer, expected)
 
 
 def test_published_files_hold_one_json_object_per_row_in_order(spark, data_dir, location):
@@ -130,9 +152,14 @@ def test_published_files_hold_one_json_object_per_row_in_order(spark, data_dir,
 
 def test_a_rerun_replaces_only_its_own_queries_records(spark, location, caplog):
     def publish(states: dict[str, str], cell: str):
-        runs = [(query_id, state, None, "out of time", [("n", "integer")]) for query_id, state in states.items()]
+        runs = [
+            (query_id, state, None, "out of time", [("n", "integer")])
+            for query_id, state in states.items()
+        ]
         rows = [(query_id, 1, [cell]) for query_id in states]
-        frames = control_frame(spark, runs, SCHEMAS["query_runs"]), control_frame(spark, rows, SCHEMAS["result_rows"])
+        frames = control_frame(spark, runs, SCHEMAS["query_runs"]), control_frame(
+            spark, rows, SCHEMAS["result_rows"]
+        )
         publish_query_results(*frames, location)
 
     publish(dict.fromkeys("abc", "SUCCEEDED"), "1")
@@ -142,7 +169,8 @@ def test_a_rerun_replaces_only_its_own_queries_records(spark, location, caplog):
     assert "Query b was not published: out of time" in caplog.text
 
 
-def test_parse_json_array(spark, data_dir):
+@of_query("parse_json_array")
+def test_parse_json_array(answer, data_dir):
     def member(element, name, *types):
         value = element.get(name) if isinstance(element, dict) else None
         return value if type(value) in types else None
@@ -155,9 +183,13 @@ def test_parse_json_array(spark, data_dir):
                 for element_no, element in enumerate(convert(cells.get(at) or "", "array")[1] or [], start=1):
                     quantity = member(element, "quantity", int)
                     quantity = quantity if quantity is not None and -(2**31) <= quantity < 2**31 else None
-                    values = (member(element, "item_name", str), quantity, member(element, "price", int, float))
+                    values = (
+                        member(element, "item_name", str),
+                        quantity,
+                        member(element, "price", int, float),
+                    )
                     expected.append((run["query_id"], row_no, at + 1, element_no, *values))
-    assert_same_rows(queries.parse_json_array(spark, str(data_dir)), expected)
+    assert_same_rows(answer, expected)
 
 
 def test_a_typed_row_becomes_one_record(spark):

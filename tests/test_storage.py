@@ -1,12 +1,13 @@
 """Stored tables, quarantines and the jobs that change tables."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from exportlake import session
+from exportlake import staging
 from exportlake.plans import maintenance
 from exportlake.sizing import control_frame
 from exportlake.sources.datasets import SCHEMAS, load
@@ -42,6 +43,24 @@ def test_folders_are_replaced_and_emptied_one_by_one(spark, location):
     assert table.read(["gone"]).dtypes == table.read().dtypes
 
 
+def test_only_folders_that_no_reader_or_writer_needs_are_obsolete(spark, location):
+    table = StoredTable(spark, location)
+    replaced = table.replace(frame(spark, ("a", 1))).paths()
+    table.replace(frame(spark, ("a", 2)))
+    table.append(frame(spark, ("a", 3)))
+    with stopping_before_move(1), pytest.raises(Stopped):
+        table.append(frame(spark, ("under way", 4)))
+    assert table.obsolete_folders() == replaced
+
+
+def test_a_scratch_folder_takes_only_its_own_tables_with_it(spark):
+    with staging.scratch_folder(spark) as scratch:
+        result = staging.stage(staging.stage(frame(spark, ("a", 1)), scratch))
+        assert Path(scratch).exists()
+    assert not Path(scratch).exists()
+    assert_same_rows(result, [("a", 1)])
+
+
 def test_a_replayed_batch_is_written_once(spark, location):
     table = StoredTable(spark, location)
     for batch_id in (0, 1, 1):
@@ -52,18 +71,26 @@ def test_a_replayed_batch_is_written_once(spark, location):
 
 @pytest.mark.parametrize(
     "export_id, name",
-    [("01740859200400-997cf763",) * 2, ("..", "%2E%2E"), ("_a*", "%5Fa%2A"), ("data", "%64ata"), ("é", "%C3%A9")],
+    [
+        ("01740859200400-997cf763",) * 2,
+        ("..", "%2E%2E"),
+        ("_a*", "%5Fa%2A"),
+        ("data", "%64ata"),
+        ("é", "%C3%A9"),
+    ],
 )
 def test_export_ids_make_harmless_paths(export_id, name):
     assert path_name(export_id) == name
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(cluster)
+        staging.shared_folder(cluster)
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
-    assert session.work_folder(cluster, "x").startswith("hdfs:///shared/exportlake/x-")
+    assert staging.work_folder(cluster, "x").startswith("hdfs:///shared/exportlake/x-")
 
 
 def test_a_checkout_is_stored_whole_or_rejected_with_its_reason(spark, location):

@@ -12,7 +12,9 @@ from exportlake.queries import plain_sql, streams
 from exportlake.sizing import control_frame
 from exportlake.sources import archive
 from exportlake.sources.datasets import SCHEMAS, load
+from exportlake.sources.stored_table import StoredTable
 from exportlake.streaming import change_files, monitors, refresh, replicas
+from exportlake.streaming.state import DistinctLog
 from exportlake.tables import CUSTOMER_ORDER, ITEM
 from tests.support import AS_IF_LARGE, assert_same_rows, duck, settings, stopping_before_move
 
@@ -21,7 +23,9 @@ DELIVERIES = 4
 JOBS = {
     "stream_current_state": (
         "order_changes",
-        lambda spark, data, at: replicas.TableReplica(load(spark, data, "customer_order"), CUSTOMER_ORDER, at, fold_after=2),
+        lambda spark, data, at: replicas.TableReplica(
+            load(spark, data, "customer_order"), CUSTOMER_ORDER, at, fold_after=2
+        ),
     ),
     "stream_daily_earnings": (
         "order_changes",
@@ -65,7 +69,9 @@ def test_any_arrival_gives_the_batch_answer(spark, awkward_dir, tmp_path, locati
     dataset, make = JOBS[name]
     with settings(spark, AS_IF_LARGE if large else {}):
         for number, stream in enumerate(deliveries(spark, awkward_dir, dataset, tmp_path / "inbox")):
-            result = run_with_a_stop(lambda: make(spark, awkward_dir, location), stream, (number + large) % 3 + 1)
+            result = run_with_a_stop(
+                lambda: make(spark, awkward_dir, location), stream, (number + large) % 3 + 1
+            )
         assert_same_rows(result, duck(awkward_dir, plain_sql(name)).to_pylist())
 
 
@@ -77,7 +83,9 @@ def test_any_arrival_gives_the_batch_answer(spark, awkward_dir, tmp_path, locati
     ],
     ids=["full", "changes"],
 )
-def test_refreshing_does_not_depend_on_arrival(spark, awkward_dir, tmp_path, root, location, job_type, restore, in_one_batch):
+def test_refreshing_does_not_depend_on_arrival(
+    spark, awkward_dir, tmp_path, root, location, job_type, restore, in_one_batch
+):
     restore(load(spark, awkward_dir, "export_lines"), root)
     for number, stream in enumerate(deliveries(spark, awkward_dir, "bucket_events", tmp_path / "inbox")):
         result = run_with_a_stop(lambda: job_type(root, location), stream, 2 * number + 1)
@@ -100,7 +108,9 @@ def test_change_files_are_staged_once_as_they_land(spark, awkward_dir, root, loc
     for number, part in enumerate(["line_no > 700", "line_no < 900", "line_no BETWEEN 100 AND 1200"]):
         archive.restore_changes(lines.where(part), root)
         staged = run_with_a_stop(new_job, new_job().lines(), number + 1)
-    expected = streams.stream_stage_change_files(spark, str(awkward_dir)).where("table_name = 'CustomerOrder'")
+    expected = streams.stream_stage_change_files(spark, str(awkward_dir)).where(
+        "table_name = 'CustomerOrder'"
+    )
     assert_same_rows(staged, expected.select(staged.columns))
     set_aside = new_job().quarantine.read()
     assert {"syntax", "missing_key", "missing_write_time"} < {row.reason for row in set_aside.collect()}
@@ -111,7 +121,10 @@ def test_a_late_write_joins_two_bursts_and_leaves_older_days_alone(spark, locati
     midnight = datetime(2025, 3, 10, tzinfo=UTC)
 
     def writes(*minutes):
-        rows = [(minute, midnight + timedelta(minutes=minute), "put", "pen", *[None] * 4) for minute in minutes]
+        rows = [
+            (minute, midnight + timedelta(minutes=minute), "put", "pen", *[None] * 4)
+            for minute in minutes
+        ]
         return job.prepare(control_frame(spark, rows, SCHEMAS["item_writes"]))
 
     job = monitors.WriteBursts(spark, location)
@@ -121,3 +134,21 @@ def test_a_late_write_joins_two_bursts_and_leaves_older_days_alone(spark, locati
     job.process(writes(0, 31), 1)
     assert [row.writes for row in job.result().collect()] == [5]
     assert old_folder and job.runs.current().paths([date(2025, 3, 3)]) == old_folder
+
+
+def test_a_distinct_log_merges_small_folders_and_survives_a_broken_clock(spark, location):
+    log = DistinctLog(spark, location, merge_after=2)
+    usual = 1_740_000_000_000_000
+    batches = [[usual, usual], [usual + 1, 2**62], [usual, usual + 2, -(2**62)], [2**62, usual + 3]]
+    for batch_id, micros in enumerate(batches):
+        batch = control_frame(spark, zip(micros), "n long").selectExpr("timestamp_micros(n) AS write_time")
+        first, replayed = (log.add(batch, batch_id).rows.count() for _ in range(2))
+        assert first == replayed == len(set(micros).difference(*batches[:batch_id]))
+    assert_same_rows(log.read().selectExpr("unix_micros(write_time)"), zip(set().union(*batches)))
+    assert len(StoredTable(spark, location, by="write_date").current().paths(["2025-02-19"])) == 2
+
+
+def test_a_named_stream_query_resumes_at_its_location(spark, awkward_dir, tmp_path, location):
+    for _ in deliveries(spark, awkward_dir, "item_changes", tmp_path / "item_changes.parquet"):
+        alerts = streams.stream_price_alerts(spark, str(tmp_path), location)
+    assert_same_rows(alerts, duck(awkward_dir, plain_sql("stream_price_alerts")).to_pylist())

@@ -15,20 +15,14 @@ from exportlake.session import side_by_side
 from exportlake.sources.quarantine import Quarantine
 from exportlake.sources.report_store import ReportStore
 from exportlake.sources.stored_table import StoredTable
-from exportlake.tables import CUSTOMER_ORDER, ITEM, ORDER
+from exportlake.tables import CUSTOMER_ORDER, ITEM
 
 
 def entities_of_day(rows: DataFrame, quarantine: Quarantine, day: date | str | None = None) -> Entities:
-    """What the reports of `day`, by default today, need. Orders without a valid date go to `quarantine`.
-
-    One scan finds both those and the day's orders.
-    """
-    is_undated, is_of_day = entities.is_undated_order(), entities.is_dated(times.report_day(day))
-    checked = rows.where(entities.is_a(ORDER) & (is_of_day | is_undated)).select(
-        "pk", "sk", "entity_type", "order_id", "customer_id", "date_text"
-    )
-    of_day = quarantine.sift_and_stage(checked.withColumn("reason", F.when(is_undated, "bad_date")))
-    return Entities.of_table(rows).with_orders(entities.orders(of_day))
+    """What the reports of `day`, by default today, need. Orders without a valid date go to `quarantine`."""
+    undated = rows.where(entities.is_undated_order()).select("pk", "sk", "date_text")
+    quarantine.sift(undated.withColumn("reason", F.lit("bad_date")))
+    return Entities.of_table(rows, times.report_day(day))
 
 
 def backfill(rows: DataFrame, location: str, day: date | None = None) -> DataFrame:

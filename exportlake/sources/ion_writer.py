@@ -70,12 +70,17 @@ def move_in(root: ExportRoot, staged: str, folder: str, prefix: str = "") -> Non
 
 
 def _lines_by_slot(changes: DataFrame, table: KeyValueTable, export_ids: list[str]) -> DataFrame:
-    """Each change as a `line`, with its export's place in `export_ids` as `slot`."""
-    slots = sizing.control_frame(changes.sparkSession, enumerate(export_ids), "slot int, export_id string")
-    slotted = changes.join(F.broadcast(slots), "export_id")
-    # Rebalancing keeps every task from writing a small file for every export, and splits large exports.
-    spread = slotted.hint("rebalance", "slot") if len(export_ids) > 1 else sizing.use_all_cores(slotted)
-    return spread.select("slot", _line(envelopes.record_envelope(table)))
+    """Each change of those exports as a `line`, with its export's place in `export_ids` as `slot`."""
+    if len(export_ids) == 1:
+        its_changes = changes.where(F.col("export_id") == export_ids[0])
+        slotted = sizing.use_all_cores(its_changes).withColumn("slot", F.lit(0))
+    else:
+        slots = sizing.control_frame(
+            changes.sparkSession, enumerate(export_ids), "slot int, export_id string"
+        )
+        # Rebalancing keeps every task from writing a small file for every export, and splits large exports.
+        slotted = changes.join(F.broadcast(slots), "export_id").hint("rebalance", "slot")
+    return slotted.select("slot", _line(envelopes.record_envelope(table)))
 
 
 def _carry_through(root: ExportRoot, table: KeyValueTable, staged: str) -> None:

@@ -1,6 +1,6 @@
 """Running the named queries that the selected tests ask for.
 
-On small data a query mostly waits for planning, so they are all run at once and each only once.
+On small data a query mostly waits for planning, so several run at a time, and each only once.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -10,22 +10,18 @@ from exportlake import queries
 from tests.support import plan_of
 
 AT_A_TIME = 6
+RUNNING_QUERY = "tests.query"
 
 
 class QueryRuns:
-    """The results of the queries `names` on one data folder, and the `plans` of all that they wrote."""
+    """The results and plans of the queries `names` on one data folder."""
 
     def __init__(self, spark, data_dir, names):
         self._spark = spark
-        self.plans = []
+        self._plans = {name: [] for name in names}
         frame_type = type(spark.range(0))
         writer_of = frame_type.write.fget
-
-        def noting_writer(rows):
-            self.plans.append(plan_of(rows))
-            return writer_of(rows)
-
-        noting_plans = patch.object(frame_type, "write", property(noting_writer))
+        noting_plans = patch.object(frame_type, "write", property(lambda rows: writer_of(self._noted(rows))))
         with noting_plans, ThreadPoolExecutor(AT_A_TIME) as pool:
             self._runs = {name: pool.submit(self._run, name, str(data_dir)) for name in names}
 
@@ -34,7 +30,17 @@ class QueryRuns:
         rows, schema = self._runs[name].result()
         return self._spark.createDataFrame(rows.combine_chunks(), schema)
 
+    def plans(self, name) -> list[str]:
+        """The physical plans of the query's result and of everything that it wrote."""
+        self._runs[name].result()
+        return self._plans[name]
+
     def _run(self, name, data_dir):
-        rows = queries.by_name()[name](self._spark, data_dir)
-        self.plans.append(plan_of(rows))
+        # The threads and streams that a query starts inherit this property.
+        self._spark.sparkContext.setLocalProperty(RUNNING_QUERY, name)
+        rows = self._noted(queries.by_name()[name](self._spark, data_dir))
         return rows.toArrow(), rows.schema
+
+    def _noted(self, rows):
+        self._plans[self._spark.sparkContext.getLocalProperty(RUNNING_QUERY)].append(plan_of(rows))
+        return rows

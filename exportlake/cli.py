@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exportlake import queries, sizing
 from exportlake.operators import export_windows
+from exportlake.operators.results import json_record
 from exportlake.plans import change_export, full_export, reporting, scans
 from exportlake.plans.roll_forward import roll_forward
 from exportlake.sources.catalog import ExportCatalog
@@ -27,6 +28,7 @@ _QUERY_OPTIONS = ("day", "instant", "location")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or save its result."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, query in queries.by_name().items():
@@ -36,10 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("exportlake").config("spark.ui.enabled", "false").getOrCreate()
     result = arguments.run(spark, arguments)
+    if arguments.json:
+        result = result.select(json_record(result.schema.fields).alias("record"))
     if arguments.output:
-        result.write.parquet(arguments.output)
+        result.write.save(arguments.output, "text" if arguments.json else "parquet")
     else:
-        result.show(truncate=60)
+        result.show(truncate=300 if arguments.json else 60)
 
 
 def _full_run(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -117,7 +121,8 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
-        added.add_argument("--output", help="new folder for the result as Parquet (default: show some rows)")
+        added.add_argument("--output", help="new folder for the whole result (default: show some rows)")
+        added.add_argument("--json", action="store_true", help="give JSON records instead of Parquet rows")
         added.set_defaults(run=run)
         return added
 

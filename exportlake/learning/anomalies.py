@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.functions.lines import line_amount
-from exportlake.operators import joins
+from exportlake.operators import joins, reports
 from exportlake.operators.entities import Entities
 from exportlake.staging import stage
 
-MEASURES = ("total", "line_count", "max_quantity", "max_price")
+MEASURES = ("total", "line_count", "max_quantity", "max_price", "unfamiliar_items")
 
 # A customer's habits start from this many imagined orders that are like everyone's.
 _IMAGINED_ORDERS = 5.0
@@ -25,14 +25,7 @@ def unusual_orders(shop: Entities) -> DataFrame:
     orders, so an outlier cannot hide by shifting its own yardstick. The score is the root mean
     square of those standard scores: about 1 for a usual order, and above 3 for a striking one.
     """
-    contents = shop.lines.groupBy("order_id").agg(
-        F.sum(line_amount()).alias("total"),
-        F.count("*").alias("line_count"),
-        F.max("quantity").alias("max_quantity"),
-        F.max("price").alias("max_price"),
-    )
-    orders = stage(joins.lookup(shop.orders, contents, ["order_id"]))
-
+    orders = stage(_measured_orders(shop))
     logs = {name: F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES}
     overall = orders.agg(
         *(F.avg(value).alias(f"{name}_mean") for name, value in logs.items()),
@@ -56,6 +49,26 @@ def unusual_orders(shop: Entities) -> DataFrame:
     )
 
 
+def _measured_orders(shop: Entities) -> DataFrame:
+    """Orders with their `MEASURES`. An item is unfamiliar if no other order of the customer has it."""
+    contents = shop.lines.groupBy("order_id").agg(
+        F.sum(line_amount()).alias("total"),
+        F.count("*").alias("line_count"),
+        F.max("quantity").alias("max_quantity"),
+        F.max("price").alias("max_price"),
+    )
+    unfamiliar = (
+        reports.order_lines(shop)
+        .groupBy("customer_id", "item_id")
+        .agg(F.min("order_id").alias("order_id"), F.max("order_id").alias("other_order_id"))
+        .where("order_id = other_order_id")
+        .groupBy("customer_id", "order_id")
+        .agg(F.count("*").alias("unfamiliar_items"))
+    )
+    orders = joins.lookup(shop.orders, contents, ["order_id"])
+    return orders.join(unfamiliar, ["order_id", "customer_id"], "left").fillna({"unfamiliar_items": 0})
+
+
 def _surprise(measure: str, everyones_variance: float) -> Column:
     """The squared standard score of an order's measure among its customer's other orders."""
     offset = F.col(f"{measure}_offset")

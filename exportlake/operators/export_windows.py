@@ -84,22 +84,25 @@ def net_changes(
     """For each run, one change per key written in its window, with the images before and after.
 
     `writes` follow the snapshot `base` and have `write_time`, `write_id` and `new_image`. Those
-    outside all windows are not exported, but they shape the old images.
+    outside all windows are not exported, but they shape the old images. If the runs touch few keys,
+    as a single day's do, the snapshot and older writes are filtered to those keys before any shuffle.
 
     The window bounds cut time into slices, and only a key's last write in a slice can matter. So
     after one aggregation a key has at most two rows per run, however often it was written.
     """
-    key = table.key_columns
-    bounds = sorted({bound for run in runs for bound in (run.window_start, run.run_time)})
-    relevant = writes.where(F.col("write_time") < max(bounds, default=times.EPOCH))
+    key, write_time = table.key_columns, F.col("write_time")
+    bounds = sorted({bound for run in runs for bound in (run.window_start, run.run_time)}) or [times.EPOCH]
+    so_far = writes.where(write_time < bounds[-1])
+    touched = so_far.where(write_time >= bounds[0]).select(*key)
+
     slices = [(number, start, end) for number, (start, end) in enumerate(pairwise(bounds))]
     states = (
-        _in_periods(relevant, slices, "slice int", how="left")
+        _in_periods(joins.narrowed_to(so_far, touched), slices, "slice int", how="left")
         .groupBy(*key, "slice")
         .agg(F.max_by(F.struct("write_time", "new_image"), write_order()).alias("last"))
         .select(*key, "last.*")
     )
-    stored = changes.snapshot_as_changes(joins.narrowed_to(base, relevant.select(*key)), table)
+    stored = changes.snapshot_as_changes(joins.narrowed_to(base, touched), table)
     previous_image = F.lag("new_image").over(Window.partitionBy(*key).orderBy("write_time"))
     steps = states.unionByName(stored.drop("export_id")).withColumn("old_image", previous_image)
     return (

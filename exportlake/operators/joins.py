@@ -134,7 +134,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if sizing.is_small(rows):
-        kept = rows.join(keys, keys.columns, how)
+        kept = rows.join(keys if sizing.is_small(keys) else keys.distinct(), keys.columns, how)
     elif sizing.fits_broadcast(keys):
         kept = rows.join(F.broadcast(keys), keys.columns, how)
     else:

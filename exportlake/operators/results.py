@@ -53,6 +53,7 @@ def typed_rows(runs: DataFrame, rows: DataFrame) -> DataFrame:
     Empty and surplus cells and those of nameless columns are gone. `value` is null for a cell that
     has an unknown type or does not parse.
     """
+
     def typed(cell: Column) -> Column:
         column = cell.columns
         value = cells.cell_value(cell.cells, column["type"], column.kind)
@@ -67,25 +68,35 @@ def typed_rows(runs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def statuses(runs: DataFrame, typed: DataFrame) -> DataFrame:
-    """Every query with its field names, its size, and whether it can be published."""
-    counts = typed.groupBy("query_id").agg(
-        F.count("*").alias("data_rows"),
-        F.sum(F.size("cells")).alias("filled_cells"),
-        F.sum(F.size(F.filter("cells", lambda cell: cell.value.isNull()))).alias("bad_cells"),
+    """Every query with its field names, its size, its `status`, and the `error` if that is not ok."""
+    bad_fields = F.col("bad_fields")
+    first_fault = F.when(F.size(bad_fields) > 0, F.struct("row_no", bad_fields[0].alias("field")))
+    counts = (
+        typed.withColumn("bad_fields", F.filter("cells", lambda cell: cell.value.isNull())["field"])
+        .groupBy("query_id")
+        .agg(
+            F.count("*").alias("data_rows"),
+            F.sum(F.size("cells")).alias("filled_cells"),
+            F.sum(F.size(bad_fields)).alias("bad_cells"),
+            F.min(first_fault).alias("fault"),
+        )
     )
-    status = (
-        F.when(F.col("state") != SUCCEEDED, "failed")
-        .when(F.size(F.array_distinct("fields")) < F.size("fields"), "name_collision")
-        .when(F.col("bad_cells") > 0, "bad_cells")
-        .otherwise(OK)
+    failed = F.col("state") != SUCCEEDED
+    names_collide = F.size(F.array_distinct("fields")) < F.size("fields")
+    has_bad_cells = F.col("bad_cells") > 0
+    status = F.when(failed, "failed").when(names_collide, "name_collision").when(has_bad_cells, "bad_cells")
+    error = (
+        F.when(failed, F.coalesce("error_message", "state"))
+        .when(names_collide, F.format_string("a field name repeats in %s", F.array_join("fields", ", ")))
+        .when(has_bad_cells, F.format_string("%s does not convert in row %d", "fault.field", "fault.row_no"))
     )
     fields = F.coalesce(F.array_compact(_described_columns()["field"]), F.array())
     return (
-        runs.select("query_id", "state", "error_message", fields.alias("fields"))
+        runs.withColumn("fields", fields)
         .join(counts, "query_id", "left")
         .fillna(0)
-        .withColumn("status", status)
-        .drop("state")
+        .withColumns({"status": status.otherwise(OK), "error": error})
+        .select("query_id", "fields", "data_rows", "filled_cells", "bad_cells", "status", "error")
     )
 
 
@@ -104,12 +115,12 @@ def field_values(typed: DataFrame) -> DataFrame:
     """
     kind, value = F.col("kind"), F.col("value")
     whole = F.when(kind == "integer", value.cast("long"))
-    return typed.select("query_id", "row_no", F.inline("cells")).select(
-        *("query_id", "row_no", "field", "kind"),
-        F.when(kind.isin("boolean", "string"), value).alias("text_value"),
-        whole.when(kind == "array", F.json_array_length(value)).alias("int_value"),
-        F.when(kind == "number", value.cast("double")).alias("number_value"),
-    )
+    by_kind = {
+        "text_value": F.when(kind.isin("boolean", "string"), value),
+        "int_value": whole.when(kind == "array", F.json_array_length(value)),
+        "number_value": F.when(kind == "number", value.cast("double")),
+    }
+    return typed.select("query_id", "row_no", F.inline("cells")).withColumns(by_kind).drop("value")
 
 
 def checked_array_cells(runs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ def publish_query_results(runs: DataFrame, rows: DataFrame, location: str) -> Da
     spark = runs.sparkSession
     typed = stage(results.typed_rows(runs, rows))
     statuses = StoredTable(spark, f"{location}/status").replace(results.statuses(runs, typed)).read()
-    queries = sizing.control_rows(statuses.select("query_id", "status", "error_message"), "queries")
-    for query_id, status, message in queries:
+    queries = sizing.control_rows(statuses.select("query_id", "status", "error"), "queries")
+    for query_id, status, error in queries:
         if status != results.OK:
-            log.error("Query %s was not published: %s", query_id, message or status)
+            log.error("Query %s was not published: %s", query_id, error)
 
     sound = [query.query_id for query in queries if query.status == results.OK]
     published = typed.where(F.col("query_id").isin(sound))

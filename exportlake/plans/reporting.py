@@ -1,4 +1,4 @@
-"""Reports on a snapshot that is already a table: for one day, as a backfill, or as ad hoc SQL."""
+"""Reports on snapshots and logs that are already tables: for one day, as a backfill, or as ad hoc SQL."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake.functions import times
-from exportlake.operators import entities, reports
+from exportlake.operators import changes, entities, reports
 from exportlake.operators.entities import Entities
 from exportlake.session import side_by_side
 from exportlake.sources.quarantine import Quarantine
@@ -25,6 +25,19 @@ def entities_of_day(rows: DataFrame, quarantine: Quarantine, day: date | str | N
     return Entities.of_table(rows, times.report_day(day))
 
 
+def logged_entities_of_day(log: DataFrame, day: date | str | None = None) -> Entities:
+    """What the reports of `day`, by default today, count in a log alone: every distinct version."""
+    return Entities.of_log(log, times.report_day(day))
+
+
+def current_reports(base: DataFrame, log: DataFrame, day: date | str | None = None) -> DataFrame:
+    """The top order of `day`, by default today, with the `day_total`, once `log` is merged into `base`."""
+    day = times.report_day(day)
+    made = reports.order_reports(Entities.of_table(changes.merge_for_day(log, base, day), day))
+    earnings = made[reports.DAILY_EARNINGS].withColumnRenamed("total", "day_total")
+    return earnings.join(made[reports.TOP_ORDER], "order_date")
+
+
 def backfill(rows: DataFrame, location: str, day: date | None = None) -> DataFrame:
     """Store the earnings and top order of every day of a snapshot, or replace those of one `day`.
 

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from exportlake.functions.times import ISO_INSTANT, report_day
+from exportlake.functions.times import ISO_INSTANT
 from exportlake.operators import changes, reports
 from exportlake.operators.entities import Entities
 from exportlake.plans import reporting, scans
@@ -97,10 +97,7 @@ def live_item_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_order_reports(spark: SparkSession, data_dir: str, day: date | None = LOG_DAY) -> DataFrame:
     """The day's true earnings and top order, from the snapshot with all changes merged in."""
     log, base = load(spark, data_dir, "order_changes"), load(spark, data_dir, "customer_order")
-    day = report_day(day)
-    made = reports.order_reports(Entities.of_table(changes.merge_for_day(log, base, day), day))
-    earnings = made[reports.DAILY_EARNINGS].withColumnRenamed("total", "day_total")
-    return earnings.join(made[reports.TOP_ORDER], "order_date")
+    return reporting.current_reports(base, log, day)
 
 
 def write_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -129,4 +126,4 @@ def _snapshot_day(spark: SparkSession, data_dir: str, day: date | None, location
 
 
 def _log_day(spark: SparkSession, data_dir: str, day: date | None) -> Entities:
-    return Entities.of_log(load(spark, data_dir, "order_changes"), report_day(day))
+    return reporting.logged_entities_of_day(load(spark, data_dir, "order_changes"), day)

@@ -21,7 +21,7 @@ def write_json_records(spark: SparkSession, data_dir: str, location: str | None
 def query_result_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's field names and size, and whether all its cells convert to their types."""
     runs, rows = _runs_and_rows(spark, data_dir)
-    return results.statuses(runs, results.typed_rows(runs, rows)).drop("error_message")
+    return results.statuses(runs, results.typed_rows(runs, rows)).drop("error")
 
 
 def cast_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

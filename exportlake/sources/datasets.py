@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exportlake.sources.files import file_stream
 from exportlake.tables import CUSTOMER_ORDER, ITEM, PRICE, QUANTITY, Attribute, KeyValueTable
 
 
@@ -60,6 +61,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same dataset as a stream of its files, in batches of about one block per core."""
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark).schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern. This pattern also lets it take a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake.functions.object_keys import DATA_FOLDER, EXPORTS_FOLDER, MARKER_FILE
-from exportlake.sources.files import Files, NewFolder
+from exportlake.sources.files import Files, NewFolder, file_stream
 from exportlake.tables import KeyValueTable
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -57,13 +57,17 @@ class ExportRoot:
         return self.files.read_json(self._marker(table, export_id))
 
     def notices(self, export_type: str, streaming: bool = False) -> DataFrame:
-        """The markers as object-created notices, for a root that sends none by itself."""
-        reader = self.spark.readStream if streaming else self.spark.read
+        """The markers as object-created notices, for a root that sends none by itself.
+
+        A marker that does not say what kind of export it ends is taken to be of `export_type`.
+        """
+        stated_type = F.get_json_object(F.col("content").cast("string"), "$.exportType")
+        reader = file_stream(self.spark) if streaming else self.spark.read
         pattern = f"{self.path}/*/{EXPORTS_FOLDER}/*/{MARKER_FILE}"
         return reader.load(pattern, "binaryFile", _FILE_LISTING).select(
             _percent_decoded(F.substring_index("path", "/", -4)).alias("object_key"),
             F.col("modificationTime").alias("event_time"),
-            F.lit(export_type).alias("export_type"),
+            F.coalesce(stated_type, F.lit(export_type)).alias("export_type"),
         )
 
     def _exports(self, table: KeyValueTable) -> str:

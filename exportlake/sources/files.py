@@ -7,10 +7,16 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _PARALLEL_MOVES = 32
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that misses no file. By default Spark skips those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class Files:
     """The Hadoop file system that holds `location`."""
 

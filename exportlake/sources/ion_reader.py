@@ -10,32 +10,44 @@ from exportlake.functions import ion
 from exportlake.functions.ion_syntax import BLANK_LINE
 from exportlake.operators import envelopes
 from exportlake.sources.export_root import ExportRoot, snapshot_export_id
+from exportlake.sources.files import file_stream
 from exportlake.sources.quarantine import Quarantine
 from exportlake.tables import KeyValueTable, Shape
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_QUICKLY_DECODED_BYTES = 4 * sizing.MIB
+_PACKED_BYTES_PER_TASK = 32 * sizing.MIB
+
 
 def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Every `line` under `folders`, with the `file` it is in."""
+    """Every `line` under `folders`, with the `file` it is in; `spread_evenly` if one file is outsized."""
     if not folders:
         return sizing.control_frame(spark, [], "file string, line string")
     lines = _file_and_line(spark.read.options(**TEXT_OPTIONS).text(folders))
-    if sizing.is_small(lines):
+    if sizing.estimated_bytes(lines) < _QUICKLY_DECODED_BYTES:
         return lines
-    # Gzip cannot be split. Where one file would keep a core busy long after the others are done,
-    # its task only unpacks it, and the lines are dealt out for the far costlier decoding.
     listing = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
     largest, total = listing.agg(F.max("length"), F.sum("length")).first()
-    cores = spark.sparkContext.defaultParallelism
-    if not total or largest <= 2 * total / cores:
+    even_share = total / spark.sparkContext.defaultParallelism
+    return spread_evenly(lines) if largest > 2 * even_share else lines
+
+
+def spread_evenly(lines: DataFrame) -> DataFrame:
+    """Deal lines out over the cluster, unless there are few.
+
+    Gzip cannot be split, so one task has to unpack a file. The far costlier decoding is then shared.
+    """
+    spark, packed_bytes = lines.sparkSession, sizing.estimated_bytes(lines)
+    if packed_bytes < _QUICKLY_DECODED_BYTES:
         return lines
-    return lines.repartition(max(cores, total // (32 * sizing.MIB)))
+    tasks = min(packed_bytes // _PACKED_BYTES_PER_TASK, sizing.shuffle_partitions(spark))
+    return lines.repartition(max(tasks, spark.sparkContext.defaultParallelism))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of the files that appear in `folder`, as a stream."""
-    reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = file_stream(spark).options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _file_and_line(reader.text(folder))
 
 

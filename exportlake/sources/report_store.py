@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from exportlake.operators.results import json_record
-from exportlake.sources.stored_table import StoredTable
+from exportlake.sources.stored_table import StoredTable, Version
 
 _MAX_WRITING_TASKS = 32
 
@@ -28,16 +28,16 @@ class ReportStore:
         """The published report: text files with one JSON object per line, read as `value`."""
         return StoredTable(self.spark, f"{self.location}/{report}/json", self.by, "text")
 
-    def store(self, report: str, rows: DataFrame, values: Collection = ()) -> DataFrame:
-        """Replace the folders that `rows` fall into and those of `values`; read `rows` back."""
+    def store(self, report: str, rows: DataFrame, values: Collection = ()) -> Version:
+        """Replace the folders that `rows` fall into and those of `values`; return what was written."""
         if len(values) != 1:
             # A folder gets a row or two, so the time goes into creating files, which tasks can share.
             rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, _MAX_WRITING_TASKS))
-        return self.table(report).replace_folders(rows, values).additions().read()
+        return self.table(report).replace_folders(rows, values).additions()
 
     def publish(self, report: str, rows: DataFrame, values: Collection = ()) -> DataFrame:
-        """`store` the rows and write them as JSON records too."""
-        stored = self.store(report, rows, values)
+        """`store` the rows, write them as JSON records too, and return them as read back."""
+        stored = self.store(report, rows, values).read()
         record = json_record([field for field in stored.schema if field.name != self.by])
         self.records(report).replace_folders(stored.select(record.alias("value"), self.by), values)
         return stored

@@ -28,6 +28,7 @@ class DecodedChangeFiles(StreamJob):
         self.quarantine = Quarantine(root.spark, f"{self.location}/lines")
 
     def lines(self) -> DataFrame:
+        """The stream that this job follows."""
         folder = self.root.change_folder(self.source)
         self.root.files.make_folder(folder)
         return ion_reader.stream_lines(self.spark, folder)
@@ -37,7 +38,8 @@ class DecodedChangeFiles(StreamJob):
         return self.run(self.lines())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.sift_and_stage(ion_reader.decode(batch, self.source.change_shape), batch_id)
+        checked = ion_reader.decode(ion_reader.spread_evenly(batch), self.source.change_shape)
+        self.quarantine.sift_and_stage(checked, batch_id)
 
     def result(self) -> DataFrame:
         return self.quarantine.read_staged().drop("line")
@@ -55,7 +57,7 @@ class StagedWrites(DecodedChangeFiles):
         incomplete = F.when(F.exists(key, F.isnull), "missing_key").when(
             F.col("Record.Metadata.WriteTimestampMicros").isNull(), "missing_write_time"
         )
-        checked = ion_reader.decode(batch, self.source.change_shape, incomplete)
+        checked = ion_reader.decode(ion_reader.spread_evenly(batch), self.source.change_shape, incomplete)
         changes = envelopes.flatten_changes(self.quarantine.sift_and_stage(checked, batch_id), self.source)
         flagged = changes.withColumn("has_new", ~F.col("has_new")).withColumnRenamed("has_new", "deleted")
         self.writes.add(flagged.drop("has_old").fillna({"sk": ""}), batch_id)

@@ -109,7 +109,8 @@ class ReportRefresh(StreamJob):
         made = self.reports_on(table, due)
 
         def figures_of(report: str) -> DataFrame:
-            figures = self.store.store(report, made[report], due).selectExpr("export_id", *_FIGURES[report])
+            stored = self.store.store(report, made[report], due).read()
+            figures = stored.selectExpr("export_id", *_FIGURES[report])
             return figures.withColumn("table_name", F.lit(table.name))
 
         return side_by_side(self.spark, figures_of, made)

@@ -9,7 +9,7 @@ from exportlake.session import local_session
 from exportlake.sources.export_root import ExportRoot
 from tests import awkward_data
 from tests.query_runs import QueryRuns
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, probing_every_row, settings
 
 
 @pytest.fixture(scope="session")
@@ -59,12 +59,14 @@ def empty_dir(spark, tmp_path_factory) -> Path:
 
 @pytest.fixture(params=["example", "awkward", "empty"])
 def data_dir(request, spark, data_root):
-    """Each kind of input in turn. The awkward data takes the paths that large data would take."""
+    """Each kind of input in turn. The awkward data takes the paths that large, skewed data would take."""
     if request.param == "example":
         yield data_root / "sf0.01"
+    elif request.param == "empty":
+        yield request.getfixturevalue("empty_dir")
     else:
-        with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
-            yield request.getfixturevalue(f"{request.param}_dir")
+        with settings(spark, AS_IF_LARGE), probing_every_row():
+            yield request.getfixturevalue("awkward_dir")
 
 
 @pytest.fixture(scope="session")

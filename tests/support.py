@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from exportlake import queries, sizing
+from exportlake.operators import joins
 from exportlake.sources.datasets import SCHEMAS
 from exportlake.sources.files import Files
 
@@ -53,6 +54,11 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def probing_every_row():
+    """Lets hot keys be found, and so salted, in data that is too small to sample."""
+    return patch.multiple(joins, _PROBED_SHARE=1.0, _FEWEST_PROBED_ROWS=2)
+
+
 class Stopped(Exception):
     """Stands for a process that was killed."""
 

@@ -169,6 +169,18 @@ def test_an_order_is_unusual_only_against_its_own_customers_habits(spark):
     assert first.score > 3 > 1 > second.score
 
 
+def test_a_basket_of_the_usual_size_is_unusual_if_its_items_are_unfamiliar(spark):
+    rows = [
+        row
+        for number in range(40)
+        for row in (order(f"o{number}", "c1", "2024-10-20T10:00:00.000Z"), line(f"o{number}", "i1", 1))
+    ]
+    swapped = order_table(spark, rows).withColumn("item_id", F.expr("if(order_id = 'o7', 'i9', item_id)"))
+    first, second = anomalies.unusual_orders(Entities.of_table(swapped)).orderBy(F.desc("score")).take(2)
+    assert (first.order_id, first.main_reason) == ("o7", "unfamiliar_items")
+    assert first.score > 3 > 1 > second.score
+
+
 @pytest.mark.parametrize(
     "query, column, high",
     [

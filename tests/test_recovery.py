@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from exportlake import cli
 from exportlake.functions import times
-from exportlake.operators import audits, changes, export_windows, history, writes
+from exportlake.operators import audits, changes, export_windows, history, inventory, writes
 from exportlake.operators.export_windows import ExportRun
 from exportlake.plans import change_export, full_export
 from exportlake.plans.roll_forward import roll_forward
@@ -16,7 +16,7 @@ from exportlake.queries.change_logs import RESTORE_POINT
 from exportlake.sources import ion_reader
 from exportlake.sources.datasets import load
 from exportlake.sources.quarantine import accepted
-from exportlake.tables import CUSTOMER_ORDER, ITEM
+from exportlake.tables import CUSTOMER_ORDER, FULL_EXPORT, ITEM
 from tests.small_shop import DAY, ROWS, change, line, order_log, order_table
 from tests.support import assert_same_rows
 
@@ -68,6 +68,8 @@ def test_exports_without_gaps_roll_forward_to_the_table_that_all_writes_leave(sp
     assert roll_forward(root, ITEM, base_id, "2025-03-18") == new_id != base_id
     expected = writes.apply_writes(base, queue, ITEM).drop("description")
     assert_same_rows(ion_reader.snapshot_rows(root, ITEM, new_id), expected)
+    snapshots = inventory.finished_snapshots(root.notices(FULL_EXPORT)).select("export_id", "is_current")
+    assert_same_rows(snapshots, [(base_id, False), (new_id, True)])
 
 
 def test_rolling_forward_stops_at_the_end_of_its_day(spark, root, tmp_path):

@@ -169,6 +169,21 @@ def test_a_rerun_replaces_only_its_own_queries_records(spark, location, caplog):
     assert "Query b was not published: out of time" in caplog.text
 
 
+def test_a_rejected_query_is_reported_with_its_first_fault(spark, location, caplog):
+    runs = [
+        ("typo", "SUCCEEDED", None, None, [("ok", "varchar"), ("unit_count", "integer")]),
+        ("twice", "SUCCEEDED", None, None, [("a_b", "varchar"), ("A B", "varchar")]),
+    ]
+    rows = [("typo", row_no, ["x", cell]) for row_no, cell in ((9, "many"), (1, "1"), (4, "few"))]
+    publish_query_results(
+        control_frame(spark, runs, SCHEMAS["query_runs"]),
+        control_frame(spark, rows, SCHEMAS["result_rows"]),
+        location,
+    )
+    assert "Query typo was not published: unitCount does not convert in row 4" in caplog.text
+    assert "Query twice was not published: a field name repeats in aB, aB" in caplog.text
+
+
 @of_query("parse_json_array")
 def test_parse_json_array(answer, data_dir):
     def member(element, name, *types):

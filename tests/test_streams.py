@@ -1,5 +1,6 @@
 """Stream jobs end with the same result whatever the order, batches, repeats and stops."""
 
+import os
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -148,7 +149,13 @@ def test_a_distinct_log_merges_small_folders_and_survives_a_broken_clock(spark,
     assert len(StoredTable(spark, location, by="write_date").current().paths(["2025-02-19"])) == 2
 
 
-def test_a_named_stream_query_resumes_at_its_location(spark, awkward_dir, tmp_path, location):
-    for _ in deliveries(spark, awkward_dir, "item_changes", tmp_path / "item_changes.parquet"):
+def test_a_named_stream_query_resumes_at_its_location_and_misses_no_old_file(
+    spark, awkward_dir, tmp_path, location
+):
+    inbox = tmp_path / "item_changes.parquet"
+    for number, _ in enumerate(deliveries(spark, awkward_dir, "item_changes", inbox)):
+        # Each file claims to be a year older than the one before, as a restored backup would.
+        modified = datetime(2025 - number, 1, 1, tzinfo=UTC).timestamp()
+        os.utime(inbox / f"{number}.parquet", (modified, modified))
         alerts = streams.stream_price_alerts(spark, str(tmp_path), location)
     assert_same_rows(alerts, duck(awkward_dir, plain_sql("stream_price_alerts")).to_pylist())

@@ -73,9 +73,9 @@ def _roll_forward(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Report on the exports that have finished since last time."""
-    root = ExportRoot(spark, arguments.root)
+    root = _existing_root(spark, arguments.root)
     job = _REFRESH_JOBS[arguments.mode](root, f"{root.path}/refresh", arguments.database)
-    notices = root.notices(job.export_type, streaming=True)
+    notices = root.notice_stream(job.export_type)
     if arguments.every:
         job.start(notices, processingTime=arguments.every).awaitTermination()
     return job.run(notices)
@@ -83,7 +83,7 @@ def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Query the exported tables customer_order and item."""
-    catalog = ExportCatalog(ExportRoot(spark, arguments.root), arguments.database)
+    catalog = ExportCatalog(_existing_root(spark, arguments.root), arguments.database)
     if arguments.mode == "full":
         scans.register_current_snapshots(catalog, catalog.root.notices(FULL_EXPORT))
     else:
@@ -103,6 +103,14 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return query(spark, arguments.data, **options)
 
 
+def _existing_root(spark: SparkSession, path: str) -> ExportRoot:
+    """A mistyped root should not pass for one that has no exports yet."""
+    root = ExportRoot(spark, path)
+    if not root.files.exists(root.path):
+        raise SystemExit(f"There is no export root at {root.path}")
+    return root
+
+
 def _instant(text: str) -> datetime:
     given = datetime.fromisoformat(text)
     return given if given.tzinfo else given.replace(tzinfo=UTC)

@@ -23,7 +23,8 @@ from exportlake.functions.sql_text import identifier, let, quoted
 from exportlake.tables import Shape
 
 _JSON_OPTIONS = "map('allowUnquotedControlChars', 'true')"
-_UNDECLARED_VALUE = syntax.compact_value(depth=1)
+_QUOTES = quoted("'\"")
+_UNDECLARED_VALUE = syntax.compact_value(depth=2)
 
 
 def decoded(line: str, shape: Shape) -> str:
@@ -54,7 +55,7 @@ def members(line: str, envelope_name: str) -> str:
     each_member = quoted(rf"(?:{start}|\G){member}")
     compact = f"""zip_with(
         regexp_extract_all({line}, {each_member}, 1), regexp_extract_all({line}, {each_member}, 2),
-        (name, spelling) -> named_struct('key', btrim(name, '"'), 'value', spelling))"""
+        (name, spelling) -> named_struct('key', btrim(name, {_QUOTES}), 'value', spelling))"""
     inside = f"{_from_json(_as_json(line), [envelope_name])}.{identifier(envelope_name)}"
     general = f"map_entries(from_json({inside}, 'map<string,string>', {_JSON_OPTIONS}))"
     last_of_each_name = """if(size(array_distinct(found.key)) = size(found), found, filter(found,
@@ -99,7 +100,7 @@ def _fields(shape: Shape) -> Iterator[str | Shape]:
 
 def _compact_name(*names: str) -> str:
     either = "|".join(map(re.escape, names))
-    return f'(?:{either}|"(?:{either})")'
+    return f"""(?:{either}|"(?:{either})"|'(?:{either})')"""
 
 
 def _compact_members(shape: Shape, groups: Iterator[int]) -> str:
@@ -142,7 +143,8 @@ def _as_json(line: str) -> str:
     text = f"'[' || array_join(transform({tokens}, token -> {rewritten}), '') || ',\"?\"]'"
     is_whole = f"size(parsed) = 2 AND get(parsed, 1) = '?' AND {_is_json_object('get(parsed, 0)')}"
     parsed = f"from_json({text}, 'array<string>', {_JSON_OPTIONS})"
-    return let("parsed", parsed, f"if({is_whole}, parsed[0], NULL)")
+    root = let("parsed", parsed, f"if({is_whole}, parsed[0], NULL)")
+    return f"if({line} RLIKE {quoted(syntax.POSSIBLE_END)}, {root}, NULL)"
 
 
 def _json_members(json: str, shape: Shape) -> str:

@@ -18,6 +18,8 @@ _SPACE = r"(?:\s++|/\*(?:[^*]++|\*(?!/))*+\*/|//[^\n]*+)*+"
 ESCAPES = {"0": "\0", "a": "\a", "b": "\b", "t": "\t", "n": "\n", "v": "\v", "f": "\f", "r": "\r"}
 
 BLANK_LINE = r"\A[ \t]*+\z"
+# A line without a closing brace at its end, and without a comment that could follow one, was cut off.
+POSSIBLE_END = r"\}\s*+\z|/[/*]"
 VERSION_MARK = "$ion_1_0"
 IDENTIFIER = r"[A-Za-z_$][\w$]*+"
 STRING_CONTENT = rf'[^"\\\n]*+(?:{_ESCAPE}[^"\\\n]*+)*+'
@@ -53,7 +55,7 @@ STRING_PIECE = r"[^\\]++|(?:\\u.{4})++|\\U.{8}|\\x..|\\."
 # The compact spelling in which exporters write: no spaces, and numbers of an everyday size.
 COMPACT_START = rf"\A(?:\{VERSION_MARK} )?+"
 COMPACT_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d*+)?+(?:[dDeE][+-]?+\d)?+"
-COMPACT_NAME = rf'(?:(?!(?:null|true|false|nan):){IDENTIFIER}|"\w++")'
+COMPACT_NAME = rf"""(?:(?!(?:null|true|false|nan):){IDENTIFIER}|"\w++"|'\w++')"""
 
 
 def compact_value(depth: int) -> str:

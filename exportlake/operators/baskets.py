@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from exportlake.operators import joins
-from exportlake.session import side_by_side
+from exportlake.operators import joins, ordered
 from exportlake.staging import scratch_folder, stage
 
 # Up to this size a basket is expanded directly, which makes a bounded number of rows per line.
@@ -23,7 +22,8 @@ class Baskets:
     """The distinct items of every order. Ids are replaced by numbers, which shuffle far smaller.
 
     `members` has `basket`, its `size` and `item`. `items` has `item`, `item_id` and the number of
-    `orders` with it. `count` is the number of baskets and `largest` the size of the largest.
+    `orders` with it. Items are numbered from the rarest up, whatever the order of the input. `count`
+    is the number of baskets and `largest` the size of the largest.
     """
 
     members: DataFrame
@@ -34,17 +34,20 @@ class Baskets:
     @classmethod
     def of_lines(cls, lines: DataFrame) -> Baskets:
         """The baskets in rows with `order_id` and `item_id`."""
-        named = stage(lines.select("order_id", "item_id").dropna().distinct())
-        sizes = named.groupBy("order_id").agg(F.count("*").alias("size"))
-        sales = named.groupBy("item_id").agg(F.count("*").alias("orders"))
-        # The numbers would differ if they were computed again, so they are stored before any use.
-        number = F.monotonically_increasing_id()
-        numbered = [sizes.withColumn("basket", number), sales.withColumn("item", number)]
-        baskets, items = side_by_side(lines.sparkSession, stage, numbered)
-
-        members = joins.HotKeys(named, ["order_id"]).join(joins.lookup(named, items, ["item_id"]), baskets)
-        count, largest = baskets.agg(F.count("*"), F.max("size")).first()
-        return cls(stage(members.select("basket", "size", "item")), items, count, largest or 0)
+        with scratch_folder(lines.sparkSession) as scratch:
+            named = stage(lines.select("order_id", "item_id").dropna().distinct(), scratch)
+            sales = named.groupBy("item_id").agg(F.count("*").alias("orders"))
+            by_rarity = ordered.ranked(sales, [F.asc("orders"), F.asc("item_id")], "orders")
+            items = stage(by_rarity.select("item_id", "orders", F.col("position").alias("item")))
+
+            # These numbers would differ if they were computed again, so they are stored before any use.
+            sizes = named.groupBy("order_id").agg(F.count("*").alias("size"))
+            baskets = stage(sizes.withColumn("basket", F.monotonically_increasing_id()), scratch)
+            count, largest = baskets.agg(F.count("*"), F.max("size")).first()
+
+            long_orders = joins.HotKeys(named, ["order_id"])
+            members = long_orders.join(joins.lookup(named, items, ["item_id"]), baskets)
+            return cls(stage(members.select("basket", "size", "item")), items, count, largest or 0)
 
     def frequent_pairs(self, min_orders: int) -> DataFrame:
         """Every `item` and greater `partner` that are `together` in at least `min_orders` baskets.
@@ -152,7 +155,9 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> DataFrame:
     list of items is ever gathered in one place.
     """
     with scratch_folder(baskets.members.sparkSession) as scratch:
-        levels = [stage(_rarest_first(baskets.frequent_pairs(min_orders), baskets.items), scratch)]
+        pairs = baskets.frequent_pairs(min_orders)
+        as_sets = pairs.selectExpr("array(item, partner) AS items", "together AS order_count")
+        levels = [stage(as_sets, scratch)]
         singles = baskets.members.select("basket", F.array("item").alias("items"))
         occurrences = stage(_extended(singles, _split_off_last(levels[0], "items"), baskets), scratch)
         while not levels[-1].isEmpty():
@@ -171,15 +176,6 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> DataFrame:
         )
 
 
-def _rarest_first(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs as sets: `items`, with the rarer one first, and `order_count`."""
-    for number in ("item", "partner"):
-        rarities = items.selectExpr(f"item AS {number}", f"struct(orders, item) AS {number}_rarity")
-        pairs = pairs.join(rarities, number)
-    in_order = F.sort_array(F.array("item_rarity", "partner_rarity"))["item"]
-    return pairs.select(in_order.alias("items"), F.col("together").alias("order_count"))
-
-
 def _split_off_last(sets: DataFrame, rest: str) -> DataFrame:
     return sets.selectExpr(f"slice(items, 1, size(items) - 1) AS {rest}", "element_at(items, -1) AS item")
 

@@ -68,19 +68,25 @@ def snapshot_changes(snapshots: DataFrame, table: KeyValueTable) -> DataFrame:
 
 
 def states_before(base: DataFrame, log: DataFrame, table: KeyValueTable, instants: Column) -> DataFrame:
-    """The table as it was just before each of `instants`, stacked and told apart by `export_time`."""
-    by_time = Window.partitionBy(*table.key_columns).orderBy("write_time")
+    """The table as it was just before each of `instants`, stacked and told apart by `export_time`.
+
+    Only a key's last change before each instant can matter, so no others reach the window.
+    """
+    key = table.key_columns
+    deciding = changes.latest(log, [*key, _first_after(instants, "write_time").alias("due")])
+    by_time = Window.partitionBy(*key).orderBy("write_time")
 
     def holds_at(instant: Column) -> Column:
         is_outside = (instant <= F.col("write_time")) | (instant > F.col("next_time"))
         return ~is_outside.eqNullSafe(True)
 
     return (
-        timeline(base, log, table)
+        changes.snapshot_as_changes(base, table)
+        .unionByName(deciding.where("due IS NOT NULL").drop("due"))
         .withColumn("next_time", F.lead("write_time").over(by_time))
         .where(images.has_new())
         .withColumn("export_time", F.explode(F.filter(instants, holds_at)))
-        .select("export_time", *table.key_columns, "new_image.*")
+        .select("export_time", *key, "new_image.*")
     )
 
 
@@ -91,14 +97,10 @@ def missed_changes(base: DataFrame, log: DataFrame, snapshots: DataFrame, table:
     therefore made up for once, at the first snapshot that shows it.
     """
     all_times = export_times(snapshots)
-
-    def next_export(instant: str) -> Column:
-        return F.get(F.filter(all_times, lambda export_time: export_time > F.col(instant)), 0)
-
-    image = F.struct(*table.image_columns).alias("new_image")
-    from_base = base.select(F.get(all_times, 0).alias("due"), *table.key_columns, image)
-    from_snapshots = snapshots.select(next_export("export_time").alias("due"), *table.key_columns, image)
-    from_log = log.withColumn("due", next_export("write_time"))
+    state = [*table.key_columns, F.struct(*table.image_columns).alias("new_image")]
+    from_base = base.select(F.get(all_times, 0).alias("due"), *state)
+    from_snapshots = snapshots.select(_first_after(all_times, "export_time").alias("due"), *state)
+    from_log = log.withColumn("due", _first_after(all_times, "write_time"))
     states = from_base.unionByName(from_snapshots).unionByName(from_log, allowMissingColumns=True)
     expected = (
         changes.latest(states.where("due IS NOT NULL"), ["due", *table.key_columns])
@@ -172,6 +174,11 @@ def restatements(base: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _first_after(instants: Column, column: str) -> Column:
+    """The first of the sorted `instants` that is later than the row's; null if none is."""
+    return F.get(F.filter(instants, lambda instant: instant > F.col(column)), 0)
+
+
 def _earnings_steps(base: DataFrame, log: DataFrame) -> DataFrame:
     """Per order id and `write_date`: the step in its `copies` on an `order_date`, or in its lines' `amount`.
 

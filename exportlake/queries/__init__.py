@@ -1,8 +1,8 @@
 """Named queries: functions of `(spark, data_dir)` over the datasets in `sources.datasets`.
 
 Each binds the library's operators and jobs to those datasets. Further parameters have example
-values as defaults. A query that stores something takes a `location`: running it there again
-replaces or resumes the earlier run, and without one it uses a new working folder.
+values as defaults. Files go to a new working folder, unless a query is given a `location`: running
+it there again replaces or resumes the earlier run.
 """
 
 from __future__ import annotations

@@ -8,9 +8,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exportlake import sizing
 from exportlake.functions.object_keys import DATA_FOLDER, EXPORTS_FOLDER, MARKER_FILE
 from exportlake.sources.files import Files, NewFolder, file_stream
-from exportlake.tables import KeyValueTable
+from exportlake.tables import TABLES, KeyValueTable
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _EMPTY_ID = "~"
@@ -21,8 +22,8 @@ class ExportRoot:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
-        self.files = Files(spark, self.path)
+        self.files = Files(spark, path)
+        self.path = self.files.absolute(f"{path}/").rstrip("/")
 
     def snapshot_folder(self, table: KeyValueTable, export_id: str) -> str:
         return f"{self._exports(table)}/{path_name(export_id)}/{DATA_FOLDER}"
@@ -56,19 +57,20 @@ class ExportRoot:
     def read_marker(self, table: KeyValueTable, export_id: str) -> dict:
         return self.files.read_json(self._marker(table, export_id))
 
-    def notices(self, export_type: str, streaming: bool = False) -> DataFrame:
-        """The markers as object-created notices, for a root that sends none by itself.
+    def notices(self, export_type: str) -> DataFrame:
+        """The known tables' markers as object-created notices, for a root that sends none by itself.
 
         A marker that does not say what kind of export it ends is taken to be of `export_type`.
         """
-        stated_type = F.get_json_object(F.col("content").cast("string"), "$.exportType")
-        reader = file_stream(self.spark) if streaming else self.spark.read
+        markers = [self._marker(table, each) for table in TABLES for each in self.finished_ids(table)]
+        if not markers:
+            return _as_notices(sizing.control_frame(self.spark, [], _FILE_LISTING), export_type)
+        return _as_notices(self.spark.read.load(markers, "binaryFile", _FILE_LISTING), export_type)
+
+    def notice_stream(self, export_type: str) -> DataFrame:
+        """The `notices` of any table, as a stream of the markers that appear."""
         pattern = f"{self.path}/*/{EXPORTS_FOLDER}/*/{MARKER_FILE}"
-        return reader.load(pattern, "binaryFile", _FILE_LISTING).select(
-            _percent_decoded(F.substring_index("path", "/", -4)).alias("object_key"),
-            F.col("modificationTime").alias("event_time"),
-            F.coalesce(stated_type, F.lit(export_type)).alias("export_type"),
-        )
+        return _as_notices(file_stream(self.spark).load(pattern, "binaryFile", _FILE_LISTING), export_type)
 
     def _exports(self, table: KeyValueTable) -> str:
         return f"{self.path}/{table.name}/{EXPORTS_FOLDER}"
@@ -97,6 +99,15 @@ def change_export_id(file: Column) -> Column:
     return _export_id(F.substring_index(F.substring_index(file, "/", -1), ".", 1))
 
 
+def _as_notices(markers: DataFrame, export_type: str) -> DataFrame:
+    stated_type = F.get_json_object(F.col("content").cast("string"), "$.exportType")
+    return markers.select(
+        _percent_decoded(F.substring_index("path", "/", -4)).alias("object_key"),
+        F.col("modificationTime").alias("event_time"),
+        F.coalesce(stated_type, F.lit(export_type)).alias("export_type"),
+    )
+
+
 def _export_id(name_in_uri: Column) -> Column:
     """Undo the encoding of the URI, and then that of `path_name`."""
     return F.when(name_in_uri == _EMPTY_ID, "").otherwise(_percent_decoded(_percent_decoded(name_in_uri)))

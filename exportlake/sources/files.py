@@ -24,6 +24,11 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """`path` in a form that does not depend on the working folder."""
+        given = self._path(path)
+        return path if given.isAbsolute() else self._system.makeQualified(given).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -1,7 +1,7 @@
 """Jobs that rerun a table's reports whenever one of its exports finishes.
 
 They read a stream of object-created notices (`object_key`, `event_time`, `export_type`), from an
-event queue or from `ExportRoot.notices`. All exports that a batch announces are reported together.
+event queue or from `ExportRoot.notice_stream`. All exports that a batch announces are reported together.
 """
 
 from __future__ import annotations

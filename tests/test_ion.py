@@ -48,6 +48,7 @@ READABLE = [
     ('{Item:7,other:[],Item:{price:2}}', None, "2"),
     ('{Item:{promo:{name:"inner",price:5.},Name:"other case",thumb:{{ab//+=}}}}', None, None),
     ("{Item:{deep:" + "[{a:" * 40 + "1" + "}]" * 40 + ",at:2025-01-01T,kind:'sym',price:3}}", None, "3"),
+    ("{Item:{history:[1.,{at:2d3,price:9.}],'sizes':{eu:'set'::[38,39]},'price':4.}}", None, "4"),
     ("{Item:{}}", None, None),
     ('{Item:{name:"' + 'long \\"' * 50_000 + '"}}', 'long "' * 50_000, None),
 ]

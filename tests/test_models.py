@@ -15,7 +15,7 @@ from exportlake.sizing import control_frame
 from exportlake.sources.datasets import load
 from exportlake.tables import CATEGORIES
 from tests.small_shop import line, order, order_table
-from tests.support import assert_same_rows, of_query, rows_of
+from tests.support import assert_same_rows, of_query, rows_of, settings
 
 
 @pytest.fixture
@@ -131,6 +131,14 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert len(hits) >= 1.5 * baseline_hits
 
 
+def test_recommendations_depend_neither_on_later_orders_nor_on_row_order(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    earlier = reports.order_lines(shop_before(spark, data_dir, models.HELD_OUT_FROM))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        blind = recommendations.recommend(earlier.repartition(5), load(spark, data_dir, "item_catalog"))
+    assert_same_rows(blind, models.recommend_items(spark, data_dir))
+
+
 @of_query("recommend_items")
 def test_every_customer_gets_new_catalog_items_while_there_are_any(spark, answer, data_dir):
     before, _ = purchases_around_cutoff(spark, data_dir)

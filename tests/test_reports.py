@@ -19,6 +19,7 @@ from tests.support import assert_same_rows
 
 INSERTS = [change(1, None, row) for row in ROWS]
 EDITS = [change(2, line("o1", "i1", 2), line("o1", "i1", 4)), change(2, line("o2", "i2", 3), None)]
+# The address is made up for the test.
 NEW_EMAIL = [change(3, ROWS[0], customer("c1", "Ada", "ada@example.org"))]
 
 

@@ -87,7 +87,7 @@ def merge_for_day(changes: DataFrame, base: DataFrame, day: date) -> DataFrame:
     versions = base.unionByName(changes.select("pk", "sk", "new_image.*"))
     candidates = stage_if_large(entities.orders(versions, day=day))
     wanted_ids = candidates.select(F.explode(F.array("order_id", "customer_id")).alias("id"))
-    if sizing.is_small(versions) or not sizing.fits_broadcast(wanted_ids):
+    if sizing.is_small(versions) or not sizing.keys_fit_broadcast(wanted_ids):
         return merge(changes, CUSTOMER_ORDER, base, reused=True)
 
     own_id = F.when(entities.is_a(CUSTOMER), F.col("customer_id")).otherwise(F.col("order_id"))

@@ -87,7 +87,7 @@ def lookup(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "i
     Small `details` are broadcast; otherwise hot keys are salted. `how` is inner, left, left_semi
     or left_anti.
     """
-    if sizing.is_small(details):
+    if sizing.table_fits_broadcast(details):
         return rows.join(F.broadcast(details), list(on), how)
     return HotKeys(rows, on).join(rows, details, how)
 
@@ -122,7 +122,7 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop rows that a later join to `keys` would drop anyway, if that takes no shuffle."""
-    if sizing.is_small(rows) or not sizing.fits_broadcast(keys):
+    if sizing.is_small(rows) or not sizing.keys_fit_broadcast(keys):
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
 
@@ -135,7 +135,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if sizing.is_small(rows):
         kept = rows.join(keys if sizing.is_small(keys) else keys.distinct(), keys.columns, how)
-    elif sizing.fits_broadcast(keys):
+    elif sizing.keys_fit_broadcast(keys):
         kept = rows.join(F.broadcast(keys), keys.columns, how)
     else:
         kept = HotKeys(rows, keys.columns).join(rows, keys.distinct(), how)

@@ -15,7 +15,7 @@ from exportlake.functions.lines import line_amount, line_struct
 from exportlake.functions.times import parse_instant
 from exportlake.operators import entities, joins
 from exportlake.operators.entities import Entities
-from exportlake.staging import stage
+from exportlake.staging import stage_if_large
 from exportlake.tables import ORDER, TOTAL
 
 DAILY_EARNINGS = "daily_earnings"
@@ -42,7 +42,7 @@ def top_orders(shop: Entities) -> DataFrame:
 
 def order_reports(shop: Entities) -> dict[str, DataFrame]:
     """`daily_earnings` and `top_orders` by name, sharing one join of orders and lines."""
-    totals = stage(_totals_by_customer_id(shop))
+    totals = stage_if_large(_totals_by_customer_id(shop))
     buyers = joins.narrowed_to(shop.customers, totals.select(*shop.scope, "customer_id"))
     return {
         DAILY_EARNINGS: _sum_by_day(totals, shop),

@@ -1,4 +1,8 @@
-"""Size checks that decide between two exact ways of doing the same work."""
+"""Size checks that decide between two exact ways of doing the same work.
+
+PySpark has no public access to the sizes that Spark takes from file listings, so `estimated_bytes` and
+`is_small` ask the JVM's plan for them. Neither runs a job.
+"""
 
 from __future__ import annotations
 
@@ -18,17 +22,23 @@ MAX_CONTROL_ROWS = 100_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and costs no job."""
+    """The optimizer's estimate of the size of `rows`. It is far too high for a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take all of `rows`, so that probing them would cost more than it saves."""
-    limit = int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(8 * MIB)))
-    return estimated_bytes(rows) < limit
+    """Whether one task could read each input of `rows`, so that a probe would cost more than it saves."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    limit = _small_bytes(rows.sparkSession)
+    return all(int(inputs.apply(index).stats().sizeInBytes()) < limit for index in range(inputs.size()))
+
+
+def table_fits_broadcast(rows: DataFrame) -> bool:
+    """The check by which Spark itself would broadcast `rows`, with a slightly lower limit."""
+    return estimated_bytes(rows) < _small_bytes(rows.sparkSession)
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
+def keys_fit_broadcast(keys: DataFrame) -> bool:
     """Whether a list of keys may be broadcast. A job measures it, since keys compress too well to guess."""
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * (len(keys.columns) + 1)
     (measured,) = keys.agg(F.sum(row_bytes)).first()
@@ -45,8 +55,22 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if MIB // 2 < estimated_bytes(rows) < cores * 32 * MIB else rows
 
 
+def by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for writing a folder per value of `column`, with few files in each.
+
+    Rebalancing splits a large folder over several tasks. It would leave all folders of small data
+    to one task, whose time goes into creating files, so those are shared out among the cores.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def control_rows(rows: DataFrame, what: str) -> list[Row]:
-    """Collect a list that grows with the calendar and not with the data, such as exports or days."""
+    """Collect a list that grows with the calendar and not with the data, such as exports or days.
+
+    A list that turns out to be long is an error; it is never cut short.
+    """
     found = rows.take(MAX_CONTROL_ROWS + 1)
     if len(found) > MAX_CONTROL_ROWS:
         raise ValueError(f"More than {MAX_CONTROL_ROWS} {what}; process them in several runs.")
@@ -64,3 +88,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from any plan."""
     nullable = schema.toNullable()
     return spark.createDataFrame(to_arrow_schema(nullable).empty_table(), nullable).limit(0)
+
+
+def _small_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_BYTES_SETTING, str(8 * MIB)))

@@ -43,7 +43,7 @@ def append_changes(
     changes, with `export_id`, of those that have not finished yet.
 
     One Spark job stages the files of all of them. A plan is then written beside the files, and
-    each export's files are moved in before its marker. After a stop, an attempt with a plan is
+    the files are moved in before any marker is written. After a stop, an attempt with a plan is
     carried through and one without is ignored, so no record arrives twice and none is taken back.
     """
     area = root.staging_area(table.name)
@@ -63,10 +63,14 @@ def append_changes(
     attempt.remove()
 
 
-def move_in(root: ExportRoot, staged: str, folder: str, prefix: str = "") -> None:
-    """Move staged files into a folder that readers watch."""
-    new_names = {name: prefix + name.replace(".txt.gz", ".ion.gz") for name in root.files.names_in(staged)}
-    root.files.move_all({f"{staged}/{name}": f"{folder}/{new_name}" for name, new_name in new_names.items()})
+def move_in(root: ExportRoot, prefixes: dict[str, str], folder: str) -> None:
+    """Move the files of staged folders into one that readers watch, each under its folder's prefix."""
+    targets = {
+        f"{staged}/{name}": f"{folder}/{prefix}{name.replace('.txt.gz', '.ion.gz')}"
+        for staged, prefix in prefixes.items()
+        for name in root.files.names_in(staged)
+    }
+    root.files.move_all(targets)
 
 
 def _lines_by_slot(changes: DataFrame, table: KeyValueTable, export_ids: list[str]) -> DataFrame:
@@ -75,20 +79,19 @@ def _lines_by_slot(changes: DataFrame, table: KeyValueTable, export_ids: list[st
         its_changes = changes.where(F.col("export_id") == export_ids[0])
         slotted = sizing.use_all_cores(its_changes).withColumn("slot", F.lit(0))
     else:
-        slots = sizing.control_frame(
-            changes.sparkSession, enumerate(export_ids), "slot int, export_id string"
-        )
-        # Rebalancing keeps every task from writing a small file for every export, and splits large exports.
-        slotted = changes.join(F.broadcast(slots), "export_id").hint("rebalance", "slot")
+        schema = "slot int, export_id string"
+        slots = sizing.control_frame(changes.sparkSession, enumerate(export_ids), schema)
+        slotted = sizing.by_folder(changes.join(F.broadcast(slots), "export_id"), "slot")
     return slotted.select("slot", _line(envelopes.record_envelope(table)))
 
 
-def _carry_through(root: ExportRoot, table: KeyValueTable, staged: str) -> None:
-    planned = root.files.read_json(f"{staged}/{_PLAN_FILE}")["exports"]
-    for slot, (export_id, details) in enumerate(planned):
+def _carry_through(root: ExportRoot, table: KeyValueTable, attempt: str) -> None:
+    """Move in whatever files the attempt still has, then write whatever markers are still missing."""
+    planned = dict(root.files.read_json(f"{attempt}/{_PLAN_FILE}")["exports"])
+    prefixes = {f"{attempt}/files/slot={slot}": f"{path_name(each)}." for slot, each in enumerate(planned)}
+    move_in(root, prefixes, root.change_folder(table))
+    for export_id, details in planned.items():
         if not root.is_finished(table, export_id):
-            prefix = f"{path_name(export_id)}."
-            move_in(root, f"{staged}/files/slot={slot}", root.change_folder(table), prefix)
             root.mark_finished(table, export_id, {"exportType": INCREMENTAL_EXPORT, **details})
 
 

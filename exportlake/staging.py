@@ -58,5 +58,5 @@ def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
-    """`stage`, unless the input is so small that computing `rows` again is quicker than a write."""
+    """`stage`, unless its inputs are so small that computing `rows` again is quicker than a write."""
     return rows if sizing.is_small(rows) else stage(rows)

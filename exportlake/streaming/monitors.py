@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from exportlake import sizing
 from exportlake.functions import images, times
 from exportlake.functions.lines import line_amount
 from exportlake.operators import joins, writes
@@ -101,7 +102,8 @@ class LineMatches(StreamJob):
         orders = nearby.where(is_a(ORDER)).select(
             "order_id", "customer_id", F.col("write_time").alias("order_write_time")
         )
-        self.matches.replace_folders(self._matched(lines, orders), line_days, batch_id)
+        matched = sizing.by_folder(self._matched(lines, orders), "write_date")
+        self.matches.replace_folders(matched, line_days, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("write_date")
@@ -163,7 +165,7 @@ class WriteBursts(StreamJob):
             oldest = min(unseen.days) - ceil(self.pause / times.DAY) * times.DAY
             open_days = [day for day in stored.values if date.fromisoformat(day) >= oldest]
             spans = spans.unionByName(stored.read(open_days).drop("last_date"))
-        self.runs.replace_folders(self._joined(spans), open_days, batch_id)
+        self.runs.replace_folders(sizing.by_folder(self._joined(spans), "last_date"), open_days, batch_id)
 
     def result(self) -> DataFrame:
         bursts = self.runs.read().where("writes >= 2")

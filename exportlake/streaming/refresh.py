@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from exportlake import sizing
 from exportlake.functions import object_keys, times
-from exportlake.operators import changes, entities, envelopes, inventory, reports
+from exportlake.operators import changes, envelopes, inventory, reports
 from exportlake.operators.entities import Entities
 from exportlake.operators.joins import union_all
 from exportlake.operators.reports import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER
@@ -27,7 +27,7 @@ from exportlake.sources.export_root import ExportRoot
 from exportlake.sources.quarantine import accepted, rejected
 from exportlake.sources.report_store import ReportStore
 from exportlake.sources.stored_table import StoredTable
-from exportlake.staging import stage
+from exportlake.staging import stage_if_large
 from exportlake.streaming.change_files import DecodedChangeFiles
 from exportlake.streaming.job import StreamJob
 from exportlake.tables import FULL_EXPORT, INCREMENTAL_EXPORT, ITEM, TABLES, TOTAL, KeyValueTable
@@ -161,7 +161,7 @@ class SnapshotRefresh(ReportRefresh):
             counts = days.select("export_id").join(reports.item_count(rows, "export_id"), "export_id", "left")
             return {ITEM_COUNT: counts.fillna(0)}
         shop = Entities.of_table(rows, scope=["export_id"])
-        chosen = stage(shop.orders.join(F.broadcast(days), days.columns, "left_semi"))
+        chosen = stage_if_large(shop.orders.join(F.broadcast(days), days.columns, "left_semi"))
         return reports.order_reports(shop.with_orders(chosen))
 
     def quarantined(self, table: KeyValueTable) -> DataFrame:
@@ -188,9 +188,9 @@ class ChangeRefresh(ReportRefresh):
             return {ITEM_COUNT: count.withColumn("export_id", F.explode(F.lit(list(due))))}
 
         days = self.report_days(due)
-        new_images = envelopes.unwrap_changes(records, table).select("new_image.*")
-        chosen = stage(entities.orders(new_images).join(F.broadcast(days), "order_date", "left_semi"))
-        by_day = reports.order_reports(Entities.of_table(new_images).with_orders(chosen).distinct())
+        shop = Entities.of_table(envelopes.unwrap_changes(records, table).select("new_image.*"))
+        chosen = stage_if_large(shop.orders.join(F.broadcast(days), "order_date", "left_semi"))
+        by_day = reports.order_reports(shop.with_orders(chosen).distinct())
         return {name: rows.join(F.broadcast(days), "order_date") for name, rows in by_day.items()}
 
     def quarantined(self, table: KeyValueTable) -> DataFrame:

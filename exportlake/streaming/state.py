@@ -54,7 +54,7 @@ class DistinctLog:
         if stored is not None and stored.batch_id != batch_id:
             days = sizing.control_rows(dated.select("write_date").distinct(), "days in a batch")
             unseen = unseen.subtract(self._merge_crowded_days(stored).read(day for (day,) in days))
-        added = self._table.append(unseen.hint("rebalance", "write_date"), batch_id).additions()
+        added = self._table.append(sizing.by_folder(unseen, "write_date"), batch_id).additions()
         return Arrivals(added.read(), [date.fromisoformat(day) for day in added.values])
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ class DistinctLog:
         crowded = [day for day, folders in Counter(stored.values).items() if folders >= self._merge_after]
         if not crowded:
             return stored
-        return self._table.replace_folders(stored.read(crowded).hint("rebalance", "write_date"))
+        return self._table.replace_folders(sizing.by_folder(stored.read(crowded), "write_date"))
 
 
 class Replica:

@@ -82,20 +82,22 @@ def order_line_facts(shop: Entities) -> DataFrame:
 
 
 def order_documents(rows: DataFrame) -> DataFrame:
-    """Every order row as one nested document with its `total` and sorted `items`."""
+    """Every order row as one nested document with its `total` and sorted `items`.
+
+    Lines without an order are dropped first, so that nothing is gathered but what a document lists.
+    """
     order_rows = rows.where(entities.is_a(ORDER)).select(
         "pk", "sk", "order_id", "customer_id", parse_instant(F.col("date_text")).alias("order_time")
     )
     contents = (
-        entities.lines(rows)
-        .where("order_id IS NOT NULL")
+        joins.with_keys(entities.lines(rows), order_rows.select("order_id"))
         .groupBy("order_id")
         .agg(
             F.sum(line_amount()).alias("total"),
             F.sort_array(F.collect_list(line_struct())).alias("items"),
         )
     )
-    documents = joins.lookup(order_rows, contents, ["order_id"], "left")
+    documents = joins.HotKeys(order_rows, ["order_id"]).join(order_rows, contents, "left")
     items = F.coalesce("items", F.array()).alias("items")
     return documents.select(*order_rows.columns, "total", items)
 

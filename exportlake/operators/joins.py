@@ -48,7 +48,8 @@ class HotKeys:
         """
         if not self.parts_by_hash:
             return rows.withColumn(SALT, F.lit(0))
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._parts()))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return rows.withColumn(SALT, F.pmod(F.hash(*hashable, F.spark_partition_id()), self._parts()))
 
     def replicate(self, details: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key with every `SALT` that `spread` gives to that key."""

@@ -29,6 +29,10 @@ class Files:
         given = self._path(path)
         return path if given.isAbsolute() else self._system.makeQualified(given).toString()
 
+    def uri(self, path: str) -> str:
+        """`path` with its scheme and host, for a library that does not know Spark's default file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -56,24 +60,30 @@ class Files:
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(self.move, targets, targets.values()))
 
-    def read_json(self, path: str) -> dict:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_json(self, path: str, content: dict) -> None:
+    def read_json(self, path: str) -> dict:
+        return json.loads(self.read_bytes(path))
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never over an existing one."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(content).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
 
+    def create_json(self, path: str, content: dict) -> None:
+        self.create(path, json.dumps(content).encode() + b"\n")
+
 
 class NewFolder:
     """A folder with a random name that is made here. The library removes no other kind of path."""

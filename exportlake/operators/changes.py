@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from exportlake import sizing
 from exportlake.functions import images, keys
 from exportlake.operators import entities, joins, writes
-from exportlake.staging import stage, stage_if_large
+from exportlake.staging import scratch_folder, stage, stage_if_large
 from exportlake.tables import CUSTOMER, CUSTOMER_ORDER, ORDER, KeyValueTable
 
 
@@ -73,28 +73,31 @@ def merge(
     if base is None:
         return changed
     declared = base.select(*table.key_columns, *table.image_columns)
-    untouched = joins.without_keys(declared, changes.select(*table.key_columns))
+    untouched = joins.without_keys(declared, changes.select(*table.key_columns), unique=True)
     return untouched.unionByName(changed, allowMissingColumns=True)
 
 
 def merge_for_day(changes: DataFrame, base: DataFrame, day: date) -> DataFrame:
     """Rows of the merged order table, among which are all that the reports of `day` read.
 
-    An order can only end up on `day` if some version of it is dated so. If those orders are few,
-    only the keys that ever had one of their order ids or were one of their customers are merged,
-    and neither input is shuffled. Otherwise this is the whole of `merge`.
+    An order can only end up on `day` if some version of it is dated so. Only the keys that ever had the
+    id of such an order or of its customer are merged, and only once. Besides the scan for that day's
+    orders the base is passed over a single time, and what it holds of other days is dropped as it is read.
     """
-    versions = base.unionByName(changes.select("pk", "sk", "new_image.*"))
-    candidates = stage_if_large(entities.orders(versions, day=day))
-    wanted_ids = candidates.select(F.explode(F.array("order_id", "customer_id")).alias("id"))
-    if sizing.is_small(versions) or not sizing.keys_fit_broadcast(wanted_ids):
+    logged = changes.select("pk", "sk", "new_image.*")
+    versions = base.unionByName(logged)
+    if sizing.is_small(versions):
         return merge(changes, CUSTOMER_ORDER, base, reused=True)
 
-    own_id = F.when(entities.is_a(CUSTOMER), F.col("customer_id")).otherwise(F.col("order_id"))
-    related = versions.join(F.broadcast(wanted_ids), own_id == F.col("id"), "left_semi")
-    related_keys = stage(related.select("pk", "sk"))
-    their_changes, their_rows = (joins.narrowed_to(rows, related_keys) for rows in (changes, base))
-    return stage(merge(their_changes, CUSTOMER_ORDER, their_rows))
+    own_id = F.when(entities.is_a(CUSTOMER), F.col("customer_id")).otherwise(F.col("order_id")).alias("id")
+    with scratch_folder(base.sparkSession) as scratch:
+        ids = entities.orders(versions, day=day).select(F.explode(F.array("order_id", "customer_id")).alias("id"))
+        ids = stage(ids.dropna().distinct(), scratch)
+        their_rows = stage(joins.with_keys(base.select("*", own_id), ids).drop("id"), scratch)
+        logged_keys = joins.with_keys(logged.select("pk", "sk", own_id), ids).drop("id")
+        their_keys = stage(logged_keys.union(their_rows.select("pk", "sk")), scratch)
+        their_changes = stage(joins.with_keys(changes.drop("old_image"), their_keys), scratch)
+        return stage(merge(their_changes, CUSTOMER_ORDER, their_rows))
 
 
 def rollback(changes: DataFrame, table: KeyValueTable, base: DataFrame, instant: datetime) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -38,6 +38,11 @@ def is_dated(day: date) -> Column:
     return F.col("date_text").startswith(day.isoformat())
 
 
+def is_dated_within(days: Collection[date]) -> Column:
+    """A test that reaches the scan as `is_dated` does, and that every row of those `days` passes."""
+    return F.col("date_text").between(f"{min(days)}", f"{max(days)}T24") if days else F.lit(False)
+
+
 def customers(rows: DataFrame, *keep: str | Column) -> DataFrame:
     """The customers among rows of the order table, after the columns to `keep`."""
     return rows.where(is_a(CUSTOMER)).select(*keep, *CUSTOMER_COLUMNS)
@@ -107,7 +112,7 @@ class Entities:
     def with_orders(self, chosen: DataFrame) -> Entities:
         """Only the `chosen` orders, which are read several times and so should be staged.
 
-        If they are few, the lines of other orders are dropped before any shuffle.
+        Nearly all lines of other orders are dropped before any shuffle.
         """
         their_lines = joins.narrowed_to(self.lines, chosen.select(*self.scope, "order_id"))
         return replace(self, orders=chosen, lines=their_lines)

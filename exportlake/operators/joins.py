@@ -21,6 +21,7 @@ SALT = "salt"
 
 _PROBED_SHARE = 0.01
 _FEWEST_PROBED_ROWS = 20
+_BYTES_PER_FILTER_WORD = 32
 
 
 class HotKeys:
@@ -111,21 +112,36 @@ def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Da
         arranged.unpersist()
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`rows` whose key is not in `keys`. Few keys are broadcast, and `rows` is then not shuffled."""
-    return _filtered(rows, keys, "left_anti")
+def without_keys(rows: DataFrame, keys: DataFrame, unique: bool = False) -> DataFrame:
+    """`rows` whose key is not in `keys`. Few keys are broadcast, and `rows` is then not shuffled.
+
+    If the key is `unique` in `rows`, they need not be probed for hot keys.
+    """
+    return _filtered(rows, keys, "left_anti", unique)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """`rows` whose key is in `keys`. Few keys are broadcast, and `rows` is then not shuffled."""
-    return _filtered(rows, keys, "left_semi")
+def with_keys(rows: DataFrame, keys: DataFrame, unique: bool = False) -> DataFrame:
+    """`rows` whose key is in `keys`, found as in `without_keys`. Few of the others are ever shuffled."""
+    return _filtered(rows, keys, "left_semi", unique)
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that a later join to `keys` would drop anyway, if that takes no shuffle."""
-    if sizing.is_small(rows) or not sizing.keys_fit_broadcast(keys):
+    """Drop, without a shuffle, nearly all of the rows that a later join to `keys` would drop anyway.
+
+    The keys become a Bloom filter that fits the broadcast limit by construction: each sets three bits in
+    one of a fixed number of words. More keys only let more of the other rows through, about one in a
+    hundred at ten million keys. The rows of one key stay or go together.
+    """
+    words = sizing.broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD
+    if sizing.is_small(rows) or words < 1:
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word, one = F.pmod(digest, F.lit(words)), F.lit(1).cast("long")
+    places = (F.shiftrightunsigned(digest, shift).cast("int") for shift in (46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    bloom = keys.groupBy(word).agg(F.bit_or(bits)).toDF("filter_word", "filter_bits")
+    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -133,11 +149,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def _filtered(rows: DataFrame, keys: DataFrame, how: str, unique: bool) -> DataFrame:
+    on = keys.columns
     if sizing.is_small(rows):
-        kept = rows.join(keys if sizing.is_small(keys) else keys.distinct(), keys.columns, how)
-    elif sizing.keys_fit_broadcast(keys):
-        kept = rows.join(F.broadcast(keys), keys.columns, how)
-    else:
-        kept = HotKeys(rows, keys.columns).join(rows, keys.distinct(), how)
+        return rows.join(keys if sizing.is_small(keys) else keys.distinct(), on, how).select(rows.columns)
+    if sizing.keys_fit_broadcast(keys):
+        return rows.join(F.broadcast(keys), on, how).select(rows.columns)
+    if how == "left_semi":
+        rows = narrowed_to(rows, keys)
+    kept = rows.join(keys.distinct(), on, how) if unique else HotKeys(rows, on).join(rows, keys.distinct(), how)
     return kept.select(rows.columns)

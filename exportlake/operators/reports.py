@@ -37,17 +37,13 @@ def order_totals(shop: Entities) -> DataFrame:
 
 def top_orders(shop: Entities) -> DataFrame:
     """Each day's most expensive order, with its customer and its sorted `items`."""
-    return _top_of_each_day(_totals_by_customer_id(shop), shop)
+    return _top_of_each_day(stage_if_large(_totals_by_customer_id(shop)), shop)
 
 
 def order_reports(shop: Entities) -> dict[str, DataFrame]:
     """`daily_earnings` and `top_orders` by name, sharing one join of orders and lines."""
     totals = stage_if_large(_totals_by_customer_id(shop))
-    buyers = joins.narrowed_to(shop.customers, totals.select(*shop.scope, "customer_id"))
-    return {
-        DAILY_EARNINGS: _sum_by_day(totals, shop),
-        TOP_ORDER: _top_of_each_day(totals, replace(shop, customers=buyers)),
-    }
+    return {DAILY_EARNINGS: _sum_by_day(totals, shop), TOP_ORDER: _top_of_each_day(totals, shop)}
 
 
 def most_expensive(totals: DataFrame) -> DataFrame:
@@ -117,7 +113,9 @@ def _top_of_each_day(totals: DataFrame, shop: Entities) -> DataFrame:
     # Only a customer's best order of the day can win, so however many orders one customer has,
     # a single one per day reaches the join on the customer.
     contenders = _best(totals, [*day, "customer_id"], ["order_id"])
-    named = contenders.join(_customer_names(shop), [*shop.scope, "customer_id"])
+    customer = [*shop.scope, "customer_id"]
+    buyers = replace(shop, customers=joins.narrowed_to(shop.customers, totals.select(customer)))
+    named = contenders.join(_customer_names(buyers), customer)
     ties = ["order_id", "customer_id", "customer_name"]
     winners = _best(_once_per_customer_row(named, shop), day, ties)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,5 +33,6 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
 def side_by_side(spark: SparkSession, work: Callable, subjects: Iterable) -> list:
     """Do `work` for each of a few independent subjects, letting their jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), each) for each in subjects]
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(work), each) for each in subjects]
         return [future.result() for future in started]

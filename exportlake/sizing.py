@@ -1,7 +1,7 @@
 """Size checks that decide between two exact ways of doing the same work.
 
-PySpark has no public access to the sizes that Spark takes from file listings, so `estimated_bytes` and
-`is_small` ask the JVM's plan for them. Neither runs a job.
+PySpark has no public access to the sizes that Spark takes from file listings, so `estimated_bytes`,
+`is_small` and `longest_split_bytes` ask the JVM's plan for them. None of them runs a job.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,12 @@ def is_small(rows: DataFrame) -> bool:
     return all(int(inputs.apply(index).stats().sizeInBytes()) < limit for index in range(inputs.size()))
 
 
+def longest_split_bytes(scan: DataFrame) -> int:
+    """The size of the largest file, or part of a file, that a plain scan of some files gives to one task."""
+    # Spark hands splits out from the longest down.
+    return scan._jdf.queryExecution().toRdd().partitions()[0].files()[0].length()
+
+
 def table_fits_broadcast(rows: DataFrame) -> bool:
     """The check by which Spark itself would broadcast `rows`, with a slightly lower limit."""
     return estimated_bytes(rows) < _small_bytes(rows.sparkSession)
@@ -42,17 +48,21 @@ def keys_fit_broadcast(keys: DataFrame) -> bool:
     """Whether a list of keys may be broadcast. A job measures it, since keys compress too well to guess."""
     row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * (len(keys.columns) + 1)
     (measured,) = keys.agg(F.sum(row_bytes)).first()
-    return (measured or 0) <= int(keys.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 * MIB)))
+    return (measured or 0) <= broadcast_bytes(keys.sparkSession)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * MIB)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of few blocks before costly per-row work. A large one is left as it is."""
+def use_all_cores(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Spread an input of few blocks, evenly or `by` a key, before costly work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if MIB // 2 < estimated_bytes(rows) < cores * 32 * MIB else rows
+    return rows.repartition(cores, *by) if MIB // 2 < estimated_bytes(rows) < cores * 32 * MIB else rows
 
 
 def by_folder(rows: DataFrame, column: str) -> DataFrame:

@@ -85,6 +85,35 @@ class Files:
         self.create(path, json.dumps(content).encode() + b"\n")
 
 
+class Journal:
+    """A folder of JSON files that are numbered from 1 without gaps, and never changed."""
+
+    def __init__(self, files: Files, folder: str):
+        self._files = files
+        self._known = 0
+        self.folder = folder
+
+    def last_number(self) -> int:
+        """The number of the newest entry, or 0. A few probes find it, however long the journal is."""
+        number, step = self._known, 1
+        while step:
+            if self._files.exists(self._path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._known = number
+        return number
+
+    def read(self, number: int) -> dict:
+        return self._files.read_json(self._path(number))
+
+    def create(self, number: int, content: dict) -> None:
+        self._files.create_json(self._path(number), content)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}.json"
+
+
 class NewFolder:
     """A folder with a random name that is made here. The library removes no other kind of path."""
 

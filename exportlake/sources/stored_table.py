@@ -21,28 +21,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from exportlake import sizing
-from exportlake.sources.files import Files
+from exportlake.sources.files import Files, Journal
 
 # What Spark calls the folder of rows whose partition value is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
-    """A table at `location`, with one folder per value of the column `by` if that is given."""
-
-    def __init__(self, spark: SparkSession, location: str, by: str | None = None, format: str = "parquet"):
+    """A table at `location`, with one folder per value of the column `by` if that is given.
+
+    Those folders can be divided again by the column `then_by`. `options` go to Spark's file writer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        by: str | None = None,
+        format: str = "parquet",
+        then_by: str | None = None,
+        options: dict[str, object] | None = None,
+    ):
         self.spark = spark
         self.location = location
         self.by = by
         self.format = format
+        self._partitioning = [column for column in (by, then_by) if column]
+        self._options = options or {}
         self._files = Files(spark, location)
+        self._manifests = Journal(self._files, f"{location}/manifests")
 
     def current(self) -> Version | None:
         """The newest complete version, or None if the table was never written."""
-        names = self._files.names_in(f"{self.location}/manifests")
-        if not names:
-            return None
-        return Version(self, **self._files.read_json(f"{self.location}/manifests/{names[-1]}"))
+        number = self._manifests.last_number()
+        return Version(self, **self._manifests.read(number)) if number else None
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """The current rows; with `values`, only those in their folders."""
@@ -72,9 +84,10 @@ class StoredTable:
         """Make `rows` the whole table."""
         return self._commit(rows, batch_id, stays=lambda value, written: False)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Version:
-        """Add `rows` to the table."""
-        return self._commit(rows, batch_id, stays=lambda value, written: True)
+    def append(self, rows: DataFrame, batch_id: int | None = None, instead_of: Iterable = ()) -> Version:
+        """Add `rows` to the table, and with the same step leave out the folders of the values `instead_of`."""
+        left_out = _as_text(instead_of)
+        return self._commit(rows, batch_id, stays=lambda value, written: value not in left_out)
 
     def replace_folders(self, rows: DataFrame, values: Iterable = (), batch_id: int | None = None) -> Version:
         """Replace the folders that `rows` fall into, and those of `values` even if none does."""
@@ -101,12 +114,12 @@ class StoredTable:
             "kept": [folder for folder in earlier if stays(_value_of(folder), written_values)],
             "written": written,
         }
-        self._files.create_json(f"{self.location}/manifests/{number:08d}.json", manifest)
+        self._manifests.create(number, manifest)
         return Version(self, **manifest)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         path = f"{self.location}/{folder}"
-        rows.write.save(path, self.format, partitionBy=self.by)
+        rows.write.save(path, self.format, partitionBy=self._partitioning, **self._options)
         if self.by is None:
             return [folder]
         return [f"{folder}/{name}" for name in self._files.names_in(path)]
@@ -154,8 +167,9 @@ class Version:
         paths = self.paths(values)
         if not paths:
             return sizing.empty_frame(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", self.table.location)
-        return reader.load(paths, self.table.format).to(schema.toNullable())
+        # Without a base path Spark takes no columns from folder names, so one may be called `commit`.
+        options = {"basePath": self.table.location} if self.table.by else {}
+        return spark.read.load(paths, self.table.format, schema, **options).to(schema.toNullable())
 
 
 def _commit_name(number: int) -> str:

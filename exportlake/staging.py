@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from exportlake.sources.files import Files, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -45,18 +48,44 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is staged inside the block when it ends. Save or consume results before that."""
+    with scratch_folder(spark) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
+
+
 def stage(rows: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Compute `rows` once, as a Parquet table in the shared folder or in `scratch`, and read that.
+    """Compute `rows` once, as a Parquet table, and read that.
 
-    Unlike a cache the table survives lost executors and ends the lineage. Unlike a checkpoint it
-    gives later steps column pruning and true sizes to choose joins by.
+    The table lasts as long as `scratch`, or else as the enclosing `job_scope`, or else until the shared
+    folder is expired. Unlike a cache it survives lost executors and ends the lineage. Unlike a checkpoint
+    it gives later steps column pruning and true sizes to choose joins by.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else work_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _table_folder(rows.sparkSession, scratch))
 
 
 def stage_if_large(rows: DataFrame) -> DataFrame:
     """`stage`, unless its inputs are so small that computing `rows` again is quicker than a write."""
     return rows if sizing.is_small(rows) else stage(rows)
+
+
+def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `compute` returns, and keep none of the tables that it staged on the way."""
+    folder = _table_folder(spark, None)
+    with job_scope(spark):
+        return _written(compute(), folder)
+
+
+def _table_folder(spark: SparkSession, scratch: str | None) -> str:
+    parent = scratch or _job_folder.get()
+    return f"{parent}/{uuid.uuid4().hex}" if parent else work_folder(spark, "stage")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

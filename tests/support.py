@@ -34,6 +34,22 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured_work(spark):
+    """Yields a counter that ends up with the rows that Spark has `read` and `shuffled` inside the block."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def next_stage_id() -> int:
+        spark.range(0, 1, numPartitions=1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head() + 1
+
+    first = next_stage_id()
+    yield work
+    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage_id() - 1)):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def names_with_sql() -> list[str]:
     folder = resources.files(queries) / "sql"
     return [name for name in queries.by_name() if (folder / f"{name}.sql").is_file()]

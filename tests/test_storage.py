@@ -3,15 +3,19 @@
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from exportlake import staging
 from exportlake.plans import maintenance
+from exportlake.session import side_by_side
 from exportlake.sizing import control_frame
 from exportlake.sources.datasets import SCHEMAS, load
 from exportlake.sources.export_root import path_name
+from exportlake.sources.files import Files, Journal
 from exportlake.sources.quarantine import Quarantine
 from exportlake.sources.stored_table import StoredTable
 from exportlake.tables import ITEM
@@ -61,6 +65,36 @@ def test_a_scratch_folder_takes_only_its_own_tables_with_it(spark):
     assert_same_rows(result, [("a", 1)])
 
 
+def test_a_job_keeps_only_its_result_also_of_work_done_side_by_side(spark):
+    def compute():
+        steps.extend(side_by_side(spark, staging.stage, [frame(spark, ("a", 1)), frame(spark, ("b", 2))]))
+        return steps[0].union(steps[1])
+
+    def is_stored(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    steps = []
+    with staging.job_scope(spark):
+        result = staging.staged_result(spark, compute)
+        assert not any(map(is_stored, steps))
+        assert_same_rows(result, [("a", 1), ("b", 2)])
+    assert not is_stored(result)
+
+
+def test_the_newest_of_many_entries_is_found_without_listing_them(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    for number in range(1, 3001):
+        (tmp_path / f"{number:08d}.json").touch()
+    with patch.object(files, "exists", wraps=files.exists) as probe:
+        assert Journal(files, str(tmp_path)).last_number() == 3000
+    assert probe.call_count < 50
+
+
+def test_a_column_may_be_named_like_the_tables_folders(spark, location):
+    rows = frame(spark, ("a", 1)).withColumnRenamed("part", "commit")
+    assert_same_rows(StoredTable(spark, location).replace(rows).read(), [("a", 1)])
+
+
 def test_a_replayed_batch_is_written_once(spark, location):
     table = StoredTable(spark, location)
     for batch_id in (0, 1, 1):

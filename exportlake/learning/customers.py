@@ -37,7 +37,7 @@ def segments(shop: Entities, day: date, count: int = 5, seed: int = 0) -> DataFr
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
 
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(points)
+    model = KMeans(k=count, seed=seed, maxIter=300).fit(points)
     spending = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(spending).index(each) for each in spending])
     return model.transform(points).select(*customers.columns, F.get(numbers, "prediction").alias("segment"))
@@ -54,7 +54,7 @@ def repeat_purchases(orders: DataFrame, cutoff: date, horizon: timedelta = timed
     known, returned = examples.agg(F.count("*"), F.count_if("ordered_again")).first()
     if 0 < returned < known:
         labelled = examples.withColumn("label", F.col("ordered_again").cast("double"))
-        customers = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled).transform(customers)
+        customers = LogisticRegression(regParam=0.01).fit(labelled).transform(customers)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((returned + 1) / (known + 2))

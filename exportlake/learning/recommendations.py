@@ -12,8 +12,6 @@ from exportlake.staging import stage
 
 # The shelf that holds the whole catalog. Every other shelf is a family, whose number is not negative.
 _WHOLE_CATALOG = -1
-# Recommendations gain little from the last passes that families would need to settle fully.
-_SETTLED_SHARE = 0.7
 # A customer who bought much reaches far down a shelf. That stretch is cut into pieces of this length.
 _SLOTS_PER_PIECE = 1024
 
@@ -29,7 +27,7 @@ def recommend(purchases: DataFrame, catalog: DataFrame, places: int = 5) -> Data
     shelf. Only those are scored, which is exact and linear in the purchases.
     """
     purchases = stage(purchases.select("customer_id", "order_id", "item_id").dropna())
-    sold = item_graph.families(Baskets.of_lines(purchases), settled_share=_SETTLED_SHARE)
+    sold = item_graph.families(Baskets.of_lines(purchases))
     slots = stage(_shelve(catalog, sold))
     bought = stage(purchases.select("customer_id", "item_id").distinct())
     of_shelves = joins.lookup(bought, sold, ["item_id"]).select("customer_id", _both_shelves())

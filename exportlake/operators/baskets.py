@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from exportlake import sizing
 from exportlake.operators import joins, ordered
 from exportlake.staging import scratch_folder, stage
 
@@ -15,6 +16,7 @@ LARGE_BASKET = 128
 # So many of an item's largest baskets are not expanded when its neighbours are counted. Each costs a
 # lookup for every neighbour that the item has elsewhere.
 _SPARED_FOR_NEIGHBOURS = 4
+_SETS_PER_STRIP = 128
 
 
 @dataclass(frozen=True)
@@ -64,33 +66,41 @@ class Baskets:
     def neighbour_counts(self) -> DataFrame:
         """Per `item`, the exact number of other items with which it shares a basket.
 
-        The members of its largest baskets are counted from those baskets' sizes, without being listed.
+        Pairs are listed, each once, only if they meet in a small basket and in no large one. Neighbours in
+        large baskets are counted without being listed.
         """
-        spared = self._largest_of_each_item(self.members, _SPARED_FOR_NEIGHBOURS)
-        met = self._meetings(self.members, spared, "item != partner")
-        counts = met.where("looked_up = 0").select("item", F.lit(1).alias("others"))
-        if spared is not None:
-            counts = counts.unionByName(self._others_in(spared))
-        return counts.groupBy("item").agg(F.sum("others").alias("neighbours"))
+        small = self.members.where(F.col("size") <= LARGE_BASKET).select("basket", "item")
+        pairs = small.join(small.toDF("basket", "partner"), "basket").where("item < partner").drop("basket").distinct()
+        counts = []
+        if self.largest > LARGE_BASKET:
+            large, pairs = self._distinct_large_baskets(), stage(pairs)
+            offered = joins.lookup(pairs, large.select("item", "basket"), ["item"])
+            covered = offered.join(large.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_semi")
+            pairs = joins.without_keys(pairs, stage(covered.select(pairs.columns)), unique=True)
+            counts.append(self._neighbours_within(large))
+        counts.append(pairs.select(F.explode(F.array("item", "partner")).alias("item"), F.lit(1).alias("others")))
+        return joins.union_all(counts).groupBy("item").agg(F.sum("others").alias("neighbours"))
+
+    def _distinct_large_baskets(self) -> DataFrame:
+        """The members of large baskets, of which identical ones count as one."""
+        large = self.members.where(F.col("size") > LARGE_BASKET)
+        kept = _twins(large, "basket", "item").where("basket = twin").select("basket")
+        return stage(joins.lookup(large, kept, ["basket"], "left_semi"))
 
-    def _others_in(self, spared: DataFrame) -> DataFrame:
-        """For each of an item's `spared` baskets, the `others` that are in none of its larger ones.
+    def _neighbours_within(self, large: DataFrame) -> DataFrame:
+        """Per `item`, the `others` that are in one of its `large` baskets.
 
-        That depends only on which baskets these are, so it is worked out once for all items alike.
+        Items that are in just the same of these have the same neighbours. So one stands for all, with their
+        number as its `weight`, and a few baskets of any size shrink to a few members.
         """
-        larger = F.collect_list("basket").over(_largest_first().rowsBetween(Window.unboundedPreceding, -1))
-        steps = stage(spared.withColumn("larger", larger))
-        comparisons = steps.select("basket", "larger").distinct().withColumn("other", F.explode("larger"))
-        large = self.members.where(F.col("size") > LARGE_BASKET)
-        overlaps = (
-            joins.lookup(large, comparisons, ["basket"])
-            .join(large.selectExpr("basket AS other", "item"), ["other", "item"], "left_semi")
-            .groupBy("basket", "larger")
-            .agg(F.count_distinct("item").alias("counted"))
-        )
-        # In an item's largest basket only the item itself is not new.
-        others = (F.col("size") - F.coalesce("counted", F.lit(1))).alias("others")
-        return joins.lookup(steps, overlaps, ["basket", "larger"], "left").select("item", others)
+        twins = _twins(large, "item", "basket")
+        weights = twins.where("item = twin").select("item", "weight")
+        members = stage(joins.lookup(large, weights, ["item"]))
+        spared = self._largest_of_each_item(members.drop("weight"), _SPARED_FOR_NEIGHBOURS)
+        met = stage(self._meetings(members.drop("weight"), spared, "item != partner").where("looked_up = 0"))
+        elsewhere = joins.lookup(met, weights.toDF("partner", "others"), ["partner"]).select("item", "others")
+        per_twin = elsewhere.unionByName(_others_in(spared, members)).groupBy("item").agg(F.sum("others"))
+        return joins.lookup(twins, stage(per_twin.toDF("twin", "others")), ["twin"]).select("item", "others")
 
     def _largest_of_each_item(self, members: DataFrame, how_many: int) -> DataFrame | None:
         """Each item's memberships in its largest baskets, among the large; None if none is large."""
@@ -129,12 +139,41 @@ def _largest_first() -> WindowSpec:
     return Window.partitionBy("item").orderBy(F.desc("size"), "basket")
 
 
+def _twins(members: DataFrame, subject: str, content: str) -> DataFrame:
+    """Each `subject` with the least one that has just the same `content`, its `twin`, and their `weight`."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), content)).alias(half) for half in ("high", "low")))
+    digests = stage(members.groupBy(subject).agg(digest.alias("digest")))
+    alike = digests.groupBy("digest").agg(F.min(subject).alias("twin"), F.count("*").alias("weight"))
+    return stage(joins.HotKeys(digests, ["digest"]).join(digests, alike).drop("digest"))
+
+
+def _others_in(spared: DataFrame, members: DataFrame) -> DataFrame:
+    """For each of an item's `spared` baskets, the `others` that are in none of its larger ones.
+
+    That depends only on which baskets these are, so it is worked out once for all items alike.
+    """
+    larger = F.collect_list("basket").over(_largest_first().rowsBetween(Window.unboundedPreceding, -1))
+    steps = stage(spared.withColumn("larger", larger))
+    comparisons = steps.select("basket", "larger").distinct().withColumn("other", F.explode("larger"))
+    overlaps = (
+        joins.lookup(members, comparisons, ["basket"])
+        .join(members.selectExpr("basket AS other", "item"), ["other", "item"], "left_semi")
+        .select("basket", "larger", "item", "weight")
+        .distinct()
+        .groupBy("basket", "larger")
+        .agg(F.sum("weight").alias("counted"))
+    )
+    # In an item's largest basket only the item itself is not new.
+    others = (F.col("size") - F.coalesce("counted", F.lit(1))).alias("others")
+    return joins.lookup(steps, overlaps, ["basket", "larger"], "left").select("item", others)
+
+
 def pair_lifts(baskets: Baskets, min_orders: int) -> DataFrame:
     """The frequent pairs by id, with `lift`: how much more often they meet than chance would have it."""
-    pairs = baskets.frequent_pairs(min_orders)
-    for number, side in (("item", "one"), ("partner", "other")):
+    pairs = stage(baskets.frequent_pairs(min_orders))
+    for number, side in (("partner", "other"), ("item", "one")):
         described = baskets.items.selectExpr(f"item AS {number}", f"struct(item_id, orders) AS {side}")
-        pairs = pairs.join(described, number)
+        pairs = joins.lookup(pairs, described, [number])
     a, b = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
         a.item_id.alias("item_a"),
@@ -149,10 +188,10 @@ def pair_lifts(baskets: Baskets, min_orders: int) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_orders: int) -> DataFrame:
     """Every set of two or more items that at least `min_orders` baskets contain, of any size.
 
-    Sets grow by one item per level. A candidate is two frequent sets that overlap in all but their
-    ends, and it is counted by looking its new item up in the baskets that have the rest. Sets are
-    kept rarest item first, so a best seller ends many candidates but starts few. No basket and no
-    list of items is ever gathered in one place.
+    Sets grow by one item per level. A candidate is two frequent sets that differ in their last item only,
+    and it is counted by looking its new item up in the baskets that have the rest. Sets are kept rarest
+    item first, so a best seller ends many sets but is the common start of few. No basket and no list of
+    items is ever gathered in one place.
     """
     with scratch_folder(baskets.members.sparkSession) as scratch:
         pairs = baskets.frequent_pairs(min_orders)
@@ -161,8 +200,7 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> DataFrame:
         singles = baskets.members.select("basket", F.array("item").alias("items"))
         occurrences = stage(_extended(singles, _split_off_last(levels[0], "items"), baskets), scratch)
         while not levels[-1].isEmpty():
-            tails = levels[-1].selectExpr("items", "slice(items, 2, size(items)) AS overlap")
-            candidates = tails.join(_split_off_last(levels[-1], "overlap"), "overlap").drop("overlap")
+            candidates = stage(_candidates(levels[-1], len(levels) + 1), scratch)
             occurrences = stage(_extended(occurrences, candidates, baskets), scratch)
             counted = occurrences.groupBy("items").agg(F.count("*").alias("order_count"))
             levels.append(stage(counted.where(F.col("order_count") >= min_orders), scratch))
@@ -176,6 +214,27 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> DataFrame:
         )
 
 
+def _candidates(sets: DataFrame, size: int) -> DataFrame:
+    """Frequent `items` of `size`, each with a further `item` that leaves every subset of that size frequent.
+
+    The sets with one start are cut into strips, so that no task makes more than a bounded number of rows per set.
+    """
+    ends = _split_off_last(sets, "start")
+    crowds = ends.groupBy("start").agg(F.ceil(F.count("*") / _SETS_PER_STRIP).alias("strips"))
+    ends = joins.HotKeys(ends, ["start"]).join(ends, crowds)
+    own = ends.select("start", F.pmod(F.xxhash64("item"), "strips").alias("strip"), F.col("item").alias("end"))
+    every = ends.select("start", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"), "item")
+    # The inputs are far smaller than the result, so adaptive execution would leave them to few tasks.
+    tasks, strip = sizing.shuffle_partitions(sets.sparkSession), ["start", "strip"]
+    paired = own.repartition(tasks, *strip).join(every.repartition(tasks, *strip), strip).where("end < item")
+
+    grown = paired.select(F.array_append("start", F.col("end")).alias("items"), "item")
+    for left_out in range(size - 1):
+        subset = F.array_append(F.array_remove("items", F.col("items")[left_out]), F.col("item"))
+        grown = grown.withColumn("subset", subset).join(sets.selectExpr("items AS subset"), "subset", "left_semi")
+    return grown.select("items", "item")
+
+
 def _split_off_last(sets: DataFrame, rest: str) -> DataFrame:
     return sets.selectExpr(f"slice(items, 1, size(items) - 1) AS {rest}", "element_at(items, -1) AS item")
 

@@ -6,6 +6,8 @@ from its neighbours is summed per basket and passed back, so a pass is linear in
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from exportlake.operators.baskets import Baskets
 from exportlake.staging import scratch_folder, stage
 
 _MAX_SOLVER_PASSES = 200
+_MAX_FAMILY_PASSES = 1000
 # If all items moved at once, two that share a basket would swap families for ever.
-_ONE_IN_SO_MANY_WAITS = 4
+_MOST_MOVING_SHARE = 0.75
+# Votes are summed as whole millionths, which makes every sum independent of the order of its terms.
+_UNITS_PER_VOTE = 1_000_000
 
 
 def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -70,39 +75,40 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 5e-4)
     raise ArithmeticError(f"PageRank did not settle in {_MAX_SOLVER_PASSES} passes.")
 
 
-def families(
-    baskets: Baskets, resolution: float = 2.0, settled_share: float = 0.95, max_passes: int = 20
-) -> DataFrame:
+def families(baskets: Baskets, resolution: float = 2.0, start: DataFrame | None = None) -> DataFrame:
     """Every `item` with its `family`, which is named by the number of some item.
 
-    Label propagation that climbs modularity. Each basket votes, for each of its items, for the
-    family most common among its other items. An item joins the family whose votes most exceed what
-    that family's size would bring by chance, times `resolution`, so a best seller does not swallow
-    the catalog. It ends when `settled_share` of the linked items stay where they are.
+    Label propagation that climbs modularity. A basket gives each of its items one vote, shared out among
+    the families of the others, and proposes its most common other family. An item moves to the proposed
+    family whose votes most exceed what that family's size would bring by chance, times `resolution`, so a
+    best seller does not swallow the catalog. The passes end only when no item would gain by a move.
+
+    Items begin alone, or as in `start`: a result for the same baskets, at another resolution for instance.
     """
     links = baskets.members.where("size > 1")
     large_baskets = joins.HotKeys(links, ["basket"])
     with scratch_folder(links.sparkSession) as scratch, joins.repeated_lookup(links, ["item"]) as per_item:
         alone = links.groupBy("item").agg(F.count("*").alias("degree"), F.col("item").alias("family"))
-        state = stage(alone, scratch)
-        item_count, link_count = state.agg(F.count("*"), F.sum("degree")).first()
+        begun = alone if start is None else alone.drop("family").join(start.select("item", "family"), "item")
+        state = stage(begun, scratch)
+        chance = resolution / max(links.count(), 1)
 
-        for pass_no in range(max_passes if item_count else 0):
-            seed = F.lit(f"pass {pass_no}")
+        moving_share, modularity = _MOST_MOVING_SHARE, -math.inf
+        for pass_no in range(_MAX_FAMILY_PASSES):
             volumes = state.groupBy("family").agg(F.sum("degree").alias("volume"))
-            members = per_item(joins.lookup(state.select(alone.columns), volumes, ["family"]))
-            ballots = large_baskets.join(members, _leading_families(members, seed))
-            wishes = _best_families(ballots, resolution / link_count)
+            members = per_item(joins.lookup(state, volumes, ["family"]))
+            wishes = stage(_wishes(members, large_baskets, chance), scratch)
+            restless, reached = wishes.agg(F.count("wish"), F.sum(F.col("gain").cast("decimal(28)"))).first()
+            if not restless:
+                all_items = baskets.items.join(wishes.select("item", "family"), "item", "left")
+                return stage(all_items.withColumn("family", F.coalesce("family", "item")))
 
-            waits = F.pmod(F.xxhash64("item", seed), F.lit(_ONE_IN_SO_MANY_WAITS)) == 0
-            family = F.when(waits, F.col("family")).otherwise(F.col("wish")).alias("family")
-            settled = (F.col("wish") == F.col("family")).alias("settled")
-            state = stage(wishes.select("item", "degree", family, settled), scratch)
-            if state.where("settled").count() >= settled_share * item_count:
-                break
-
-        all_items = baskets.items.join(state.select("item", "family"), "item", "left")
-        return stage(all_items.withColumn("family", F.coalesce("family", "item")))
+            # Each move by itself raises modularity. If it fell, too many items have moved at once.
+            moving_share = moving_share / 2 if reached < modularity else min(2 * moving_share, _MOST_MOVING_SHARE)
+            lot = F.shiftrightunsigned(F.xxhash64("item", F.lit(pass_no)), 32) / (1 << 32)
+            family = F.coalesce(F.when(lot < moving_share, F.col("wish")), "family").alias("family")
+            state, modularity = wishes.select("item", "degree", family), reached
+    raise ArithmeticError(f"The families did not settle in {_MAX_FAMILY_PASSES} passes.")
 
 
 def named_families(members: DataFrame) -> DataFrame:
@@ -115,39 +121,41 @@ def named_families(members: DataFrame) -> DataFrame:
     return named.select("item_id", "community_id", "community_size", F.col("orders").alias("order_count"))
 
 
-def _leading_families(members: DataFrame, seed: Column) -> DataFrame:
-    """Each basket's `first` and `second` most common family. Without any one item, one of them leads."""
-    by_count = Window.partitionBy("basket").orderBy(F.desc("count"), F.xxhash64("family", seed))
+def _wishes(members: DataFrame, large_baskets: joins.HotKeys, chance: float) -> DataFrame:
+    """Each item's `gain` in its own family, and as its `wish` the best proposed one, if that is better."""
+    tallies = members.groupBy("basket", "family", "volume").count()
+    # The volume follows from the family. Joining on it too lets both uses share one aggregation.
+    with_own = members.join(tallies, ["basket", "family", "volume"])
+    ballots = large_baskets.join(with_own, _leading_families(tallies))
+    proposed = F.when(F.col("first.family") == F.col("family"), F.col("second")).otherwise(F.col("first"))
 
-    def placed(number: int) -> Column:
-        return F.max(F.when(F.col("place") == number, F.struct("count", "family", "volume")))
+    def votes(items: Column) -> Column:
+        return F.sum(F.round(items * _UNITS_PER_VOTE / (F.col("size") - 1)).cast("long"))
+
+    def gain(received: Column, volume: Column) -> Column:
+        return received - F.round(chance * _UNITS_PER_VOTE * F.col("degree") * volume).cast("long")
 
+    item = ["item", "degree", "family", "volume"]
+    offer = F.struct(gain(F.col("votes"), F.col("its_volume")).alias("gain"), "proposed")
     return (
-        members.groupBy("basket", "family", "volume")
-        .count()
-        .withColumn("place", F.row_number().over(by_count))
-        .where("place <= 2")
-        .groupBy("basket")
-        .agg(placed(1).alias("first"), placed(2).alias("second"))
+        ballots.groupBy(*item, proposed.family.alias("proposed"), proposed.volume.alias("its_volume"))
+        .agg(votes(F.col("count") - 1).alias("own_votes"), votes(proposed["count"]).alias("votes"))
+        .groupBy(*item)
+        .agg(gain(F.sum("own_votes"), F.col("volume") - F.col("degree")).alias("gain"), F.max(offer).alias("best"))
+        .select(*item, "gain", F.when(F.col("best.gain") > F.col("gain"), F.col("best.proposed")).alias("wish"))
     )
 
 
-def _best_families(ballots: DataFrame, chance: float) -> DataFrame:
-    """Each item's `wish`: the family that it would gain most in; its own on a tie.
+def _leading_families(tallies: DataFrame) -> DataFrame:
+    """Each basket's `first` and `second` most common family."""
+    by_count = Window.partitionBy("basket").orderBy(F.desc("count"), F.xxhash64("family"))
 
-    A basket's vote for a family weighs the share of its other items that are in that family.
-    """
-    first_count = F.col("first.count") - (F.col("first.family") == F.col("family")).cast("long")
-    choice = F.when(first_count < F.col("second.count"), F.col("second")).otherwise(F.col("first"))
-    vote = F.greatest(first_count, "second.count") / (F.col("size") - 1)
+    def placed(number: int) -> Column:
+        return F.max(F.when(F.col("place") == number, F.struct("count", "family", "volume")))
 
-    is_own = F.col("choice") == F.col("family")
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.round(F.col("votes") - chance * F.col("degree") * others, 9)
     return (
-        ballots.withColumns({"choice": choice.family, "volume": choice.volume})
-        .groupBy("item", "degree", "family", "choice", "volume")
-        .agg(F.sum(vote).alias("votes"))
-        .groupBy("item", "degree", "family")
-        .agg(F.max(F.struct(gain, is_own, "choice"))["choice"].alias("wish"))
+        tallies.withColumn("place", F.row_number().over(by_count))
+        .where("place <= 2")
+        .groupBy("basket")
+        .agg(placed(1).alias("first"), placed(2).alias("second"))
     )

@@ -13,6 +13,7 @@ from exportlake.operators import reports
 from exportlake.operators.entities import Entities
 from exportlake.queries.reports import SNAPSHOT_DAY
 from exportlake.sources.datasets import load
+from exportlake.staging import staged_result
 
 HELD_OUT_FROM = date(2025, 2, 1)
 FORECAST_TRAINING_DAYS = (date(2024, 11, 1), date(2025, 2, 13))
@@ -37,14 +38,15 @@ def segment_customers(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_D
 
 def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
     """Each known customer's probability of ordering again in the four weeks from `cutoff`."""
-    return customers.repeat_purchases(_shop(spark, data_dir).orders, cutoff)
+    return staged_result(spark, lambda: customers.repeat_purchases(_shop(spark, data_dir).orders, cutoff))
 
 
 def recommend_items(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
     """Five catalog items for each customer that they had not bought before `cutoff`, best first."""
     shop = _shop(spark, data_dir)
     earlier = replace(shop, orders=shop.orders.where(F.col("order_date") < cutoff))
-    return recommendations.recommend(reports.order_lines(earlier), load(spark, data_dir, "item_catalog"))
+    catalog = load(spark, data_dir, "item_catalog")
+    return staged_result(spark, lambda: recommendations.recommend(reports.order_lines(earlier), catalog))
 
 
 def score_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:

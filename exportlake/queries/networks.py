@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from exportlake.operators import baskets, entities, identity, item_graph
 from exportlake.operators.baskets import Baskets
 from exportlake.sources.datasets import load
+from exportlake.staging import staged_result
 
 
 def items_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of items that share orders, with how much more often they do than by chance."""
-    return baskets.pair_lifts(_baskets(spark, data_dir), min_orders)
+    return _on_baskets(spark, data_dir, lambda ordered: baskets.pair_lifts(ordered, min_orders))
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str, min_orders: int = 10) -> DataFrame:
     """All sets of items, of any size, that are often ordered together: candidates for bundles."""
-    return baskets.frequent_sets(_baskets(spark, data_dir), min_orders)
+    return _on_baskets(spark, data_dir, lambda ordered: baskets.frequent_sets(ordered, min_orders))
 
 
 def item_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each item is among items that are ordered together, as its PageRank."""
-    ordered = _baskets(spark, data_dir)
-    ranks = item_graph.page_rank(ordered).join(ordered.neighbour_counts(), "item")
-    return ranks.join(ordered.items, "item").select("item_id", "neighbours", "score")
+
+    def ranks(ordered: Baskets) -> DataFrame:
+        scored = item_graph.page_rank(ordered).join(ordered.neighbour_counts(), "item")
+        return scored.join(ordered.items, "item").select("item_id", "neighbours", "score")
+
+    return _on_baskets(spark, data_dir, ranks)
 
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered item with its product family, which is named after the family's best seller."""
-    return item_graph.named_families(item_graph.families(_baskets(spark, data_dir)))
+    return _on_baskets(spark, data_dir, lambda ordered: item_graph.named_families(item_graph.families(ordered)))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that shared an email address at some time, directly or through a chain."""
     snapshot, log = load(spark, data_dir, "customer_order"), load(spark, data_dir, "order_changes")
-    return identity.identity_groups(identity.customer_emails(snapshot, log))
+    return staged_result(spark, lambda: identity.identity_groups(identity.customer_emails(snapshot, log)))
 
 
-def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
-    return Baskets.of_lines(entities.lines(load(spark, data_dir, "customer_order")))
+def _on_baskets(spark: SparkSession, data_dir: str, analyse: Callable[[Baskets], DataFrame]) -> DataFrame:
+    lines = entities.lines(load(spark, data_dir, "customer_order"))
+    return staged_result(spark, lambda: analyse(Baskets.of_lines(lines)))

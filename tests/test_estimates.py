@@ -2,14 +2,18 @@
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from exportlake.operators import entities, sketches
-from exportlake.operators.entities import Entities
-from exportlake.sources.datasets import load
+from exportlake.operators import sketches
+from exportlake.queries import plain_sql
 from exportlake.tables import CUSTOMER_ORDER
-from tests.support import of_query, rows_of
+from tests.support import duck, of_query, rows_of
+
+
+def dated_orders(data_dir):
+    return [SimpleNamespace(**order) for order in duck(data_dir, plain_sql("dated_orders")).to_pylist()]
 
 
 def is_close(estimate, exact):
@@ -44,10 +48,8 @@ def test_summaries_give_any_range_of_exports_and_keep_key_parts_apart(spark):
 
 
 @of_query("approx_active_customers")
-def test_approx_active_customers(spark, answer, data_dir):
-    orders = entities.orders(load(spark, data_dir, "customer_order")).where(
-        "customer_id IS NOT NULL"
-    ).collect()
+def test_approx_active_customers(answer, data_dir):
+    orders = [order for order in dated_orders(data_dir) if order.customer_id is not None]
     found = answer.collect()
     assert {row.order_date: row.order_count for row in found} == Counter(order.order_date for order in orders)
     for day, _, *estimates in found:
@@ -59,10 +61,8 @@ def test_approx_active_customers(spark, answer, data_dir):
 
 
 @of_query("approx_order_total_quantiles")
-def test_approx_order_total_quantiles(spark, answer, data_dir):
-    orders = Entities.of_table(
-        load(spark, data_dir, "customer_order")
-    ).orders_with_totals().dropna(subset="total").collect()
+def test_approx_order_total_quantiles(answer, data_dir):
+    orders = [order for order in dated_orders(data_dir) if order.total is not None]
     found = answer.collect()
     assert {row.order_date: row.order_count for row in found} == Counter(order.order_date for order in orders)
     for day, count, largest, *estimates in found:

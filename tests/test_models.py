@@ -4,18 +4,26 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from exportlake.learning import anomalies, categories, customers, forecast, recommendations
 from exportlake.operators import reports
 from exportlake.operators.entities import Entities
-from exportlake.queries import models
+from exportlake.queries import models, plain_sql
 from exportlake.sizing import control_frame
 from exportlake.sources.datasets import load
 from exportlake.tables import CATEGORIES
 from tests.small_shop import line, order, order_table
-from tests.support import assert_same_rows, of_query, rows_of, settings
+from tests.support import assert_same_rows, duck, of_query, rows_of, settings
+
+EXACT_COLUMNS = {
+    "predict_item_category": "item_roles",
+    "forecast_daily_earnings": "held_out_earnings",
+    "segment_customers": "customer_measures",
+    "predict_repeat_purchase": "customer_returns",
+}
 
 
 @pytest.fixture
@@ -50,6 +58,22 @@ def test_every_item_gets_a_category_that_depends_on_name_and_price_alone(answer,
     assert len({(items[row.item_id], row.predicted) for row in found}) == len(set(items.values()))
 
 
+def test_held_out_labels_change_no_prediction(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    relabelled = load(spark, data_dir, "item_catalog").withColumn(
+        "category", F.expr("if(item_id RLIKE '^[0-3]', 'Books', category)")
+    )
+    relabelled.write.parquet(str(tmp_path / "item_catalog.parquet"))
+    given, changed = (models.predict_item_category(spark, each) for each in (data_dir, str(tmp_path)))
+    assert_same_rows(changed.select("item_id", "predicted"), given.select("item_id", "predicted"))
+
+
+@of_query(*EXACT_COLUMNS)
+def test_the_columns_that_are_not_learned_are_exact(answer, query, data_dir):
+    expected = duck(data_dir, plain_sql(EXACT_COLUMNS[query]))
+    assert_same_rows(answer.select(expected.column_names), expected.to_pylist())
+
+
 def test_nothing_is_predicted_without_training_items(spark, awkward_dir):
     items = load(spark, awkward_dir, "item_catalog")
     assert {row.predicted for row in categories.predict(items.limit(0), items).collect()} == {None}
@@ -68,6 +92,24 @@ def test_the_forecast_beats_the_mean_without_seeing_its_weeks(spark, large_dir):
     assert np.abs(actual - expected).mean() < np.abs(actual - mean).mean()
 
 
+def test_the_forecast_of_a_shop_with_a_hundred_thousand_orders(spark):
+    # Made-up orders that grow, follow a weekly rhythm, and have two sale days and a closed one.
+    first, last = models.FORECAST_TRAINING_DAYS
+    chance, offsets = np.random.default_rng(0), np.arange(119)
+    usual = 750 * 1.004**offsets * np.array([1.1, 1.3, 1.2, 0.8, 0.8, 0.9, 0.9])[offsets % 7]
+    usual[[28, 31, 54]] *= [3, 2, 0]
+    days = np.datetime64(first) + np.repeat(offsets, chance.poisson(usual))
+    assert len(days) > 100_000
+    prices = chance.lognormal(4, 1.2, len(days)) * np.where(chance.random(len(days)) < 0.002, 50, 1)
+    rows = spark.createDataFrame(pa.table({"order_id": np.arange(len(days)), "order_date": days, "price": prices}))
+    lines = rows.selectExpr("order_id", "cast(price AS decimal(10,2)) AS price", "1 AS quantity")
+
+    found = forecast.forecast_earnings(Entities(rows.limit(0), rows, lines), first, last, 14).collect()
+    actual, expected = np.array([(float(row.actual), row.forecast) for row in found]).T
+    mean = prices[days <= np.datetime64(last)].sum() / 105
+    assert np.abs(actual - expected).mean() <= 0.7 * np.abs(actual - mean).mean()
+
+
 def test_sale_days_and_closed_days_do_not_bend_the_forecast():
     days = [date(2024, 11, 1) + timedelta(days=offset) for offset in range(119)]
     usual = {

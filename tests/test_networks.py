@@ -3,13 +3,16 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from exportlake.operators import baskets, identity, item_graph
+from exportlake.operators import baskets, entities, identity, item_graph
 from exportlake.operators.baskets import LARGE_BASKET, Baskets
 from exportlake.sizing import control_frame
+from exportlake.sources.datasets import load
 from tests.support import AS_IF_LARGE, assert_same_rows, of_query, rows_of, settings
 
 
@@ -78,6 +81,32 @@ def test_an_enormous_basket_is_never_expanded(spark):
     assert_same_rows(ordered.neighbour_counts().select("neighbours").distinct(), [(59_999,)])
 
 
+@pytest.mark.parametrize("shift", [0, 10], ids=["identical", "nearly identical"])
+def test_neighbours_in_six_enormous_baskets(spark, shift):
+    size = 60_000
+    enormous = spark.range(6 * size).selectExpr(f"-1 - id div {size}", f"id % {size} + id div {size} * {shift}")
+    couples = spark.range(size).selectExpr("id div 2", "id")
+    ordered = Baskets.of_lines(enormous.union(couples).toDF("order_id", "item_id"))
+    found = ordered.neighbour_counts().join(ordered.items, "item").select("item_id", "neighbours")
+
+    def neighbours(item: int) -> int:
+        starts = [number * shift for number in range(6) if 0 <= item - number * shift < size]
+        return max(starts) - min(starts) + size - 1
+
+    assert_same_rows(found, [(item, neighbours(item)) for item in range(size + 5 * shift)])
+
+
+def test_the_candidates_around_a_hub_are_exact_and_made_by_many_tasks(spark):
+    hub, partners = 0, range(1, 1201)
+    triangles = [(n, n + 1) for n in partners[:-1:2]]
+    pairs = control_frame(spark, zip([*([hub, n] for n in partners), *map(list, triangles)]), "items array<long>")
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(baskets._candidates(pairs, 2), [((hub, one), other) for one, other in triangles])
+        unpruned = baskets._candidates(pairs, 1).groupBy(F.spark_partition_id()).count()
+        per_task = [count for _, count in unpruned.collect()]
+    assert sum(per_task) == 1200 * 1199 // 2 and max(per_task) < sum(per_task) / 2
+
+
 def test_frequent_sets_have_no_size_limit(spark):
     chance = random.Random(2)
     orders = [list("abcdefg")] * 3 + [chance.sample("abcdefghijkl", chance.randint(1, 6)) for _ in range(60)]
@@ -129,6 +158,18 @@ def test_planted_families_are_found_in_spite_of_a_best_seller(spark):
     assert list(family_of.values()).count(family_of["loner"]) == 1
 
 
+def test_one_more_pass_moves_no_item(spark, data_root):
+    ordered = Baskets.of_lines(entities.lines(load(spark, data_root / "sf0.01", "customer_order")))
+    settled = item_graph.families(ordered)
+    with patch.object(item_graph, "_MAX_FAMILY_PASSES", 1):
+        assert_same_rows(item_graph.families(ordered, start=settled), settled)
+
+
+def test_families_that_have_not_settled_are_an_error(spark):
+    with patch.object(item_graph, "_MAX_FAMILY_PASSES", 1), pytest.raises(ArithmeticError, match="did not settle"):
+        item_graph.families(as_baskets(spark, ["ab", "cd", "ef"]))
+
+
 @of_query("item_communities")
 def test_item_communities_divide_all_ordered_items(answer, data_dir):
     found = answer.collect()

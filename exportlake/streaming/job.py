@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from exportlake import sizing
 from exportlake.sources.stored_table import StoredTable
+from exportlake.staging import job_scope
 
 _EMPTY_BATCH_ID = -1
 
@@ -27,7 +28,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow `stream` from where the job stopped, with a trigger such as `processingTime`."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._process_tidily).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
     def run(self, stream: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ class StreamJob(ABC):
             return self.result()
         except FileNotFoundError:
             # Nothing has ever arrived, so there was no batch to create the tables.
-            self.process(sizing.empty_frame(self.spark, self.prepare(stream).schema), _EMPTY_BATCH_ID)
+            self._process_tidily(sizing.empty_frame(self.spark, self.prepare(stream).schema), _EMPTY_BATCH_ID)
             return self.result()
 
     def table(self, name: str, by: str | None = None) -> StoredTable:
@@ -54,3 +55,7 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's result as of the last complete batch."""
+
+    def _process_tidily(self, batch: DataFrame, batch_id: int) -> None:
+        with job_scope(self.spark):
+            self.process(batch, batch_id)

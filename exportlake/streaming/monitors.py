@@ -16,8 +16,9 @@ from exportlake.functions.lines import line_amount
 from exportlake.operators import joins, writes
 from exportlake.operators.entities import is_a
 from exportlake.sources.quarantine import accepted
+from exportlake.staging import stage
 from exportlake.streaming.job import StreamJob
-from exportlake.streaming.state import DistinctLog, folder_day
+from exportlake.streaming.state import DistinctLog, KeyedLayers, folder_day
 from exportlake.tables import ENTITY_TYPES, ITEM, ORDER, ORDER_ITEM
 
 
@@ -131,14 +132,17 @@ class LineMatches(StreamJob):
 class WriteBursts(StreamJob):
     """Runs of two or more writes to one item, each at most `pause` after the one before.
 
-    Runs are stored by the day on which they end, lone writes included. A batch can only extend or
-    join runs that end no more than `pause` before its oldest write, so earlier days stay untouched.
+    All runs are stored by item, lone writes included. A batch looks up the runs of its own items, and adds
+    the runs that it makes with `sign` 1 and those that it extends or joins with -1. Nothing is rewritten,
+    however late a write comes.
     """
 
-    def __init__(self, spark: SparkSession, location: str, pause: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, location: str, pause: timedelta = timedelta(minutes=30), **layer_options
+    ):
         super().__init__(spark, location)
         self.pause = pause
-        self.runs = self.table("bursts", by="last_date")
+        self.runs = KeyedLayers(spark, f"{location}/bursts", ["item_id"], _net_runs, **layer_options)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = accepted(writes.checked_writes(stream, ITEM))
@@ -146,29 +150,29 @@ class WriteBursts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen = DistinctLog(self.spark, f"{self.location}/writes").add(batch, batch_id)
-        # Writes in one slot of the length of the pause are always in one run. Combining them first
-        # leaves even the busiest item with one row per slot.
-        slot = times.floor_instant(F.col("write_time"), self.pause).alias("slot")
+        # Writes in one period of the length of the pause are always in one run. Combining them first
+        # leaves even the busiest item with one row per period.
+        period = times.floor_instant(F.col("write_time"), self.pause).alias("period")
         spans = (
-            unseen.rows.groupBy("item_id", slot)
+            unseen.rows.groupBy("item_id", period)
             .agg(
                 F.min("write_time").alias("first_time"),
                 F.max(F.struct("write_time", "write_id", "op")).alias("last"),
                 F.count("*").alias("writes"),
             )
-            .drop("slot")
+            .drop("period")
         )
 
-        open_days = []
-        stored = self.runs.current()
-        if stored is not None and unseen.days:
+        reopened = spans.limit(0)
+        if self.runs.exists() and unseen.days:
             oldest = min(unseen.days) - ceil(self.pause / times.DAY) * times.DAY
-            open_days = [day for day in stored.values if date.fromisoformat(day) >= oldest]
-            spans = spans.unionByName(stored.read(open_days).drop("last_date"))
-        self.runs.replace_folders(sizing.by_folder(self._joined(spans), "last_date"), open_days, batch_id)
+            recent = self.runs.of_keys(unseen.rows).where(folder_day("last.write_time") >= oldest)
+            reopened = _net_runs(recent).drop("sign")
+        joined = self._joined(spans.unionByName(reopened)).withColumn("sign", F.lit(1))
+        self.runs.add(stage(joined.unionByName(reopened.withColumn("sign", F.lit(-1)))), batch_id)
 
     def result(self) -> DataFrame:
-        bursts = self.runs.read().where("writes >= 2")
+        bursts = _net_runs(self.runs.read().where("writes >= 2"))
         return bursts.selectExpr(
             "item_id", "first_time", "last.write_time AS last_time", "writes", "last.op AS last_op"
         )
@@ -185,6 +189,11 @@ class WriteBursts(StreamJob):
                 F.max("last").alias("last"),
                 F.sum("writes").alias("writes"),
             )
-            .withColumn("last_date", folder_day("last.write_time"))
             .drop("run_no")
         )
+
+
+def _net_runs(signed: DataFrame) -> DataFrame:
+    """Signed runs without those that cancel each other."""
+    same_run = signed.groupBy("item_id", "first_time", "last", "writes")
+    return same_run.agg(F.sum("sign").alias("sign")).where("sign != 0")

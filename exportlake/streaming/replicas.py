@@ -1,138 +1,190 @@
-"""Jobs that follow a change log on top of a snapshot and keep its true state or totals current."""
+"""Jobs that follow a change log on top of a snapshot and keep its true state or totals current.
+
+Each keeps a *replica*: per key the deciding `write_time`, `export_id` and `new_image`. A deleted key stays,
+without image, so that an older change cannot revive it.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exportlake.functions import images
 from exportlake.operators import changes, history, joins
-from exportlake.staging import scratch_folder, stage
 from exportlake.streaming.job import StreamJob
-from exportlake.streaming.state import Replica
+from exportlake.streaming.state import KeyedLayers, Layers
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TOTAL, KeyValueTable
 
+_LINE_SUMS = {"line_count": "long", "priced_count": "long", "total": TOTAL}
+
 
 class TableReplica(StreamJob):
     """A stored copy of a table, into which its changes are merged as they arrive."""
 
-    def __init__(self, snapshot: DataFrame, table: KeyValueTable, location: str, **replica_options):
+    def __init__(self, snapshot: DataFrame, table: KeyValueTable, location: str, **layer_options):
         super().__init__(snapshot.sparkSession, location)
         self.source = table
-        self.replica = Replica(self.spark, f"{location}/replica", table.key_columns, **replica_options)
-        self.replica.load(self.prepare(changes.snapshot_as_changes(snapshot, table)))
-
-    def kept_image(self) -> Column:
-        """What the replica has to remember of `new_image`."""
-        return F.col("new_image")
+        latest = partial(changes.latest, per=table.key_columns)
+        self.replica = Layers(self.spark, f"{location}/replica", latest, **layer_options)
+        self.replica.load(changes.snapshot_as_changes(snapshot, table))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        image = self.kept_image().alias("new_image")
-        return stream.select(*self.source.key_columns, "write_time", "export_id", image)
+        return stream.drop("old_image")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.replica.merge(batch, batch_id)
+        self.replica.add(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return changes.existing_rows(self.replica.decided(), self.source)
+        snapshot, log = self.replica.initial_and_added()
+        return changes.merge(log, self.source, changes.existing_rows(snapshot, self.source))
 
-    def current_images(self) -> DataFrame:
-        """The fields of `kept_image` for every existing row."""
-        return self.replica.decided().where(images.has_new()).select("new_image.*")
 
+class RunningTotals(StreamJob):
+    """Totals over a table's existing rows, which each batch corrects by what its changes add and take back."""
+
+    def __init__(self, snapshot: DataFrame, table: KeyValueTable, location: str, **layer_options):
+        super().__init__(snapshot.sparkSession, location)
+        self.key = table.key_columns
+        latest = partial(changes.latest, per=self.key)
+        self.replica = KeyedLayers(self.spark, f"{location}/replica", self.key, latest, **layer_options)
+        self.replica.load(self.prepare(changes.snapshot_as_changes(snapshot, table)).where(images.has_new()))
+
+    @abstractmethod
+    def share(self) -> Column:
+        """What a row's `new_image` brings to the totals, as a struct; null if nothing."""
 
-class ItemCounts(TableReplica):
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.key, "write_time", "export_id", self.share().alias("new_image"))
+
+    def initial_steps(self) -> DataFrame:
+        """The share of every row of the snapshot, with `sign` 1."""
+        snapshot, _ = self.replica.initial_and_added()
+        return snapshot.select("new_image.*", F.lit(1).alias("sign"))
+
+    def steps(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge a batch. Returns the shares that it brings with `sign` 1, and those it replaces with -1."""
+        offered = self.replica.add(batch, batch_id)
+        held = changes.latest(self.replica.before_last_batch(), self.key).select(
+            *self.key, images.change_order().alias("held_order"), F.col("new_image").alias("old_image")
+        )
+        wins = F.col("held_order").isNull() | (images.change_order() > F.col("held_order"))
+        return changes.signed_images(offered.join(held, self.key, "left").where(wins))
+
+
+class ItemCounts(RunningTotals):
     """The number and price range of the existing items of each category.
 
-    A minimum cannot be taken back, so the job counts items per category and price. Each batch
-    corrects those counts, and the extremes are read off them.
+    A minimum cannot be taken back, so the job also counts items per category and price. Those counts are
+    read only after a batch that has lowered the number of items at one of the extreme prices.
     """
 
-    def __init__(self, catalog: DataFrame, location: str, **replica_options):
-        super().__init__(catalog, ITEM, location, **replica_options)
+    def __init__(self, catalog: DataFrame, location: str, **layer_options):
+        super().__init__(catalog, ITEM, location, **layer_options)
+        self.prices = Layers(self.spark, f"{location}/prices", _per_price, **layer_options)
+        self.prices.load(_per_price(self.initial_steps().withColumnRenamed("sign", "items")))
+        self.counts = self.table("counts")
 
-    def kept_image(self) -> Column:
+    def share(self) -> Column:
         return F.when(images.has_new(), F.struct("new_image.category", "new_image.price"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.replica.merge(batch, batch_id)
-        prices = self.table("prices")
-        if prices.current() is None:
-            steps = self.current_images().withColumn("items", F.lit(1))
+        moved = self.prices.add(self.steps(batch, batch_id).withColumnRenamed("sign", "items"), batch_id)
+        stored = self.counts.current()
+        if stored is None or _lowers_an_extreme(moved, stored.read()):
+            parts = _as_ranges(_per_price(self.prices.read()))
         else:
-            corrections = changes.signed_images(self.replica.last_effects())
-            steps = prices.plus(corrections.withColumnRenamed("sign", "items"))
-        per_price = steps.groupBy("category", "price").agg(F.sum("items").alias("items"))
-        counts = (
-            prices.replace(per_price.where("items > 0"), batch_id)
-            .read()
-            .groupBy("category")
-            .agg(
-                F.sum("items").alias("total_items"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-            )
-        )
-        self.table("counts").replace(counts, batch_id)
+            parts = _as_ranges(moved).unionByName(stored.read())
+        counts = parts.groupBy("category").agg(F.sum("total_items"), F.min("min_price"), F.max("max_price"))
+        self.counts.replace(counts.toDF(*parts.columns).where("total_items > 0"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table("counts").read()
+        return self.counts.read()
+
 
+class DailyEarnings(RunningTotals):
+    """Every day's true earnings, which a batch corrects from the stored totals of the orders that it touches.
 
-class DailyEarnings(TableReplica):
-    """Every day's true earnings. After the first batch, only the orders that a batch touches are joined."""
+    An order id has one row of totals for its lines, which have no date, and one with its `copies` for each
+    day on which it is stored.
+    """
 
-    def __init__(self, snapshot: DataFrame, location: str, **replica_options):
-        super().__init__(snapshot, CUSTOMER_ORDER, location, **replica_options)
+    def __init__(self, snapshot: DataFrame, location: str, **layer_options):
+        super().__init__(snapshot, CUSTOMER_ORDER, location, **layer_options)
+        self.orders = KeyedLayers(self.spark, f"{location}/orders", ["order_id"], _per_order, **layer_options)
+        self.orders.load(_per_order(_as_order_totals(self.initial_steps())))
+        self.earnings = self.table("earnings")
 
-    def kept_image(self) -> Column:
+    def share(self) -> Column:
         return history.earnings_share("new_image")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.replica.merge(batch, batch_id)
-        earnings = self.table("earnings")
-        shares = self.current_images().withColumn("sign", F.lit(1))
-        if earnings.current() is None:
-            earnings.replace(_by_day(shares.withColumn("weight", F.lit(1))), batch_id)
-            return
-        with scratch_folder(self.spark) as scratch:
-            steps = stage(changes.signed_images(self.replica.last_effects()), scratch)
-            touched = joins.with_keys(shares, steps.select("order_id"))
-            # The touched orders count as they are now, less as they were: now with the steps undone.
-            now_and_before = touched.withColumn("weight", F.explode(F.lit([1, -1])))
-            undone = steps.withColumns({"sign": -F.col("sign"), "weight": F.lit(-1)})
-            corrections = _by_day(now_and_before.unionByName(undone))
-            updated = earnings.plus(corrections).groupBy("order_date").agg(*_sums(F.lit(1)))
-            earnings.replace(updated.where("line_count > 0"), batch_id)
+        moved = self.orders.add(_as_order_totals(self.steps(batch, batch_id)), batch_id)
+        if self.earnings.current() is None:
+            weighted = self.orders.read().withColumn("weight", F.lit(1))
+        else:
+            # The touched orders count as they are now, less as they were.
+            before = self.orders.before_last_batch().withColumn("weight", F.explode(F.lit([1, -1])))
+            weighted = before.unionByName(moved.withColumn("weight", F.lit(1)))
+        updated = self.earnings.plus(_by_day(weighted)).groupBy("order_date").agg(*_line_sums())
+        self.earnings.replace(updated.where("line_count > 0"), batch_id)
 
     def result(self) -> DataFrame:
         total = F.when(F.col("priced_count") > 0, F.col("total")).alias("total")
-        return self.table("earnings").read().select("order_date", "line_count", total)
+        return self.earnings.read().select("order_date", "line_count", total)
+
+
+def _per_price(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("category", "price").agg(F.sum("items").alias("items")).where("items != 0")
+
+
+def _as_ranges(per_price: DataFrame) -> DataFrame:
+    extremes = (F.when(F.col("items") > 0, F.col("price")).alias(name) for name in ("min_price", "max_price"))
+    return per_price.select("category", F.col("items").alias("total_items"), *extremes)
+
+
+def _lowers_an_extreme(moved: DataFrame, counts: DataFrame) -> bool:
+    # Inside a struct, the null category equals itself.
+    place = F.struct("category", "price").alias("place")
+    extremes = counts.withColumn("price", F.explode(F.array("min_price", "max_price"))).select(place)
+    lowered = moved.where("items < 0 AND price IS NOT NULL").select(place)
+    return not joins.lookup(lowered, extremes, ["place"], "left_semi").isEmpty()
+
+
+def _as_order_totals(steps: DataFrame) -> DataFrame:
+    sign, amount, is_line = F.col("sign"), F.col("amount"), F.col("order_date").isNull()
+    return steps.select(
+        "order_id",
+        "order_date",
+        F.when(~is_line, sign).otherwise(0).alias("copies"),
+        F.when(is_line, sign).otherwise(0).alias("line_count"),
+        F.when(amount.isNotNull(), sign).otherwise(0).alias("priced_count"),
+        F.coalesce(sign * amount, F.lit(0)).alias("total"),
+    )
+
+
+def _per_order(totals: DataFrame, *scope: str) -> DataFrame:
+    """The sums per order id and date, without the rows in which everything has been taken back."""
+    summed = totals.groupBy(*scope, "order_id", "order_date").agg(F.sum("copies").alias("copies"), *_line_sums())
+    return summed.where(" OR ".join(f"{name} != 0" for name in ("copies", *_LINE_SUMS)))
 
 
-def _by_day(shares: DataFrame) -> DataFrame:
-    """The pairs of orders and lines among signed shares of equal `weight`, summed with that weight.
+def _by_day(totals: DataFrame) -> DataFrame:
+    """The pairs of orders and lines among order totals of equal `weight`, summed with that weight.
 
-    The shares are read once. Grouping leaves an order id with one row for its lines, which have no
-    date, and one for each day on which it is stored; a window hands the former to the latter.
+    The totals are read once: a window hands the row of an order id's lines to those of its days.
     """
-    sign, amount = F.col("sign"), F.col("amount")
-    of_lines = {
-        "line_count": F.when(F.col("order_date").isNull(), sign),
-        "priced_count": F.when(amount.isNotNull(), sign),
-        "total": sign * amount,
-    }
-    same_order = Window.partitionBy("weight", "order_id")
+    same_order, is_of_lines = Window.partitionBy("weight", "order_id"), F.col("order_date").isNull()
     return (
-        shares.groupBy("weight", "order_id", "order_date")
-        .agg(F.sum(sign).alias("copies"), *(F.sum(value).alias(name) for name, value in of_lines.items()))
-        .withColumns({name: F.max(name).over(same_order) for name in of_lines})
+        _per_order(totals, "weight")
+        .withColumns({name: F.max(F.when(is_of_lines, F.col(name))).over(same_order) for name in _LINE_SUMS})
         .where("order_date IS NOT NULL AND line_count IS NOT NULL")
         .groupBy("order_date")
-        .agg(*_sums(F.col("weight") * F.col("copies")))
+        .agg(*_line_sums(F.col("weight") * F.col("copies")))
     )
 
 
-def _sums(factor: Column) -> list[Column]:
-    types = {"line_count": "long", "priced_count": "long", "total": TOTAL}
-    return [F.sum(factor * F.col(name)).cast(kind).alias(name) for name, kind in types.items()]
+def _line_sums(factor: Column | int = 1) -> list[Column]:
+    return [F.sum(F.col(name) * factor).cast(kind).alias(name) for name, kind in _LINE_SUMS.items()]

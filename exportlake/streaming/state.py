@@ -1,24 +1,42 @@
-"""The two kinds of state that the stream jobs keep in stored tables."""
+"""The state that stream jobs keep in stored tables, arranged so that a batch costs about its own size.
+
+A batch only ever adds files. Rows that later batches look up are sorted by a number, their `slot`, into
+small Parquet pages. A batch of few keys then reads just the pages that hold them. A larger one scans its
+range of slots once, against its broadcast keys. Either way, only what belongs to the batch is shuffled.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake import sizing
-from exportlake.functions import images, times
-from exportlake.operators import changes, joins
+from exportlake.functions import times
+from exportlake.operators import joins
 from exportlake.sources.stored_table import StoredTable, Version
+from exportlake.staging import stage
+
+ROWS_PER_PAGE = 128
+MOST_PUSHED_SLOTS = 512
+
+_SLOT = "slot"
+_SMALL_PAGES = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+_BYTES_PER_BROADCAST_SLOT = 32
+_INITIAL = "initial"
 
 # Times from a broken clock share the first or the last folder instead of getting one each.
 _FIRST_FOLDER_DAY = date(2000, 1, 1)
 _LAST_FOLDER_DAY = date(2100, 1, 1)
 
+# Reduces rows to fewer that mean the same, such as each key's latest change or its sums.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def folder_day(instant: str) -> Column:
     """The day in whose folder a row with this instant is kept."""
@@ -37,85 +55,147 @@ class Arrivals:
 class DistinctLog:
     """Rows with a `write_time`, each kept once, in folders by `write_date`.
 
-    Copies of a row share its day however far apart they arrive. So a batch is compared only with
-    the days that it touches, and its cost does not grow with the history. Every batch adds a folder
-    to those days; a day that has `merge_after` of them is rewritten as one.
+    Copies of a row share its time however far apart they arrive, so that is their slot, and a batch is
+    compared only with the days that it touches. Every batch adds a folder to those days; a day that has
+    `merge_after` of them is rewritten as one.
     """
 
     def __init__(self, spark: SparkSession, location: str, merge_after: int = 32):
-        self._table = StoredTable(spark, location, by="write_date")
+        self._table = StoredTable(spark, location, by="write_date", options=_SMALL_PAGES)
         self._merge_after = merge_after
 
     def add(self, batch: DataFrame, batch_id: int) -> Arrivals:
         """Store the rows of a batch that are new. Replaying the batch returns the same arrivals."""
-        dated = batch.withColumn("write_date", folder_day("write_time"))
+        dated = batch.withColumns({_SLOT: F.unix_micros("write_time"), "write_date": folder_day("write_time")})
         unseen = dated.distinct()
         stored = self._table.current()
         if stored is not None and stored.batch_id != batch_id:
             days = sizing.control_rows(dated.select("write_date").distinct(), "days in a batch")
-            unseen = unseen.subtract(self._merge_crowded_days(stored).read(day for (day,) in days))
-        added = self._table.append(sizing.by_folder(unseen, "write_date"), batch_id).additions()
-        return Arrivals(added.read(), [date.fromisoformat(day) for day in added.values])
+            same_days = self._merge_crowded_days(stored).read(day for (day,) in days)
+            unseen = unseen.subtract(_sharing_slots(same_days, dated))
+        added = self._table.append(self._arranged(unseen), batch_id).additions()
+        return Arrivals(added.read().drop(_SLOT), [date.fromisoformat(day) for day in added.values])
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self._table.read(days)
+        return self._table.read(days).drop(_SLOT)
 
     def _merge_crowded_days(self, stored: Version) -> Version:
         crowded = [day for day, folders in Counter(stored.values).items() if folders >= self._merge_after]
-        if not crowded:
-            return stored
-        return self._table.replace_folders(sizing.by_folder(stored.read(crowded), "write_date"))
+        return self._table.replace_folders(self._arranged(stored.read(crowded))) if crowded else stored
 
+    @staticmethod
+    def _arranged(rows: DataFrame) -> DataFrame:
+        return sizing.by_folder(rows, "write_date").sortWithinPartitions("write_date", _SLOT)
 
-class Replica:
-    """The deciding change of every key: the key, `write_time`, `export_id` and `new_image`.
 
-    A deleted key stays, without image, so that an older change cannot revive it. Changed keys are
-    spread over all files, so merging in place would rewrite the whole table for every batch.
-    Instead the table has three layers, which readers merge:
+class Layers:
+    """Initial rows, and a layer of further rows from each batch.
 
-        snapshot  the rows that had never changed when the layers were last folded
-        folded    the deciding change of every other key at that time
-        recent    each later batch's latest change per key, in a folder per batch
-
-    A batch thus costs only its own size, and the table is rewritten once in `fold_after` batches.
+    Once `merge_after` layers of one level have gathered, they are combined into one of the next level. So
+    there are few layers, a row is rewritten only a few times, and the initial rows never are.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], fold_after: int = 24):
-        self._table = StoredTable(spark, location, by="layer")
-        self._key = list(key)
-        self._fold_after = fold_after
+    _options: dict = {}
+
+    def __init__(self, spark: SparkSession, location: str, combine: Combine, merge_after: int = 8):
+        if merge_after < 2:
+            raise ValueError("It takes at least two layers to merge.")
+        self._table = StoredTable(spark, location, by="level", options=self._options)
+        self._combine = combine
+        self._merge_after = merge_after
 
-    def load(self, snapshot: DataFrame) -> None:
-        """Start from `changes.snapshot_as_changes` of a snapshot, unless already started."""
-        if self._table.current() is None:
-            self._table.replace(snapshot.withColumn("layer", F.lit("snapshot")))
+    def exists(self) -> bool:
+        return self._table.current() is not None
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch of changes, unless it was applied before a restart."""
+    def load(self, rows: DataFrame) -> None:
+        """Start from rows that are combined already, unless the table has been started before."""
+        if not self.exists():
+            self._table.replace(self._layer(rows, _INITIAL))
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the combined rows of a batch, unless that was done before a restart, and return them."""
         stored = self._table.current()
-        if stored.batch_id == batch_id:
-            return
-        if stored.values.count("recent") >= self._fold_after:
-            layer = F.when(F.col("write_time").isNull(), "snapshot").otherwise("folded")
-            self._table.replace(self.decided().withColumn("layer", layer))
-        self._table.append(changes.latest(batch, self._key).withColumn("layer", F.lit("recent")), batch_id)
-
-    def decided(self) -> DataFrame:
-        """One row per key. Only the keys with a recent change are grouped."""
+        if stored is not None and stored.batch_id != batch_id:
+            self._merge_full_levels(stored)
+        return _content(self._table.append(self._layer(self._combine(rows), 0), batch_id).additions().read())
+
+    def read(self) -> DataFrame:
+        """The rows of all layers, not combined."""
+        return _content(self._table.read())
+
+    def initial_and_added(self) -> tuple[DataFrame, DataFrame]:
         stored = self._table.current()
-        recent = stored.read(["recent"])
-        untouched = joins.without_keys(stored.read(["snapshot", "folded"]), recent.select(*self._key))
-        rivals = joins.with_keys(stored.read(["folded"]), recent.select(*self._key))
-        return untouched.drop("layer").unionByName(changes.latest(recent.unionByName(rivals), self._key))
+        return _content(stored.read([_INITIAL])), _content(stored.read(set(stored.values) - {_INITIAL}))
+
+    def _merge_full_levels(self, stored: Version) -> None:
+        for level in count():
+            if stored.values.count(str(level)) < self._merge_after:
+                return
+            merged = self._combine(_content(stored.read([level])))
+            stored = self._table.append(self._layer(merged, level + 1), instead_of=[level])
+
+    def _layer(self, rows: DataFrame, level: int | str) -> DataFrame:
+        return rows.withColumn("level", F.lit(str(level)))
 
-    def last_effects(self) -> DataFrame:
-        """The changes of the last batch that won, each with the image it replaced as `old_image`."""
+
+class KeyedLayers(Layers):
+    """`Layers` in which a batch can look up the keys that it touches. A row's slot is a hash of its `key`."""
+
+    _options = _SMALL_PAGES
+
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], combine: Combine, **options):
+        super().__init__(spark, location, combine, **options)
+        self._key = key
+
+    def of_keys(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the keys in `rows`. A key that shares a slot with one of them comes along."""
+        return _content(_sharing_slots(self._table.read(), self._slotted(rows)))
+
+    def before_last_batch(self) -> DataFrame:
+        """What `of_keys` gave for the last batch before that was added."""
         stored = self._table.current()
-        offered = stored.additions().read()
-        earlier = joins.narrowed_to(stored.without_additions().read(), offered.select(*self._key))
-        held = changes.latest(earlier, self._key).select(
-            *self._key, images.change_order().alias("held_order"), F.col("new_image").alias("old_image")
-        )
-        wins = F.col("held_order").isNull() | (images.change_order() > F.col("held_order"))
-        return offered.join(held, self._key, "left").where(wins).drop("held_order", "layer")
+        return _content(_sharing_slots(stored.without_additions().read(), stored.additions().read()))
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLOT, F.xxhash64(*self._key))
+
+    def _layer(self, rows: DataFrame, level: int | str) -> DataFrame:
+        return super()._layer(self._slotted(rows), level).orderBy("level", _SLOT)
+
+
+def _content(stored: DataFrame) -> DataFrame:
+    return stored.drop("level", _SLOT)
+
+
+def _sharing_slots(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The `stored` rows with a slot that `batch` has too.
+
+    Slots that are too many for one broadcast are cut into ranges that fit, and each range is looked up in
+    a job of its own, which reads only its share of the files.
+    """
+    wanted = batch.select(_SLOT).distinct()
+    few = sorted(slot for (slot,) in wanted.take(MOST_PUSHED_SLOTS + 1))
+    if len(few) <= MOST_PUSHED_SLOTS:
+        return stored.where(_is_any_of(few))
+    per_broadcast = sizing.broadcast_bytes(batch.sparkSession) // _BYTES_PER_BROADCAST_SLOT
+    if per_broadcast < MOST_PUSHED_SLOTS:
+        return stored.join(wanted, _SLOT, "left_semi").select(stored.columns)
+
+    wanted = stage(wanted)
+    total, lowest, highest = wanted.agg(F.count("*"), F.min(_SLOT), F.max(_SLOT)).first()
+    ranges = -(-total // per_broadcast)
+    shares = [number / ranges for number in range(1, ranges)]
+    cuts = map(int, wanted.approxQuantile(_SLOT, shares, 0.05 / ranges)) if shares else []
+    found = []
+    for low, high in pairwise(sorted([lowest - 1, *cuts, highest])):
+        inside = f"{_SLOT} > {low} AND {_SLOT} <= {high}"
+        found.append(stage(stored.where(inside).join(F.broadcast(wanted.where(inside)), _SLOT, "left_semi")))
+    return joins.union_all(found).select(stored.columns)
+
+
+def _is_any_of(slots: list[int]) -> str:
+    """A shallow tree of equalities. Parquet skips pages by each of those, but by the ends only of a long IN."""
+    if len(slots) < 2:
+        return f"{_SLOT} = {slots[0]}L" if slots else "false"
+    middle = len(slots) // 2
+    return f"({_is_any_of(slots[:middle])} OR {_is_any_of(slots[middle:])})"

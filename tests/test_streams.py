@@ -2,22 +2,23 @@
 
 import os
 import random
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from exportlake.queries import plain_sql, streams
-from exportlake.sizing import control_frame
+from exportlake.sizing import BROADCAST_BYTES_SETTING, control_frame
 from exportlake.sources import archive
 from exportlake.sources.datasets import SCHEMAS, load
 from exportlake.sources.stored_table import StoredTable
 from exportlake.streaming import change_files, monitors, refresh, replicas
-from exportlake.streaming.state import DistinctLog
+from exportlake.streaming.state import MOST_PUSHED_SLOTS, DistinctLog, KeyedLayers
 from exportlake.tables import CUSTOMER_ORDER, ITEM
-from tests.support import AS_IF_LARGE, assert_same_rows, duck, settings, stopping_before_move
+from tests.support import AS_IF_LARGE, assert_same_rows, duck, measured_work, settings, stopping_before_move
 
 DELIVERIES = 4
 
@@ -25,21 +26,21 @@ JOBS = {
     "stream_current_state": (
         "order_changes",
         lambda spark, data, at: replicas.TableReplica(
-            load(spark, data, "customer_order"), CUSTOMER_ORDER, at, fold_after=2
+            load(spark, data, "customer_order"), CUSTOMER_ORDER, at, merge_after=2
         ),
     ),
     "stream_daily_earnings": (
         "order_changes",
-        lambda spark, data, at: replicas.DailyEarnings(load(spark, data, "customer_order"), at, fold_after=2),
+        lambda spark, data, at: replicas.DailyEarnings(load(spark, data, "customer_order"), at, merge_after=2),
     ),
     "stream_item_counts": (
         "item_changes",
-        lambda spark, data, at: replicas.ItemCounts(load(spark, data, "item_catalog"), at, fold_after=2),
+        lambda spark, data, at: replicas.ItemCounts(load(spark, data, "item_catalog"), at, merge_after=2),
     ),
     "stream_change_rates": ("order_changes", lambda spark, data, at: monitors.ChangeRates(spark, at)),
     "stream_match_order_lines": ("order_changes", lambda spark, data, at: monitors.LineMatches(spark, at)),
     "stream_price_alerts": ("item_changes", lambda spark, data, at: monitors.PriceAlerts(spark, at)),
-    "stream_write_bursts": ("item_writes", lambda spark, data, at: monitors.WriteBursts(spark, at)),
+    "stream_write_bursts": ("item_writes", lambda spark, data, at: monitors.WriteBursts(spark, at, merge_after=2)),
 }
 
 
@@ -118,7 +119,7 @@ def test_change_files_are_staged_once_as_they_land(spark, awkward_dir, root, loc
     assert set_aside.where("line IS NULL").isEmpty()
 
 
-def test_a_late_write_joins_two_bursts_and_leaves_older_days_alone(spark, location):
+def test_a_late_write_joins_two_bursts_and_rewrites_no_other(spark, location):
     midnight = datetime(2025, 3, 10, tzinfo=UTC)
 
     def writes(*minutes):
@@ -130,11 +131,70 @@ def test_a_late_write_joins_two_bursts_and_leaves_older_days_alone(spark, locati
 
     job = monitors.WriteBursts(spark, location)
     job.process(writes(-9000, -40, -30, 30, 31), 0)
-    old_folder = job.runs.current().paths([date(2025, 3, 3)])
     assert [row.writes for row in job.result().collect()] == [2, 2]
     job.process(writes(0, 31), 1)
     assert [row.writes for row in job.result().collect()] == [5]
-    assert old_folder and job.runs.current().paths([date(2025, 3, 3)]) == old_folder
+    added = StoredTable(spark, f"{location}/bursts", by="level").current().additions().read()
+    assert_same_rows(added.select("writes", "sign"), [(2, -1), (2, -1), (5, 1)])
+
+
+def generated_rows(spark, first: int, end: int, day: int):
+    """Made-up rows that serve as orders with their lines, as items, as changes to either, and as writes."""
+    columns = {
+        **dict.fromkeys(("pk", "sk", "item_id", "customer_id", "email", "name", "item_name"), "string(id)"),
+        "order_id": "string(id div 4)",
+        "entity_type": "if(id % 4 = 0, 'ORDER', 'ORDER_ITEM')",
+        "date_text": f"'2025-03-0{day}T10:00:00.000Z'",
+        "price": f"cast(if(id < 10, id, 50 + id % 1000 / 100 * {day % 2} + id div 2000) AS decimal(10,2))",
+        "quantity": "cast(1 AS decimal(10,0))",
+        "category": "'Books'",
+        "op": "'put'",
+        "export_id": f"'e{day}'",
+        "write_id": f"id * 10 + {day}",
+        "write_time": f"timestamp_seconds(1740000000 + id + {day} / 10)",
+    }
+    rows = spark.range(first, end).withColumns({name: F.expr(value) for name, value in columns.items()})
+    return rows.withColumn("new_image", F.struct("*"))
+
+
+@pytest.mark.parametrize("name", ["stream_daily_earnings", "stream_item_counts", "stream_write_bursts"])
+def test_the_cost_of_a_batch_does_not_follow_the_size_of_the_state(spark, tmp_path, name):
+    def work_of_batches(state_rows: int) -> list:
+        state, at = generated_rows(spark, 0, state_rows, 1), str(tmp_path / str(state_rows))
+        if name == "stream_write_bursts":
+            job, first_batch = monitors.WriteBursts(spark, at), state
+        else:
+            job_type = replicas.ItemCounts if name == "stream_item_counts" else replicas.DailyEarnings
+            job, first_batch = job_type(state, at), generated_rows(spark, 0, 0, 1)
+        job.process(job.prepare(first_batch), 0)
+        works = []
+        for batch_id, keys in enumerate([(100, 108), (200, 200 + 3 * MOST_PUSHED_SLOTS)], start=1):
+            with measured_work(spark) as work:
+                job.process(job.prepare(generated_rows(spark, *keys, 2)), batch_id)
+            works.append(work)
+        return works
+
+    with settings(spark, AS_IF_LARGE | {BROADCAST_BYTES_SETTING: "32000"}):
+        (few, many), (few_of_tenfold, many_of_tenfold) = work_of_batches(20_000), work_of_batches(200_000)
+    assert few_of_tenfold["read"] < 1.5 * few["read"] < 20_000
+    assert few_of_tenfold["shuffled"] < 1.5 * few["shuffled"] < 500
+    assert many_of_tenfold["shuffled"] < 1.5 * many["shuffled"]
+
+
+def test_layers_stay_few_and_find_the_rows_of_any_number_of_keys(spark, location):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    layers = KeyedLayers(spark, location, ["id"], summed, merge_after=2)
+    layers.load(spark.range(5000).withColumn("n", F.lit(1).cast("long")))
+    for batch_id in range(5):
+        layers.add(spark.range(batch_id + 1).withColumn("n", F.lit(10)), batch_id)
+    assert sorted(StoredTable(spark, location, by="level").current().values) == ["0", "2", "initial"]
+
+    for keys, limit in ((MOST_PUSHED_SLOTS, "0"), (3000, "0"), (3000, "32000")):
+        with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+            found = summed(layers.of_keys(spark.range(keys)))
+            assert_same_rows(found, [(key, 1 + 10 * max(5 - key, 0)) for key in range(keys)])
 
 
 def test_a_distinct_log_merges_small_folders_and_survives_a_broken_clock(spark, location):

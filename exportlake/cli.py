@@ -6,21 +6,23 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from exportlake import queries, sizing
 from exportlake.operators import export_windows
-from exportlake.operators.results import json_record
+from exportlake.operators.results import json_record, told_apart
 from exportlake.plans import change_export, full_export, reporting, scans
 from exportlake.plans.roll_forward import roll_forward
+from exportlake.queries.workspace import feed
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import load
 from exportlake.sources.export_root import ExportRoot
-from exportlake.staging import work_folder
+from exportlake.staging import job_scope
 from exportlake.streaming import refresh
-from exportlake.tables import CUSTOMER_ORDER, FULL_EXPORT, TABLES
+from exportlake.tables import FULL_EXPORT, TABLES
 
 _REFRESH_JOBS = {"full": refresh.SnapshotRefresh, "changes": refresh.ChangeRefresh}
 _TABLES = {table.name: table for table in TABLES}
@@ -37,37 +39,44 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.builder.appName("exportlake").config("spark.ui.enabled", "false").getOrCreate()
-    result = arguments.run(spark, arguments)
-    if arguments.json:
-        result = result.select(json_record(result.schema.fields).alias("record"))
-    if arguments.output:
-        result.write.save(arguments.output, "text" if arguments.json else "parquet")
-    else:
-        result.show(truncate=300 if arguments.json else 60)
+    with job_scope(spark):
+        result = arguments.run(spark, arguments)
+        if arguments.json or arguments.output:
+            result = result.toDF(*told_apart(result.columns))
+        if arguments.json:
+            result = result.select(json_record(result.schema.fields).alias("record"))
+        if arguments.output:
+            result.write.save(arguments.output, "text" if arguments.json else "parquet")
+        else:
+            result.show(truncate=300 if arguments.json else 60)
 
 
 def _full_run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Export both tables whole and report on a day."""
-    order_table, items = (load(spark, arguments.data, name) for name in ("customer_order", "item_catalog"))
-    root = ExportRoot(spark, arguments.root)
-    return full_export.run_full_export(root, order_table, items, arguments.day, arguments.database)
+    tables = (load(spark, arguments.data, name) for name in ("customer_order", "item_catalog"))
+    options = (arguments.day, arguments.database, arguments.as_of, arguments.run_id)
+    return full_export.run_full_export(ExportRoot(spark, arguments.root), *tables, *options)
 
 
 def _change_run(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Export the order table's changes run by run and report on each run's day."""
-    runs = export_windows.incremental_runs(load(spark, arguments.data, "export_runs"), CUSTOMER_ORDER)
-    if arguments.without_gaps:
-        runs = export_windows.without_gaps(runs)
-    due = [run for run in runs if arguments.until is None or run.day <= arguments.until]
-    base, requests = (load(spark, arguments.data, name) for name in ("customer_order", "order_requests"))
-    root = ExportRoot(spark, arguments.root)
-    return change_export.run_change_export(root, base, requests, due, arguments.database)
+    """Export the tables' changes run by run and report on each run's day."""
+
+    def due(name: str) -> change_export.TableFeed:
+        whole = feed(spark, arguments.data, _TABLES[name])
+        runs = export_windows.without_gaps(whole.runs) if arguments.without_gaps else whole.runs
+        return replace(whole, runs=[run for run in runs if arguments.until is None or run.day <= arguments.until])
+
+    feeds = [due(name) for name in _TABLES if arguments.table in (None, name)]
+    return change_export.run_change_export(ExportRoot(spark, arguments.root), feeds, arguments.database)
 
 
 def _roll_forward(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Make a day's snapshot from an earlier one and the change files."""
-    table = _TABLES[arguments.table].declaring_all()
-    export_id = roll_forward(ExportRoot(spark, arguments.root), table, arguments.base, arguments.day)
+    """Make a new snapshot from an earlier one and the change files."""
+    root, table = _existing_root(spark, arguments.root), _TABLES[arguments.table]
+    base_id = arguments.base or full_export.newest_snapshot(root, table)
+    if base_id is None:
+        raise SystemExit(f"{table.name} has no finished snapshot in {root.path}")
+    export_id = roll_forward(root, table, base_id, arguments.until, arguments.allow_gaps, arguments.quarantine)
     return sizing.control_frame(spark, [(table.name, export_id)], "table_name string, export_id string")
 
 
@@ -89,8 +98,8 @@ def _sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
     else:
         for table in TABLES:
             catalog.ensure_change_log(table)
-    location = work_folder(spark, "results")
-    return reporting.run_sql(catalog.sql_session(), arguments.text, arguments.parameters, location)
+    history = arguments.history or f"{catalog.root.path}/results/queries"
+    return reporting.run_sql(catalog.sql_session(), arguments.text, arguments.parameters, history)
 
 
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -136,20 +145,26 @@ def _parser() -> ArgumentParser:
 
     full_run = command("full-run", _full_run, data, root, database)
     full_run.add_argument("--day", type=date.fromisoformat, help="report day (default: today in UTC)")
+    full_run.add_argument("--as-of", type=_instant, help="the instant that the tables show (default: now)")
+    full_run.add_argument("--run-id", help="a name for this run; with the same name, its exports are reused")
 
     change_run = command("change-run", _change_run, data, root, database)
+    change_run.add_argument("--table", choices=_TABLES, help="the one table to export (default: both)")
     change_run.add_argument("--until", type=date.fromisoformat, help="last day whose runs are done")
     change_run.add_argument("--without-gaps", action="store_true", help="start windows at the previous run")
 
     rolling = command("roll-forward", _roll_forward, root)
     rolling.add_argument("--table", required=True, choices=_TABLES)
-    rolling.add_argument("--base", required=True, help="id of the snapshot to start from")
-    rolling.add_argument("--day", type=date.fromisoformat, help="last day to merge (default: today in UTC)")
+    rolling.add_argument("--base", help="id of the snapshot to start from (default: the newest)")
+    rolling.add_argument("--until", type=_instant, help="the new snapshot's instant (default: the last window's end)")
+    rolling.add_argument("--allow-gaps", action="store_true", help="go on although some writes were never exported")
+    rolling.add_argument("--quarantine", help="where to set bad lines aside (default: fail on them)")
 
     refreshing = command("refresh", _refresh, root, database, mode)
     refreshing.add_argument("--every", help="keep watching, at an interval such as '1 minute'")
 
     sql = command("sql", _sql, root, database, mode)
+    sql.add_argument("--history", help="where statement and result are kept (default: in the root's results)")
     sql.add_argument("text")
     sql.add_argument("parameters", nargs="*", help="values for the ? marks")
 

@@ -64,6 +64,26 @@ def members(line: str, envelope_name: str) -> str:
     return let("found", found, last_of_each_name)
 
 
+def struct_text(line: str, envelope_name: str, name: str) -> str:
+    """The source text of the struct `name` in the envelope of a readable line that has it.
+
+    Nothing is decoded, so whatever the struct holds keeps its type and spelling, declared or not.
+    """
+    is_name, found_name = "endswith(token, ':')", _field_name("token")
+    start = "named_struct('next', 1, 'depth', 0, 'enveloped', false, 'wanted', false, 'head', 1, 'tail', 0)"
+    step = f"""named_struct(
+        'next', scan.next + 1,
+        'depth', scan.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+        'enveloped', if(scan.depth = 1 AND {is_name}, {found_name} <=> {quoted(envelope_name)}, scan.enveloped),
+        'wanted', if(scan.depth <= 2 AND {is_name},
+            scan.depth = 2 AND scan.enveloped AND {found_name} <=> {quoted(name)}, scan.wanted),
+        'head', if(scan.wanted AND scan.depth = 2 AND token = '{{', scan.next, scan.head),
+        'tail', if(scan.wanted AND scan.depth = 3 AND token = '}}', scan.next, scan.tail))"""
+    spaced, tokens = (f"regexp_extract_all({line}, {quoted(syntax.TOKEN)}, {group})" for group in (0, 1))
+    text = f"array_join(slice({spaced}, scan.head, scan.tail - scan.head + 1), '')"
+    return f"aggregate({tokens}, {start}, (scan, token) -> {step}, scan -> {text})"
+
+
 def type_name(spelling: str) -> str:
     """The Ion type of a spelling: null, bool, number, string, list, struct, blob or other."""
     number = f"{syntax.RADIX_INTEGER}|{syntax.NUMBER}|nan|[+-]inf"
@@ -130,12 +150,10 @@ def _as_json(line: str) -> str:
     Null unless the line is exactly one struct. The JSON parser ignores whatever follows a value,
     so the line is put in an array before an end mark that no rewritten token can equal.
     """
-    quotes_and_colon = quoted(r"""\A['"]|['"]?\s*:\z""")
-    name = let("name", f"regexp_replace(token, {quotes_and_colon}, '')", _unescape("name"))
     rewritten = f"""CASE
         WHEN token = '' THEN '?'
         WHEN token IN ('{{', '}}', '[', ']', ',') THEN token
-        WHEN endswith(token, ':') THEN {_json_string(name)} || ':'
+        WHEN endswith(token, ':') THEN {_json_string(_field_name("token"))} || ':'
         WHEN startswith(token, '"') THEN {_json_string("left(token, length(token) - 1)")}
         WHEN {_is("token", syntax.NULL)} THEN 'null'
         ELSE {_json_string(_in_decimal_digits("token"))} END"""
@@ -147,6 +165,11 @@ def _as_json(line: str) -> str:
     return f"if({line} RLIKE {quoted(syntax.POSSIBLE_END)}, {root}, NULL)"
 
 
+def _field_name(token: str) -> str:
+    quotes_and_colon = quoted(r"""\A['"]|['"]?\s*:\z""")
+    return let("name", f"regexp_replace({token}, {quotes_and_colon}, '')", _unescape("name"))
+
+
 def _json_members(json: str, shape: Shape) -> str:
     """The spellings of `shape`'s fields in a JSON object made by `_as_json`."""
     arrays = []

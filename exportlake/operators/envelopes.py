@@ -10,16 +10,15 @@ from exportlake.tables import Attribute, KeyValueTable
 
 def item_envelope(table: KeyValueTable, columns: list[str]) -> Column:
     """A row as the `Item` of a snapshot. Columns that the table does not describe keep their names."""
-    stored = {attribute.column: attribute.stored for attribute in table.declaring_all().declared}
-    return F.struct(*(F.col(name).alias(stored.get(name, name)) for name in columns)).alias("Item")
+    return F.struct(*(F.col(name).alias(table.stored_name(name)) for name in columns)).alias("Item")
 
 
-def record_envelope(table: KeyValueTable) -> Column:
-    """A change as the `Record` of an incremental export."""
+def record_envelope(table: KeyValueTable, fields: list[str]) -> Column:
+    """A change whose images have `fields` as the `Record` of an incremental export."""
     key = [F.col(attribute.column).alias(attribute.stored) for attribute in table.key]
 
     def image(column: str) -> Column:
-        values = [F.col(f"{column}.{field.column}").alias(field.stored) for field in table.attributes]
+        values = [F.col(column)[name].alias(table.stored_name(name)) for name in fields]
         return F.when(F.col(column).isNotNull(), F.struct(*key, *values))
 
     return F.struct(
@@ -75,6 +74,23 @@ def flatten_changes(records: DataFrame, table: KeyValueTable, *keep: str) -> Dat
     )
 
 
+def key_in(path: str, table: KeyValueTable) -> Column:
+    """The parts of the key in the struct at `path`, as an array."""
+    return F.array(*_fields(path, table.key))
+
+
+def incomplete_item(table: KeyValueTable) -> Column:
+    """Why a readable `Item` is no row of the table; null if it is one."""
+    return F.when(F.exists(key_in("Item", table), F.isnull), "missing_key")
+
+
+def incomplete_change(table: KeyValueTable) -> Column:
+    """Why a readable `Record` cannot be placed in its key's history; null if it can."""
+    lacks_key = F.exists(key_in("Record.Keys", table), F.isnull)
+    lacks_time = F.col("Record.Metadata.WriteTimestampMicros").isNull()
+    return F.when(lacks_key, "missing_key").when(lacks_time, "missing_write_time")
+
+
 def _write_time() -> Column:
     return F.timestamp_micros("Record.Metadata.WriteTimestampMicros").alias("write_time")
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from exportlake import sizing
 from exportlake.functions import images, times
-from exportlake.operators import changes, joins
-from exportlake.operators.writes import write_order
+from exportlake.operators import joins
+from exportlake.operators.writes import PUT, with_new_image, write_order
 from exportlake.tables import INCREMENTAL_EXPORT, KeyValueTable
 
 
@@ -72,6 +72,19 @@ def without_gaps(runs: Sequence[ExportRun]) -> list[ExportRun]:
     return ordered[:1] + [replace(run, since=previous.run_time) for previous, run in pairwise(ordered)]
 
 
+def uncovered(runs: Sequence[ExportRun], since: datetime, until: datetime) -> list[tuple[datetime, datetime]]:
+    """The periods between two instants whose writes the runs do not tell.
+
+    A window that reaches beyond `until` is of no use, because a later write to a key hides an earlier one.
+    """
+    gaps, reached = [], since
+    for run in sorted(runs, key=lambda run: run.window_start):
+        if max(reached, run.window_start) < run.run_time <= until:
+            gaps.append((reached, run.window_start))
+            reached = run.run_time
+    return [(start, end) for start, end in [*gaps, (reached, until)] if start < end]
+
+
 def in_windows(writes: DataFrame, runs: Sequence[ExportRun]) -> DataFrame:
     """Every write once for each window that it is in, with that run's `export_id`."""
     windows = [(run.export_id, run.window_start, run.run_time) for run in runs]
@@ -83,28 +96,38 @@ def net_changes(
 ) -> DataFrame:
     """For each run, one change per key written in its window, with the images before and after.
 
-    `writes` follow the snapshot `base` and have `write_time`, `write_id` and `new_image`. Those
-    outside all windows are not exported, but they shape the old images. If the runs touch few keys,
-    as a single day's do, the snapshot and older writes are filtered to those keys before any shuffle.
+    `writes` follow the snapshot `base`, and are the result of `writes.with_new_image`. Those outside all
+    windows are not exported, but they shape the old images. An image is the whole row, with whatever
+    undeclared attributes the last put or the snapshot gave it. The snapshot and older writes are narrowed
+    to the keys that the runs touch before any shuffle.
 
     The window bounds cut time into slices, and only a key's last write in a slice can matter. So
     after one aggregation a key has at most two rows per run, however often it was written.
     """
-    key, write_time = table.key_columns, F.col("write_time")
+    key, undeclared, write_time = table.key_columns, table.undeclared_columns, F.col("write_time")
     bounds = sorted({bound for run in runs for bound in (run.window_start, run.run_time)}) or [times.EPOCH]
     so_far = writes.where(write_time < bounds[-1])
     touched = so_far.where(write_time >= bounds[0]).select(*key)
 
     slices = [(number, start, end) for number, (start, end) in enumerate(pairwise(bounds))]
+    last_set = (F.max_by(name, F.when(F.isnotnull(name), write_order())).alias(name) for name in undeclared)
     states = (
         _in_periods(joins.narrowed_to(so_far, touched), slices, "slice int", how="left")
         .groupBy(*key, "slice")
-        .agg(F.max_by(F.struct("write_time", "new_image"), write_order()).alias("last"))
-        .select(*key, "last.*")
+        .agg(F.max_by(F.struct("write_time", "new_image"), write_order()).alias("last"), *last_set)
+        .select(*key, "last.*", *undeclared)
+    )
+    never_written = {"op": F.lit(PUT), "write_time": F.lit(None), "write_id": F.lit(None)}
+    stored = with_new_image(joins.narrowed_to(base, touched).withColumns(never_written), table)
+
+    history, whole_image = Window.partitionBy(*key).orderBy("write_time"), F.col("new_image")
+    for name in undeclared:
+        whole_image = whole_image.withField(name, F.last(name, ignorenulls=True).over(history)["value"])
+    steps = (
+        states.unionByName(stored.drop("write_id"))
+        .withColumn("new_image", whole_image)
+        .withColumn("old_image", F.lag("new_image").over(history))
     )
-    stored = changes.snapshot_as_changes(joins.narrowed_to(base, touched), table)
-    previous_image = F.lag("new_image").over(Window.partitionBy(*key).orderBy("write_time"))
-    steps = states.unionByName(stored.drop("export_id")).withColumn("old_image", previous_image)
     return (
         in_windows(steps, runs)
         .groupBy("export_id", *key)

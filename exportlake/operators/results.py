@@ -7,6 +7,8 @@ Their schemas are data, so all queries are converted together, each row where it
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, TimestampType
@@ -16,6 +18,7 @@ from exportlake.functions import cells, json_text, times
 from exportlake.operators import joins
 
 SUCCEEDED = "SUCCEEDED"
+FAILED = "FAILED"
 OK = "ok"
 
 _PUBLISHED_AS = {
@@ -32,6 +35,16 @@ def camel_case_names(columns: list[str]) -> list[str]:
     return names
 
 
+def told_apart(columns: list[str]) -> list[str]:
+    """The names, with a number after each that would repeat an earlier one in camel case."""
+    taken: dict[str, str] = {}
+    for column in columns:
+        choices = chain([column], (f"{column}_{number}" for number in count(2)))
+        name = next(choice for choice in choices if cells.camel_case(choice) not in taken)
+        taken[cells.camel_case(name)] = name
+    return list(taken.values())
+
+
 def with_camel_case_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*camel_case_names(rows.columns))
 

@@ -45,7 +45,7 @@ def update_rows(
 
 
 def delete_rows(base: DataFrame, deletes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return joins.without_keys(base, deletes.select(*key))
+    return joins.without_keys(base, deletes.select(*key), unique=True)
 
 
 def apply_writes(base: DataFrame, writes: DataFrame, table: KeyValueTable) -> DataFrame:
@@ -73,9 +73,17 @@ def apply_writes(base: DataFrame, writes: DataFrame, table: KeyValueTable) -> Da
 
 
 def with_new_image(writes: DataFrame, table: KeyValueTable) -> DataFrame:
-    """Each write of a queue with the `new_image` it leaves behind, which is null after a delete."""
-    image = F.when(F.col("op") != DELETE, F.struct(*table.image_columns))
-    return writes.select(*table.key_columns, "write_time", "write_id", image.alias("new_image"))
+    """Each write of a queue with the declared attributes it leaves behind as `new_image`, null after a delete.
+
+    Each undeclared attribute is a struct with the `value` that the write leaves, or null if it does not touch it.
+    """
+    op = F.col("op")
+    image = F.when(op != DELETE, F.struct(*table.image_columns)).alias("new_image")
+    undeclared = (
+        F.when(op != UPDATE, F.struct(F.when(op == PUT, F.col(name)).alias("value"))).alias(name)
+        for name in table.undeclared_columns
+    )
+    return writes.select(*table.key_columns, "write_time", "write_id", image, *undeclared)
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def replace_rows(base: DataFrame, puts: DataFrame, key: Sequence[str]) -> DataFr
     """`put_rows` without `action`. The table is only filtered, so few puts do not shuffle it."""
     values = [name for name in base.columns if name not in key]
     written = last_writes(puts, key, values).select(*key, "last.*")
-    return joins.without_keys(base, puts.select(*key)).unionByName(written)
+    return joins.without_keys(base, puts.select(*key), unique=True).unionByName(written)
 
 
 def _upsert(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exportlake import sizing
@@ -13,6 +14,7 @@ from exportlake.functions import images
 from exportlake.operators import entities, envelopes, export_windows, joins, reports, writes
 from exportlake.operators.entities import Entities
 from exportlake.operators.export_windows import ExportRun
+from exportlake.operators.reports import DAILY_EARNINGS, ITEM_COUNT
 from exportlake.session import side_by_side
 from exportlake.sources import ion_reader, ion_writer
 from exportlake.sources.catalog import ExportCatalog
@@ -20,9 +22,50 @@ from exportlake.sources.export_root import ExportRoot, change_export_id
 from exportlake.sources.quarantine import Quarantine
 from exportlake.sources.report_store import ReportStore
 from exportlake.sources.stored_table import StoredTable
-from exportlake.staging import stage
+from exportlake.staging import job_scope, stage
 from exportlake.streaming.change_files import DecodedChangeFiles
-from exportlake.tables import CUSTOMER_ORDER, ORDER, ORDER_ITEM, KeyValueTable
+from exportlake.tables import CUSTOMER_ORDER, ORDER, ORDER_ITEM, TOTAL, KeyValueTable
+
+
+@dataclass(frozen=True)
+class TableFeed:
+    """A table's snapshot `base`, the `queue` that followed it, and the `runs` that are to export it.
+
+    The order table's queue holds checkouts, and the item table's holds puts, updates and deletes.
+    """
+
+    table: KeyValueTable
+    base: DataFrame
+    queue: DataFrame
+    runs: Sequence[ExportRun]
+
+    def valid_writes(self, quarantine: Quarantine) -> DataFrame:
+        """What the queue writes to the table. What the store would refuse goes to `quarantine`."""
+        if self.table == CUSTOMER_ORDER:
+            return writes.encode_requests(quarantine.sift(writes.checked_requests(self.queue)))
+        return quarantine.sift(writes.checked_writes(self.queue, self.table))
+
+
+def run_change_export(root: ExportRoot, feeds: Sequence[TableFeed], database: str | None = None) -> DataFrame:
+    """Export the writes of one or both tables run by run, and publish each run's reports.
+
+    A run reports on its own day, from the log as it stood after that run: earnings and top order for
+    the order table, and the count for the item table. The reports go to `<root>/results`.
+
+    The result has a row per `table_name` and finished run, with its `report_day`, its `inserts`, `updates`
+    and `deletes` of anything but customers, and its `earnings` or `total_items` as published. It is stored
+    last, so a run in it needs no more work, and after a stop the same call does what is left.
+    """
+    catalog = ExportCatalog(root, database)
+
+    def export_and_report(feed: TableFeed) -> DataFrame:
+        queue = feed.valid_writes(Quarantine(root.spark, f"{root.path}/rejected/{feed.table.sql_name}"))
+        export_changes(root, feed.table, feed.base, queue, feed.runs)
+        catalog.ensure_change_log(feed.table)
+        return _catch_up(root, feed.table).select(F.lit(feed.table.name).alias("table_name"), "*")
+
+    with job_scope(root.spark):
+        return joins.union_all(side_by_side(root.spark, export_and_report, feeds))
 
 
 def export_changes(
@@ -38,10 +81,7 @@ def export_changes(
     """
     written = writes.with_new_image(queue, table)
     by_id = {run.export_id: run for run in export_windows.in_run_order(runs)}
-    markers = {
-        run.export_id: {"from": run.window_start.isoformat(), "to": run.run_time.isoformat()}
-        for run in by_id.values()
-    }
+    markers = {run.export_id: window_details(run) for run in by_id.values()}
 
     def changes_of(export_ids: list[str]) -> DataFrame:
         return export_windows.net_changes(base, written, table, [by_id[each] for each in export_ids])
@@ -55,110 +95,106 @@ def append_export(root: ExportRoot, table: KeyValueTable, changes: DataFrame, ex
     ion_writer.append_changes(root, table, {export_id: {}}, lambda _: labelled)
 
 
-def exported_changes(root: ExportRoot, table: KeyValueTable) -> DataFrame:
-    """The shared folder as a change log with both images in full. An unreadable line is an error."""
-    decoded = ion_reader.decode(ion_reader.change_lines(root, table), table.whole_change_shape)
+def exported_changes(root: ExportRoot, table: KeyValueTable, export_ids: list[str] | None = None) -> DataFrame:
+    """The given exports, or all files, as a change log with both images in full. A bad line is an error."""
+    decoded = ion_reader.decode(ion_reader.change_lines(root, table, export_ids), table.whole_change_shape)
     return _as_log(ion_reader.readable(decoded), table)
 
 
-def finished_runs(root: ExportRoot, table: KeyValueTable) -> list[ExportRun]:
-    """The runs that `export_changes` has finished, as their markers describe them."""
-    markers = (root.read_marker(table, export_id) for export_id in root.finished_ids(table))
-    return export_windows.in_run_order(
-        [
-            ExportRun(
-                marker["exportId"],
-                run_time=datetime.fromisoformat(marker["to"]),
-                since=datetime.fromisoformat(marker["from"]),
-            )
-            for marker in markers
-            if "to" in marker
-        ]
-    )
+def window_details(run: ExportRun) -> dict:
+    """What the marker of a run says about its window."""
+    return {"from": run.window_start.isoformat(), "to": run.run_time.isoformat()}
 
 
-def run_change_export(
-    root: ExportRoot,
-    order_table: DataFrame,
-    requests: DataFrame,
-    runs: Sequence[ExportRun],
-    database: str | None = None,
-) -> DataFrame:
-    """Export what the checkouts in `requests` write, run by run, and publish each run's two reports.
+def runs_of(markers: Sequence[dict]) -> list[ExportRun]:
+    """The runs whose markers have `window_details`, in order."""
+    runs = [
+        ExportRun(each["exportId"], datetime.fromisoformat(each["to"]), since=datetime.fromisoformat(each["from"]))
+        for each in markers
+        if "to" in each
+    ]
+    return export_windows.in_run_order(runs)
+
+
+def _as_log(records: DataFrame, table: KeyValueTable) -> DataFrame:
+    return envelopes.unwrap_changes(records, table, change_export_id(F.col("file")).alias("export_id"))
 
-    A run reports on its own day, from the log as it stood after that run. The reports go to
-    `<root>/results`. The result has one row per finished run, with its inserts and updates of
-    orders and lines and its earnings. It is stored last, so a run in it needs no more work.
-    """
-    valid = Quarantine(root.spark, f"{root.path}/rejected").sift(writes.checked_requests(requests))
-    export_changes(root, CUSTOMER_ORDER, order_table, writes.encode_requests(valid), runs)
-    ExportCatalog(root, database).ensure_change_log(CUSTOMER_ORDER)
 
-    finished = finished_runs(root, CUSTOMER_ORDER)
-    summary = StoredTable(root.spark, f"{root.path}/results/runs")
+def _catch_up(root: ExportRoot, table: KeyValueTable) -> DataFrame:
+    """Report on the finished runs that the table's summary lacks, and return the whole summary."""
+    finished = runs_of(root.markers(table))
+    summary = StoredTable(root.spark, f"{root.path}/results/runs/{table.sql_name}")
     done = summary.current()
-    reported = {row.export_id for row in sizing.control_rows(done.read(), "runs")} if done else set()
-    unreported = [run.day for run in finished if run.export_id not in reported]
-    if done and not unreported:
-        return done.read()
+    if done is None:
+        return summary.replace(_report(root, table, finished, 0)).read()
 
+    unreported = _numbered(root, finished).join(done.read(), "export_id", "left_anti")
+    (first_day,) = unreported.agg(F.min("order_date")).first()
+    if first_day is None:
+        return done.read()
     # A run that was made up for out of turn also changes what the runs after it see.
-    due = [run for run in finished if run.day >= min(unreported)]
-    rows = _report(root, finished, due)
-    if done:
-        is_due = F.col("export_id").isin([run.export_id for run in due])
-        rows = done.read().where(~is_due).unionByName(rows)
-    return summary.replace(rows).read()
+    redone = _report(root, table, finished, sum(run.day < first_day for run in finished))
+    return summary.replace(done.read().where(F.col("report_day") < first_day).unionByName(redone)).read()
 
 
-def _as_log(records: DataFrame, table: KeyValueTable) -> DataFrame:
-    return envelopes.unwrap_changes(records, table, change_export_id(F.col("file")).alias("export_id"))
+def _numbered(root: ExportRoot, runs: list[ExportRun]) -> DataFrame:
+    rows = [(run.export_id, run_no, run.day) for run_no, run in enumerate(runs)]
+    return sizing.control_frame(root.spark, rows, "export_id string, run_no int, order_date date")
 
 
-def _report(root: ExportRoot, finished: list[ExportRun], due: list[ExportRun]) -> DataFrame:
-    """Publish the reports of all `due` runs in one pass over the exported files; return their summary."""
-    run_numbers = {run.export_id: run_no for run_no, run in enumerate(finished)}
-    all_runs = sizing.control_frame(root.spark, run_numbers.items(), "export_id string, since int")
-    due_runs = sizing.control_frame(
-        root.spark,
-        [(run.export_id, run_numbers[run.export_id], run.day) for run in due],
-        "export_id string, run_no int, order_date date",
-    )
-    log = _as_log(DecodedChangeFiles(root, CUSTOMER_ORDER).catch_up(), CUSTOMER_ORDER)
-    versions = log.join(F.broadcast(all_runs), "export_id").select("since", "new_image.*")
-    made = reports.order_reports(_as_seen_by(due_runs, versions))
+def _report(root: ExportRoot, table: KeyValueTable, finished: list[ExportRun], first_due: int) -> DataFrame:
+    """Publish the reports of all runs from number `first_due` on in one pass; return their summary."""
+    all_runs, days = _numbered(root, finished), {run.day for run in finished[first_due:]}
+    due_runs = all_runs.where(F.col("run_no") >= first_due)
+    log = _as_log(DecodedChangeFiles(root, table).catch_up(), table)
+    log = log.join(F.broadcast(all_runs.selectExpr("export_id", "run_no AS since")), "export_id")
     store = ReportStore(root.spark, f"{root.path}/results")
 
-    def publish(name: str) -> DataFrame:
-        rows = made[name].withColumn("report_day", F.col("order_date"))
-        return store.publish(name, rows, {run.day for run in due})
-
-    earnings, _ = side_by_side(root.spark, publish, [reports.DAILY_EARNINGS, reports.TOP_ORDER])
-    counts = (
-        log.where(F.col("new_image.entity_type").isin(ORDER, ORDER_ITEM))
-        .groupBy("export_id")
-        .agg(F.count_if(~images.has_old()).alias("inserts"), F.count_if(images.has_old()).alias("updates"))
-    )
+    counted = log.where(F.col("since") >= first_due)
+    if table == CUSTOMER_ORDER:
+        made = reports.order_reports(_as_seen_by(due_runs, days, log.select("since", "new_image.*")))
+        dated = {name: rows.withColumn("report_day", F.col("order_date")) for name, rows in made.items()}
+        side_by_side(root.spark, lambda name: store.publish(name, dated[name], days), dated)
+        counted = counted.where(F.col("new_image.entity_type").isin(ORDER, ORDER_ITEM))
+        report, field, figure = DAILY_EARNINGS, f"total {TOTAL}", "total AS earnings"
+    else:
+        item_counts = _items_inserted_by(all_runs, log).where(F.col("run_no") >= first_due)
+        store.publish(ITEM_COUNT, item_counts.drop("run_no"), days)
+        report, field, figure = ITEM_COUNT, "totalItems bigint", "totalItems AS total_items"
+
+    kinds = {"inserts": images.is_insert(), "updates": images.is_update(), "deletes": images.is_delete()}
+    counts = counted.groupBy("export_id").agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
+    published = store.published(report, f"exportId string, {field}", days)
     return (
-        due_runs.select("export_id")
+        due_runs.selectExpr("export_id", "order_date AS report_day")
         .join(counts, "export_id", "left")
         .fillna(0)
-        .join(earnings.select("export_id", F.col("total").alias("earnings")), "export_id", "left")
+        .join(published.selectExpr("coalesce(exportId, '') AS export_id", figure), "export_id", "left")
     )
 
 
-def _as_seen_by(runs: DataFrame, versions: DataFrame) -> Entities:
-    """For each run, the distinct versions exported by then that bear on the orders of its day.
+def _items_inserted_by(runs: DataFrame, log: DataFrame) -> DataFrame:
+    """For each run, the distinct items that it or an earlier one exported as an insert."""
+    first_inserts = log.where(images.is_insert()).groupBy("item_id").agg(F.min("since").alias("run_no"))
+    so_far = F.coalesce(F.sum("count").over(Window.orderBy("run_no")), F.lit(0)).alias("total_items")
+    per_run = runs.join(first_inserts.groupBy("run_no").count(), "run_no", "left")
+    return per_run.select("export_id", "run_no", F.col("order_date").alias("report_day"), so_far)
+
+
+def _as_seen_by(runs: DataFrame, days: set[date], versions: DataFrame) -> Entities:
+    """For each run on these `days`, the distinct versions exported by then that bear on the orders of its day.
 
     A run has a `run_no`, and a version the number of the run `since` which it is in the log.
     """
-    of_their_day = entities.orders(versions, "since").join(F.broadcast(runs), "order_date")
-    orders = stage(of_their_day.where("since <= run_no").drop("since").distinct())
+    dated = entities.orders(versions.where(entities.is_dated_within(days)), "since")
+    orders = stage(dated.join(F.broadcast(runs), "order_date").where("since <= run_no").drop("since").distinct())
 
     def belonging(rows: DataFrame, id_column: str) -> DataFrame:
-        wanted = orders.select("export_id", "run_no", id_column).distinct()
-        known_then = joins.lookup(rows, wanted, [id_column]).where("since <= run_no")
-        return known_then.drop("since", "run_no").distinct()
+        wanted = orders.select("export_id", "run_no", id_column)
+        related = joins.narrowed_to(rows, wanted.select(id_column))
+        first_seen = related.groupBy(related.drop("since").columns).agg(F.min("since").alias("since"))
+        paired = joins.HotKeys(related, [id_column]).join(first_seen, wanted.distinct())
+        return paired.where("since <= run_no").drop("since", "run_no")
 
     return Entities(
         customers=belonging(entities.customers(versions, "since"), "customer_id"),

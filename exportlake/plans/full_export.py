@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from exportlake.operators.entities import Entities
 from exportlake.operators.joins import union_all
 from exportlake.operators.reports import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER
 from exportlake.session import side_by_side
-from exportlake.sources import ion_reader, ion_writer
+from exportlake.sources import ion_writer
 from exportlake.sources.catalog import ExportCatalog
-from exportlake.sources.export_root import ExportRoot
-from exportlake.sources.quarantine import Quarantine
+from exportlake.sources.decoded_snapshots import DecodedSnapshots
+from exportlake.sources.export_root import ExportRoot, new_export_id
 from exportlake.sources.report_store import ReportStore
+from exportlake.staging import job_scope
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TOTAL, KeyValueTable
 
 
@@ -28,11 +30,14 @@ def run_full_export(
     item_table: DataFrame,
     day: date | str | None = None,
     database: str | None = None,
+    as_of: datetime | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Export both tables, register the exports, and publish the day's three reports on them.
 
-    The reports go to `<root>/results`; the returned row sums up what was published. A second run
-    for the same day reuses its finished exports and replaces its reports.
+    The reports go to `<root>/results`, where they replace that day's earlier ones; the returned row sums
+    up what was published. `as_of` and `run_id` are those of `export_snapshot`: every call exports anew,
+    unless it resumes a run by giving its id again.
     """
     day = times.report_day(day)
     catalog = ExportCatalog(root, database)
@@ -44,36 +49,69 @@ def run_full_export(
         store.publish(name, rows.withColumn("report_day", F.lit(day)), [day])
 
     def export_and_report(table: KeyValueTable) -> None:
-        export_id = export_once(root, table, sources[table], day)
-        catalog.replace_snapshot(table, max(_snapshot_ids(root, table)))
-        quarantine = Quarantine(root.spark, f"{root.path}/decoded/{table.sql_name}/{export_id}")
-        rows = ion_reader.snapshot_rows(root, table, export_id, quarantine)
+        export_id = export_snapshot(root, table, sources[table], as_of, run_id)
+        catalog.replace_snapshot(table, newest_snapshot(root, table))
+        rows = DecodedSnapshots(root, table, f"{root.path}/decoded/{table.sql_name}").decode([export_id])
         side_by_side(root.spark, publish, _reports_on(table, rows, day).items())
 
-    side_by_side(root.spark, export_and_report, sources)
+    with job_scope(root.spark):
+        side_by_side(root.spark, export_and_report, sources)
     return published_summary(store, day)
 
 
-def export_once(root: ExportRoot, table: KeyValueTable, rows: DataFrame, day: date) -> str:
-    """The id of the day's finished snapshot, which is written first if there is none.
-
-    An id is the day's start in milliseconds and a random part, so ids sort by time and an attempt
-    never meets the files of an interrupted one.
+def export_snapshot(
+    root: ExportRoot,
+    table: KeyValueTable,
+    rows: DataFrame,
+    as_of: datetime | None = None,
+    run_id: str | None = None,
+) -> str:
+    """Export `rows` to a new snapshot folder, and return its id.
+
+    The marker records that the rows reflect all writes before `as_of`, by default now. If the run
+    `run_id` has finished a snapshot of this table already, nothing is written and that one's id is returned.
     """
-    prefix = f"{times.micros(day - times.EPOCH.date()) // 1000:014d}-"
-    for export_id in _snapshot_ids(root, table):
-        if export_id.startswith(prefix):
-            return export_id
-    export_id = prefix + uuid.uuid4().hex[:8]
-    ion_writer.write_snapshot(root, table, rows, export_id)
+    if run_id and (finished := newest_snapshot(root, table, run_id)):
+        return finished
+    return export_lines(root, table, ion_writer.item_lines(rows, table), as_of or datetime.now(UTC), run_id)
+
+
+def export_lines(
+    root: ExportRoot, table: KeyValueTable, lines: DataFrame, as_of: datetime, run_id: str | None, **details
+) -> str:
+    """Write ready-made lines as a new snapshot, with further `details` in its marker, and return its id."""
+    if as_of.tzinfo is None:
+        raise ValueError("The instant of a snapshot needs a time zone.")
+    export_id = new_export_id(_tag(run_id or uuid.uuid4().hex))
+    ion_writer.write_snapshot(root, table, lines, export_id, {"asOf": as_of.isoformat(), **details})
     return export_id
 
 
+def newest_snapshot(root: ExportRoot, table: KeyValueTable, run_id: str | None = None) -> str | None:
+    """The id of the finished snapshot that was started last, by the given run or by any."""
+    for export_id in sorted(root.export_ids(table), reverse=True):
+        is_candidate = (run_id is None or export_id.endswith(_tag(run_id))) and root.is_finished(table, export_id)
+        # Incremental exports in the same root have no files of their own.
+        if is_candidate and root.files.exists(root.snapshot_folder(table, export_id)):
+            return export_id
+    return None
+
+
+def snapshot_instant(root: ExportRoot, table: KeyValueTable, export_id: str) -> datetime:
+    """The instant before which a finished snapshot reflects all writes."""
+    if not root.is_finished(table, export_id):
+        raise FileNotFoundError(f"{table.name} has no finished export {export_id} in {root.path}")
+    marker = root.read_marker(table, export_id)
+    if "asOf" not in marker:
+        raise ValueError(f"The marker of export {export_id} does not give the instant of a snapshot.")
+    return datetime.fromisoformat(marker["asOf"])
+
+
 def published_summary(store: ReportStore, day: date) -> DataFrame:
     """One row with the main figures in the JSON records that were published for `day`."""
 
-    def published(report: str, schema: str) -> DataFrame:
-        return store.records(report).read([day]).select(F.inline(F.array(F.from_json("value", schema))))
+    def published(report: str, fields: str) -> DataFrame:
+        return store.published(report, fields, [day]).drop(store.by, "value")
 
     earnings = published(DAILY_EARNINGS, f"total {TOTAL}").toDF("earnings")
     top_order = published(TOP_ORDER, f"orderId string, customerName string, total {TOTAL}")
@@ -84,9 +122,8 @@ def published_summary(store: ReportStore, day: date) -> DataFrame:
     return figures.agg(F.lit(day).alias("report_day"), *(F.max(name).alias(name) for name in figures.columns))
 
 
-def _snapshot_ids(root: ExportRoot, table: KeyValueTable) -> list[str]:
-    """The finished exports with files of their own, which incremental ones in the same root lack."""
-    return [each for each in root.finished_ids(table) if root.files.exists(root.snapshot_folder(table, each))]
+def _tag(run_id: str) -> str:
+    return hashlib.sha256(run_id.encode()).hexdigest()[:16]
 
 
 def _reports_on(table: KeyValueTable, rows: DataFrame, day: date) -> dict[str, DataFrame]:

@@ -3,43 +3,57 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exportlake import sizing
 from exportlake.functions.json_text import to_json_with_nulls
-from exportlake.operators import results
+from exportlake.operators import joins, results
 from exportlake.sources.stored_table import StoredTable
 from exportlake.staging import stage
 
 log = logging.getLogger(__name__)
 
+_LOGGED_REJECTIONS = 100
+
 
 def publish_query_results(runs: DataFrame, rows: DataFrame, location: str) -> DataFrame:
-    """Write each sound query's rows to its own folder of `<location>/records`, one JSON object each.
+    """Write each sound query's rows to a folder of its own, one JSON object each, for any number of queries.
 
-    A query that failed or does not convert publishes nothing; it is logged, and listed in
-    `<location>/status`. Returns the published rows with their typed cells.
+    The folders of one call are `<location>/records/delivery=<id>/query_id=<query>`. The table
+    `<location>/status`, stored last, has every query's status, error and current `delivery`, so a rerun
+    replaces a query's records at once and deletes nothing. A query that failed or does not convert publishes
+    nothing; the first few of these are logged too. Returns the published rows with their typed cells.
     """
-    spark = runs.sparkSession
+    delivery, status = uuid.uuid4().hex, StoredTable(runs.sparkSession, f"{location}/status")
     typed = stage(results.typed_rows(runs, rows))
-    statuses = StoredTable(spark, f"{location}/status").replace(results.statuses(runs, typed)).read()
-    queries = sizing.control_rows(statuses.select("query_id", "status", "error"), "queries")
-    for query_id, status, error in queries:
-        if status != results.OK:
-            log.error("Query %s was not published: %s", query_id, error)
-
-    sound = [query.query_id for query in queries if query.status == results.OK]
-    published = typed.where(F.col("query_id").isin(sound))
-    records = published.orderBy("query_id", "row_no").select(
-        results.record_of_cells().alias("value"), "query_id"
-    )
-    folders = StoredTable(spark, f"{location}/records", by="query_id", format="text")
-    folders.replace_folders(records, [query.query_id for query in queries])
+    checked = stage(results.statuses(runs, typed).withColumn("delivery", F.lit(delivery)))
+    is_sound = F.col("status") == results.OK
+    for query_id, error in checked.where(~is_sound).select("query_id", "error").take(_LOGGED_REJECTIONS):
+        log.error("Query %s was not published: %s", query_id, error)
+
+    published = joins.lookup(typed, checked.where(is_sound).select("query_id"), ["query_id"], "left_semi")
+    records = published.select("query_id", "row_no", results.record_of_cells().alias("value"))
+    in_order = sizing.by_folder(records, "query_id").sortWithinPartitions("query_id", "row_no").drop("row_no")
+    in_order.write.save(f"{location}/records/delivery={delivery}", "text", partitionBy="query_id")
+
+    if earlier := status.current():
+        checked = checked.unionByName(earlier.read().join(checked, "query_id", "left_anti"))
+    status.replace(checked)
     return published
 
 
+def published_records(spark: SparkSession, location: str) -> DataFrame:
+    """The current records at a `location` of `publish_query_results`: the JSON `value` and its `query_id`."""
+    reader = spark.read.schema("value string, delivery string, query_id string")
+    # Spark reads the folder of an empty id as that of a null one.
+    delivered = reader.text(f"{location}/records", lineSep="\n").fillna({"query_id": ""})
+    current = StoredTable(spark, f"{location}/status").read().select("query_id", "delivery")
+    return joins.lookup(delivered, current, current.columns, "left_semi").select("value", "query_id")
+
+
 def publish_documents(documents: DataFrame, location: str) -> DataFrame:
     """Write one JSON document per row, null fields included, and return them as read back."""
     lines = documents.select(to_json_with_nulls(F.struct("*")).alias("value"))

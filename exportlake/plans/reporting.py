@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from exportlake.functions import times
 from exportlake.operators import changes, entities, reports
 from exportlake.operators.entities import Entities
+from exportlake.plans.query_history import QueryHistory
 from exportlake.session import side_by_side
 from exportlake.sources.quarantine import Quarantine
 from exportlake.sources.report_store import ReportStore
-from exportlake.sources.stored_table import StoredTable
+from exportlake.sources.stored_table import Version
+from exportlake.staging import job_scope
 from exportlake.tables import CUSTOMER_ORDER, ITEM
 
 
@@ -39,13 +41,17 @@ def current_reports(base: DataFrame, log: DataFrame, day: date | str | None = No
 
 
 def backfill(rows: DataFrame, location: str, day: date | None = None) -> DataFrame:
-    """Store the earnings and top order of every day of a snapshot, or replace those of one `day`.
+    """Replace the stored earnings and top orders by those of a snapshot: of all days, or only of `day`.
 
     Returns one row per day that is stored at `location`, read back from there.
     """
     store = ReportStore(rows.sparkSession, location, by="order_date")
-    made = reports.order_reports(Entities.of_table(rows, day))
-    side_by_side(rows.sparkSession, lambda name: store.store(name, made[name], [day] if day else []), made)
+
+    def replace(report: tuple[str, DataFrame]) -> Version:
+        return store.store(*report, [day]) if day else store.store_whole(*report)
+
+    with job_scope(rows.sparkSession):
+        side_by_side(rows.sparkSession, replace, reports.order_reports(Entities.of_table(rows, day)).items())
 
     earnings, top_orders = (store.table(name).read() for name in (reports.DAILY_EARNINGS, reports.TOP_ORDER))
     top = top_orders.select(
@@ -56,18 +62,14 @@ def backfill(rows: DataFrame, location: str, day: date | None = None) -> DataFra
     return earnings.withColumnRenamed("total", "earnings").join(top, "order_date", "left")
 
 
-def register_tables(order_table: DataFrame, item_table: DataFrame) -> None:
-    """Make two snapshots the session's tables `customer_order` and `item`."""
+def register_tables(order_table: DataFrame, item_table: DataFrame | None = None) -> None:
+    """Make snapshots the session's tables `customer_order` and `item`."""
     order_table.createOrReplaceTempView(CUSTOMER_ORDER.sql_name)
-    item_table.createOrReplaceTempView(ITEM.sql_name)
+    if item_table is not None:
+        item_table.createOrReplaceTempView(ITEM.sql_name)
 
 
 def run_sql(spark: SparkSession, text: str, parameters: Sequence, location: str) -> DataFrame:
-    """Run a query with positional `?` parameters, store its result at `location` and return it.
-
-    Parameters are bound as values and never become part of the text. Only a query may stand in
-    parentheses, so a statement that would change something fails as a syntax error.
-    """
-    query = text.rstrip().removesuffix(";")
-    result = spark.sql(f"({query}\n)", args=list(parameters))
-    return StoredTable(spark, location).replace(result).read()
+    """Run a query with positional `?` parameters, add it to the history at `location`, and return its rows."""
+    history = QueryHistory(spark, location)
+    return history.result(history.run(text, parameters))

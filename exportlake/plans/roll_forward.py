@@ -2,30 +2,90 @@
 
 from __future__ import annotations
 
-from datetime import date
+import json
+from datetime import datetime
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exportlake.functions import times
-from exportlake.operators import changes
+from exportlake.functions import images, ion
+from exportlake.functions.ion_syntax import VERSION_MARK
+from exportlake.operators import changes, envelopes, export_windows, joins
 from exportlake.plans import change_export, full_export
 from exportlake.sources import ion_reader
-from exportlake.sources.export_root import ExportRoot
-from exportlake.staging import stage
-from exportlake.tables import KeyValueTable
+from exportlake.sources.export_root import ExportRoot, change_export_id
+from exportlake.sources.quarantine import Quarantine
+from exportlake.staging import job_scope, stage
+from exportlake.tables import INCREMENTAL_EXPORT, KeyValueTable, Shape
 
 
-def roll_forward(root: ExportRoot, table: KeyValueTable, base_id: str, day: date | str | None = None) -> str:
-    """Merge the changes written up to the end of `day` into the snapshot `base_id`, as that day's snapshot.
+def roll_forward(
+    root: ExportRoot,
+    table: KeyValueTable,
+    base_id: str,
+    until: datetime | None = None,
+    allow_gaps: bool = False,
+    quarantine_location: str | None = None,
+) -> str:
+    """Merge the writes from the instant of the snapshot `base_id` to before `until` into a new snapshot.
 
-    Returns the new export's id; if the day has a finished snapshot already, that one's. Every change
-    counts as newer than the base. The new snapshot has the attributes that `table` declares. Reading
-    is strict, since a line that was skipped would be missing from every later snapshot too.
+    `until` defaults to the end of the newest window. Only finished exports are read. Rows are copied as
+    text, so every attribute survives with its type, whether or not `table` describes it. Returns the new
+    export's id, or that of an earlier one if it was made from just the same exports.
+
+    A write that is missed here is missing from every later snapshot too. So it is an error if the windows
+    leave part of the period out, unless `allow_gaps` is set; the marker then lists the gaps. A line that is
+    no record is an error as well, unless there is a `quarantine_location` to set it aside in.
     """
-    if not root.is_finished(table, base_id):
-        raise FileNotFoundError(f"{table.name} has no finished export {base_id} in {root.path}")
-    day = times.report_day(day)
-    base = stage(ion_reader.snapshot_rows(root, table, base_id))
-    log = change_export.exported_changes(root, table).where(times.utc_day(F.col("write_time")) <= day)
-    merged = changes.merge(log, table, base, reused=True).drop("changed_at")
-    return full_export.export_once(root, table, merged, day)
+    since = full_export.snapshot_instant(root, table, base_id)
+    markers = [marker for marker in root.markers(table) if marker.get("exportType") == INCREMENTAL_EXPORT]
+    runs = change_export.runs_of(markers)
+    until = until or max([since, *(run.run_time for run in runs)])
+    if until < since:
+        raise ValueError(f"Snapshot {base_id} is of {since}, which is after {until}.")
+    gaps = [[start.isoformat(), end.isoformat()] for start, end in export_windows.uncovered(runs, since, until)]
+    if gaps and not allow_gaps:
+        raise ValueError(f"No finished export of {table.name} has the writes from {gaps[0][0]} to {gaps[0][1]}.")
+
+    outside = {run.export_id for run in runs if run.run_time <= since or run.window_start >= until}
+    export_ids = [marker["exportId"] for marker in markers if marker["exportId"] not in outside]
+    sources = {"base": base_id, "changes": export_ids, "gaps": gaps}
+    run_id = json.dumps([sources, until.timestamp()])
+    if finished := full_export.newest_snapshot(root, table, run_id):
+        return finished
+
+    with job_scope(root.spark):
+        stored = _stored_lines(root, table, base_id, quarantine_location)
+        log = _logged_lines(root, table, export_ids, quarantine_location)
+        in_period = (F.col("write_time") >= since) & (F.col("write_time") < until)
+        decided = stage(changes.latest(log.where(in_period), table.key_columns))
+
+        untouched = joins.without_keys(stored, decided.select(table.key_columns), unique=True)
+        image = F.expr(ion.struct_text("new_image", "Record", "NewImage"))
+        line = F.concat(F.lit(f"{VERSION_MARK} {{Item:"), image, F.lit("}"))
+        lines = untouched.select("text").union(decided.where(images.has_new()).select(line))
+        return full_export.export_lines(root, table, lines, until, run_id, **sources)
+
+
+def _stored_lines(root: ExportRoot, table: KeyValueTable, export_id: str, location: str | None) -> DataFrame:
+    """The key of each row of a snapshot, with the `text` of its line."""
+    lines = ion_reader.snapshot_lines(root, table, [export_id])
+    quarantine = location and Quarantine(root.spark, f"{location}/snapshot")
+    records = _records(lines, table.snapshot_shape, envelopes.incomplete_item(table), quarantine)
+    return envelopes.unwrap_items(records, table, "text").select(*table.key_columns, "text")
+
+
+def _logged_lines(root: ExportRoot, table: KeyValueTable, export_ids: list[str], location: str | None) -> DataFrame:
+    """The exports as a change log in which a `new_image` is the text of the line that holds it."""
+    new_key, key = envelopes.key_in("Record.NewImage", table), envelopes.key_in("Record.Keys", table)
+    changes_key = F.col("Record.NewImage").isNotNull() & ~new_key.eqNullSafe(key)
+    reason = envelopes.incomplete_change(table).when(changes_key, "different_key")
+    quarantine = location and Quarantine(root.spark, f"{location}/changes")
+    records = _records(ion_reader.change_lines(root, table, export_ids), table.change_shape, reason, quarantine)
+    log = envelopes.unwrap_changes(records, table, "text", change_export_id(F.col("file")).alias("export_id"))
+    return log.withColumn("new_image", F.when(images.has_new(), F.col("text")))
+
+
+def _records(lines: DataFrame, shape: Shape, further_reason: Column, quarantine: Quarantine | None) -> DataFrame:
+    decoded = ion_reader.decode(lines.withColumn("text", F.col("line")), shape, further_reason)
+    return quarantine.sift(stage(decoded)) if quarantine else ion_reader.readable(decoded)

@@ -16,6 +16,7 @@ MODULES = (
     "exports",
     "maintenance",
     "change_logs",
+    "recovery",
     "audits",
     "results",
     "streams",

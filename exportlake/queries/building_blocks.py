@@ -16,17 +16,22 @@ from exportlake.operators import changes, entities, envelopes, export_windows, r
 from exportlake.operators.entities import Entities
 from exportlake.operators.joins import union_all
 from exportlake.queries.reports import SNAPSHOT_DAY
+from exportlake.queries.workspace import place
 from exportlake.sources import ion_reader
 from exportlake.sources.datasets import load
-from exportlake.sources.quarantine import accepted
+from exportlake.sources.quarantine import Quarantine, accepted
 from exportlake.tables import CUSTOMER, CUSTOMER_ORDER, ITEM, ORDER, ORDER_ITEM
 
 
-def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order table's archived change records with key and new image as flat columns."""
+def unwrap_envelope(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The order table's archived change records with key and new image as flat columns.
+
+    Unreadable lines are logged and set aside at `location`, each with its file and line number.
+    """
     is_wanted = object_keys.is_change_file(F.col("object_key"), (CUSTOMER_ORDER.name,))
     archived = sizing.use_all_cores(load(spark, data_dir, "export_lines").where(is_wanted))
-    records = accepted(ion_reader.decode(archived, CUSTOMER_ORDER.change_shape))
+    decoded = ion_reader.decode(archived, CUSTOMER_ORDER.change_shape)
+    records = ion_reader.readable(decoded, Quarantine(spark, place(spark, location)))
     unwrapped = envelopes.unwrap_changes(records, CUSTOMER_ORDER, "object_key", "line_no")
     return unwrapped.select("object_key", "line_no", "pk", "sk", "write_time", "new_image.*")
 

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from exportlake.functions import images
 from exportlake.operators import changes, history
-from exportlake.queries.workspace import stored
+from exportlake.plans import change_export
+from exportlake.queries.workspace import export_root, stored
 from exportlake.sources.datasets import load
+from exportlake.sources.export_root import new_export_id
+from exportlake.staging import stage_if_large
 from exportlake.tables import CUSTOMER_ORDER, ITEM
 
 RESTORE_POINT = datetime(2025, 3, 14, 15, tzinfo=UTC)
@@ -53,9 +56,12 @@ def distinct_old_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_change_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The order table's log folded into a single net change per key.
 
-    It is written to a new folder, and the manifest that marks it as complete comes last.
+    It is written as one new incremental export, marker last, to the export root `location`, where scans and
+    refresh jobs find it like any other. Of several such exports in one root, the newest decides in a merge.
     """
-    return stored(changes.compact(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER), location)
+    compacted = stage_if_large(changes.compact(load(spark, data_dir, "order_changes"), CUSTOMER_ORDER))
+    change_export.append_export(export_root(spark, location), CUSTOMER_ORDER, compacted, new_export_id("compacted"))
+    return compacted
 
 
 def changed_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from exportlake.functions import images
 from exportlake.operators import envelopes, export_windows, inventory, writes
 from exportlake.operators.export_windows import ExportRun
 from exportlake.plans import change_export, full_export, scans
-from exportlake.queries.reports import SNAPSHOT_DAY
-from exportlake.queries.workspace import export_root, place, restored_changes, restored_snapshots
+from exportlake.queries.reports import SNAPSHOT_DAY, SNAPSHOT_TIME
+from exportlake.queries.workspace import export_root, feed, place, restored_changes, restored_snapshots
 from exportlake.session import side_by_side
 from exportlake.sources import ion_reader
 from exportlake.sources.catalog import ExportCatalog
@@ -35,27 +35,32 @@ def daily_full_export_run(
 ) -> DataFrame:
     """Export both tables, register the exports, and publish the day's three reports as JSON."""
     order_table, items = load(spark, data_dir, "customer_order"), load(spark, data_dir, "item_catalog")
-    return full_export.run_full_export(export_root(spark, location), order_table, items, day)
+    return full_export.run_full_export(export_root(spark, location), order_table, items, day, as_of=SNAPSHOT_TIME)
 
 
 def daily_change_export_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the checkouts' writes run by run, and publish each run's reports on the log so far."""
-    base, requests = load(spark, data_dir, "customer_order"), load(spark, data_dir, "order_requests")
-    runs = export_windows.incremental_runs(load(spark, data_dir, "export_runs"), CUSTOMER_ORDER)
-    return change_export.run_change_export(export_root(spark, location), base, requests, runs)
+    summary = change_export.run_change_export(export_root(spark, location), [feed(spark, data_dir, CUSTOMER_ORDER)])
+    return summary.select("export_id", "inserts", "updates", "earnings")
+
+
+def daily_item_export_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Export the item writes run by run, and publish each run's count of the items inserted so far."""
+    summary = change_export.run_change_export(export_root(spark, location), [feed(spark, data_dir, ITEM)])
+    return summary.drop("table_name")
 
 
 def export_full(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Export both tables whole, and return every value as it is read back from the files."""
+    """Export both tables whole to new folders, and return every value as it is read back from those."""
     root = export_root(spark, location)
     datasets = {CUSTOMER_ORDER: "customer_order", ITEM.declaring_all(): "item_catalog"}
 
-    def export(table: KeyValueTable) -> None:
-        full_export.export_once(root, table, load(spark, data_dir, datasets[table]), SNAPSHOT_DAY)
+    def export(table: KeyValueTable) -> list[str]:
+        return [full_export.export_snapshot(root, table, load(spark, data_dir, datasets[table]), SNAPSHOT_TIME)]
 
-    side_by_side(spark, export, datasets)
+    exported = dict(zip(datasets, side_by_side(spark, export, datasets), strict=True))
     key = {"pk": F.coalesce("pk", "item_id"), "sk": F.coalesce("sk", F.lit(""))}
-    return scans.scan_snapshots(root, tables=datasets).withColumns(key).drop("export_id")
+    return scans.scan_snapshots(root, export_ids=exported).withColumns(key).drop("export_id")
 
 
 def export_changes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -5,21 +5,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exportlake.functions.times import ISO_INSTANT
 from exportlake.operators import changes, reports
 from exportlake.operators.entities import Entities
 from exportlake.plans import reporting, scans
+from exportlake.plans.query_history import QueryHistory
 from exportlake.queries.workspace import place, restored_snapshots
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import load
 from exportlake.sources.quarantine import Quarantine
-from exportlake.tables import ITEM
+from exportlake.tables import ITEM, TOTAL
 
-SNAPSHOT_DAY = date(2025, 2, 28)
+SNAPSHOT_TIME = datetime(2025, 2, 28, 20, tzinfo=UTC)
+SNAPSHOT_DAY = SNAPSHOT_TIME.date()
 LOG_DAY = date(2025, 3, 14)
 
 CATEGORY_EARNINGS_BY_DAY = f"""
@@ -47,6 +50,11 @@ RECORDS_BY_DAY = """
     GROUP BY "entity", "day"
 """
 
+ORDERS_BY_TOTAL = (
+    "SELECT order_id, SUM(price * quantity) AS order_total FROM customer_order WHERE entity_type = ? "
+    "GROUP BY order_id ORDER BY order_total DESC NULLS LAST, order_id NULLS LAST"
+)
+
 
 def daily_earnings_full(
     spark: SparkSession, data_dir: str, day: date | None = SNAPSHOT_DAY, location: str | None = None
@@ -100,9 +108,11 @@ def current_order_reports(spark: SparkSession, data_dir: str, day: date | None =
     return reporting.current_reports(base, log, day)
 
 
-def write_results(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Backfill the earnings and the top order of every day, a folder per report and day."""
-    return reporting.backfill(load(spark, data_dir, "customer_order"), place(spark, location))
+def write_results(
+    spark: SparkSession, data_dir: str, location: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Backfill the earnings and the top order of every day, or redo one `day`, a folder per report and day."""
+    return reporting.backfill(load(spark, data_dir, "customer_order"), place(spark, location), day)
 
 
 def parameterized_sql(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -112,6 +122,24 @@ def parameterized_sql(spark: SparkSession, data_dir: str, location: str | None =
     return reporting.run_sql(spark, CATEGORY_EARNINGS_BY_DAY, parameters, place(spark, location))
 
 
+def publish_query_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run three statements, one of which fails, and list the history: each run with its published records."""
+    reporting.register_tables(load(spark, data_dir, "customer_order"))
+    history = QueryHistory(spark, place(spark, location))
+    history.run_all(
+        [
+            (ORDERS_BY_TOTAL, ["ORDER_ITEM"]),
+            ("SELECT no_such_column FROM customer_order", []),
+            (ORDERS_BY_TOTAL, ["x' OR '1'='1"]),
+        ]
+    )
+    record = F.from_json("record", f"orderId string, orderTotal {TOTAL}")
+    return history.with_records().select(
+        *("run_no", "row_no", "statement", "parameters", "state"),
+        F.inline(F.array(record)).alias("order_id", "order_total"),
+    )
+
+
 def query_export_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """An analyst's standard SQL straight on the newest snapshot's files: records per entity and day."""
     catalog = ExportCatalog(restored_snapshots(spark, data_dir))

@@ -5,8 +5,12 @@ Given the `location` of an earlier run, a job resumes from there and reads only
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from exportlake.operators.joins import union_all
+from exportlake.operators.reports import DAILY_EARNINGS
 from exportlake.plans import scans
 from exportlake.queries.workspace import place, restored_changes, restored_snapshots
 from exportlake.session import side_by_side
@@ -15,17 +19,23 @@ from exportlake.staging import work_folder
 from exportlake.streaming import change_files, monitors, refresh, replicas
 from exportlake.tables import CUSTOMER_ORDER, TABLES, KeyValueTable
 
+_RESTORED_ROOTS = {refresh.SnapshotRefresh: restored_snapshots, refresh.ChangeRefresh: restored_changes}
+
 
 def refresh_on_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whenever a full export finishes, point the table at it and rerun the table's reports."""
-    job = refresh.SnapshotRefresh(restored_snapshots(spark, data_dir), work_folder(spark, "refresh"))
-    return job.run(load_stream(spark, data_dir, "bucket_events"))
+    return _refreshed(spark, data_dir, refresh.SnapshotRefresh).result()
 
 
 def refresh_on_change_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whenever an incremental export finishes, rerun the table's reports over the whole log."""
-    job = refresh.ChangeRefresh(restored_changes(spark, data_dir), work_folder(spark, "refresh"))
-    return job.run(load_stream(spark, data_dir, "bucket_events"))
+    return _refreshed(spark, data_dir, refresh.ChangeRefresh).result()
+
+
+def publish_refreshed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the reports whenever an export of either kind finishes, and list the JSON records published."""
+    jobs = side_by_side(spark, partial(_refreshed, spark, data_dir), _RESTORED_ROOTS)
+    return union_all(job.published() for job in jobs).replace(DAILY_EARNINGS, "earnings", "report")
 
 
 def stream_stage_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +91,9 @@ def stream_write_bursts(spark: SparkSession, data_dir: str, location: str | None
     """Group each item's writes into bursts, to spot keys that are rewritten in quick succession."""
     job = monitors.WriteBursts(spark, place(spark, location))
     return job.run(load_stream(spark, data_dir, "item_writes"))
+
+
+def _refreshed(spark: SparkSession, data_dir: str, job_type: type[refresh.ReportRefresh]) -> refresh.ReportRefresh:
+    job = job_type(_RESTORED_ROOTS[job_type](spark, data_dir), work_folder(spark, "refresh"))
+    job.run(load_stream(spark, data_dir, "bucket_events"))
+    return job

@@ -1,14 +1,25 @@
-"""Where the named queries keep their files: at a given location, or else in a new working folder."""
+"""What the named queries work on, and where they keep their files: at a given location or in a new folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exportlake.operators import export_windows
+from exportlake.plans.change_export import TableFeed
 from exportlake.sources import archive
 from exportlake.sources.datasets import load
 from exportlake.sources.export_root import ExportRoot
 from exportlake.sources.stored_table import StoredTable
 from exportlake.staging import work_folder
+from exportlake.tables import CUSTOMER_ORDER, ITEM, KeyValueTable
+
+_SNAPSHOT_AND_QUEUE = {CUSTOMER_ORDER: ("customer_order", "order_requests"), ITEM: ("item_catalog", "item_writes")}
+
+
+def feed(spark: SparkSession, data_dir: str, table: KeyValueTable) -> TableFeed:
+    """The table's snapshot and queue, with all of its incremental runs."""
+    base, queue = (load(spark, data_dir, name) for name in _SNAPSHOT_AND_QUEUE[table])
+    return TableFeed(table, base, queue, export_windows.incremental_runs(load(spark, data_dir, "export_runs"), table))
 
 
 def place(spark: SparkSession, location: str | None) -> str:

@@ -42,6 +42,12 @@ SCHEMAS = {
     ),
     "item_writes": f"write_id bigint, write_time timestamp, op string, {_WHOLE_ITEM}",
     "export_lines": "object_key string, line_no bigint, line string",
+    "archive_lines": "object_key string, line_no bigint, line string",
+    "archive_files": "object_key string, export_id string, line_count bigint, checksum string",
+    "archive_exports": (
+        "export_id string, table_name string, export_type string, export_time timestamp, "
+        "window_start timestamp, finish_time timestamp"
+    ),
     "bucket_events": "object_key string, event_time timestamp, export_type string",
     "query_runs": (
         "query_id string, state string, finish_time timestamp, error_message string, "

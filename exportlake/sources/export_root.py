@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +58,10 @@ class ExportRoot:
     def read_marker(self, table: KeyValueTable, export_id: str) -> dict:
         return self.files.read_json(self._marker(table, export_id))
 
+    def markers(self, table: KeyValueTable) -> list[dict]:
+        """What the markers of all finished exports say."""
+        return [self.read_marker(table, export_id) for export_id in self.finished_ids(table)]
+
     def notices(self, export_type: str) -> DataFrame:
         """The known tables' markers as object-created notices, for a root that sends none by itself.
 
@@ -79,6 +84,11 @@ class ExportRoot:
         return f"{self._exports(table)}/{path_name(export_id)}/{MARKER_FILE}"
 
 
+def new_export_id(tag: str) -> str:
+    """The time in milliseconds and `tag`. So ids sort by time, and no attempt meets the files of an earlier one."""
+    return f"{time.time_ns() // 1_000_000:014d}-{tag}"
+
+
 def path_name(export_id: str) -> str:
     """An export id as part of a path. The usual ids of letters, digits and hyphens are unchanged.
 

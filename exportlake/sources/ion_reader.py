@@ -9,7 +9,7 @@ from exportlake import sizing
 from exportlake.functions import ion
 from exportlake.functions.ion_syntax import BLANK_LINE
 from exportlake.operators import envelopes
-from exportlake.sources.export_root import ExportRoot, snapshot_export_id
+from exportlake.sources.export_root import ExportRoot, path_name, snapshot_export_id
 from exportlake.sources.files import file_stream
 from exportlake.sources.quarantine import Quarantine
 from exportlake.tables import KeyValueTable, Shape
@@ -20,17 +20,17 @@ _QUICKLY_DECODED_BYTES = 4 * sizing.MIB
 _PACKED_BYTES_PER_TASK = 32 * sizing.MIB
 
 
-def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Every `line` under `folders`, with the `file` it is in; `spread_evenly` if one file is outsized."""
+def read_lines(spark: SparkSession, folders: list[str], names: str = "*") -> DataFrame:
+    """Every `line` under `folders`, with the `file` it is in; `spread_evenly` if one file is outsized.
+
+    Only the files whose names match the glob pattern `names` are read.
+    """
     if not folders:
         return sizing.control_frame(spark, [], "file string, line string")
-    lines = _file_and_line(spark.read.options(**TEXT_OPTIONS).text(folders))
-    if sizing.estimated_bytes(lines) < _QUICKLY_DECODED_BYTES:
-        return lines
-    listing = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    largest, total = listing.agg(F.max("length"), F.sum("length")).first()
-    even_share = total / spark.sparkContext.defaultParallelism
-    return spread_evenly(lines) if largest > 2 * even_share else lines
+    text = spark.read.options(**TEXT_OPTIONS, pathGlobFilter=names).text(folders)
+    total, cores = sizing.estimated_bytes(text), spark.sparkContext.defaultParallelism
+    is_uneven = total >= sizing.MIB and sizing.longest_split_bytes(text) > 2 * total / cores
+    return spread_evenly(_file_and_line(text)) if is_uneven else _file_and_line(text)
 
 
 def spread_evenly(lines: DataFrame) -> DataFrame:
@@ -59,9 +59,11 @@ def snapshot_lines(root: ExportRoot, table: KeyValueTable, export_ids: list[str]
     return lines.withColumn("export_id", snapshot_export_id(F.col("file")))
 
 
-def change_lines(root: ExportRoot, table: KeyValueTable) -> DataFrame:
-    """The lines of all change files so far."""
-    return read_lines(root.spark, list(filter(root.files.exists, [root.change_folder(table)])))
+def change_lines(root: ExportRoot, table: KeyValueTable, export_ids: list[str] | None = None) -> DataFrame:
+    """The lines of the change files that this library wrote for the given exports, or of all so far."""
+    folders = [] if export_ids == [] else list(filter(root.files.exists, [root.change_folder(table)]))
+    names = "{" + ",".join(map(path_name, export_ids)) + "}.*" if export_ids else "*"
+    return read_lines(root.spark, folders, names)
 
 
 def decode(lines: DataFrame, shape: Shape, further_reason: Column | None = None) -> DataFrame:

@@ -19,16 +19,20 @@ LINES_PER_FILE = 500_000
 _PLAN_FILE = "plan.json"
 
 
-def write_text(lines: DataFrame, folder: str, by: str | None = None) -> None:
+def write_text(lines: DataFrame, folder: str, by: str | list[str] | None = None) -> None:
     """Write one text column as gzipped files to a folder that must not exist yet."""
     lines.write.save(folder, "text", partitionBy=by, compression="gzip", maxRecordsPerFile=LINES_PER_FILE)
 
 
-def write_snapshot(root: ExportRoot, table: KeyValueTable, rows: DataFrame, export_id: str) -> None:
-    """Export all `rows` to a new snapshot folder, and write its marker once they are there."""
-    lines = sizing.use_all_cores(rows).select(_line(envelopes.item_envelope(table, rows.columns)))
+def item_lines(rows: DataFrame, table: KeyValueTable) -> DataFrame:
+    """Every row, with all of its columns, as a `line` of a snapshot."""
+    return sizing.use_all_cores(rows).select(_line(envelopes.item_envelope(table, rows.columns)))
+
+
+def write_snapshot(root: ExportRoot, table: KeyValueTable, lines: DataFrame, export_id: str, details: dict) -> None:
+    """Export all `lines` to a new snapshot folder, and write its marker once they are there."""
     write_text(lines, root.snapshot_folder(table, export_id))
-    root.mark_finished(table, export_id, {"exportType": FULL_EXPORT})
+    root.mark_finished(table, export_id, {"exportType": FULL_EXPORT, **details})
 
 
 def append_changes(
@@ -82,7 +86,8 @@ def _lines_by_slot(changes: DataFrame, table: KeyValueTable, export_ids: list[st
         schema = "slot int, export_id string"
         slots = sizing.control_frame(changes.sparkSession, enumerate(export_ids), schema)
         slotted = sizing.by_folder(changes.join(F.broadcast(slots), "export_id"), "slot")
-    return slotted.select("slot", _line(envelopes.record_envelope(table)))
+    fields = changes.schema["new_image"].dataType.names
+    return slotted.select("slot", _line(envelopes.record_envelope(table, fields)))
 
 
 def _carry_through(root: ExportRoot, table: KeyValueTable, attempt: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exportlake.operators.results import json_record
 from exportlake.sources.stored_table import StoredTable, Version
@@ -30,10 +31,12 @@ class ReportStore:
 
     def store(self, report: str, rows: DataFrame, values: Collection = ()) -> Version:
         """Replace the folders that `rows` fall into and those of `values`; return what was written."""
-        if len(values) != 1:
-            # A folder gets a row or two, so the time goes into creating files, which tasks can share.
-            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, _MAX_WRITING_TASKS))
-        return self.table(report).replace_folders(rows, values).additions()
+        shared_out = rows if len(values) == 1 else self._shared_out(rows)
+        return self.table(report).replace_folders(shared_out, values).additions()
+
+    def store_whole(self, report: str, rows: DataFrame) -> Version:
+        """Make `rows` the whole report. A folder that none of them falls into is no longer part of it."""
+        return self.table(report).replace(self._shared_out(rows))
 
     def publish(self, report: str, rows: DataFrame, values: Collection = ()) -> DataFrame:
         """`store` the rows, write them as JSON records too, and return them as read back."""
@@ -41,3 +44,12 @@ class ReportStore:
         record = json_record([field for field in stored.schema if field.name != self.by])
         self.records(report).replace_folders(stored.select(record.alias("value"), self.by), values)
         return stored
+
+    def published(self, report: str, fields: str, values: Collection | None = None) -> DataFrame:
+        """The JSON records as read back: the folder's value, the text as `value`, and the `fields` of a schema."""
+        records = self.records(report).read(values)
+        return records.select(self.by, "value", F.inline(F.array(F.from_json("value", fields))))
+
+    def _shared_out(self, rows: DataFrame) -> DataFrame:
+        """A folder gets a row or two, so the time goes into creating files, which tasks can share."""
+        return rows.repartition(min(self.spark.sparkContext.defaultParallelism, _MAX_WRITING_TASKS))

@@ -53,10 +53,7 @@ class StagedWrites(DecodedChangeFiles):
         self.writes = DistinctLog(root.spark, f"{location}/writes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        key = F.array(*(f"Record.Keys.{part.stored}" for part in self.source.key))
-        incomplete = F.when(F.exists(key, F.isnull), "missing_key").when(
-            F.col("Record.Metadata.WriteTimestampMicros").isNull(), "missing_write_time"
-        )
+        incomplete = envelopes.incomplete_change(self.source)
         checked = ion_reader.decode(ion_reader.spread_evenly(batch), self.source.change_shape, incomplete)
         changes = envelopes.flatten_changes(self.quarantine.sift_and_stage(checked, batch_id), self.source)
         flagged = changes.withColumn("has_new", ~F.col("has_new")).withColumnRenamed("has_new", "deleted")

@@ -13,24 +13,24 @@ from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from exportlake import sizing
 from exportlake.functions import object_keys, times
-from exportlake.operators import changes, envelopes, inventory, reports
+from exportlake.functions.cells import camel_case
+from exportlake.operators import changes, entities, envelopes, inventory, reports
 from exportlake.operators.entities import Entities
 from exportlake.operators.joins import union_all
 from exportlake.operators.reports import DAILY_EARNINGS, ITEM_COUNT, TOP_ORDER
 from exportlake.session import side_by_side
-from exportlake.sources import ion_reader
 from exportlake.sources.catalog import ExportCatalog
+from exportlake.sources.decoded_snapshots import DecodedSnapshots
 from exportlake.sources.export_root import ExportRoot
-from exportlake.sources.quarantine import accepted, rejected
 from exportlake.sources.report_store import ReportStore
-from exportlake.sources.stored_table import StoredTable
 from exportlake.staging import stage_if_large
 from exportlake.streaming.change_files import DecodedChangeFiles
 from exportlake.streaming.job import StreamJob
-from exportlake.tables import FULL_EXPORT, INCREMENTAL_EXPORT, ITEM, TABLES, TOTAL, KeyValueTable
+from exportlake.tables import CUSTOMER_ORDER, FULL_EXPORT, INCREMENTAL_EXPORT, ITEM, TABLES, TOTAL, KeyValueTable
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +47,19 @@ _FIGURES = {
     TOP_ORDER: ["order_id AS top_order_id", "total AS top_total"],
     ITEM_COUNT: ["total_items"],
 }
+_TABLE_OF_REPORT = {DAILY_EARNINGS: CUSTOMER_ORDER, TOP_ORDER: CUSTOMER_ORDER, ITEM_COUNT: ITEM}
+_REPORT_COLUMNS = {
+    **dict.fromkeys(("order_date", "order_id", "customer_id", "customer_name"), "string"),
+    "total": TOTAL,
+    "items": "array<struct<item_id string, item_name string, quantity int, price double>>",
+    "total_items": "bigint",
+}
+_RECORD_FIELDS = ", ".join(f"{camel_case(column)} {kind}" for column, kind in _REPORT_COLUMNS.items())
+_RECORD_ORIGIN = "table_name string, export_id string, report string, value string"
 
 
 class ReportRefresh(StreamJob):
-    """Stores each export's reports under `<location>/results`, and a summary row per export.
+    """Publishes each export's reports, as tables and as JSON, under `<location>/results`, and sums them up.
 
     The summary is written last and doubles as the record of what is done. An export is reported on
     the day of its earliest notice, so a notice that is earlier than the known one redoes it.
@@ -72,17 +81,14 @@ class ReportRefresh(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.summary.current()
-        done = _finish_times(stored.read()) if stored else {}
-        announced = _finish_times(inventory.finished_exports(batch))
-        due = {
-            table: _earlier_than(announced.pop(table.name, {}), done.get(table.name, {}))
-            for table in TABLES
-        }
+        exports = inventory.finished_exports(batch)
+        announced = _finish_times(_earlier_than(exports, stored.read()) if stored else exports)
+        due = {table: announced.pop(table.name, {}) for table in TABLES}
         self._report_unknown(announced, batch_id)
 
         def refresh(table: KeyValueTable) -> list[DataFrame]:
-            self.register(table, done.get(table.name, {}) | due[table])
-            return self._store_reports(table, due[table])
+            self.register(table, due[table])
+            return self._publish_reports(table, due[table])
 
         figures = side_by_side(self.spark, refresh, [table for table in TABLES if due[table]])
         if figures or not stored:
@@ -92,9 +98,23 @@ class ReportRefresh(StreamJob):
         with_day = self.summary.read().withColumn("finish_time", times.utc_day(F.col("finish_time")))
         return with_day.withColumnRenamed("finish_time", "report_day")
 
+    def published(self) -> DataFrame:
+        """Every JSON record as read back: whose `report` it is, the `fields` that it has, and their values."""
+        parts = [sizing.empty_frame(self.spark, StructType.fromDDL(f"{_RECORD_ORIGIN}, {_RECORD_FIELDS}"))]
+        for report, table in _TABLE_OF_REPORT.items():
+            if self.store.records(report).current():
+                origin = {"table_name": F.lit(table.name), "report": F.lit(report)}
+                parts.append(self.store.published(report, _RECORD_FIELDS).withColumns(origin))
+        return union_all(parts).select(
+            F.lit(self.export_type).alias("export_type"),
+            *("table_name", "export_id", "report"),
+            F.sort_array(F.json_object_keys("value")).alias("fields"),
+            *(F.col(camel_case(column)).alias(column) for column in _REPORT_COLUMNS),
+        )
+
     @abstractmethod
-    def register(self, table: KeyValueTable, finished: FinishTimes) -> None:
-        """Bring the catalog up to date with all of the table's finished exports."""
+    def register(self, table: KeyValueTable, due: FinishTimes) -> None:
+        """Bring the catalog up to date, now that these exports have finished too."""
 
     @abstractmethod
     def reports_on(self, table: KeyValueTable, due: FinishTimes) -> dict[str, DataFrame]:
@@ -105,11 +125,12 @@ class ReportRefresh(StreamJob):
         days = [(export_id, finish_time.date()) for export_id, finish_time in due.items()]
         return sizing.control_frame(self.spark, days, "export_id string, order_date date")
 
-    def _store_reports(self, table: KeyValueTable, due: FinishTimes) -> list[DataFrame]:
+    def _publish_reports(self, table: KeyValueTable, due: FinishTimes) -> list[DataFrame]:
         made = self.reports_on(table, due)
 
         def figures_of(report: str) -> DataFrame:
-            stored = self.store.store(report, made[report], due).read()
+            rows = made[report].drop("order_date") if report == TOP_ORDER else made[report]
+            stored = self.store.publish(report, rows, due)
             figures = stored.selectExpr("export_id", *_FIGURES[report])
             return figures.withColumn("table_name", F.lit(table.name))
 
@@ -147,15 +168,17 @@ class SnapshotRefresh(ReportRefresh):
 
     export_type = FULL_EXPORT
 
-    def register(self, table: KeyValueTable, finished: FinishTimes) -> None:
+    def register(self, table: KeyValueTable, due: FinishTimes) -> None:
+        finished = dict(due)
+        if stored := self.summary.current():
+            others = stored.read().where((F.col("table_name") == table.name) & ~F.col("export_id").isin(*due))
+            newest_other = others.orderBy(F.desc("finish_time"), F.desc("export_id")).limit(1)
+            finished |= _finish_times(newest_other).get(table.name, {})
         newest = max(finished, key=lambda export_id: (finished[export_id], export_id))
         self.catalog.replace_snapshot(table, newest)
 
     def reports_on(self, table: KeyValueTable, due: FinishTimes) -> dict[str, DataFrame]:
-        lines = ion_reader.snapshot_lines(self.root, table, list(due))
-        decoded = self._decoded(table).replace_folders(ion_reader.decode(lines, table.snapshot_shape), due)
-        rows = envelopes.unwrap_items(accepted(decoded.read(due)), table, "export_id")
-
+        rows = self._decoded(table).decode(due)
         days = self.report_days(due)
         if table == ITEM:
             counts = days.select("export_id").join(reports.item_count(rows, "export_id"), "export_id", "left")
@@ -166,11 +189,10 @@ class SnapshotRefresh(ReportRefresh):
 
     def quarantined(self, table: KeyValueTable) -> DataFrame:
         """The unreadable lines of the table's finished snapshots."""
-        return rejected(self._decoded(table).read()).select("export_id", "file", "reason", "line")
+        return self._decoded(table).quarantined()
 
-    def _decoded(self, table: KeyValueTable) -> StoredTable:
-        """Each snapshot's records and, with their reasons, its unreadable lines."""
-        return self.table(f"decoded/{table.sql_name}", by="export_id")
+    def _decoded(self, table: KeyValueTable) -> DecodedSnapshots:
+        return DecodedSnapshots(self.root, table, f"{self.location}/decoded/{table.sql_name}")
 
 
 class ChangeRefresh(ReportRefresh):
@@ -178,7 +200,7 @@ class ChangeRefresh(ReportRefresh):
 
     export_type = INCREMENTAL_EXPORT
 
-    def register(self, table: KeyValueTable, finished: FinishTimes) -> None:
+    def register(self, table: KeyValueTable, due: FinishTimes) -> None:
         self.catalog.ensure_change_log(table)
 
     def reports_on(self, table: KeyValueTable, due: FinishTimes) -> dict[str, DataFrame]:
@@ -188,9 +210,10 @@ class ChangeRefresh(ReportRefresh):
             return {ITEM_COUNT: count.withColumn("export_id", F.explode(F.lit(list(due))))}
 
         days = self.report_days(due)
-        shop = Entities.of_table(envelopes.unwrap_changes(records, table).select("new_image.*"))
-        chosen = stage_if_large(shop.orders.join(F.broadcast(days), "order_date", "left_semi"))
-        by_day = reports.order_reports(shop.with_orders(chosen).distinct())
+        versions = envelopes.unwrap_changes(records, table).select("new_image.*")
+        dated = entities.orders(versions.where(entities.is_dated_within({each.date() for each in due.values()})))
+        chosen = stage_if_large(dated.join(F.broadcast(days), "order_date", "left_semi"))
+        by_day = reports.order_reports(Entities.of_table(versions).with_orders(chosen).distinct())
         return {name: rows.join(F.broadcast(days), "order_date") for name, rows in by_day.items()}
 
     def quarantined(self, table: KeyValueTable) -> DataFrame:
@@ -209,10 +232,7 @@ def _finish_times(exports: DataFrame) -> dict[str, FinishTimes]:
     return by_table
 
 
-def _earlier_than(announced: FinishTimes, known: FinishTimes) -> FinishTimes:
+def _earlier_than(announced: DataFrame, summary: DataFrame) -> DataFrame:
     """The announced exports that are new, or that finished earlier than was known."""
-    return {
-        export_id: finish_time
-        for export_id, finish_time in announced.items()
-        if export_id not in known or finish_time < known[export_id]
-    }
+    known = summary.selectExpr("table_name", "export_id", "finish_time AS known_time")
+    return announced.join(known, ["table_name", "export_id"], "left").where("(finish_time >= known_time) IS NOT TRUE")

@@ -62,6 +62,10 @@ class KeyValueTable:
         """The fields of a change's old and new image: everything declared but the key."""
         return [attribute.column for attribute in self.attributes]
 
+    @property
+    def undeclared_columns(self) -> list[str]:
+        return [attribute.column for attribute in self.undeclared]
+
     @property
     def snapshot_shape(self) -> Shape:
         """A line of a full export."""
@@ -84,6 +88,10 @@ class KeyValueTable:
         """A line of an incremental export, with both images declared in full."""
         return {"Record": {**self.change_shape["Record"], "OldImage": _shape(self.declared)}}
 
+    def stored_name(self, column: str) -> str:
+        """What the store calls a column. One that is not described here keeps its name."""
+        return next((each.stored for each in self.declared + self.undeclared if each.column == column), column)
+
     def declaring_all(self) -> KeyValueTable:
         """The same table with its undeclared attributes declared too."""
         return KeyValueTable(self.name, self.sql_name, self.key, self.attributes + self.undeclared)

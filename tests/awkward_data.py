@@ -4,9 +4,11 @@ Ids come from tiny pools, so they repeat and collide; times sit on the bounds of
 and anything but a key may be null, empty or extreme.
 """
 
+import hashlib
 import random
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -169,6 +171,7 @@ def generate(seed: int) -> dict[str, list]:
         "item_writes": redelivered(item_writes),
         **_exports(chance),
         **_query_results(chance),
+        **_archive(chance),
     }
 
 
@@ -242,3 +245,44 @@ def _query_results(chance: random.Random) -> dict[str, list]:
         for row_no in range(-1, chance.randrange(4)):
             rows.append((query_id, row_no, pick([chance.choices(CELLS, k=chance.randrange(5))] * 9 + [None])))
     return {"query_runs": runs, "result_rows": rows + [("no such query", 1, ["x"])]}
+
+
+def _archive(chance: random.Random) -> dict[str, list]:
+    """Snapshots and windows that join up, overlap or leave gaps, with files that went wrong in every way."""
+    pick, start = chance.choice, datetime(2025, 2, 3, tzinfo=UTC)
+    # The hours at which an export's window starts and ends, and what is wrong with it.
+    schedule = [
+        *((None, 2, "altered"), (None, 10, ""), (None, 30, "lost"), (None, 50, "unfinished")),
+        *((0, 8, ""), (8, 20, ""), (20, 25, ""), (20, 40, ""), (40, 45, "unfinished"), (40, 60, "")),
+        *((60, 70, "cut"), (70, 80, ""), (90, 85, "")),
+    ]
+
+    def image(key):
+        extra = pick(["", ",tags:set::[1,{NewImage:{a:1}}]", ',note:"}},NewImage:{"', " , b : {{aGk=}} "])
+        return f'{{PK:{key},SK:"s",itemId:{key},price:{chance.randrange(999)}.5{extra}}}'
+
+    def line(number, since, until):
+        key = pick([f'"k{number}"'] * 12 + ["null"])
+        if since is None:
+            return f"$ion_1_0 {{Item:{image(key)}}}"
+        micros = int((start + timedelta(hours=chance.uniform(since, until))).timestamp()) * 10**6
+        written = f"Metadata:{{WriteTimestampMicros:{pick([micros] * 12 + ['null'])}}}"
+        new = pick([f",NewImage:{image(key)}"] * 6 + [f", 'NewImage' : {image(key)} ,", "", ",NewImage:{}"])
+        return f"{{Record:{{{written},Keys:{image(key)}{pick(['', f',OldImage:{image(key)}'])}{new}}}}}"
+
+    exports, files, lines = [], [("stray/empty", "no such export", 0, None)], [("../stray", 7, "a\rb")]
+    for table, (number, (since, until, fault)) in product(("CustomerOrder", "Item"), enumerate(schedule)):
+        export_id, end = f"{EXPORTS[number % 8]}-{number}{table[0]}", start + timedelta(hours=until)
+        kind = "FULL_EXPORT" if since is None else "INCREMENTAL_EXPORT"
+        window_start = None if since is None else start + timedelta(hours=since)
+        exports.append((export_id, table, kind, end, window_start, None if fault == "unfinished" else end))
+        folder = f"{table}/AWSDynamoDB/{export_id + '/' if since is None else ''}data"
+        for part, key in enumerate([f"{folder}/{number}.ion.gz", f"{folder}/_{number}/.b", f"{table}/{number}"]):
+            whole = [line(n, since, until) for n in chance.sample(range(part, 60, 3), 12)]
+            texts = [pick([text] * 15 + [text[:30], " "]) for text in whole]
+            checksum = hashlib.md5("".join(f"{text}\n" for text in texts).encode()).hexdigest()
+            if (fault, part) != ("unfinished", 0):
+                files.append((key, export_id, None if part == 1 else len(texts), None if part == 2 else checksum))
+            stored = {"lost": [], "cut": texts[:5], "altered": texts[::-1]}.get(fault if part == 0 else "", texts)
+            lines += [(key, 3 * line_no, text) for line_no, text in enumerate(stored, start=1)]
+    return {"archive_exports": exports, "archive_files": files, "archive_lines": chance.sample(lines, len(lines))}

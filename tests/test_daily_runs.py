@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,19 +10,27 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
-from exportlake import cli
+from exportlake import cli, staging
 from exportlake.operators import export_windows
 from exportlake.operators.export_windows import ExportRun
 from exportlake.plans import change_export, full_export, reporting
-from exportlake.queries import plain_sql
+from exportlake.queries import exports, plain_sql, workspace
 from exportlake.sizing import control_frame
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import SCHEMAS, load
 from exportlake.sources.report_store import ReportStore
-from exportlake.tables import CUSTOMER_ORDER, ITEM
+from exportlake.tables import CUSTOMER_ORDER, ITEM, TABLES
 from tests import small_shop
 from tests.small_shop import DAY
-from tests.support import Stopped, assert_same_rows, duck, stopping_before_move
+from tests.support import (
+    AS_IF_LARGE,
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    settings,
+    stopping_before_move,
+)
 
 SUMMARY = (DAY, Decimal("300.96"), "o2", "Bo", Decimal("59.97"), 3)
 
@@ -54,21 +63,40 @@ def test_a_full_run_exports_registers_and_publishes(spark, root):
 
 
 @pytest.mark.parametrize("stop_at", ["manifest-files.json", "decoded", "top_order/json"])
-def test_a_full_run_is_finished_by_running_it_again(spark, root, stop_at):
+@pytest.mark.parametrize("run_id", ["evening", None])
+def test_a_full_run_is_finished_by_running_it_again(spark, root, stop_at, run_id):
     tables = small_shop.order_table(spark), small_shop.item_table(spark)
     with stopping_before_move(1, to=stop_at), pytest.raises(Stopped):
-        full_export.run_full_export(root, *tables, DAY)
-    assert len(root.finished_ids(CUSTOMER_ORDER)) == (stop_at != "manifest-files.json")
+        full_export.run_full_export(root, *tables, DAY, run_id=run_id)
+    exported = len(root.finished_ids(CUSTOMER_ORDER))
+    assert exported == (stop_at != "manifest-files.json")
     for _ in range(2):
-        assert_same_rows(full_export.run_full_export(root, *tables, DAY), [SUMMARY])
-    assert len(root.finished_ids(CUSTOMER_ORDER)) == len(published(root, "top_order")) == 1
+        assert_same_rows(full_export.run_full_export(root, *tables, DAY, run_id=run_id), [SUMMARY])
+    assert len(root.finished_ids(CUSTOMER_ORDER)) == (1 if run_id else exported + 2)
+    assert len(published(root, "top_order")) == 1
+
+
+def test_a_second_run_on_one_day_reports_the_tables_as_they_are_then(spark, root):
+    orders, items = small_shop.order_table(spark), small_shop.item_table(spark)
+    full_export.run_full_export(root, orders.where("order_id = 'o1'"), items.where("item_id = 'i1'"), DAY)
+    assert_same_rows(full_export.run_full_export(root, orders, items, DAY), [SUMMARY])
+    assert ExportCatalog(root).records(ITEM).count() == 3
+    assert published(root, "item_count") == [{"totalItems": 3}]
+
+
+def test_an_export_returns_only_its_own_rows_whatever_the_root_holds(spark, data_root, awkward_dir, root):
+    exports.export_full(spark, str(data_root / "sf0.001"), root.path)
+    with stopping_before_move(1, to="manifest-files.json"), pytest.raises(Stopped):
+        exports.export_full(spark, str(awkward_dir), root.path)
+    assert_matches_sql(exports.export_full(spark, str(awkward_dir), root.path), plain_sql("export_full"), awkward_dir)
+    assert (len(root.export_ids(ITEM)), len(root.finished_ids(ITEM))) == (3, 2)
 
 
 def test_the_newest_snapshot_is_the_table_and_older_ones_stay(spark, root):
     orders, items = small_shop.order_table(spark), small_shop.item_table(spark)
-    full_export.run_full_export(root, orders, items, DAY)
+    full_export.run_full_export(root, orders, items, DAY, run_id="first")
     full_export.run_full_export(root, orders, items.where("item_id = 'i1'"), "2024-10-22")
-    assert_same_rows(full_export.run_full_export(root, orders, items, DAY), [SUMMARY])
+    assert_same_rows(full_export.run_full_export(root, orders, items, DAY, run_id="first"), [SUMMARY])
     assert ExportCatalog(root).records(ITEM).count() == 1
     assert sorted(record["totalItems"] for record in published(root, "item_count")) == [1, 3]
     assert len(published(root, "daily_earnings")) == 1
@@ -84,17 +112,20 @@ def test_the_report_day_defaults_to_today(spark, root):
     "number, stop_at", [(1, "plan.json"), (2, ".ion.gz"), (2, "manifest-files.json"), (1, "results/runs")]
 )
 def test_a_change_run_resumes_without_doubling_records(spark, awkward_dir, root, number, stop_at):
-    inputs = load(spark, awkward_dir, "customer_order"), load(spark, awkward_dir, "order_requests")
-    runs = export_windows.incremental_runs(load(spark, awkward_dir, "export_runs"), CUSTOMER_ORDER)
-    change_export.run_change_export(root, *inputs, runs[1::3])
+    feeds = [workspace.feed(spark, str(awkward_dir), table) for table in TABLES]
+    change_export.run_change_export(root, [replace(feed, runs=feed.runs[1::3]) for feed in feeds])
     with stopping_before_move(number, to=stop_at), pytest.raises(Stopped):
-        change_export.run_change_export(root, *inputs, runs)
-    expected = duck(awkward_dir, plain_sql("daily_change_export_run")).to_pylist()
-    assert_same_rows(change_export.run_change_export(root, *inputs, runs), expected)
+        change_export.run_change_export(root, feeds)
 
-    files = root.files.names_in(root.change_folder(CUSTOMER_ORDER))
-    assert_same_rows(change_export.run_change_export(root, *inputs, runs), expected)
-    assert root.files.names_in(root.change_folder(CUSTOMER_ORDER)) == files
+    files = []
+    for _ in range(2):
+        summary = change_export.run_change_export(root, feeds)
+        for table, name in ((ITEM, "daily_item_export_run"), (CUSTOMER_ORDER, "daily_change_export_run")):
+            expected = duck(awkward_dir, plain_sql(name)).to_pylist()
+            assert_same_rows(summary.where(summary.table_name == table.name).select(*expected[0]), expected)
+        files.append([root.files.names_in(root.change_folder(table)) for table in TABLES])
+    assert files[0] == files[1]
+    assert len(published(root, "item_count")) == len(feeds[1].runs)
     earnings = [
         (record["exportId"], record["total"])
         for record in published(root, "daily_earnings")
@@ -128,6 +159,23 @@ def test_a_backfill_of_one_day_replaces_only_that_day(spark, location):
     )
 
 
+def test_a_backfill_of_all_days_leaves_nothing_of_an_earlier_or_interrupted_one(spark, location):
+    rows = small_shop.order_table(spark)
+    reporting.backfill(rows, location)
+    with stopping_before_move(2), pytest.raises(Stopped):
+        reporting.backfill(rows.where("order_id = 'o3'"), location)
+    without_customers = rows.where("order_id IN ('o1', 'o2')")
+    assert_same_rows(reporting.backfill(without_customers, location), [(DAY, Decimal("100.96"), *[None] * 4)])
+
+
+def test_a_daily_run_leaves_nothing_in_the_shared_folder(spark, root):
+    shared = Path(staging.shared_folder(spark))
+    before = set(shared.rglob("*.parquet"))
+    with settings(spark, AS_IF_LARGE):
+        full_export.run_full_export(root, small_shop.order_table(spark), small_shop.item_table(spark), DAY)
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_sql_parameters_are_values_and_only_queries_run(spark, location):
     reporting.register_tables(small_shop.order_table(spark), small_shop.item_table(spark))
     text = "WITH named AS (SELECT * FROM item WHERE name = ?) SELECT item_id FROM named; "

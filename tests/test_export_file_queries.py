@@ -8,7 +8,12 @@ from functools import cache
 import pytest
 
 from exportlake.functions.times import from_micros
+from exportlake.plans import scans
 from exportlake.queries import exports
+from exportlake.sizing import control_frame
+from exportlake.sources import archive
+from exportlake.sources.datasets import SCHEMAS
+from exportlake.sources.quarantine import Quarantine
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TABLES
 from tests import plain_ion
 from tests.support import assert_has_rows, assert_same_rows, of_query, rows_of
@@ -90,6 +95,16 @@ def total(amounts):
 
 
 def order_figures(rows, day, collect):
+    made = order_reports(rows, day, collect)
+    earnings, top = made.get("earnings", {}), made.get("top_order", {})
+    return {"earnings": earnings.get("total"), "top_total": top.get("total"), "top_order_id": top.get("order_id")}
+
+
+def nulls_first(values):
+    return [(value is not None, value) for value in values]
+
+
+def order_reports(rows, day, collect):
     """Earnings and top order by nested loops; `collect` is `list`, or `set` for distinct versions."""
 
     def entities(tag, *columns, wanted=lambda row: True):
@@ -101,21 +116,45 @@ def order_figures(rows, day, collect):
     orders = entities(
         "ORDER", "order_id", "customer_id", wanted=lambda row: on_day.fullmatch(row["date_text"] or "")
     )
-    lines = entities("ORDER_ITEM", "order_id", "price", "quantity", "item_id", "item_name")
+    lines = entities("ORDER_ITEM", "order_id", "item_id", "item_name", "quantity", "price")
     pairs = [
-        (order_id, customer_id, None if None in (price, quantity) else price * quantity)
+        (order_id, customer_id, line)
         for order_id, customer_id in orders
-        for line_order_id, price, quantity, *_ in lines
+        for line_order_id, *line in lines
         if order_id is not None and order_id == line_order_id
     ]
     groups = defaultdict(list)
     for known_id, name, _ in entities("CUSTOMER", "customer_id", "name", "email"):
-        for order_id, customer_id, amount in pairs:
+        for order_id, customer_id, line in pairs:
             if customer_id is not None and customer_id == known_id:
-                groups[order_id, customer_id, name].append(amount)
-    totals = [(total(amounts), order_id) for (order_id, *_), amounts in groups.items()]
-    top = min(totals, key=lambda each: (each[0] is None, -(each[0] or 0), each[1]), default=(None, None))
-    return {"earnings": total(amount for *_, amount in pairs), "top_total": top[0], "top_order_id": top[1]}
+                groups[order_id, customer_id, name].append(line)
+
+    def worth(some_lines):
+        return total(None if None in (price, quantity) else price * quantity for *_, quantity, price in some_lines)
+
+    def listed(item_id, item_name, quantity, price):
+        fits = quantity is not None and abs(quantity) < 2**31
+        return item_id, item_name, int(quantity) if fits else None, None if price is None else float(price)
+
+    made = {}
+    if pairs:
+        made["earnings"] = {"order_date": f"{day}T00:00:00.000Z", "total": worth(line for *_, line in pairs)}
+    if groups:
+        totals = {group: worth(its_lines) for group, its_lines in groups.items()}
+        top = min(totals, key=lambda group: (totals[group] is None, -(totals[group] or 0), nulls_first(group)))
+        items = sorted((listed(*line) for line in groups[top]), key=nulls_first)
+        named = dict(zip(("order_id", "customer_id", "customer_name"), top, strict=True))
+        made["top_order"] = named | {"total": totals[top], "items": items}
+    return made
+
+
+def inserted_items(data_dir) -> int:
+    id_pairs = [
+        [(line.record[image] or {}).get("itemId") for image in ("OldImage", "NewImage")]
+        for line in change_lines(data_dir)
+        if line.table == ITEM
+    ]
+    return len({new for old, new in id_pairs if new not in (old, None)})
 
 
 @of_query("scan_full_export")
@@ -223,18 +262,45 @@ def test_refresh_on_full_export(answer, data_dir):
 @of_query("refresh_on_change_export")
 def test_refresh_on_change_export(answer, data_dir):
     order_rows = [change_row(line) for line in change_lines(data_dir) if line.table == CUSTOMER_ORDER]
-    id_pairs = [
-        [(line.record[image] or {}).get("itemId") for image in ("OldImage", "NewImage")]
-        for line in change_lines(data_dir)
-        if line.table == ITEM
-    ]
     expected = []
     for (table_name, export_id), finish_time in finish_times(data_dir, "INCREMENTAL_EXPORT").items():
         if table_name == ITEM.name:
-            figures = {"total_items": len({new for old, new in id_pairs if new not in (old, None)})}
+            figures = {"total_items": inserted_items(data_dir)}
         else:
             figures = order_figures(order_rows, finish_time.date(), set)
         expected.append(
             {"table_name": table_name, "export_id": export_id, "report_day": finish_time.date()} | figures
         )
     assert_has_rows(answer, expected)
+
+
+@of_query("publish_refreshed_reports")
+def test_publish_refreshed_reports(answer, data_dir):
+    stored, logged = snapshot_rows(data_dir), [change_row(line) for line in change_lines(data_dir)]
+
+    def reports_on(export_type, export, day):
+        is_full = export_type == "FULL_EXPORT"
+        rows = [row for row in stored if (row["table_name"], row["export_id"]) == export] if is_full else logged
+        if export[0] == CUSTOMER_ORDER.name:
+            return order_reports([row for row in rows if "entity_type" in row], day, list if is_full else set)
+        count = sum(row["item_id"] is not None for row in rows) if is_full else inserted_items(data_dir)
+        return {"item_count": {"total_items": count}}
+
+    expected = []
+    for export_type in ("FULL_EXPORT", "INCREMENTAL_EXPORT"):
+        for export, finish_time in finish_times(data_dir, export_type).items():
+            for report, values in reports_on(export_type, export, finish_time.date()).items():
+                filled = {name: value for name, value in values.items() if value not in (None, "")}
+                fields = sorted(re.sub("_(.)", lambda found: found[1].upper(), name) for name in filled)
+                origin = {"export_type": export_type, "table_name": export[0], "export_id": export[1]}
+                expected.append(origin | {"report": report, "fields": fields} | filled)
+    assert_has_rows(answer, expected)
+
+
+def test_a_quarantined_line_names_the_file_that_it_was_archived_from(spark, root):
+    # The line is made up, and damaged on purpose.
+    lines = control_frame(spark, [("Item/AWSDynamoDB/e1/data/k7x2.ion.gz", 1, "{Item:")], SCHEMAS["export_lines"])
+    archive.restore_snapshots(lines, root)
+    quarantine = Quarantine(spark, f"{root.path}/decoded")
+    assert scans.scan_snapshots(root, quarantine).isEmpty()
+    assert "k7x2" in quarantine.read().first().file

@@ -173,8 +173,19 @@ PRICES = st.none() | st.decimals("-99999999.99", "99999999.99", places=2)
 def test_any_value_survives_an_export(spark, rows):
     root = ExportRoot(spark, work_folder(spark, "exports"))
     items = control_frame(spark, rows, "item_id string, category string, name string, price decimal(10,2)")
-    ion_writer.write_snapshot(root, ITEM, items, "e1")
+    ion_writer.write_snapshot(root, ITEM, ion_writer.item_lines(items, ITEM), "e1", {})
     records = ion_reader.readable(
         ion_reader.decode(ion_reader.snapshot_lines(root, ITEM), ITEM.snapshot_shape)
     )
     assert_same_rows(envelopes.unwrap_items(records, ITEM), rows)
+
+
+def test_the_source_text_of_a_struct_is_cut_out_unchanged(spark):
+    image = """{itemId:"a",'odd name':set::[1.50,{NewImage:{}}],note:"}},NewImage:{",b:{{aGk=}},at:2025-01-01T}"""
+    lines = [
+        f"$ion_1_0 {{Record:{{Keys:{{NewImage:{{a:1}}}},NewImage:{image},OldImage:{{b:[2]}}}}}}",
+        f"{{Record:{{NewImage:{{first:1}},'New\\x49mage':{image}}},Other:{{NewImage:{{c:3}}}}}}",
+        f"{{Record:{{NewImage:{{}}}}, /* again */ Record : {{ \"NewImage\" : note::{image}}} }} // end",
+    ]
+    found = control_frame(spark, zip(lines), "line string").selectExpr(ion.struct_text("line", "Record", "NewImage"))
+    assert [text.removeprefix("note::") for (text,) in found.collect()] == [image] * 3

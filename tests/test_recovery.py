@@ -1,6 +1,6 @@
 """Repairing, compacting, undoing and rolling forward a log each leave the table that they promise."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,15 +10,15 @@ from exportlake import cli
 from exportlake.functions import times
 from exportlake.operators import audits, changes, export_windows, history, inventory, writes
 from exportlake.operators.export_windows import ExportRun
-from exportlake.plans import change_export, full_export
+from exportlake.plans import change_export, full_export, scans
 from exportlake.plans.roll_forward import roll_forward
-from exportlake.queries.change_logs import RESTORE_POINT
+from exportlake.queries.change_logs import RESTORE_POINT, compact_change_log
 from exportlake.sources import ion_reader
 from exportlake.sources.datasets import load
 from exportlake.sources.quarantine import accepted
-from exportlake.tables import CUSTOMER_ORDER, FULL_EXPORT, ITEM
-from tests.small_shop import DAY, ROWS, change, line, order_log, order_table
-from tests.support import assert_same_rows
+from exportlake.tables import CUSTOMER_ORDER, FULL_EXPORT, INCREMENTAL_EXPORT, ITEM
+from tests.small_shop import ROWS, change, line, order_log, order_table
+from tests.support import Stopped, assert_same_rows, stopping_before_move
 
 
 @pytest.fixture
@@ -27,9 +27,15 @@ def orders(spark, awkward_dir):
     return load(spark, awkward_dir, "customer_order"), load(spark, awkward_dir, "order_changes")
 
 
-def test_a_compacted_log_merges_like_the_whole_log(orders):
+def test_a_compacted_log_is_an_export_that_merges_like_the_whole_log(spark, orders, awkward_dir, root):
     base, log = orders
-    compacted = changes.compact(log, CUSTOMER_ORDER).withColumn("export_id", F.lit("compacted"))
+    returned = compact_change_log(spark, str(awkward_dir), root.path)
+    (found,) = inventory.finished_exports(root.notices(FULL_EXPORT)).collect()
+    assert (found.table_name, found.export_type) == (CUSTOMER_ORDER.name, INCREMENTAL_EXPORT)
+    assert scans.scan_change_files(root).count() == returned.count()
+
+    compacted = change_export.exported_changes(root, CUSTOMER_ORDER, [found.export_id])
+    assert_same_rows(compacted.drop("export_id"), returned.drop("kind", "exports"))
     assert_same_rows(changes.merge(compacted, CUSTOMER_ORDER, base), changes.merge(log, CUSTOMER_ORDER, base))
 
 
@@ -61,30 +67,37 @@ def test_exports_without_gaps_roll_forward_to_the_table_that_all_writes_leave(sp
     base = load(spark, awkward_dir, "item_catalog")
     queue = accepted(writes.checked_writes(load(spark, awkward_dir, "item_writes"), ITEM))
     runs = [ExportRun(f"e{day}", datetime(2025, 3, day, 20, tzinfo=UTC)) for day in (9, 12, 15, 18)]
-    base_id = full_export.export_once(root, ITEM, base, date(2025, 2, 28))
+    base_id = full_export.export_snapshot(root, ITEM, base, runs[0].window_start)
     change_export.export_changes(root, ITEM, base, queue, export_windows.without_gaps(runs))
 
-    new_id = roll_forward(root, ITEM, base_id, "2025-03-18")
-    assert roll_forward(root, ITEM, base_id, "2025-03-18") == new_id != base_id
-    expected = writes.apply_writes(base, queue, ITEM).drop("description")
-    assert_same_rows(ion_reader.snapshot_rows(root, ITEM, new_id), expected)
+    new_id = roll_forward(root, ITEM, base_id)
+    assert roll_forward(root, ITEM, base_id) == new_id != base_id
+    expected = writes.apply_writes(base, queue, ITEM)
+    assert not expected.where("description IS NOT NULL").isEmpty()
+    assert_same_rows(ion_reader.snapshot_rows(root, ITEM.declaring_all(), new_id), expected)
+    assert full_export.snapshot_instant(root, ITEM, new_id) == runs[-1].run_time
     snapshots = inventory.finished_snapshots(root.notices(FULL_EXPORT)).select("export_id", "is_current")
     assert_same_rows(snapshots, [(base_id, False), (new_id, True)])
 
 
-def test_rolling_forward_stops_at_the_end_of_its_day(spark, root, tmp_path):
-    base_id = full_export.export_once(root, CUSTOMER_ORDER, order_table(spark), date(2024, 10, 1))
-    edit = change(2, line("o1", "i1", 2), line("o1", "i1", 4))
+@pytest.mark.parametrize(
+    "base_day, until, quantity", [(1, "2024-10-20T02:00", 2), (1, "2024-10-22", 4), (21, "2024-10-22", 2)]
+)
+def test_rolling_forward_merges_only_finished_changes_of_its_period(spark, root, tmp_path, base_day, until, quantity):
+    full_export.export_snapshot(root, CUSTOMER_ORDER, order_table(spark), datetime(2024, 10, base_day, tzinfo=UTC))
+    edit, unfinished = (change(hour, line("o1", "i1", 2), line("o1", "i1", 2 * hour)) for hour in (2, 3))
     change_export.append_export(root, CUSTOMER_ORDER, order_log(spark, [edit]), "")
-    assert [row.export_id for row in change_export.exported_changes(root, CUSTOMER_ORDER).collect()] == [""]
-
-    for day, quantity in ((DAY - times.DAY, 2), (DAY, 4)):
-        command = ["roll-forward", "--root", root.path, "--table", "CustomerOrder", "--base", base_id]
-        cli.main([*command, "--day", str(day), "--output", str(tmp_path / str(day))])
-        new_id = spark.read.parquet(str(tmp_path / str(day))).first().export_id
-        rows = ion_reader.snapshot_rows(root, CUSTOMER_ORDER, new_id)
-        assert rows.count() == len(ROWS)
-        assert rows.where("order_id = 'o1' AND item_id = 'i1'").first().quantity == Decimal(quantity)
+    with stopping_before_move(1, to="manifest-files.json"), pytest.raises(Stopped):
+        change_export.append_export(root, CUSTOMER_ORDER, order_log(spark, [unfinished]), "e3")
+    assert_same_rows(change_export.exported_changes(root, CUSTOMER_ORDER).select("export_id"), [("",), ("e3",)])
+
+    command = ["roll-forward", "--root", root.path, "--table", "CustomerOrder", "--until", until]
+    with pytest.raises(ValueError, match="has the writes from 2024-10-"):
+        cli.main(command)
+    cli.main([*command, "--allow-gaps", "--output", str(tmp_path / "made")])
+    rows = ion_reader.snapshot_rows(root, CUSTOMER_ORDER, spark.read.parquet(str(tmp_path / "made")).first().export_id)
+    assert rows.count() == len(ROWS)
+    assert rows.where("order_id = 'o1' AND item_id = 'i1'").first().quantity == Decimal(quantity)
 
 
 def test_an_unfinished_snapshot_is_no_base(root):

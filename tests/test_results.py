@@ -6,13 +6,14 @@ import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from exportlake.functions.cells import camel_case
 from exportlake.operators import results
-from exportlake.plans.publishing import publish_query_results
-from exportlake.sizing import control_frame
+from exportlake.plans.publishing import publish_query_results, published_records
+from exportlake.sizing import MAX_CONTROL_ROWS, control_frame
 from exportlake.sources.datasets import SCHEMAS, load
 from exportlake.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, of_query, rows_of
@@ -142,9 +143,10 @@ def test_write_json_records(answer, data_dir):
 
 def test_published_files_hold_one_json_object_per_row_in_order(spark, data_dir, location):
     publish_query_results(load(spark, data_dir, "query_runs"), load(spark, data_dir, "result_rows"), location)
-    folders = StoredTable(spark, f"{location}/records", "query_id", "text").current()
+    folders = {unquote(folder.name): folder for folder in Path(location).glob("records/*/query_id=*")}
     for query_id, _, status, rows in converted(data_dir):
-        files = [file for folder in folders.paths([query_id]) for file in sorted(Path(folder).glob("part-*"))]
+        folder = folders.get(f"query_id={query_id or '__HIVE_DEFAULT_PARTITION__'}")
+        files = sorted(folder.glob("part-*")) if folder else []
         written = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
         expected = [{field: value for field, _, value in cells} for cells in rows.values()]
         assert written == (expected if status == "ok" else [])
@@ -164,11 +166,24 @@ def test_a_rerun_replaces_only_its_own_queries_records(spark, location, caplog):
 
     publish(dict.fromkeys("abc", "SUCCEEDED"), "1")
     publish({"a": "SUCCEEDED", "b": "FAILED"}, "2")
-    records = StoredTable(spark, f"{location}/records", "query_id", "text").read()
-    assert_same_rows(records, [('{"n":2}', "a"), ('{"n":1}', "c")])
+    assert_same_rows(published_records(spark, location), [('{"n":2}', "a"), ('{"n":1}', "c")])
     assert "Query b was not published: out of time" in caplog.text
 
 
+def test_any_number_of_queries_is_published_at_once(spark, location):
+    queries = MAX_CONTROL_ROWS + 50_000
+    runs = spark.range(queries).selectExpr(
+        "string(id) AS query_id",
+        "if(id % 2 = 0, 'SUCCEEDED', 'FAILED') AS state",
+        "string(NULL) AS error_message",
+        "array(named_struct('name', 'n', 'type', 'integer')) AS result_columns",
+    )
+    rows = control_frame(spark, [(str(queries - back), 1, ["7"]) for back in (1, 2)], SCHEMAS["result_rows"])
+    publish_query_results(runs, rows, location)
+    assert_same_rows(published_records(spark, location), [('{"n":7}', str(queries - 2))])
+    assert StoredTable(spark, f"{location}/status").read().count() == queries
+
+
 def test_a_rejected_query_is_reported_with_its_first_fault(spark, location, caplog):
     runs = [
         ("typo", "SUCCEEDED", None, None, [("ok", "varchar"), ("unit_count", "integer")]),

@@ -2,7 +2,7 @@ r"""Conversations of many layouts as training text with a loss mask, with built-
 
 Datasets spell a conversation as a prompt and a completion, as an instruction and an output, or as a list
 of messages. The nested field paths of each JSON record are hashed to a fingerprint, which selects a
-declared `Layout`, and that says where the turns are. Every step works on one row; nothing is shuffled.
+declared `Layout`, and that says where the turns are. No record is shuffled for any of this.
 
 The template is `<|im_start|>role\ntext<|im_end|>\n` per turn. In a text, `<|` is written `<\|`, and a `<` and
 a `|` with only backslashes between them get one more. So no text can spell a control string, the escape can
@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exportlake.llm.columns import let
+from exportlake.llm.columns import let, whole_text
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -153,13 +153,29 @@ def schema_census(records: DataFrame, depth: int = 3) -> DataFrame:
     return records.select(F.array_sort(paths).alias("paths")).groupBy("paths").count()
 
 
+def gathered_turns(rows: DataFrame) -> DataFrame:
+    """`conv_id` and `turns`, from a table with one row of `conv_id`, `turn`, `role` and `text` per turn.
+
+    Turns go by `turn` with null last, and ties by role and text. A null role or text is empty, a repeated
+    row is another turn, and the rows with a null id are one conversation. Other columns are ignored, and
+    no rows give no rows. A conversation becomes one value, so it must fit one task.
+    """
+    turn = F.struct(F.isnull("turn"), "turn", F.struct(whole_text("role"), whole_text()).alias("said"))
+    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn))["said"].alias("turns"))
+
+
 def format_conversations(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, trained_role: str = "assistant"
 ) -> DataFrame:
-    """The result of `canonical_turns`, with the `formatted` text and its `loss_spans` in place of the turns.
+    """`format_turns` of the `canonical_turns` of JSON records. A record without a layout gives null."""
+    return format_turns(canonical_turns(records, layouts), trained_role)
+
+
+def format_turns(conversations: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """The result of `canonical_turns` or `gathered_turns`, with `formatted` and `loss_spans` in place of the turns.
 
     The loss mask has a span, with `start` and `length` in UTF-8 bytes of the formatted text, for the text of
-    each turn of `trained_role`. Both columns are null for a record without a layout.
+    each turn of `trained_role`.
     """
 
     def written(turn: Column) -> Column:
@@ -176,8 +192,7 @@ def format_conversations(
     ends = let(F.transform(texts, lambda text: F.octet_length(text)), _running_sums)
     spans = F.filter(F.zip_with("turns", ends, span), lambda found: found.isNotNull())
     return (
-        canonical_turns(records, layouts)
-        .withColumn("turns", F.transform("turns", written))
+        conversations.withColumn("turns", F.transform("turns", written))
         .withColumns({"formatted": F.array_join(texts, ""), "loss_spans": spans})
         .drop("turns")
     )

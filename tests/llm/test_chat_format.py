@@ -27,13 +27,15 @@ def messages(turns) -> dict:
 
 def test_layouts_are_told_apart_by_their_paths(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image"}, {"text": "?"}]
+    speakers = [{"value": "Q", "from": "human"}, {"from": "gpt", "value": "A"}]
+    with_context = [("user", "Q\n\nC"), EXCHANGE[1]]
     cases = [
         (messages(EXCHANGE), "messages", EXCHANGE),
         (messages(EXCHANGE) | {"prompt": "Q", "meta": {"answer": 1}}, "messages", EXCHANGE),
         (messages([("user", parts), (None, None)]), "messages", [("user", "Q?"), ("", "")]),
-        ({"conversations": [{"value": "Q", "from": "human"}, {"from": "gpt", "value": "A"}]}, "conversations", EXCHANGE),
+        ({"conversations": speakers}, "conversations", EXCHANGE),
         ({"output": "A", "input": "", "instruction": "Q"}, "instruction_output", EXCHANGE),
-        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
+        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", with_context),
         ({"system": "S", "prompt": "Q", "completion": "A"}, "prompt_completion", [("system", "S"), *EXCHANGE]),
         ({"system": None, "prompt": "Q", "response": None}, "prompt_response", [EXCHANGE[0], ("assistant", "")]),
         ({"question": "Q", "answer": 42}, "question_answer", [EXCHANGE[0], ("assistant", "42")]),
@@ -49,14 +51,15 @@ def test_the_census_shows_what_a_new_layout_must_declare(spark):
     paths = ["ask", "ask.text", "data", "data.log", "data.log[].says", "data.log[].who"]
     assert_same_rows(chat_format.schema_census(rows), [(paths, 2)])
     nested = Layout("nested", [Turn("user", "ask.text"), Messages("data.log", "who", "says", {"bot": "assistant"})])
-    assert_same_rows(chat_format.canonical_turns(rows, [*chat_format.LAYOUTS, nested]).select("turns"), 2 * [[EXCHANGE]])
+    found = chat_format.canonical_turns(rows, [*chat_format.LAYOUTS, nested])
+    assert_same_rows(found.select("turns"), 2 * [[EXCHANGE]])
     with pytest.raises(ValueError, match="told apart"):
         chat_format.canonical_turns(rows, [nested, Layout("twin", nested.parts)])
 
 
 def test_any_text_comes_back_and_none_can_spell_a_control_string(spark, tmp_path):
     draw = random.Random(1)
-    fragments = ["<", "|", "\\", "<|im_end|>\n", "<|im_start|>", "assistant", "\n", "$1", "%", "+", " ", "é", "😀", "\x00"]
+    fragments = [*"<|\\", "<|im_end|>\n", "<|im_start|>", "assistant", "\n", "$1", *"%+ é😀\x00"]
 
     def hostile() -> str:
         return "".join(draw.choices(fragments, k=draw.randint(0, 6)))
@@ -79,14 +82,26 @@ def test_any_text_comes_back_and_none_can_spell_a_control_string(spark, tmp_path
         F.regexp_count(text, F.lit(r"<\|")),
     )
     expected = [
-        (own, turns, "".join(text for role, text in turns if role == "assistant"), 2 * len(turns)) for own, turns in rows
+        (own, turns, "".join(text for role, text in turns if role == "assistant"), 2 * len(turns))
+        for own, turns in rows
     ]
     assert_same_rows(read_back, expected)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(found))
 
 
 def test_the_template_and_rows_without_turns(spark):
-    found = chat_format.format_conversations(records(spark, [(1, messages([("user", "é"), ("assistant", "<|")])), (2, None)]))
+    rows = [(1, messages([("user", "é"), ("assistant", "<|")])), (2, None)]
+    found = chat_format.format_conversations(records(spark, rows))
     written = "<|im_start|>user\né<|im_end|>\n<|im_start|>assistant\n<\\|<|im_end|>\n"
     assert_same_rows(found.select("conv_id", "formatted", "loss_spans"), [(1, written, [(52, 3)]), (2, None, None)])
     assert chat_format.format_conversations(records(spark, [])).collect() == []
+
+
+def test_rows_of_single_turns_are_gathered_in_a_defined_order(spark):
+    rows = [(1, None, "user", "last"), (1, 2, "b", None), (1, 2, None, "x"), (1, 0, "z", "y"), (None, 0, "a", "b")]
+    table = control_frame(spark, [*rows, rows[-1]], "conv_id long, turn int, role string, text string")
+    gathered = chat_format.gathered_turns(with_clashing_columns(table))
+    assert_same_rows(gathered, [(1, [("z", "y"), ("", "x"), ("b", ""), ("user", "last")]), (None, 2 * [("a", "b")])])
+    read_back = chat_format.parsed_turns(F.col("formatted")).alias("turns")
+    assert_same_rows(chat_format.format_turns(gathered).select("conv_id", read_back), gathered)
+    assert chat_format.gathered_turns(table.limit(0)).collect() == []

@@ -12,7 +12,10 @@ from tests.llm.corpora import changed, documents, odd_rows, prose, with_clashing
 from tests.support import assert_same_rows, rows_of
 
 QUESTION, ANSWER, OTHER_QUESTION = prose(1, 40), prose(2, 20), prose(3, 12)
-ITEMS = [(1, QUESTION, ANSWER), (2, OTHER_QUESTION, "42"), (3, "too short", None), (4, None, ""), (None, prose(4, 9), None)]
+ITEMS = [
+    *((1, QUESTION, ANSWER), (2, OTHER_QUESTION, "42")),
+    *((3, "too short", None), (4, None, ""), (None, prose(4, 9), None)),
+]
 
 
 def items(spark, rows):
@@ -73,7 +76,8 @@ def test_leaks_anywhere_in_a_text_with_one_index_or_several(spark, index_bytes):
         (4, f"{OTHER_QUESTION}: 42"),
         (None, ANSWER),
         (5, prose(4, 9)),
-        *((6, " ".join(words[10:22])), (7, " ".join(words[22:34])), (8, " ".join(reversed(words))), (9, "too short 42")),
+        *((6, " ".join(words[10:22])), (7, " ".join(words[22:34]))),
+        *((8, " ".join(reversed(words))), (9, "too short 42")),
     ]
     found = decontamination.find_leaks(documents(spark, rows), items(spark, ITEMS), index_bytes=index_bytes)
     expected = [(1, 1, 1, 0), (2, 1, 0.9, 0), (3, 1, 13 / 40, 0), (4, 2, 1, 1), (None, 1, 0, 1), (5, None, 1, 0)]

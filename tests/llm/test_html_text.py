@@ -46,12 +46,16 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_references_white_space_and_inline_markup():
-    page = '<article><p> a&amp;b &lt;p&gt;\n\tcaf&#233; <b>bo</b>ld <a href="/">link</a> <p><a href="/">only</a><li>x<li>y'
+    page = '<article><p> a&amp;b &lt;p&gt;\n\tcaf&#233; <b>bo</b>ld <a href="/">link</a> '
+    page += '<p><a href="/">only</a><li>x<li>y'
     assert html_text.main_text(page) == "a&b <p> café bold link\nonly\nx\ny"
 
 
+FRAGMENTS = "< > </ <! <![ <!-- <? & &#x; &#99999999999; \" = / p div article td li a text".split()
+
+
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? & &#x; &#99999999999; \" = / p div article td li a text".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_lines(fragments):
     text = html_text.main_text("".join(fragments))
     assert text == "" or all(line and line == " ".join(line.split()) for line in text.split("\n"))

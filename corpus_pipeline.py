@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from exportlake.llm import decontamination, jaccard_join, queries, source_mix, toxicity
-from exportlake.staging import scratch_folder, stage
+from exportlake.staging import job_scope, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
     """
     *selections, (_, write) = STAGES
     docs = queries.load(spark, sf_dir, "documents")
-    with scratch_folder(spark) as scratch:
+    with job_scope(spark):
         for _, select in selections:
-            docs = stage(select(spark, docs, sf_dir), scratch)
+            docs = stage(select(spark, docs, sf_dir))
         return write(spark, docs, sf_dir, location)

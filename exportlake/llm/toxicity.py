@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from exportlake.llm import columns
 from exportlake.llm.arrays import Lists, byte_slices, code_points, owners_of, sorted_distinct
@@ -31,6 +32,7 @@ _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BATCH_BYTES = 1 << 17
+_EXAMPLES = StructType().add("toxic", "integer").add("features", VectorUDT())
 
 
 @dataclass(frozen=True)
@@ -69,10 +71,10 @@ def train(
             return ToxicityModel(np.zeros(0, int), np.zeros(0), math.log((toxic + 0.5) / (total - toxic + 1)))
 
         buckets, ratios = map(np.array, zip(*sorted(features), strict=True))
-        regression = LogisticRegression(
-            labelCol="toxic", weightCol="count", regParam=penalty / total, standardization=False
-        )
-        fitted = regression.fit(_scaled_features(examples, buckets, ratios, scratch))
+        # Every step of the solver is a job, which should not wait for more tasks than run at once.
+        examples = examples.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
+        regression = LogisticRegression(labelCol="toxic", regParam=penalty / total, standardization=False)
+        fitted = regression.fit(map_batches(examples, partial(_scaled_features, buckets, ratios), _EXAMPLES))
         return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
@@ -123,18 +125,6 @@ def _log_count_ratios(examples: DataFrame, total: int, toxic: int, limit: int, s
     return telling.orderBy(evidence.desc(), "bucket").limit(limit).select("bucket", ratio).collect()
 
 
-def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray, scratch: str) -> DataFrame:
-    """The distinct examples as vectors `features`, with their label and their `count`."""
-    listed = map_batches(examples, partial(_list_grams, buckets), "toxic int, grams array<long>")
-    distinct = stage(listed.groupBy("toxic", "grams").count(), scratch)
-    names = [str(bucket) for bucket in buckets]
-    presence = CountVectorizerModel.from_vocabulary(names, inputCol="grams", outputCol="present")
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="present", outputCol="features")
-    # Every step of the solver is a job, which should not wait for more tasks than run at once.
-    named = distinct.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-    return scaling.transform(presence.transform(named.withColumn("grams", F.col("grams").cast("array<string>"))))
-
-
 def _probability(spark: SparkSession, model: ToxicityModel) -> Column:
     supply_library(spark)
 
@@ -163,12 +153,20 @@ def _count_grams(examples: Batches) -> Batches:
     yield pa.record_batch({"bucket": seen, "in_clean": in_clean, "in_toxic": in_toxic})
 
 
-def _list_grams(buckets: np.ndarray, examples: Batches) -> Batches:
+def _scaled_features(buckets: np.ndarray, ratios: np.ndarray, examples: Batches) -> Batches:
+    """Each example as a sparse vector that has the ratio of every one of the `buckets` in its text."""
     wanted = _bucket_mask(buckets)
     for batch in small_batches(examples, _BATCH_BYTES):
         text, bucket = _distinct_grams(batch["text"], wanted)
-        grams = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)), bucket)
-        yield pa.record_batch({"toxic": batch["toxic"], "grams": grams})
+        offsets, feature = np.searchsorted(text, np.arange(len(batch) + 1)), np.searchsorted(buckets, bucket)
+        sparse = {
+            "type": np.zeros(len(batch), np.int8),
+            "size": np.full(len(batch), len(buckets)),
+            "indices": pa.ListArray.from_arrays(offsets, feature),
+            "values": pa.ListArray.from_arrays(offsets, ratios[feature]),
+        }
+        vectors = pa.record_batch(sparse).to_struct_array().cast(to_arrow_type(VectorUDT()))
+        yield pa.record_batch({"toxic": batch["toxic"], "features": vectors})
 
 
 def _bucket_mask(buckets: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import exportlake
 from exportlake.llm.arrays import byte_slices
@@ -41,7 +42,7 @@ def supply_library(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function of this library."""
     supply_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)

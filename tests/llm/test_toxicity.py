@@ -63,6 +63,7 @@ def test_one_insult_is_found_in_any_text_and_odd_rows_are_scored(spark):
 
 def test_nothing_is_rejected_without_anything_to_learn(spark):
     some = documents(spark, [(1, "text"), (2, None)])
-    for model in (toxicity.train(documents(spark, []), labels(spark, [])), toxicity.train(some, labels(spark, [(1, 0)]))):
+    for training, given in ((documents(spark, []), []), (some, [(1, 0)])):
+        model = toxicity.train(training, labels(spark, given))
         assert toxicity.drop_toxic(some, model).count() == 2
         assert toxicity.score(documents(spark, []), model).collect() == []

@@ -74,7 +74,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch = Coll
 
     Rows are linked if their labels are equal and their cosine, in double precision, reaches the search's
     threshold. `component_id` is the smallest id that links lead to, and the row with that id is `kept`.
-    Equal vectors cost no comparisons, and a crowded cell is compared in tiles of bounded size.
+    Equal vectors and tight crowds cost no comparisons among themselves. The rest of a crowded cell is
+    compared in tiles of bounded size.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different lengths never link. Every row gives one row, and repeats of
@@ -91,8 +92,8 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CollisionSearch = Coll
 
     with scratch_folder(embeddings.sparkSession) as scratch:
         items = stage(linking.fold_copies(rows, "label", "embedding"), scratch)
-        members = linking.with_blocks(_in_cells(items, search, scratch), scratch)
-        found = linking.classes(rows, items, members, partial(_verified_pairs, search), scratch)
+        compare = linking.Comparison(partial(_verified_pairs, search), partial(_is_central, search))
+        found = linking.classes(rows, items, _in_cells(items, search, scratch), compare, scratch)
         named = found.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
         return stage(named.select("vec_id", "n_links", "component_id", "kept"))
 
@@ -109,7 +110,7 @@ def _in_cells(items: DataFrame, search: CollisionSearch, scratch: str) -> DataFr
     return (
         items.join(cells, "item")
         .select("*", F.posexplode("cells").alias("division", "cell"))
-        .select(group, "item", "copies", "embedding", "division", "cells")
+        .select(group, "item", "copies", "embedding", "division", "cells", linking.load())
     )
 
 
@@ -129,7 +130,7 @@ def _assign_cells(search: CollisionSearch, batches: Batches) -> Batches:
 def _verified_pairs(search: CollisionSearch, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     """The links of a tile, without those whose ends share a cell of an earlier division."""
     vectors = _unit_vectors(tile.members["embedding"])
-    candidates = tile.distinct_pairs() & (_collisions(search, vectors, tile) >= search.least_collisions)
+    candidates = tile.open_pairs() & (_collisions(search, vectors, tile) >= search.least_collisions)
     in_rows, in_columns = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = tile.left[in_rows], tile.right[in_columns], candidates[in_rows][:, in_columns]
 
@@ -140,6 +141,13 @@ def _verified_pairs(search: CollisionSearch, tile: Tile) -> tuple[np.ndarray, np
     return left[one], right[other]
 
 
+def _is_central(search: CollisionSearch, tile: Tile) -> np.ndarray:
+    """The centre is the median of the left vectors, which a few strangers do not move. Angles are distances."""
+    vectors = _unit_vectors(tile.members["embedding"])
+    centre, least_cosine = np.median(vectors[tile.left], axis=0), math.cos(math.acos(search.threshold) / 2)
+    return vectors @ centre > (least_cosine + linking.CLIQUE_MARGIN) * np.linalg.norm(centre)
+
+
 def _collisions(search: CollisionSearch, vectors: np.ndarray, tile: Tile) -> np.ndarray:
     """In how many projections each right vector lies in the window around each left one."""
     projected = _directions(search.seed, _FOR_WINDOWS, vectors.shape[1], search.projections).T @ vectors.T

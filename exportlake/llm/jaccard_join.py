@@ -46,8 +46,8 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 5, forest:
 
     Two rows are linked if their sets of `shingle_words` consecutive words reach the forest's threshold;
     a tie with it links. Words are lower-cased and end at white space. A class is what links connect. Its
-    id is its smallest `doc_id`, and that row is `kept`. Copies cost no comparisons. Distinct near copies are
-    compared with each other, in tiles of bounded size.
+    id is its smallest `doc_id`, and that row is `kept`. Copies, and tight crowds of near copies, cost no
+    comparisons among themselves. Other candidates are compared in tiles of bounded size.
 
     A text with fewer words is one shingle, so it links only to texts with the same words; null, empty
     and blank texts are copies of each other. Long texts are compared whole. Every row gives one row, and
@@ -72,7 +72,7 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, forest: Forest =
 
     with scratch_folder(documents.sparkSession) as scratch:
         _, _, members = _grouped(documents, shingle_words, forest, scratch)
-        pairs = linking.map_tiles(members, list_links, "one long, other long, jaccard double")
+        pairs = linking.map_tiles(members, list_links, "one long, other long, jaccard double", scratch)
         ids = F.array_sort(F.array("one", "other"))
         return stage(pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard"))
 
@@ -92,7 +92,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, forest: F
 
 def _classes(documents: DataFrame, shingle_words: int, forest: Forest, scratch: str) -> DataFrame:
     signed, items, members = _grouped(documents, shingle_words, forest, scratch)
-    return linking.classes(signed, items, members, lambda tile: _verified_pairs(forest, tile)[:2], scratch)
+    compare = linking.Comparison(lambda tile: _verified_pairs(forest, tile)[:2], partial(_is_central, forest))
+    return linking.classes(signed, items, members, compare, scratch)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, forest: Forest, scratch: str) -> tuple[DataFrame, ...]:
@@ -110,8 +111,8 @@ def _grouped(documents: DataFrame, shingle_words: int, forest: Forest, scratch:
 
     needed = joins.with_keys(texts.drop("id"), members.select("row_key")).dropDuplicates(["row_key"])
     sets = map_batches(needed, partial(_shingle_sets, shingle_words), "row_key string, shingles binary")
-    members = linking.with_blocks(members, scratch, F.col("size") / _SHINGLES_PER_BLOCK)
-    return signed, items, members.join(sets, "row_key").drop("row_key", "size")
+    members = members.select("*", linking.load(F.col("size") / _SHINGLES_PER_BLOCK))
+    return signed, items, stage(members.join(sets, "row_key").drop("row_key", "size"), scratch)
 
 
 def _memberships(items: DataFrame, forest: Forest, scratch: str) -> DataFrame:
@@ -165,14 +166,28 @@ def _verified_pairs(forest: Forest, tile: Tile) -> tuple[np.ndarray, np.ndarray,
     if not len(one):
         return one, other, np.zeros(0)
 
-    stored = Lists.of_bytes(tile.members["shingles"])
-    sets = Lists(stored.values.view(np.uint64), stored.offsets // 8)
+    sets = _sets_in(tile)
     common = _intersection_sizes(sets, tile)[left, right]
     jaccard = common / (sets.lengths[one] + sets.lengths[other] - common)
     similar = jaccard >= forest.threshold
     return one[similar], other[similar], jaccard[similar]
 
 
+def _is_central(forest: Forest, tile: Tile) -> np.ndarray:
+    """The centre is the set of shingles that most left members have. One minus similarity is a distance."""
+    sets = _sets_in(tile)
+    sampled, holders = np.unique(sets.values[: sets.offsets[len(tile.left)]], return_counts=True)
+    centre = sampled[2 * holders > len(tile.left)]
+    common = np.add.reduceat(np.isin(sets.values, centre), sets.offsets[:-1], dtype=np.int64)
+    distance = 1 - common / (sets.lengths + len(centre) - common)
+    return distance < (1 - forest.threshold) / 2 - linking.CLIQUE_MARGIN
+
+
+def _sets_in(tile: Tile) -> Lists:
+    stored = Lists.of_bytes(tile.members["shingles"])
+    return Lists(stored.values.view(np.uint64), stored.offsets // 8)
+
+
 def _intersection_sizes(sets: Lists, tile: Tile) -> np.ndarray:
     """Products of the 0/1 matrix of members by shingles, without the shingles that only one member has."""
     order = np.argsort(sets.values)

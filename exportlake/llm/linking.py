@@ -1,9 +1,12 @@
 """What near-duplicate searches share: folding copies, comparing in bounded tiles, and naming classes.
 
-Equal rows are folded into one *item* before anything is compared. A search then puts items that may be
-similar into groups. A large group is dealt into blocks, and each pair of blocks is a *tile* that one
-task compares. A tile reports one row per item, not per link, so a crowd of near copies is never listed
-in pairs.
+Equal rows are folded into one *item* before anything is compared. A search then makes items that may be
+similar *members* of one group. A large group is dealt into blocks, and each pair of blocks is a *tile* that
+one task compares. A tile reports one row per item, not per link, so no pairs are ever listed.
+
+Items that lie within half the allowed distance of one centre are all linked, by the triangle inequality.
+Such a *clique* is found in one pass over a large group, and its members are counted instead of being
+compared with each other. So a tight crowd of near copies takes linear time, whatever share of the rows it holds.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,11 @@ from exportlake.operators import joins
 from exportlake.staging import stage
 
 ITEMS_PER_BLOCK = 512
+# By this much an item must be inside a clique's radius, so that no rounding can make a false link.
+CLIQUE_MARGIN = 1e-9
+
+_FEWEST_BLOCKS_FOR_A_CLIQUE = 4
+_SAMPLED_FOR_A_CENTRE = 32
 
 
 @dataclass(frozen=True)
@@ -32,13 +41,25 @@ class Tile:
     left: np.ndarray
     right: np.ndarray
 
-    def distinct_pairs(self) -> np.ndarray:
-        """A matrix of `left` by `right` that is true once for each pair of different items."""
-        return self.left[:, None] < self.right
+    def open_pairs(self) -> np.ndarray:
+        """A matrix of `left` by `right` that is true once for each pair of items that are not in one clique."""
+        pairs = self.left[:, None] < self.right
+        if "clique" in self.members.schema.names:
+            clique = pc.coalesce(self.members["clique"], self.members["item"]).to_numpy()
+            pairs &= clique[self.left, None] != clique[self.right]
+        return pairs
 
 
-# Gives the row numbers of the two ends of every link that a tile is responsible for.
-FindLinks = Callable[[Tile], tuple[np.ndarray, np.ndarray]]
+@dataclass(frozen=True)
+class Comparison:
+    """What a search does with a tile.
+
+    `links` gives the row numbers of the two ends of every link that the tile is responsible for. `is_central`
+    tells for each member whether it is within half the allowed distance of a centre of the `left` ones.
+    """
+
+    links: Callable[[Tile], tuple[np.ndarray, np.ndarray]]
+    is_central: Callable[[Tile], np.ndarray]
 
 
 def fold_copies(rows: DataFrame, *content: str) -> DataFrame:
@@ -55,44 +76,24 @@ def fold_copies(rows: DataFrame, *content: str) -> DataFrame:
     )
 
 
-def with_blocks(members: DataFrame, scratch: str, bulk: Column | None = None) -> DataFrame:
-    """Add to each member of a `group` the number of `blocks` that the group needs.
-
-    `bulk` is the share of a block's memory that a member takes, where members differ in size.
-    """
-    load = F.lit(1 / ITEMS_PER_BLOCK) if bulk is None else F.greatest(F.lit(1 / ITEMS_PER_BLOCK), bulk)
-    blocks = F.ceil(F.sum(F.least(load, F.lit(1.0)))).alias("blocks")
-    crowded = stage(members.groupBy("group").agg(blocks).where("blocks > 1"), scratch)
-    return joins.lookup(members, crowded, ["group"], "left").fillna({"blocks": 1})
-
+def load(bulk: Column | float = 0.0) -> Column:
+    """The share of a block that a member fills. `bulk` is its share of a block's memory, where sizes differ."""
+    return F.least(F.greatest(F.lit(1 / ITEMS_PER_BLOCK), F.lit(bulk)), F.lit(1.0)).alias("load")
 
-def map_tiles(members: DataFrame, work: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
-    """Do `work` for every tile of the result of `with_blocks`."""
 
-    def compare_tile(table: pa.Table) -> pa.Table:
-        (batch,) = table.sort_by("is_right").combine_chunks().to_batches()
-        left, right = np.split(np.arange(len(batch)), [batch["is_right"].false_count])
-        return work(Tile(batch, left, left if batch["low"][0] == batch["high"][0] else right))
-
-    supply_library(members.sparkSession)
-    own, other = F.pmod(F.xxhash64("item"), F.col("blocks")), F.col("other_block")
-    return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "is_right": own > other})
-        .drop("blocks", "other_block")
-        .groupBy("group", "low", "high")
-        .applyInArrow(compare_tile, schema)
-    )
+def map_tiles(members: DataFrame, work: Callable[[Tile], pa.Table], schema: str, scratch: str) -> DataFrame:
+    """Do `work` for every tile of `members`, which have `group`, `item` and `load`. No cliques are formed."""
+    members = _without_cliques(members)
+    return _per_tile(_in_tiles(members, _large_groups(members, scratch)), work, schema)
 
 
-def classes(rows: DataFrame, items: DataFrame, members: DataFrame, find: FindLinks, scratch: str) -> DataFrame:
+def classes(rows: DataFrame, items: DataFrame, members: DataFrame, compare: Comparison, scratch: str) -> DataFrame:
     """`id`, `row_key`, `class_id`, `n_links` and `kept` for each of the `rows` that `items` were folded from.
 
     A class is what links connect. It is named after its first row, the one with the smallest id, which is
     the one `kept`. Copies link to each other, and a link to an item counts once for each of its copies.
     """
-    summaries = map_tiles(members, lambda tile: _summary(tile, *find(tile)), "item long, root long, links long")
-    summaries = stage(summaries, scratch)
+    summaries = stage(_summaries(_without_cliques(members), compare, scratch), scratch)
     labels = component_labels(summaries.select("item", "root"), scratch).toDF("item", "label")
     linked = summaries.groupBy("item").agg(F.sum("links").alias("links")).join(labels, "item")
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -113,10 +114,93 @@ def classes(rows: DataFrame, items: DataFrame, members: DataFrame, find: FindLin
     )
 
 
-def _summary(tile: Tile, one: np.ndarray, other: np.ndarray) -> pa.Table:
-    """Each linked item with its number of links, and a `root` that keeps connected what they connect."""
-    item, copies = tile.members["item"].to_numpy(), tile.members["copies"].to_numpy()
-    links = np.bincount(one, copies[other], len(item)) + np.bincount(other, copies[one], len(item))
-    root = item[lowest_connected(len(item), one, other)]
-    linked = links > 0
-    return pa.table({"item": item[linked], "root": root[linked], "links": links[linked].astype(np.int64)})
+def _without_cliques(members: DataFrame) -> DataFrame:
+    return members.withColumn("clique", F.lit(None).cast("long"))
+
+
+def _summaries(members: DataFrame, compare: Comparison, scratch: str) -> DataFrame:
+    """Rows of `item`, some of its `links`, and a `root` that keeps connected what those links connect."""
+
+    def summary(tile: Tile) -> pa.Table:
+        one, other = compare.links(tile)
+        item, copies = tile.members["item"].to_numpy(), tile.members["copies"].to_numpy()
+        links = np.bincount(one, copies[other], len(item)) + np.bincount(other, copies[one], len(item))
+        root = item[lowest_connected(len(item), one, other)]
+        linked = links > 0
+        return pa.table({"item": item[linked], "root": root[linked], "links": links[linked].astype(np.int64)})
+
+    large, counted = _large_groups(members, scratch), []
+    crowds = large.where(F.col("blocks") >= _FEWEST_BLOCKS_FOR_A_CLIQUE)
+    if not crowds.isEmpty():
+        counted.append(_cliques(joins.lookup(members, crowds, ["group"]), compare, scratch))
+        cliques = counted[0].selectExpr("item", "root AS clique")
+        members = joins.lookup(members.drop("clique"), cliques, ["item"], "left")
+        large = _large_groups(members, scratch)
+    compared = _per_tile(_in_tiles(members, large), summary, "item long, root long, links long")
+    return joins.union_all([compared, *counted])
+
+
+def _large_groups(members: DataFrame, scratch: str) -> DataFrame:
+    """The groups that overfill one block. A group's largest clique, its `core`, gets `core_blocks` of its own."""
+    parts = members.groupBy("group", "clique").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
+    core = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))).alias("core")
+    groups = parts.groupBy("group").agg(core, *(F.sum(name).alias(name) for name in ("load", "members")))
+    core_load = F.coalesce("core.load", F.lit(0.0))
+    layout = {
+        "group_no": F.monotonically_increasing_id(),
+        "blocks": F.ceil(F.col("load") - core_load),
+        "core_blocks": F.ceil(core_load),
+        "core": F.col("core.clique"),
+    }
+    return stage(groups.where("load > 1").withColumns(layout).drop("load"), scratch)
+
+
+def _cliques(crowded: DataFrame, compare: Comparison, scratch: str) -> DataFrame:
+    """Each `item` of a clique, with the clique's lowest item as `root` and its `links` to the other items.
+
+    Every block of a group gets the same small sample of the group, and so works out the same centre. The
+    sample only decides which comparisons are spared. An item that is central in several groups joins the
+    one with the most such items.
+    """
+
+    def central_items(tile: Tile) -> pa.Table:
+        rows = tile.right[compare.is_central(tile)[tile.right]] if len(tile.left) else tile.left
+        return pa.table(tile.members.select(["group_no", "item", "copies"]).take(rows))
+
+    sample = crowded.where(F.pmod(F.hash("item"), F.col("members")) < _SAMPLED_FOR_A_CENTRE)
+    everywhere = sample.withColumn("high", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = crowded.withColumns({"high": F.pmod(F.xxhash64("item"), F.col("blocks")), "is_right": F.lit(True)})
+    tiles = dealt.unionByName(everywhere.withColumn("is_right", F.lit(False))).withColumn("low", F.lit(-1))
+    central = stage(_per_tile(tiles, central_items, "group_no long, item long, copies long"), scratch)
+
+    def beside(rows: DataFrame, *totals: Column) -> DataFrame:
+        return joins.lookup(rows, stage(rows.groupBy("group_no").agg(*totals), scratch), ["group_no"])
+
+    largest = F.max(F.struct("size", "group_no"))["group_no"].alias("group_no")
+    joined = stage(beside(central, F.count("*").alias("size")).groupBy("item", "copies").agg(largest), scratch)
+    rooted = beside(joined, F.min("item").alias("root"), F.sum("copies").alias("all_copies"))
+    return stage(rooted.selectExpr("item", "root", "all_copies - copies AS links"), scratch)
+
+
+def _in_tiles(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Each member once per tile of its block. The blocks of a core come last, and make no tiles with each other."""
+    blocks, core_blocks = F.coalesce("blocks", F.lit(1)), F.coalesce("core_blocks", F.lit(0))
+    is_core, lot, other = F.col("clique") == F.col("core"), F.xxhash64("item"), F.col("other_block")
+    own = F.when(is_core, blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, blocks))
+    met = F.when(is_core, blocks).otherwise(blocks + core_blocks)
+    return (
+        joins.lookup(members, large, ["group"], "left")
+        .withColumn("other_block", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "is_right": own > other})
+        .select(*members.drop("load").columns, "low", "high", "is_right")
+    )
+
+
+def _per_tile(tiles: DataFrame, work: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+    def compare_tile(table: pa.Table) -> pa.Table:
+        (batch,) = table.sort_by("is_right").combine_chunks().to_batches()
+        left, right = np.split(np.arange(len(batch)), [batch["is_right"].false_count])
+        return work(Tile(batch, left, left if batch["low"][0] == batch["high"][0] else right))
+
+    supply_library(tiles.sparkSession)
+    return tiles.groupBy("group", "low", "high").applyInArrow(compare_tile, schema)

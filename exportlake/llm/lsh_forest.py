@@ -81,7 +81,7 @@ class Forest:
         shared_with_previous = np.logical_and.accumulate(ordered[:, 1:] == ordered[:, :-1], axis=2).sum(axis=2)
 
         met_in = np.full((len(tile.left), len(tile.right)), NOT_MET, np.int8)
-        left, right = np.nonzero(tile.distinct_pairs())
+        left, right = np.nonzero(tile.open_pairs())
         node = np.zeros((len(tile.members), self.trees), np.min_scalar_type(len(tile.members)))
         for prefix in self.prefix_lengths():
             node[order[:, 1:], tree] = np.cumsum(shared_with_previous < prefix, axis=1)

@@ -15,7 +15,7 @@ from exportlake.llm.lsh_forest import NOT_MET, Forest
 from exportlake.sizing import control_frame
 from exportlake.staging import scratch_folder
 from tests.llm.corpora import changed, classes_by_brute_force, documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, measured_work, rows_of
 
 
 def shingles(text) -> set:
@@ -49,7 +49,8 @@ def related_texts() -> list[tuple]:
 def test_classes_of_the_example_corpus(spark, corpus_dir):
     expected = text_classes([(row["doc_id"], row["text"]) for row in rows_of(corpus_dir, "documents")])
     assert any(links for _, _, links in expected)
-    assert_same_rows(queries.near_duplicate_documents(spark, corpus_dir), [(*row, row[0] == row[1]) for row in expected])
+    found = queries.near_duplicate_documents(spark, corpus_dir)
+    assert_same_rows(found, [(*row, row[0] == row[1]) for row in expected])
 
 
 def test_crowds_in_small_tiles_and_odd_rows(spark, large_plans):
@@ -59,6 +60,15 @@ def test_crowds_in_small_tiles_and_odd_rows(spark, large_plans):
     assert_same_rows(found, [(*row, row[0] == row[1]) for row in text_classes(rows)])
 
 
+def test_a_tight_crowd_of_texts_is_counted_and_not_compared(spark):
+    template, crowd = prose(5, 120), 3000
+    rows = [(n, changed(template, n % 120, mark=f"m{n}")) for n in range(crowd)] + [(crowd, prose(6, 120))]
+    with patch.object(linking, "ITEMS_PER_BLOCK", 16), measured_work(spark) as work:
+        found = jaccard_join.near_duplicate_classes(documents(spark, rows))
+    assert_same_rows(found, [(n, 0, crowd - 1, n == 0) for n in range(crowd)] + [(crowd, crowd, 0, True)])
+    assert work["shuffled"] < crowd * (crowd / 16) / 2
+
+
 def test_pairs_between_different_texts(spark):
     first_ids = {frozenset(shingles(text)): own for own, text in sorted(related_texts(), reverse=True)}
     pairs = combinations(sorted(first_ids, key=first_ids.get), 2)
@@ -149,6 +159,16 @@ def test_crowded_cells_and_odd_vectors(spark, large_plans):
     assert_same_rows(found, expected)
 
 
+def test_a_tight_crowd_of_vectors_is_counted_and_not_compared(spark):
+    draw, crowd = np.random.default_rng(4), 3000
+    centre = draw.standard_normal(16)
+    rows = [(n, at_cosine(centre, 0.998, draw), 0) for n in range(crowd)] + [(crowd, at_cosine(centre, 0.9, draw), 0)]
+    with patch.object(linking, "ITEMS_PER_BLOCK", 64), measured_work(spark) as work:
+        found = embedding_dedup.near_duplicate_vectors(embeddings(spark, rows))
+    assert_same_rows(found, [(n, crowd - 1, 0, n == 0) for n in range(crowd)] + [(crowd, 0, crowd, True)])
+    assert work["shuffled"] < crowd * (crowd / 64)
+
+
 def test_collision_counts_rule_out_unrelated_vectors():
     search, rows = embedding_dedup.CollisionSearch(), np.arange(300)
     vectors = embedding_dedup._unit_vectors(pa.array(np.random.default_rng(3).standard_normal((300, 64)).tolist()))

@@ -47,9 +47,11 @@ def publish_query_results(runs: DataFrame, rows: DataFrame, location: str) -> Da
 
 def published_records(spark: SparkSession, location: str) -> DataFrame:
     """The current records at a `location` of `publish_query_results`: the JSON `value` and its `query_id`."""
-    reader = spark.read.schema("value string, delivery string, query_id string")
+    schema = "value string, delivery string, query_id string"
     # Spark reads the folder of an empty id as that of a null one.
-    delivered = reader.text(f"{location}/records", lineSep="\n").fillna({"query_id": ""})
+    delivered = spark.read.schema(schema).text(f"{location}/records", lineSep="\n").fillna({"query_id": ""})
+    if not delivered.inputFiles():
+        delivered = sizing.control_frame(spark, [], schema)
     current = StoredTable(spark, f"{location}/status").read().select("query_id", "delivery")
     return joins.lookup(delivered, current, current.columns, "left_semi").select("value", "query_id")
 

@@ -1,8 +1,8 @@
 """Running analysts' SQL, and keeping every run's statement, outcome and result together.
 
-    <location>/rows/<result id>/              the result as Parquet
-    <location>/records/result=<result id>/    the same as JSON lines, in order from file to file
-    <location>/runs/00000001.json             statement, parameters, state, error and result id; written last
+    <location>/rows/<result id>/       the result as Parquet
+    <location>/records/<result id>/    the same as JSON lines, in order from file to file
+    <location>/runs/00000001.json      statement, parameters, state, error and result id; written last
 """
 
 from __future__ import annotations
@@ -78,8 +78,7 @@ class QueryHistory:
 
         Lines are numbered within each split of a file; only the splits' sizes are summed per run.
         """
-        split = F.struct(F.length("_metadata.file_name"), "_metadata.file_name", "_metadata.file_block_start")
-        lines = self._lines().select("result", split.alias("split"), "value")
+        lines = self._lines()
         earlier = F.sum("count").over(Window.partitionBy("result").orderBy("split")) - F.col("count")
         splits = lines.groupBy("result", "split").count().withColumn("earlier", earlier)
 
@@ -108,7 +107,7 @@ class QueryHistory:
         placed.write.parquet(f"{self.location}/rows/{run['result']}")
 
         named = self._stored_rows(run).toDF(*told_apart(rows.columns))
-        named.select(json_record(named.schema.fields)).write.text(f"{self.location}/records/result={run['result']}")
+        named.select(json_record(named.schema.fields)).write.text(f"{self.location}/records/{run['result']}")
         return run
 
     def _stored_rows(self, run: dict) -> DataFrame:
@@ -116,7 +115,10 @@ class QueryHistory:
         return reader.parquet(f"{self.location}/rows/{run['result']}").orderBy("place").drop("place")
 
     def _lines(self) -> DataFrame:
-        return self.spark.read.schema("value string, result string").text(f"{self.location}/records", lineSep="\n")
+        text = self.spark.read.text(f"{self.location}/records", lineSep="\n", recursiveFileLookup=True)
+        result = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        split = F.struct(F.length("_metadata.file_name"), "_metadata.file_name", "_metadata.file_block_start")
+        return text.select(result.alias("result"), split.alias("split"), "value")
 
     def _record(self, statement: str, parameters: Sequence, outcome: dict) -> int:
         run_no = self._journal.last_number() + 1

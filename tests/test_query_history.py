@@ -55,6 +55,7 @@ def test_nothing_but_one_query_is_accepted(spark, history, statement):
     with pytest.raises(ParseException):
         history.run(statement)
     assert spark.table("item").count() == 3
+    assert_same_rows(history.with_records().select("statement", "state"), [(statement, "FAILED")])
 
 
 def test_runs_are_only_added_and_a_failed_or_interrupted_one_publishes_nothing(spark, history, location):

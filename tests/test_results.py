@@ -195,6 +195,7 @@ def test_a_rejected_query_is_reported_with_its_first_fault(spark, location, capl
         control_frame(spark, rows, SCHEMAS["result_rows"]),
         location,
     )
+    assert published_records(spark, location).isEmpty()
     assert "Query typo was not published: unitCount does not convert in row 4" in caplog.text
     assert "Query twice was not published: a field name repeats in aB, aB" in caplog.text
 

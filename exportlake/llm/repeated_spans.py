@@ -6,7 +6,8 @@ depends on the window's bytes alone, and consecutive windows with one anchor for
 is in exactly one piece, and equal windows have equal anchors. So:
 
 1. Pieces are listed by hashes, without their bytes. Those whose anchor occurs just once hold no repeat.
-2. Equal pieces are folded, so that a passage with a million copies weighs as much as one with two.
+2. Equal pieces are folded, so that a passage with a million copies weighs as much as one with two, and
+   a periodic text as much as one period.
 3. The rest are fetched and grouped by anchor into small shards. A run-length index of each shard gives
    matching statistics, and those of at least a window's length are marked.
 4. The marks are carried back to every place where the piece occurs.
@@ -95,8 +96,9 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_lengths: Sequence[int]
     marks.append(sharded.applyInArrow(lambda shard: _long_matches(shard, window), f"owner string, spans {_SPANS}"))
 
     marked = stage(joins.union_all(marks).toDF("piece", "spans"), scratch)
-    placed = joins.lookup(places.select("owner", "start", _piece_name().alias("piece")), marked, ["piece"])
-    span = F.struct(*((F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "end")))
+    named = places.select("owner", "start", "overhang", _piece_name().alias("piece"))
+    placed = joins.lookup(named, marked, ["piece"])
+    span = F.expr("named_struct('start', start + span.start, 'end', start + span.end + overhang)")
     return (
         placed.withColumn("span", F.explode("spans"))
         .groupBy("owner")
@@ -110,7 +112,7 @@ def _places_of_shared_anchors(texts: DataFrame, window: int, anchor_length: int,
     places = map_batches(
         texts.where(F.length("text") >= window),
         partial(_list_pieces, window, anchor_length),
-        "owner string, copies int, start long, length long, anchor long, digest long, sightings long",
+        "owner string, copies int, start long, length long, overhang long, anchor long, digest long, sightings long",
     )
     places = stage(places, scratch)
     sightings = places.groupBy("anchor").agg(F.sum(F.col("sightings") * F.col("copies")).alias("sightings"))
@@ -187,19 +189,29 @@ def _pieces_between(
     starts, ends, text = starts[fits], ends[fits], text[fits]
     anchor_starts = first + anchor_at[starts - first]
     anchors = _hashes(texts.values, anchor_starts, anchor_starts + anchor_length)
-
-    # In periodic text the anchor moves all the time but stays the same string, which makes one piece.
-    heads = np.flatnonzero(run_starts(anchors) | run_starts(text))
+    digests = _hashes(texts.values, starts, ends)
+
+    # In periodic text the anchor moves all the time but stays the same string. Equal pieces in a row are
+    # given as the first, which occurs twice at least, and whose marks reach on by an `overhang`. The
+    # unequal ones where the period sets in or ends make one piece each time.
+    is_echo = ~(run_starts(digests) | run_starts(text))
+    is_periodic = is_echo | np.roll(is_echo, -1)
+    borders_period = is_periodic | np.roll(is_periodic, 1)
+    heads = np.flatnonzero(~is_echo & (run_starts(anchors) | run_starts(text) | borders_period))
     sightings = np.diff(heads, append=len(starts))
-    starts, ends, text = starts[heads], ends[heads + sightings - 1], text[heads]
+    reach, is_periodic, digests = ends[heads + sightings - 1], is_periodic[heads], digests[heads]
+    starts, ends, text = starts[heads], np.where(is_periodic, ends[heads], reach), text[heads]
+    is_joined = (sightings > 1) & ~is_periodic
+    digests[is_joined] = _hashes(texts.values, starts[is_joined], ends[is_joined])
     return pa.record_batch(
         {
             "owner": batch["owner"].take(text),
-            "copies": batch["copies"].take(text),
+            "copies": np.where(is_periodic, 2, batch["copies"].to_numpy()[text]),
             "start": starts - texts.offsets[text],
             "length": ends - starts,
+            "overhang": reach - ends,
             "anchor": anchors[heads],
-            "digest": _hashes(texts.values, starts, ends),
+            "digest": digests,
             "sightings": sightings,
         }
     )

@@ -86,5 +86,19 @@ def test_crowded_anchors_are_divided_without_loss(spark, window):
     assert_same_rows(found, by_brute_force(rows + rows[:9], window))
 
 
+def test_periodic_texts_are_exact_and_cost_a_few_pieces_each(spark):
+    draw = random.Random(3)
+    periods = ["x", "of the ", "abcabd", "=" * 30 + "|", prose(2, 9)]
+    rows = [(n, f"{prose(n, 3)}{(periods[n % 5] * 300)[: draw.randint(30, 300)]}{prose(-n, n % 4)}") for n in range(90)]
+    rows += [(100 + extra, (f"{extra}-" * 50)[: 48 + extra]) for extra in range(6)]
+    with patch.object(repeated_spans, "BYTES_PER_ANCHOR", 200):
+        found = repeated_spans.remove_repeated_spans(documents(spark, rows), 48)
+    assert_same_rows(found, by_brute_force(rows, 48))
+
+    long = pa.record_batch({"owner": ["a"], "copies": [1], "text": [b"<" + b"of the " * 9000 + b">"]})
+    pieces = pa.Table.from_batches(repeated_spans._list_pieces(400, 100, [long]))
+    assert sum(pieces["length"].to_pylist()) < 2000
+
+
 def test_no_documents_have_no_spans(spark):
     assert repeated_spans.remove_repeated_spans(documents(spark, [])).collect() == []

@@ -1,5 +1,6 @@
 """Comparing results, and running a query's plain SQL."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -37,17 +38,20 @@ def plan_of(rows) -> str:
 @contextmanager
 def measured_work(spark):
     """Yields a counter that ends up with the rows that Spark has `read` and `shuffled` inside the block."""
-    context, work = spark.sparkContext._jsc.sc(), Counter()
-
-    def next_stage_id() -> int:
-        spark.range(0, 1, numPartitions=1).collect()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().jobsList(None).head().stageIds().head() + 1
+    context, work, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
 
-    first = next_stage_id()
-    yield work
-    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage_id() - 1)):
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stage_ids = {each for job in tracker.getJobIdsForGroup(group) for each in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stage_ids)):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    assert work["read"], "No work was seen."
 
 
 def names_with_sql() -> list[str]:

@@ -2,30 +2,34 @@
 
 A tokenizer first cuts a text into words, numbers and the like, and then encodes each of these by
 itself. The cuts are found here for a whole batch at a time; all encoding is left to the `tokenizers`
-library. A tokenizer whose way of cutting is not known is given whole texts, which is as right but slower.
+library. A pre-token that is plainly one word goes straight to its model, which spares most of the time of
+a call. A tokenizer whose way of cutting is not known is given whole texts, which is as right but slower.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
-from exportlake.llm.arrays import CharacterKinds, Lists, byte_slices, offsets_of, ranges
+from exportlake.llm.arrays import CharacterKinds, Lists, offsets_of, ranges
 from exportlake.sizing import MIB
 from exportlake.sources.files import Files
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
-_REMEMBERED_BYTES = 16 * MIB
-_BYTES_PER_CALL = 8192
+_REMEMBERED_BYTES = 4 * MIB
+# No model is ever given this character, since bytes reach it as printable ones.
+_NOT_PLAIN = "\0"
 
 # The normalizer and pre-tokenizer of the two known kinds, as a tokenizer's file states them.
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -63,6 +67,17 @@ def encoder_of(definition: str) -> PretokenEncoder:
     return PretokenEncoder(definition)
 
 
+class _Spellings(dict):
+    """A table for `str.translate` that asks `spell` once per distinct character."""
+
+    def __init__(self, spell: Callable[[str], str]):
+        super().__init__()
+        self._spell = spell
+
+    def __missing__(self, point: int) -> str:
+        return self.setdefault(point, self._spell(chr(point)))
+
+
 class PretokenEncoder:
     """Encodes as the library does without added tokens, truncation or padding."""
 
@@ -79,12 +94,14 @@ class PretokenEncoder:
         rules = ("single_word", "lstrip", "rstrip", "normalized")
         literal = not any(token[rule] for token in added for rule in rules)
         steps = (settings["normalizer"], settings["pre_tokenizer"])
-        self._find_cuts = None
+        self._find_cuts, self._spellings = None, _Spellings(lambda _: _NOT_PLAIN)
         if literal and steps == _BYTE_LEVEL_STEPS:
             self._kinds = CharacterKinds(self._kind_of)
-            self._find_cuts = self._byte_level_cuts
+            self._find_cuts, self._spellings = self._byte_level_cuts, _Spellings(self._spell_bytes)
         elif literal and steps == _WORD_LEVEL_STEPS:
-            self._find_cuts = _word_level_cuts
+            self._find_cuts, self._spellings = _word_level_cuts, _Spellings(self._spell_letter)
+        self._added = {token["content"] for token in added}
+        self._split_word = self._library.model.tokenize
 
         self._remembered = pa.array([], pa.large_string())
         self._remembered_ids = Lists(np.zeros(0, np.uint32), np.zeros(1, np.int64))
@@ -107,18 +124,17 @@ class PretokenEncoder:
 
     def count_pieces(self, pretokens: pa.Array) -> np.ndarray:
         """How many tokens each pre-token becomes."""
-        return np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in self._encodings(pretokens))])
+        return np.fromiter(map(self._count_of, pretokens.to_numpy(zero_copy_only=False)), np.int64)
 
     def encode(self, texts: pa.Array) -> Lists:
         """The ids of each text. The ids of a bounded number of pre-tokens are kept for later calls."""
         pretokens, offsets = self.cut(texts)
         known = len(self._remembered)
         coded = pa.concat_arrays([self._remembered, pretokens]).dictionary_encode()
-        ids, lengths = [self._remembered_ids.values], [self._remembered_ids.lengths]
-        for encoding, counts in self._encodings(coded.dictionary[known:]):
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(counts)
-        table = Lists(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+        new = list(map(self._ids_of, coded.dictionary[known:].to_numpy(zero_copy_only=False)))
+        ids = np.concatenate([self._remembered_ids.values, np.fromiter(chain.from_iterable(new), np.uint32)])
+        lengths = np.concatenate([self._remembered_ids.lengths, np.fromiter(map(len, new), np.int64)])
+        table = Lists(ids, offsets_of(lengths))
 
         # Frequent pre-tokens tend to be met early, so a full memory forgets its later half.
         kept = len(table) if coded.dictionary.nbytes <= _REMEMBERED_BYTES else known // 2
@@ -129,12 +145,31 @@ class PretokenEncoder:
         counts = table.lengths[codes]
         return Lists(table.values[ranges(table.offsets[codes], counts)], offsets_of(counts)[offsets])
 
-    def _encodings(self, pretokens: pa.Array) -> Iterator[tuple[Encoding, np.ndarray]]:
-        """The library's encodings of a few pre-tokens at a time, each with their numbers of pieces."""
-        for rows in byte_slices(pretokens, _BYTES_PER_CALL):
-            some = pretokens[rows].to_pylist()
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            yield encoding, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+    def _count_of(self, pretoken: str) -> int:
+        word = self._plain_word(pretoken)
+        return len(self._split_word(word) if word else self._library.encode(pretoken, add_special_tokens=False))
+
+    def _ids_of(self, pretoken: str) -> list[int]:
+        if word := self._plain_word(pretoken):
+            return [piece.id for piece in self._split_word(word)]
+        return self._library.encode(pretoken, add_special_tokens=False).ids
+
+    def _plain_word(self, pretoken: str) -> str | None:
+        """The pre-token as the model would be given it, if that can be told character by character."""
+        word = pretoken.translate(self._spellings)
+        is_plain = _NOT_PLAIN not in word and pretoken not in self._added
+        return word if is_plain and unicodedata.is_normalized("NFC", pretoken) else None
+
+    def _spell_bytes(self, character: str) -> str:
+        ((word, _),) = self._library.pre_tokenizer.pre_tokenize_str(character)
+        return word
+
+    def _spell_letter(self, character: str) -> str:
+        """How the library spells a character inside a word. The white space that starts a pre-token is dropped."""
+        if character in " \n":
+            return ""
+        words = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(f"a{character}a"))
+        return words[0][0][1:-1] if character.isalpha() and len(words) == 1 else _NOT_PLAIN
 
     def _special_spans(self, data: Lists) -> list[tuple[int, int]]:
         """Where the texts spell a special token, which the library takes as that token."""

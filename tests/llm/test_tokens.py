@@ -40,11 +40,20 @@ def test_encoding_by_pretokens_equals_the_library(tokenizer_dir, name):
     def check(texts):
         found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.count_pieces(encoder.cut(pa.array(texts, pa.string()))[0]).sum() == sum(map(len, found))
 
     with patch.object(pretokens, "_REMEMBERED_BYTES", 2000):
         check()
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_words_of_any_letters_equal_the_library(tokenizer_dir, name):
+    letters = [chr(point) for point in range(0x3100) if chr(point).isalpha()]
+    texts = [f"{one}{other}a {other}{one}" for one, other in zip(letters, letters[97:] + letters[:97], strict=True)]
+    found = pretokens.PretokenEncoder(Path(tokenizer_dir, name).read_text()).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == library_ids(f"{tokenizer_dir}/{name}", texts)
+
+
 def test_byte_level_cuts_are_the_librarys_pretokens(tokenizer_dir):
     definition = Path(tokenizer_dir, BYTE_LEVEL).read_text()
     encoder, library = pretokens.PretokenEncoder(definition), Tokenizer.from_str(definition)

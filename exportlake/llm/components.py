@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exportlake.llm.workers import supply_library
+from exportlake.llm.workers import prepare_workers
 from exportlake.operators import joins
 from exportlake.staging import stage
 
@@ -24,7 +24,7 @@ def component_labels(edges: DataFrame, scratch: str) -> DataFrame:
     connected it to. Lots are drawn anew in each pass, which makes the expected number of passes
     logarithmic whatever the shape of the graph. The result reads tables in `scratch`.
     """
-    supply_library(edges.sparkSession)
+    prepare_workers(edges.sparkSession)
     edges, renamings = edges.toDF("one", "other"), []
     for pass_no in count():
         edges = stage(edges.where("one != other").distinct(), scratch)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from exportlake.llm import columns
 from exportlake.llm.html_lines import HEADINGS, Container, Line, page_lines
-from exportlake.llm.workers import supply_library
+from exportlake.llm.workers import prepare_workers
 
 _SIGMA, _RADIUS = 1.0, 3
 _KERNEL = np.exp(-0.5 * (np.arange(-_RADIUS, _RADIUS + 1) / _SIGMA) ** 2)
@@ -37,7 +37,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     their end. Every row gives one row, also if it is repeated or its id or URL is null. Other columns are
     ignored, and no rows give no rows.
     """
-    supply_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def main_texts(sources: pa.Array) -> pa.Array:

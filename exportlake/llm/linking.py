@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.llm.components import component_labels, lowest_connected
-from exportlake.llm.workers import supply_library
+from exportlake.llm.workers import prepare_workers
 from exportlake.operators import joins
 from exportlake.staging import stage
 
@@ -202,5 +202,5 @@ def _per_tile(tiles: DataFrame, work: Callable[[Tile], pa.Table], schema: str) -
         left, right = np.split(np.arange(len(batch)), [batch["is_right"].false_count])
         return work(Tile(batch, left, left if batch["low"][0] == batch["high"][0] else right))
 
-    supply_library(tiles.sparkSession)
+    prepare_workers(tiles.sparkSession)
     return tiles.groupBy("group", "low", "high").applyInArrow(compare_tile, schema)

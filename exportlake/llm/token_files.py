@@ -32,7 +32,7 @@ from exportlake.llm.pretokens import broadcast_tokenizer, encoder_of
 from exportlake.llm.workers import Batches, map_batches, small_batches
 from exportlake.sources.files import Files
 
-_BATCH_BYTES = 6 * sizing.MIB
+_BATCH_BYTES = 2 * sizing.MIB
 _OPEN_FILES = 64
 
 
@@ -62,8 +62,9 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty.")
     files.make_folder(folder)
 
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
-    texts = documents.select(columns.doc_id(), columns.readable_text())
+    # The input partition lets even a row with a great many repeats be divided among ranges.
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("origin")]
+    texts = documents.select(columns.doc_id(), columns.readable_text(), F.spark_partition_id().alias("origin"))
     tokenizer = broadcast_tokenizer(spark, tokenizer_path)
     written = map_batches(
         texts.repartitionByRange(*order).sortWithinPartitions(*order),

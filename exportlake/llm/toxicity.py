@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from exportlake.llm import columns
 from exportlake.llm.arrays import Lists, byte_slices, code_points, owners_of, sorted_distinct
-from exportlake.llm.workers import Batches, map_batches, small_batches, supply_library
+from exportlake.llm.workers import Batches, map_batches, prepare_workers, small_batches
 from exportlake.staging import scratch_folder, stage
 
 GRAM_SIZES = range(4, 7)
@@ -126,7 +126,7 @@ def _log_count_ratios(examples: DataFrame, total: int, toxic: int, limit: int, s
 
 
 def _probability(spark: SparkSession, model: ToxicityModel) -> Column:
-    supply_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

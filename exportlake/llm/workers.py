@@ -20,11 +20,35 @@ from exportlake.staging import work_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _supplied_contexts = WeakSet()
 _supplying = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library known to executors, and keep Arrow batches small unless the session has set their size.
+
+    Both the executor and its Python worker hold several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _supply_library(spark)
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` for a function of this library."""
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
+    """The same rows in batches of about `text_bytes` in the column `text`. No text is ever cut."""
+    for batch in batches:
+        for rows in byte_slices(batch["text"], text_bytes):
+            yield batch[rows]
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Let executors import this library without having it installed, through the shared folder."""
     package = Path(exportlake.__file__).parent
     with _supplying:
@@ -40,16 +64,3 @@ def supply_library(spark: SparkSession) -> None:
         files.create(path, content.getvalue())
         spark.sparkContext.addPyFile(files.uri(path))
         _supplied_contexts.add(spark.sparkContext)
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """`mapInArrow` for a function of this library."""
-    supply_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
-
-
-def small_batches(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Batches:
-    """The same rows in batches of about `text_bytes` in the column `text`. No text is ever cut."""
-    for batch in batches:
-        for rows in byte_slices(batch["text"], text_bytes):
-            yield batch[rows]

@@ -8,19 +8,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exportlake.operators import joins
 from exportlake.operators.baskets import Baskets
+from exportlake.operators.family_votes import UNITS_PER_VOTE, Poll
 from exportlake.staging import scratch_folder, stage
 
 _MAX_SOLVER_PASSES = 200
 _MAX_FAMILY_PASSES = 1000
 # If all items moved at once, two that share a basket would swap families for ever.
 _MOST_MOVING_SHARE = 0.75
-# Votes are summed as whole millionths, which makes every sum independent of the order of its terms.
-_UNITS_PER_VOTE = 1_000_000
 
 
 def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -86,19 +85,21 @@ def families(baskets: Baskets, resolution: float = 2.0, start: DataFrame | None
     Items begin alone, or as in `start`: a result for the same baskets, at another resolution for instance.
     """
     links = baskets.members.where("size > 1")
-    large_baskets = joins.HotKeys(links, ["basket"])
-    with scratch_folder(links.sparkSession) as scratch, joins.repeated_lookup(links, ["item"]) as per_item:
+    with scratch_folder(links.sparkSession) as scratch, Poll(links, scratch) as poll:
         alone = links.groupBy("item").agg(F.count("*").alias("degree"), F.col("item").alias("family"))
         begun = alone if start is None else alone.drop("family").join(start.select("item", "family"), "item")
-        state = stage(begun, scratch)
-        chance = resolution / max(links.count(), 1)
+        state = stage(begun, scratch).withColumn("former", F.col("family"))
+        chance = resolution / max(poll.lines, 1)
 
-        moving_share, modularity = _MOST_MOVING_SHARE, -math.inf
+        moving_share, modularity, moved_lines = _MOST_MOVING_SHARE, -math.inf, poll.lines
         for pass_no in range(_MAX_FAMILY_PASSES):
-            volumes = state.groupBy("family").agg(F.sum("degree").alias("volume"))
-            members = per_item(joins.lookup(state, volumes, ["family"]))
-            wishes = stage(_wishes(members, large_baskets, chance), scratch)
-            restless, reached = wishes.agg(F.count("wish"), F.sum(F.col("gain").cast("decimal(28)"))).first()
+            volumes = stage(state.groupBy("family").agg(F.sum("degree").alias("volume")), scratch)
+            wishes = stage(_wishes(state, poll.votes(state, moved_lines), volumes, chance), scratch)
+            restless, restless_lines, reached = wishes.agg(
+                F.count("wish"),
+                F.sum(F.when(F.isnotnull("wish"), F.col("degree"))),
+                F.sum(F.col("gain").cast("decimal(28)")),
+            ).first()
             if not restless:
                 all_items = baskets.items.join(wishes.select("item", "family"), "item", "left")
                 return stage(all_items.withColumn("family", F.coalesce("family", "item")))
@@ -107,7 +108,8 @@ def families(baskets: Baskets, resolution: float = 2.0, start: DataFrame | None
             moving_share = moving_share / 2 if reached < modularity else min(2 * moving_share, _MOST_MOVING_SHARE)
             lot = F.shiftrightunsigned(F.xxhash64("item", F.lit(pass_no)), 32) / (1 << 32)
             family = F.coalesce(F.when(lot < moving_share, F.col("wish")), "family").alias("family")
-            state, modularity = wishes.select("item", "degree", family), reached
+            state = wishes.select("item", "degree", family, F.col("family").alias("former"))
+            modularity, moved_lines = reached, moving_share * restless_lines
     raise ArithmeticError(f"The families did not settle in {_MAX_FAMILY_PASSES} passes.")
 
 
@@ -121,41 +123,22 @@ def named_families(members: DataFrame) -> DataFrame:
     return named.select("item_id", "community_id", "community_size", F.col("orders").alias("order_count"))
 
 
-def _wishes(members: DataFrame, large_baskets: joins.HotKeys, chance: float) -> DataFrame:
+def _wishes(state: DataFrame, votes: DataFrame, volumes: DataFrame, chance: float) -> DataFrame:
     """Each item's `gain` in its own family, and as its `wish` the best proposed one, if that is better."""
-    tallies = members.groupBy("basket", "family", "volume").count()
-    # The volume follows from the family. Joining on it too lets both uses share one aggregation.
-    with_own = members.join(tallies, ["basket", "family", "volume"])
-    ballots = large_baskets.join(with_own, _leading_families(tallies))
-    proposed = F.when(F.col("first.family") == F.col("family"), F.col("second")).otherwise(F.col("first"))
 
-    def votes(items: Column) -> Column:
-        return F.sum(F.round(items * _UNITS_PER_VOTE / (F.col("size") - 1)).cast("long"))
+    def gain(received: str, volume: Column) -> Column:
+        return F.col(received) - F.round(chance * UNITS_PER_VOTE * F.col("degree") * volume).cast("long")
 
-    def gain(received: Column, volume: Column) -> Column:
-        return received - F.round(chance * _UNITS_PER_VOTE * F.col("degree") * volume).cast("long")
-
-    item = ["item", "degree", "family", "volume"]
-    offer = F.struct(gain(F.col("votes"), F.col("its_volume")).alias("gain"), "proposed")
-    return (
-        ballots.groupBy(*item, proposed.family.alias("proposed"), proposed.volume.alias("its_volume"))
-        .agg(votes(F.col("count") - 1).alias("own_votes"), votes(proposed["count"]).alias("votes"))
-        .groupBy(*item)
-        .agg(gain(F.sum("own_votes"), F.col("volume") - F.col("degree")).alias("gain"), F.max(offer).alias("best"))
-        .select(*item, "gain", F.when(F.col("best.gain") > F.col("gain"), F.col("best.proposed")).alias("wish"))
+    offer = F.struct(gain("votes", F.col("volume")).alias("gain"), "proposed")
+    offers = (
+        joins.lookup(votes, volumes.toDF("proposed", "volume"), ["proposed"], "left")
+        .groupBy("item")
+        .agg(F.sum("own_votes").alias("own_votes"), F.max(offer).alias("best"))
     )
-
-
-def _leading_families(tallies: DataFrame) -> DataFrame:
-    """Each basket's `first` and `second` most common family."""
-    by_count = Window.partitionBy("basket").orderBy(F.desc("count"), F.xxhash64("family"))
-
-    def placed(number: int) -> Column:
-        return F.max(F.when(F.col("place") == number, F.struct("count", "family", "volume")))
-
+    wish = F.when(F.col("best.gain") > F.col("gain"), F.col("best.proposed"))
     return (
-        tallies.withColumn("place", F.row_number().over(by_count))
-        .where("place <= 2")
-        .groupBy("basket")
-        .agg(placed(1).alias("first"), placed(2).alias("second"))
+        joins.lookup(state, volumes, ["family"])
+        .join(offers, "item")
+        .withColumn("gain", gain("own_votes", F.col("volume") - F.col("degree")))
+        .select("item", "degree", "family", "gain", wish.alias("wish"))
     )

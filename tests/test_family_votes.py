@@ -78,3 +78,13 @@ def test_a_repeated_lookup_without_hot_keys_does_not_shuffle_its_rows_again(spar
         with measured_work(spark) as work:
             assert per_item(spark.range(50).toDF("item")).count() == LINES // 100
     assert work["shuffled"] < 100
+
+
+def test_a_full_pass_shuffles_each_line_once_per_step(spark):
+    ordered, settled = shop_of_triples(spark)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_work(spark) as work:
+        found = item_graph.families(ordered, start=settled)
+    expected = [(item, item - item % 3, 3, LINES // 90 + (item < LINES % 90)) for item in range(90)]
+    assert_same_rows(item_graph.named_families(found), expected)
+    # A line goes to its item's family, then to its basket, and as a ballot back to its item.
+    assert work["shuffled"] < 3.1 * LINES

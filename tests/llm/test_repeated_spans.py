@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from exportlake.llm import queries, repeated_spans
 from exportlake.llm.arrays import Lists
 from exportlake.llm.run_length_index import RunLengthIndex
+from exportlake.staging import stage
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -100,5 +101,14 @@ def test_periodic_texts_are_exact_and_cost_a_few_pieces_each(spark):
     assert sum(pieces["length"].to_pylist()) < 2000
 
 
+def test_pieces_reach_their_shards_without_a_stored_copy_of_their_bytes(spark):
+    rows = [(n, prose(n, 20) + prose(100 + n % 10, 300)) for n in range(20)]
+    with patch.object(repeated_spans, "stage", wraps=stage) as staging:
+        found = repeated_spans.remove_repeated_spans(documents(spark, rows))
+    assert_same_rows(found, by_brute_force(rows, 400))
+    stored_types = {kind for call in staging.call_args_list for _, kind in call.args[0].dtypes}
+    assert stored_types and "binary" not in stored_types
+
+
 def test_no_documents_have_no_spans(spark):
     assert repeated_spans.remove_repeated_spans(documents(spark, [])).collect() == []

daily_change_export_run: read the change log three times, not seven

Symptom: A change run read about three times the rows of its input, and its reports went over the whole change history seven times.
Evidence: Customers and lines each had their own Bloom filter, hot-key probe and scan of the decoded log, and the top order reduced and joined the lines a second time. Those seven scans were 916,930 of 2,501,179 rows read at ten times sf0.1.
Fix: Find the customers and lines of the due orders in one pass, probe that reduced table for hot keys, and stage what each run sees with a folder per entity. Both reports read the staged tables and still share one table of order totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 852 s, shuffle 1.31 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.00 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 2371 -> 2150 s, shuffle 7.82 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 19.13 -> 12.18 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 883 -> 813 s, shuffle 1.27 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.95 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -15,7 +15,7 @@ from exportlake.functions.lines import line_amount, line_struct
 from exportlake.functions.times import parse_instant
 from exportlake.operators import entities, joins
 from exportlake.operators.entities import Entities
-from exportlake.staging import stage_if_large
+from exportlake.staging import stage, stage_if_large
 from exportlake.tables import ORDER, TOTAL
 
 DAILY_EARNINGS = "daily_earnings"
@@ -40,9 +40,13 @@ def top_orders(shop: Entities) -> DataFrame:
     return _top_of_each_day(stage_if_large(_totals_by_customer_id(shop)), shop)
 
 
-def order_reports(shop: Entities) -> dict[str, DataFrame]:
-    """`daily_earnings` and `top_orders` by name, sharing one join of orders and lines."""
-    totals = stage_if_large(_totals_by_customer_id(shop))
+def order_reports(shop: Entities, always_stage: bool = False) -> dict[str, DataFrame]:
+    """`daily_earnings` and `top_orders` by name, sharing one join of orders and lines.
+
+    Small inputs are joined anew for each report, unless told to `always_stage` the join.
+    """
+    totals = _totals_by_customer_id(shop)
+    totals = stage(totals) if always_stage else stage_if_large(totals)
     return {DAILY_EARNINGS: _sum_by_day(totals, shop), TOP_ORDER: _top_of_each_day(totals, shop)}
 
 

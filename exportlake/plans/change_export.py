@@ -22,9 +22,9 @@ from exportlake.sources.export_root import ExportRoot, change_export_id
 from exportlake.sources.quarantine import Quarantine
 from exportlake.sources.report_store import ReportStore
 from exportlake.sources.stored_table import StoredTable
-from exportlake.staging import job_scope, stage
+from exportlake.staging import job_scope, stage, stage_by, stage_if_large
 from exportlake.streaming.change_files import DecodedChangeFiles
-from exportlake.tables import CUSTOMER_ORDER, ORDER, ORDER_ITEM, TOTAL, KeyValueTable
+from exportlake.tables import CUSTOMER, CUSTOMER_ORDER, ORDER, ORDER_ITEM, TOTAL, KeyValueTable
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def _report(root: ExportRoot, table: KeyValueTable, finished: list[ExportRun], f
 
     counted = log.where(F.col("since") >= first_due)
     if table == CUSTOMER_ORDER:
-        made = reports.order_reports(_as_seen_by(due_runs, days, log.select("since", "new_image.*")))
+        made = reports.order_reports(_as_seen_by(due_runs, days, log.select("since", "new_image.*")), always_stage=True)
         dated = {name: rows.withColumn("report_day", F.col("order_date")) for name, rows in made.items()}
         side_by_side(root.spark, lambda name: store.publish(name, dated[name], days), dated)
         counted = counted.where(F.col("new_image.entity_type").isin(ORDER, ORDER_ITEM))
@@ -184,21 +184,35 @@ def _items_inserted_by(runs: DataFrame, log: DataFrame) -> DataFrame:
 def _as_seen_by(runs: DataFrame, days: set[date], versions: DataFrame) -> Entities:
     """For each run on these `days`, the distinct versions exported by then that bear on the orders of its day.
 
-    A run has a `run_no`, and a version the number of the run `since` which it is in the log.
+    A run has a `run_no`, and a version the number of the run `since` which it is in the log. The log
+    is read once for the orders and once for their customers and lines; the reports read only staged tables.
     """
     dated = entities.orders(versions.where(entities.is_dated_within(days)), "since")
     orders = stage(dated.join(F.broadcast(runs), "order_date").where("since <= run_no").drop("since").distinct())
-
-    def belonging(rows: DataFrame, id_column: str) -> DataFrame:
-        wanted = orders.select("export_id", "run_no", id_column)
-        related = joins.narrowed_to(rows, wanted.select(id_column))
-        first_seen = related.groupBy(related.drop("since").columns).agg(F.min("since").alias("since"))
-        paired = joins.HotKeys(related, [id_column]).join(first_seen, wanted.distinct())
-        return paired.where("since <= run_no").drop("since", "run_no")
-
+    ids = [F.col("customer_id").alias(CUSTOMER), F.col("order_id").alias(ORDER_ITEM)]
+    link = ["entity_type", "id"]
+    wanted = orders.unpivot(["export_id", "run_no"], ids, *link)
+
+    related = joins.narrowed_to(_customers_and_lines(versions), wanted.select(link))
+    first_seen = stage_if_large(related.groupBy(related.drop("since").columns).agg(F.min("since").alias("since")))
+    paired = joins.HotKeys(first_seen, link).join(first_seen, wanted.distinct())
+    seen = stage_by(paired.where("since <= run_no").drop("since", "run_no"), "entity_type")
+    seen = seen.withColumns({"customer_id": F.col("id"), "order_id": F.col("id")})
     return Entities(
-        customers=belonging(entities.customers(versions, "since"), "customer_id"),
+        customers=entities.customers(seen, "export_id"),
         orders=orders.drop("run_no"),
-        lines=belonging(entities.lines(versions, "since"), "order_id"),
+        lines=entities.lines(seen, "export_id"),
         scope=("export_id",),
     )
+
+
+def _customers_and_lines(versions: DataFrame) -> DataFrame:
+    """The versions of customers and lines, each with the `id` that it shares with its orders.
+
+    Attributes of the other entity are blanked, since they must not tell two versions apart.
+    """
+    shared_id = F.when(entities.is_a(CUSTOMER), F.col("customer_id")).when(entities.is_a(ORDER_ITEM), F.col("order_id"))
+    owners = dict.fromkeys(entities.CUSTOMER_COLUMNS, CUSTOMER) | dict.fromkeys(entities.LINE_COLUMNS, ORDER_ITEM)
+    own = (F.when(entities.is_a(entity), F.col(name)).alias(name) for name, entity in owners.items())
+    linked = versions.select("since", "entity_type", shared_id.alias("id"), *own)
+    return linked.where("id IS NOT NULL").drop("customer_id", "order_id")

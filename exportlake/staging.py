@@ -74,6 +74,13 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if sizing.is_small(rows) else stage(rows)
 
 
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """`stage` with a folder per value of `column`, so that a step that asks for one value reads no other."""
+    folder = _table_folder(rows.sparkSession, None)
+    rows.write.parquet(folder, partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def staged_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`stage` what `compute` returns, and keep none of the tables that it staged on the way."""
     folder = _table_folder(spark, None)

@@ -16,9 +16,11 @@ from exportlake.operators.export_windows import ExportRun
 from exportlake.plans import change_export, full_export, reporting
 from exportlake.queries import exports, plain_sql, workspace
 from exportlake.sizing import control_frame
+from exportlake.sources import ion_writer
 from exportlake.sources.catalog import ExportCatalog
 from exportlake.sources.datasets import SCHEMAS, load
 from exportlake.sources.report_store import ReportStore
+from exportlake.streaming.change_files import DecodedChangeFiles
 from exportlake.tables import CUSTOMER_ORDER, ITEM, TABLES
 from tests import small_shop
 from tests.small_shop import DAY
@@ -28,6 +30,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     duck,
+    measured_work,
+    probing_every_row,
     settings,
     stopping_before_move,
 )
@@ -137,6 +141,53 @@ def test_a_change_run_resumes_without_doubling_records(spark, awkward_dir, root,
     )
 
 
+def export_versions(root, hour, rows):
+    """Append `rows` as the inserts of a finished run at that hour of `DAY`."""
+    run = ExportRun(f"e{hour}", datetime(DAY.year, DAY.month, DAY.day, hour, 30, tzinfo=UTC))
+    log = small_shop.order_log(root.spark, [small_shop.change(hour, None, row) for row in rows])
+    ion_writer.append_changes(root, CUSTOMER_ORDER, {run.export_id: change_export.window_details(run)}, lambda _: log)
+
+
+def report_on_finished_runs(root):
+    no_checkouts = control_frame(root.spark, [], SCHEMAS["order_requests"])
+    feed = change_export.TableFeed(CUSTOMER_ORDER, small_shop.order_table(root.spark, []), no_checkouts, [])
+    return change_export.run_change_export(root, [feed]).select("export_id", "inserts", "earnings")
+
+
+def test_the_reports_of_a_change_run_pass_over_the_history_three_times(spark, root):
+    history = [small_shop.line(f"old{number}", "i1", 1) for number in range(2000)]
+    export_versions(root, 1, history + small_shop.ROWS)
+    DecodedChangeFiles(root, CUSTOMER_ORDER).catch_up()
+    with settings(spark, AS_IF_LARGE), measured_work(spark) as work:
+        assert_same_rows(report_on_finished_runs(root), [("e1", 2011, Decimal("300.96"))])
+    assert work["read"] < 3.5 * len(history)
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["small", "as if large"])
+def test_a_change_run_tells_versions_apart_by_their_own_entitys_attributes(spark, root, large):
+    def changed(row, **values):
+        columns = CUSTOMER_ORDER.key_columns + CUSTOMER_ORDER.image_columns
+        return tuple((dict(zip(columns, row, strict=True)) | values).values())
+
+    # The rows are made up for the test. One id names both a customer and an order.
+    buyer, pens = small_shop.customer("x", "Ada", None), small_shop.line("x", "i1", 2)
+    order = small_shop.order("x", "x", "2024-10-20T00:00:00.000Z")
+    without_ids = [changed(row, sk="other", order_id=None, customer_id=None) for row in (buyer, order, pens)]
+    export_versions(root, 1, [buyer, order, pens, pens, *without_ids])
+    same_again = [changed(buyer, item_name="stray"), changed(pens, name="stray", customer_id="y"), order]
+    export_versions(root, 2, [*same_again, changed(pens, price=None), changed(pens, quantity=Decimal(1))])
+    export_versions(root, 3, [changed(pens, entity_type=None, quantity=Decimal(7))])
+
+    with settings(spark, AS_IF_LARGE if large else {}), probing_every_row():
+        summary = report_on_finished_runs(root)
+    assert_same_rows(summary, [("e1", 5, Decimal("21.00")), ("e2", 4, Decimal("31.50")), ("e3", 0, Decimal("31.50"))])
+    tops = published(root, "top_order")
+    assert_same_rows(
+        [(top["exportId"], top["customerName"], top["total"], len(top["items"])) for top in tops],
+        [("e1", "Ada", 21.0, 1), ("e2", "Ada", 31.5, 3), ("e3", "Ada", 31.5, 3)],
+    )
+
+
 def test_windows_that_start_at_the_previous_run_leave_no_gap(spark):
     first, late_write, second = (
         datetime(2025, 3, day, hour, tzinfo=UTC)

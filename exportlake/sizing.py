stream_change_rates: shuffle each change once instead of twice

Symptom: Counting changes per hour shuffled 64 MB for 26 MB of input at ten times sf0.1.
Evidence: The log of seen writes shuffled whole rows to drop copies (33 MB), and then again to arrange them by day (32 MB). Both shuffles also carried a lookup column that only repeats the write time.
Fix: Drop copies and already stored rows with one window that sorts in the order of the files, write straight from it, and add the lookup column last. Repeats are still dropped before the shuffle, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 281 s, shuffle 0.68 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 632 -> 646 s, shuffle 4.10 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.04 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 258 -> 269 s, shuffle 0.68 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -65,15 +65,18 @@ def use_all_cores(rows: DataFrame, *by: str | Column) -> DataFrame:
     return rows.repartition(cores, *by) if MIB // 2 < estimated_bytes(rows) < cores * 32 * MIB else rows
 
 
-def by_folder(rows: DataFrame, column: str) -> DataFrame:
+def by_folder(rows: DataFrame, column: str, regrouped: bool = False) -> DataFrame:
     """Arrange rows for writing a folder per value of `column`, with few files in each.
 
     Rebalancing splits a large folder over several tasks. It would leave all folders of small data
     to one task, whose time goes into creating files, so those are shared out among the cores.
+
+    Rows that are next `regrouped` by `column` and further keys are shuffled only once. Small data is
+    grouped where it is put here. Large data is spread by the grouping, with a file per task and folder.
     """
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+    return rows if regrouped else rows.hint("rebalance", column)
 
 
 def control_rows(rows: DataFrame, what: str) -> list[Row]:

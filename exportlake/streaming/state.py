@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exportlake import sizing
@@ -66,14 +66,15 @@ class DistinctLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> Arrivals:
         """Store the rows of a batch that are new. Replaying the batch returns the same arrivals."""
-        dated = batch.withColumns({_SLOT: F.unix_micros("write_time"), "write_date": folder_day("write_time")})
-        unseen = dated.distinct()
+        dated = batch.withColumn("write_date", folder_day("write_time"))
+        copies = dated.withColumn("is_new", F.lit(True))
         stored = self._table.current()
         if stored is not None and stored.batch_id != batch_id:
             days = sizing.control_rows(dated.select("write_date").distinct(), "days in a batch")
             same_days = self._merge_crowded_days(stored).read(day for (day,) in days)
-            unseen = unseen.subtract(_sharing_slots(same_days, dated))
-        added = self._table.append(self._arranged(unseen), batch_id).additions()
+            known = _sharing_slots(same_days, self._slotted(dated)).drop(_SLOT)
+            copies = copies.unionByName(known.withColumn("is_new", F.lit(False)))
+        added = self._table.append(self._arranged(self._unseen(copies)), batch_id).additions()
         return Arrivals(added.read().drop(_SLOT), [date.fromisoformat(day) for day in added.values])
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -81,11 +82,32 @@ class DistinctLog:
 
     def _merge_crowded_days(self, stored: Version) -> Version:
         crowded = [day for day, folders in Counter(stored.values).items() if folders >= self._merge_after]
-        return self._table.replace_folders(self._arranged(stored.read(crowded))) if crowded else stored
+        if not crowded:
+            return stored
+        return self._table.replace_folders(self._arranged(sizing.by_folder(stored.read(crowded), "write_date")))
 
     @staticmethod
-    def _arranged(rows: DataFrame) -> DataFrame:
-        return sizing.by_folder(rows, "write_date").sortWithinPartitions("write_date", _SLOT)
+    def _unseen(copies: DataFrame) -> DataFrame:
+        """One copy of each row whose every copy `is_new`.
+
+        Copies are found by sorting in the order of the files, so one shuffle serves for comparing and for
+        writing. Spark drops a task's own repeats before it, so a much repeated row burdens no task.
+        """
+        others = copies.drop("write_date", "write_time", "is_new").columns
+        stored_first = Window.partitionBy("write_date", "write_time", *others).orderBy("is_new")
+        return (
+            sizing.by_folder(copies, "write_date", regrouped=True)
+            .withColumn("copy_no", F.row_number().over(stored_first))
+            .where("copy_no = 1 AND is_new")
+            .drop("copy_no", "is_new")
+        )
+
+    @staticmethod
+    def _slotted(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLOT, F.unix_micros("write_time"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._slotted(rows).sortWithinPartitions("write_date", "write_time")
 
 
 class Layers:

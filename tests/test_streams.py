@@ -209,6 +209,42 @@ def test_a_distinct_log_merges_small_folders_and_survives_a_broken_clock(spark,
     assert len(StoredTable(spark, location, by="write_date").current().paths(["2025-02-19"])) == 2
 
 
+@pytest.mark.parametrize("large", [False, True], ids=["small", "as if large"])
+def test_change_rates_shuffle_each_change_once(spark, location, large):
+    job = monitors.ChangeRates(spark, location)
+    changes = generated_rows(spark, 0, 2000, 1).withColumn("old_image", F.col("new_image"))
+    with settings(spark, AS_IF_LARGE if large else {}), measured_work(spark) as work:
+        job.process(job.prepare(changes), 0)
+    assert sum(row.writes for row in job.result().collect()) == 2000
+    assert work["shuffled"] < 1.1 * 2000
+
+
+def test_a_distinct_log_drops_repeats_before_its_shuffle_and_spreads_a_busy_instant(spark, location):
+    # Half of the rows are copies of one, and most of the others share its instant.
+    batch = spark.range(8000).selectExpr(
+        "if(id % 2 = 0, 0, id) AS key", "timestamp_seconds(1740000000 - if(id % 10 = 1, id, 0)) AS write_time"
+    )
+    with settings(spark, AS_IF_LARGE), measured_work(spark) as work:
+        DistinctLog(spark, location).add(batch, 0)
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in Path(location).rglob("*.parquet")]
+    assert sum(map(len, slots)) == 4001
+    assert work["shuffled"] < 4100
+    assert all(len(each) < 1000 and each == sorted(each) for each in slots)
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["small", "as if large"])
+def test_a_distinct_log_takes_nulls_as_equal_and_empty_text_as_a_value(spark, location, large):
+    noon = datetime(2025, 3, 10, 12, tzinfo=UTC)
+    first = [(None, None, noon), (None, None, noon), ("a", None, noon), ("b", "", None), ("b", "", None)]
+    second = [(None, None, noon), ("a", "", noon), ("a", "", noon), (None, "a", noon), ("a", None, noon)]
+    log, batches = DistinctLog(spark, location), [first, [], second]
+    with settings(spark, AS_IF_LARGE if large else {}):
+        for batch_id, rows in enumerate(batches):
+            arrivals = log.add(control_frame(spark, rows, "pk string, sk string, write_time timestamp"), batch_id)
+            assert_same_rows(arrivals.rows.drop("write_date"), set(rows).difference(*batches[:batch_id]))
+    assert_same_rows(log.read().drop("write_date"), {*first, *second})
+
+
 def test_a_named_stream_query_resumes_at_its_location_and_misses_no_old_file(
     spark, awkward_dir, tmp_path, location
 ):

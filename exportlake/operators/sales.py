category_earnings_rollup: keep each order in one task after one shuffle

Symptom: The rollup shuffled 111 MB for about 43 MB of input at ten times sf0.1, to return 30 rows.
Evidence: Lines were shuffled by order and category (19 MB) and again by order for the join (19 MB). The distinct count under the cube then shuffled every order id once per level (58 MB).
Fix: Sum the five categories side by side per order, so that the join reuses that shuffle, and count an order towards a subtotal only in its first month or category. Lines still combine before the shuffle, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 301 -> 247 s, shuffle 1.20 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 319 -> 193 MB; at 6 GB of input CPU 1113 -> 792 s, shuffle 10.07 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 789 -> 505 MB; with hot keys, at 1 GB of input CPU 282 -> 251 s, shuffle 0.96 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 247 -> 189 MB.

@@ -44,19 +44,31 @@ def earnings_trend(shop: Entities) -> DataFrame:
 
 
 def category_rollup(shop: Entities, catalog: DataFrame) -> DataFrame:
-    """Orders, units and earnings by month and category, by each alone, and overall."""
+    """Orders, units and earnings by month and category, by each alone, and overall.
+
+    An order counts towards a subtotal only in its first month or category. So the counts are plain sums,
+    and no order id is shuffled to be counted.
+    """
     category = F.when(F.col("category").isin(*CATEGORIES), F.col("category")).otherwise("Other")
     categories = catalog.select("item_id", category.alias("category"))
-    per_order = (
-        joins.lookup(_amounts(shop), categories, ["item_id"], "left")
-        .fillna({"category": "Unlisted"})
-        .groupBy("order_id", "category")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    lines = joins.lookup(_amounts(shop), categories, ["item_id"], "left").fillna({"category": "Unlisted"})
+    per_order = _order_categories(lines, [*CATEGORIES, "Other", "Unlisted"])
+
+    levels, of_order = ["order_month", "category"], Window.partitionBy("order_id")
+    is_first = {f"first_{name}": F.col(name) == F.min(name).over(of_order) for name in levels}
+    first_month, first_category = map(F.col, is_first)
+    all_months, all_categories = (F.grouping(name) == 1 for name in levels)
+    order_count = (
+        F.when(all_months & all_categories, F.count_if(first_month & first_category))
+        .when(all_months, F.count_if(first_month))
+        .when(all_categories, F.count_if(first_category))
+        .otherwise(F.count("*"))
     )
     return (
         per_order.join(_order_months(shop), "order_id")
-        .cube("order_month", "category")
-        .agg(F.count_distinct("order_id").alias("order_count"), *_units_and_total())
+        .withColumns(is_first)
+        .cube(*levels)
+        .agg(order_count.alias("order_count"), *_units_and_total())
     )
 
 
@@ -162,6 +174,23 @@ def _amounts(shop: Entities) -> DataFrame:
     return shop.lines.select("order_id", "item_id", "quantity", line_amount().alias("amount"))
 
 
+def _order_categories(lines: DataFrame, categories: list[str]) -> DataFrame:
+    """Per order id and each of the few `categories` in which it has a line, the `quantity` and `amount`.
+
+    The categories are summed side by side and then stacked. So the lines still combine before the shuffle,
+    and that shuffle is by the order id alone, as a join to the orders needs it.
+    """
+    quantity = F.coalesce(F.col("quantity").cast("long"), F.lit(0))
+    sums, cells = [], []
+    for name in categories:
+        is_in = F.col("category") == name
+        sums.append(F.sum(F.when(is_in, quantity)).alias(f"{name}_quantity"))
+        sums.append(F.sum(F.when(is_in, F.col("amount"))).alias(f"{name}_amount"))
+        cells += [F.lit(name), f"{name}_quantity", f"{name}_amount"]
+    stacked = F.stack(F.lit(len(categories)), *cells).alias("category", "quantity", "amount")
+    return lines.groupBy("order_id").agg(*sums).select("order_id", stacked).where("quantity IS NOT NULL")
+
+
 def _order_months(shop: Entities) -> DataFrame:
     """Per order id and month, in how many `copies` the order is stored."""
     by_month = shop.orders.groupBy("order_id", F.trunc("order_date", "month").alias("order_month"))
